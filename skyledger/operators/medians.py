@@ -1,0 +1,37 @@
+"""Exact medians of groups too large for one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.operators.sequences import running_total
+from skyledger.session import materialize
+
+
+def sorted_histogram(rows: DataFrame, key: str, value: str, weight: str | None = None) -> DataFrame:
+    """How often each key has each value, as ``frequency``, stored in numbered slices.
+
+    ``weight`` names a column that says how many rows each row stands for. The slices are ranges of
+    about equal size whatever the spread of keys and values. They come from a sample, so they are
+    written down to keep them the same for every later read.
+    """
+    frequency = F.sum(weight) if weight else F.count("*")
+    histogram = rows.groupBy(key, value).agg(frequency.alias("frequency"))
+    return materialize(
+        histogram.repartitionByRange(key, value).withColumn("slice", F.spark_partition_id())
+    )
+
+
+def exact_medians(histogram: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key's ``row_count`` and the ``lower`` and ``upper`` of its two middle values.
+
+    They are equal for an odd count. Spark's ``median`` holds all of a group's distinct values in
+    one buffer; this finds the middle places in a ``sorted_histogram`` by a running count instead.
+    """
+    counted = running_total(histogram, [key], "slice", value, "frequency")
+    total, through = F.col("grand_total"), F.col("running_total")
+    middle = counted.where((2 * through >= total) & (2 * (through - F.col("frequency")) <= total))
+    return middle.groupBy(key).agg(
+        F.max(total).alias("row_count"), F.min(value).alias("lower"), F.max(value).alias("upper")
+    )
