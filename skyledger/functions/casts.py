@@ -6,13 +6,13 @@ or a bare year, which in a feed is junk.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from skyledger.functions.times import from_epoch_seconds, moment
+from skyledger.functions.times import EPOCH, from_epoch_micros
 
 _DECIMAL = r" *[+-]?(?:\d++\.?\d*+|\.\d++) *"
 # How Spark spells a very large or very small JSON number when it hands it over as text.
@@ -21,11 +21,7 @@ _SCIENTIFIC = r"-?\d\.\d+E-?\d{1,3}"
 PLAIN_NUMBER = rf"^{_DECIMAL}\z"
 JSON_NUMBER = rf"^(?:{_DECIMAL}|{_SCIENTIFIC})\z"
 
-# Groups: the local time, then the offset's sign, hours and minutes.
-_ISO_TIME = (
-    r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
-    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
-)
+_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def to_decimal(text: Column, target: DecimalType, spelling: str = JSON_NUMBER) -> Column:
@@ -57,20 +53,16 @@ def to_date(text: Column, separator: str = "-?") -> Column:
 
 def to_utc_time(text: Column) -> Column:
     """Epoch seconds or an ISO 8601 date-time, as UTC to the microsecond in the years 1 to 9999."""
-    epoch_seconds = text.try_cast("decimal(18,6)")
-    time = F.when(text.rlike(JSON_NUMBER), from_epoch_seconds(epoch_seconds)).when(
-        text.rlike(_ISO_TIME), _iso_time(text)
-    )
-    # Up to eleven digits are always in range, which spares nearly every row the range check.
-    return F.when(text.rlike(r"^\d{1,11}\z"), from_epoch_seconds(text.cast("long"))).when(
-        (time >= moment(datetime.min)) & (time <= moment(datetime.max)), time
-    )
-
-
-def _iso_time(text: Column) -> Column:
-    local, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, n) for n in range(1, 5))
-    offset = F.make_dt_interval(
-        hours=F.concat(sign, F.lit("0"), hours).cast("int"),
-        mins=F.concat(sign, F.lit("0"), minutes).cast("int"),
-    )
-    return local.try_cast("timestamp_ntz") - offset
+    micros = F.when(
+        text.rlike(JSON_NUMBER), (text.try_cast("decimal(18,6)") * 1_000_000).cast("long")
+    ).when(text.rlike(_ISO_TIME), F.unix_micros(_iso_instant(text)))
+    first, last = ((end - EPOCH) // timedelta.resolution for end in (datetime.min, datetime.max))
+    # Up to eleven digits are always in range, which spares nearly every row the slower way.
+    usual = F.when(text.rlike(r"^\d{1,11}\z"), text.cast("long") * 1_000_000)
+    return from_epoch_micros(usual.when(micros.between(first, last), micros))
+
+
+def _iso_instant(text: Column) -> Column:
+    """Spark reads an offset only after seconds, and without one assumes the session's zone."""
+    with_seconds = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
+    return F.regexp_replace(with_seconds, r"^(.{19}[.\d]*)$", "$1Z").try_cast("timestamp_ltz")

@@ -16,6 +16,13 @@ def great_circle_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def bearing_degrees(a: Column, b: Column) -> Column:
+    """The compass course on which the great circle to ``b`` leaves ``a``, from 0 up to 360."""
+    lat_a, lat_b, east = F.radians(a["lat"]), F.radians(b["lat"]), F.radians(b["lon"] - a["lon"])
+    north = F.cos(lat_a) * F.sin(lat_b) - F.sin(lat_a) * F.cos(lat_b) * F.cos(east)
+    return F.pmod(F.degrees(F.atan2(F.sin(east) * F.cos(lat_b), north)), F.lit(360))
+
+
 def cartesian_km(place: Column) -> tuple[Column, Column, Column]:
     """Coordinates from the Earth's centre, which have no seam at the poles or the date line."""
     lat, lon = F.radians(place["lat"]), F.radians(place["lon"])

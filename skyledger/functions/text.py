@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Latin capitals with an accent, mapped to the bare letter, and those that Unicode does not split.
+_BARE_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xC0, 0x180))
+    if letter.isupper()
+} | {"Ø": "O", "Đ": "D", "Ł": "L"}
+
 
 def is_blank(text: Column) -> Column:
     """Whether text is empty or only spaces. Tabs and no-break spaces are content."""
@@ -20,3 +30,12 @@ def trim_to_null(text: Column) -> Column:
 def normalize_id(text: Column) -> Column:
     """An identifier in the one spelling shared by all sources: upper case and unpadded."""
     return F.upper(trim_to_null(text))
+
+
+def match_key(text: Column, short_forms: Mapping[str, str]) -> Column:
+    """Text without the case, accents, punctuation and long forms of words that writers vary."""
+    bare = F.translate(F.upper(text), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+    words = F.regexp_replace(F.regexp_replace(bare, "[.']", ""), r"[^\p{L}\p{N}]+", " ")
+    for long_form, short_form in short_forms.items():
+        words = F.regexp_replace(words, rf"\b{long_form}\b", short_form)
+    return trim_to_null(words)

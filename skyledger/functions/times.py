@@ -33,13 +33,13 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)").cast("double")
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
-    return moment(EPOCH) + seconds.cast("decimal(18,6)").cast("interval second")
+def from_epoch_micros(micros: Column) -> Column:
+    return moment(EPOCH) + micros * F.lit(timedelta(microseconds=1))
 
 
 def utc_clock_time(instant: Column) -> Column:
     """What a clock in UTC showed at an instant, such as a file's modification time."""
-    return from_epoch_seconds(instant.cast("decimal(18,6)"))
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def time_slot(time: Column, width: timedelta) -> Column:

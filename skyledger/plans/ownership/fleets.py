@@ -6,13 +6,15 @@ joins stay small and an aircraft that reports far more than the others weighs no
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import day_of, month_of
+from skyledger.functions.times import day_of, moment, month_of, seconds_between
 from skyledger.operators.joins import as_of_join, lookup_join
 from skyledger.operators.ranking import first_per_key, top_per_key
-from skyledger.plans.ownership.enrich import enrich
+from skyledger.plans.ownership.enrich import aircraft_details, with_details
 from skyledger.plans.registry.tables import Registry, later_line_first
 
 
@@ -34,6 +36,17 @@ def daily_owner_counts(positions: DataFrame, master: DataFrame) -> DataFrame:
     return flown.groupBy("day").agg(F.count_distinct("name").alias("owner_count"))
 
 
+def owners_seen_on(positions: DataFrame, master: DataFrame, day: date) -> DataFrame:
+    """The owners whose aircraft were seen on one day, with their aircraft and positions."""
+    time = F.col("record_ts")
+    that_day = positions.where((time >= moment(day)) & (time < moment(day + timedelta(days=1))))
+    return (
+        _flown(that_day, master, day_of(time).alias("day"))
+        .groupBy("day", "name")
+        .agg(F.count("*").alias("aircraft_count"), F.sum("count").alias("position_count"))
+    )
+
+
 def leading_owners(positions: DataFrame, master: DataFrame, count: int) -> DataFrame:
     """Each month's ``count`` owners with the most aircraft, then the most positions."""
     owners = (
@@ -72,7 +85,7 @@ def fleet_mix(positions: DataFrame, registry: Registry) -> DataFrame:
         F.when(horsepower.isNotNull(), rows)
     )
     mix = (
-        enrich(positions.groupBy("aircraft_hex").count(), registry)
+        with_details(positions.groupBy("aircraft_hex").count(), aircraft_details(registry))
         .rollup("mfr", "model")
         .agg(
             level.alias("level"),
@@ -101,23 +114,42 @@ def unknown_aircraft(points: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def registrations_in_force(points: DataFrame, master: DataFrame) -> DataFrame:
-    """Per aircraft and day seen, the latest registration issued by then and if it had expired.
-
-    ``master`` needs its lineage, which settles ties between registrations issued on one day.
-    """
+    """Per aircraft and day seen, the latest registration issued by then and if it had expired."""
     days = points.groupBy("aircraft_hex", day_of(F.col("record_ts")).alias("day")).agg(
         F.count("*").alias("point_count")
     )
-    keyed = master.withColumn("aircraft_hex", F.upper("mode_s_hex_code"))
-    issued = first_per_key(keyed, ["aircraft_hex", "cert_issue_date"], later_line_first())
-    history = issued.select("aircraft_hex", "name", "cert_issue_date", "expiration_date")
     status = (
         F.when(F.col("cert_issue_date").isNull(), "none")
         .when(F.col("expiration_date") < F.col("day"), "expired")
         .otherwise("valid")
     )
-    in_force = as_of_join(days, history, ["aircraft_hex"], "day", "cert_issue_date")
-    return in_force.withColumn("status", status)
+    return _with_registration(days, master).withColumn("status", status)
+
+
+def flight_hours(legs: DataFrame, master: DataFrame) -> DataFrame:
+    """Flights and hours per owner and month, each flight going to whoever held the aircraft then."""
+    start = F.col("start_ts")
+    days = legs.groupBy("aircraft_hex", day_of(start).alias("day")).agg(
+        F.count("*").alias("flights"), F.sum(seconds_between(start, F.col("end_ts"))).alias("seconds")
+    )
+    return (
+        _with_registration(days, master)
+        .where(F.col("name").isNotNull())
+        .groupBy("name", month_of(F.col("day")).alias("month"))
+        .agg(
+            F.count_distinct("aircraft_hex").alias("aircraft_count"),
+            F.sum("flights").alias("flight_count"),
+            (F.sum("seconds") / 3600).alias("tracked_hours"),
+        )
+    )
+
+
+def _with_registration(days: DataFrame, master: DataFrame) -> DataFrame:
+    """Add the registration in force. The master's lineage settles ties between those of one day."""
+    keyed = master.withColumn("aircraft_hex", F.upper("mode_s_hex_code"))
+    issued = first_per_key(keyed, ["aircraft_hex", "cert_issue_date"], later_line_first())
+    history = issued.select("aircraft_hex", "name", "cert_issue_date", "expiration_date")
+    return as_of_join(days, history, ["aircraft_hex"], "day", "cert_issue_date")
 
 
 def _flown(

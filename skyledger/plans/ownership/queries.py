@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.feeds.queries import read_observations, read_positions
 from skyledger.plans.ownership import enrich, fleets, summaries
 from skyledger.plans.registry.queries import read_master, read_registry
-from skyledger.plans.tracks.queries import track_points
+from skyledger.plans.tracks.queries import flight_legs, track_points
 from skyledger.session import scratch_path
 from skyledger.sources.table import Table
 
@@ -50,6 +52,11 @@ def owners_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleets.daily_owner_counts(read_positions(spark, data_dir), read_master(spark, data_dir))
 
 
+def owners_on_day(spark: SparkSession, data_dir: str, day: date = date(2020, 12, 25)) -> DataFrame:
+    """List the owners who flew on one day, with how many aircraft."""
+    return fleets.owners_seen_on(read_positions(spark, data_dir), read_master(spark, data_dir), day)
+
+
 def top_owners_per_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the owners who flew the most aircraft in each month."""
     return fleets.leading_owners(read_positions(spark, data_dir), read_master(spark, data_dir), top)
@@ -79,6 +86,11 @@ def registration_at_flight_time(spark: SparkSession, data_dir: str) -> DataFrame
     return fleets.registrations_in_force(points, master)
 
 
+def owner_flight_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum each owner's flights and tracked hours by month, minding when aircraft were resold."""
+    return fleets.flight_hours(flight_legs(spark, data_dir), read_master(spark, data_dir))
+
+
 def approx_distinct_aircraft(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:

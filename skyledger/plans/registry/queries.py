@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.registry import audit, owners, tables
+from skyledger.plans.registry import audit, owners, resolution, tables
 from skyledger.plans.registry.current import CurrentRegistrations
 from skyledger.session import scratch_path
 from skyledger.sources.inputs import read_input
@@ -54,3 +54,8 @@ def owner_name_near_matches(spark: SparkSession, data_dir: str, max_edits: int =
 def owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group owners linked by co-owned aircraft, directly or through others, and size the groups."""
     return owners.co_owner_groups(read_master(spark, data_dir))
+
+
+def owner_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each registration to a real owner, so that misspellings do not split a fleet."""
+    return resolution.resolve_owners(read_master(spark, data_dir))

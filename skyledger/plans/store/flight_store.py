@@ -55,17 +55,21 @@ class FlightStore:
         Every step knows what it has done before, so the same call builds a new store, adds new
         files to an old one or finishes a run that was stopped.
         """
-        run_together(
-            self.spark,
-            *(partial(self.load_feed, feed) for feed in FEEDS),
-            *(partial(self.load_registry, part) for part in self.registry_tables),
-        )
+        self.load_all()
         require_trimmed_hex_codes(self.read_registry().master)
         for feed in FEEDS:
             self.insert_new_positions(feed)
         self.publish_views()
         return self.table_counts()
 
+    def load_all(self) -> None:
+        """Run the five loads side by side; a gzip file alone would keep only one task busy."""
+        run_together(
+            self.spark,
+            *(partial(self.load_feed, feed) for feed in FEEDS),
+            *(partial(self.load_registry, part) for part in self.registry_tables),
+        )
+
     def load_feed(self, feed: Feed) -> None:
         raw.bulk_load(feed, self.stage(feed.name), self.raw[feed])
 

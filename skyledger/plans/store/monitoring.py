@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.columns import stack
+from skyledger.plans.store.directory import CREATED, DELETED
 from skyledger.sources.outcomes import OUTCOME, REJECTED, has_outcome, outcome_counts
 
 
@@ -47,3 +48,20 @@ def load_status(
         F.coalesce(F.sum("loaded_rows"), F.lit(0)).alias("rows_loaded"),
         F.min(F.when(~is_taken, F.col("last_modified"))).alias("oldest_pending"),
     )
+
+
+def unreconciled_files(delivered: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Files on which the deliveries and the object store's deciding events disagree.
+
+    ``unannounced`` files would be missed by a load that relies on notices alone, ``undelivered``
+    ones are still to come or lost, and the rows of ``withdrawn`` ones should be purged.
+    """
+    landed = delivered.groupBy("filename").agg(F.max("file_last_modified").alias("landed_at"))
+    has_landed, event = F.col("landed_at").isNotNull(), F.col("event_type")
+    issue = (
+        F.when(event.isNull(), "unannounced")
+        .when(~has_landed & (event == CREATED), "undelivered")
+        .when(has_landed & (event == DELETED), "withdrawn")
+    )
+    files = landed.join(deciding, "filename", "full").where(issue.isNotNull())
+    return files.select("filename", issue.alias("issue"), "landed_at", "event_time")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.feeds.layout import FLAT
@@ -10,7 +12,7 @@ from skyledger.plans.orders.details import detail_records
 from skyledger.plans.registry.queries import read_records
 from skyledger.plans.registry.tables import SCHEMAS
 from skyledger.plans.store.directory import current_files, deciding_events
-from skyledger.plans.store.monitoring import load_status, validate_files
+from skyledger.plans.store.monitoring import load_status, unreconciled_files, validate_files
 from skyledger.plans.store.positions import positions_table, purge_withdrawn
 from skyledger.session import scratch_path
 from skyledger.sources.inputs import read_input
@@ -39,6 +41,16 @@ def ingest_status(
     )
 
 
+def storage_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files delivered without a notice, announced but not delivered, or withdrawn since."""
+    archives = (
+        read_input(spark, data_dir, name).select("filename", "file_last_modified")
+        for name in ("flat_feed_lines", "nested_feed_lines", "order_detail_files")
+    )
+    deciding = deciding_events(read_input(spark, data_dir, "storage_events"))
+    return unreconciled_files(reduce(DataFrame.union, archives), deciding)
+
+
 def positions_purge_deleted_files(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:

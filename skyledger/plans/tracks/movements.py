@@ -48,6 +48,18 @@ def legs(points: DataFrame, max_gap: timedelta) -> DataFrame:
     )
 
 
+def with_leg_start(points: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Add to stored points the ``start_ts`` of the leg that each belongs to."""
+    slotted = points.withColumn("slot", time_slot(F.col("record_ts"), max_gap))
+    pieces = slotted.groupBy("aircraft_hex", "slot").agg(
+        F.min("record_ts").alias("first"), F.max("record_ts").alias("last")
+    )
+    start = F.min("first").over(Window.partitionBy("aircraft_hex", "run"))
+    runs = label_runs(pieces, ["aircraft_hex"], "first", "last", max_gap)
+    starts = runs.select("aircraft_hex", "slot", start.alias("start_ts"))
+    return slotted.join(starts, ["aircraft_hex", "slot"]).drop("slot")
+
+
 def state_changes(points: DataFrame, within: timedelta) -> DataFrame:
     """Takeoffs and landings: ground and air points that follow each other closely."""
     state, previous = F.col("air_ground"), F.col("previous")

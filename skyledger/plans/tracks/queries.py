@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.feeds.queries import read_observations
-from skyledger.plans.tracks import airspace, models, movements
+from skyledger.plans.tracks import airspace, corridors, models, movements
 from skyledger.plans.tracks.points import build_points
 
 LEG_GAP = timedelta(minutes=30)
@@ -67,6 +67,18 @@ def close_encounters(
     return airspace.encounters(track_points(spark, data_dir), max_time, max_feet, max_km)
 
 
+def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the usual corridors and say for each flight which one it follows, if any."""
+    visits = corridors.cell_visits(track_points(spark, data_dir), LEG_GAP)
+    return corridors.match_flights(visits, corridors.learn(visits))
+
+
+def corridor_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cells of each learnt corridor with their place, course and traffic, for drawing."""
+    visits = corridors.cell_visits(track_points(spark, data_dir), LEG_GAP)
+    return corridors.as_map(corridors.learn(visits))
+
+
 def air_ground_classifier(
     spark: SparkSession, data_dir: str, test_from: date = date(2021, 12, 1)
 ) -> DataFrame:

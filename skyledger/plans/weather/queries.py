@@ -26,6 +26,11 @@ def weather_last_march(
     return temperatures.days_at(weather, postal_code, country, *march)
 
 
+def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places that the weather history covers, and how complete and sound each one is."""
+    return temperatures.coverage(read_input(spark, data_dir, "weather_history"))
+
+
 def traffic_and_weather(
     spark: SparkSession,
     data_dir: str,

@@ -19,6 +19,24 @@ def days_at(
     return weather.where(is_there & day.between(first, last)).orderBy(day)
 
 
+def coverage(weather: DataFrame) -> DataFrame:
+    """Per place, the days on record and those that are missing, repeated or self-contradictory."""
+    day = F.col("date_valid_std")
+    is_inverted = F.col("min_temperature_air_2m_f") > F.col("max_temperature_air_2m_f")
+    days = (
+        weather.where(day.isNotNull())
+        .groupBy("postal_code", "country", day)
+        .agg(F.count("*").alias("rows"), F.bool_or(is_inverted).alias("is_inverted"))
+    )
+    return days.groupBy("postal_code", "country").agg(
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        (F.datediff(F.max(day), F.min(day)) + 1 - F.count("*")).alias("missing_days"),
+        F.count_if(F.col("rows") > 1).alias("repeated_days"),
+        F.count_if("is_inverted").alias("inverted_days"),
+    )
+
+
 def with_site_weather(
     daily: DataFrame, weather: DataFrame, sites: Mapping[str, str], country: str
 ) -> DataFrame:

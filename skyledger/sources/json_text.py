@@ -25,8 +25,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-# A number with more digits than a double keeps.
-_LONG_NUMBER = r"[0-9.]{17}"
+# A fraction that may have more than the 15 digits a double keeps. Seeking the point first is fast.
+_LONG_NUMBER = r"\.(?:\d{11}|(?<=\d{6}\.)\d{6}|(?<=\d{11}\.))"
 
 
 def read_variants(rows: DataFrame, text: str) -> DataFrame:

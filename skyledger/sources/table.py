@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
@@ -146,7 +147,8 @@ class Table:
         for row in rows:
             if len(row) != len(given):
                 raise ValueError(f"{row!r} has {len(row)} values for the columns {given.names}")
-        values = self.spark.createDataFrame(list(rows), given).coalesce(1)
+        cells = {name: [row[place] for row in rows] for place, name in enumerate(given.names)}
+        values = self.spark.createDataFrame(pa.table(cells), given).coalesce(1)
         missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f not in given.fields}
         self.append(values.withColumns(missing).select(*schema.names))
 
@@ -162,11 +164,11 @@ class Table:
         paths.append(self._write(_bound_by_position(rows.select(*schema.names), schema)))
         self._commit(head, schema, paths, [], head.progress | dict(progress or {}))
 
-    def recluster(self, columns: Sequence[str] = ("*",)) -> None:
+    def recluster(self) -> None:
         """Rewrite all rows as one clustered write. Until it is done, readers see the old files."""
         head = self._head()
-        rows = self.read_files(head.paths).select(*columns)
-        self._commit(head, rows.schema, [self._write(rows, keep=False)], [], head.progress)
+        folder = self._write(self.read_files(head.paths), keep=False)
+        self._commit(head, self.schema, [folder], [], head.progress)
 
     def mark(self, progress: Progress) -> None:
         """Record progress without changing any row."""

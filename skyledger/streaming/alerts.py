@@ -43,11 +43,7 @@ def outbox(
 
 
 def budget_alerts(
-    metering: DataFrame,
-    services: DataFrame,
-    plan: Plan,
-    path: str,
-    percents: Sequence[int] = (10, 50, 100),
+    metering: DataFrame, services: DataFrame, plan: Plan, percents: Sequence[int], path: str
 ) -> StreamJob:
     """Record when each consumer used up each share of its budget. Late usage can move that time."""
     crossings = partial(budget_crossings, plan=plan, percents=percents)

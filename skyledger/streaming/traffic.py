@@ -130,9 +130,7 @@ def owner_activity(observations: DataFrame, master: DataFrame, path: str) -> Str
     return StreamJob(stream, apply, summary.read, path)
 
 
-def emergency_episodes(
-    observations: DataFrame, path: str, ending_gap: timedelta = timedelta(minutes=10)
-) -> StreamJob:
+def emergency_episodes(observations: DataFrame, path: str, ending_gap: timedelta) -> StreamJob:
     """Keep one record per run of an aircraft's emergency reports with gaps under ``ending_gap``.
 
     Reports not seen before are merged with the stored episodes as spans of time, so a late report
