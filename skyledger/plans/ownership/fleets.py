@@ -84,8 +84,13 @@ def fleet_mix(positions: DataFrame, registry: Registry) -> DataFrame:
     mean_horsepower = F.sum(horsepower.cast("double") * rows) / F.sum(
         F.when(horsepower.isNotNull(), rows)
     )
+    # Spark's rollup has no grand total unless it gets a row, so it gets one that weighs nothing.
+    nothing = positions.sparkSession.sql("SELECT CAST(NULL AS string), 0")
     mix = (
-        with_details(positions.groupBy("aircraft_hex").count(), aircraft_details(registry))
+        positions.groupBy("aircraft_hex")
+        .count()
+        .union(nothing)
+        .transform(with_details, aircraft_details(registry))
         .rollup("mfr", "model")
         .agg(
             level.alias("level"),
@@ -95,6 +100,7 @@ def fleet_mix(positions: DataFrame, registry: Registry) -> DataFrame:
             F.max("no_seats").alias("max_seats"),
             mean_horsepower.alias("mean_horsepower"),
         )
+        .where("row_count > 0 OR level = 'total'")
     )
     return mix.select("level", *mix.drop("level").columns)
 

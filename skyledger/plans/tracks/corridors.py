@@ -2,9 +2,9 @@
 
 Tracks are drawn onto a grid whose cells are also split by course, so that crossing and opposing
 traffic stay apart. A cell is usual if it carries a fair share of what the busiest cell carries for
-that receiver and kind of flight. Two usual cells are joined if that many flights pass through both,
-and the connected groups are the corridors. They may bend, and their number is not fixed. Flights
-are only counted per cell, never compared with each other.
+that receiver and kind of flight. Touching usual cells are joined if they have the same course, or
+if that many flights turn from one into the other, and the connected groups are the corridors. They
+may bend, and their number is not fixed. Flights are only counted, never compared with each other.
 """
 
 from __future__ import annotations
@@ -40,13 +40,15 @@ def cell_visits(points: DataFrame, leg_gap: timedelta) -> DataFrame:
     """One stored row for each flight and ``cell`` that it crossed while not on the ground.
 
     ``kind`` follows from where the flight begins and ends: departure, arrival, local or overflight.
+    A flight without a usable step has a single row with no cell.
     """
     columns = ("aircraft_hex", "record_ts", "feed", "lat", "lon", "air_ground")
     stored = materialize(points.select(*columns))
     flown = materialize(with_leg_start(stored, leg_gap))
     dots = _dots(located(flown).where(~F.col("air_ground").eqNullSafe("G")))
-    visits = lookup_join(dots.distinct(), _kinds(flown), _FLIGHT)
-    return materialize(visits.withColumn("cell", F.xxhash64(*_CELL)))
+    visits = _kinds(flown).join(dots.distinct(), [*_FLIGHT, "feed"], "left")
+    cell = F.when(F.col("sector").isNotNull(), F.xxhash64(*_CELL))
+    return materialize(visits.withColumn("cell", cell))
 
 
 def learn(
@@ -58,38 +60,44 @@ def learn(
     share keeps corridors from widening just because more history has been collected. Fewer than
     ``min_cells`` cells are a chance crossing, not a corridor.
     """
-    cells = visits.groupBy("cell", *_CELL).agg(F.count("*").alias("flights"))
+    cells = visits.dropna().groupBy("cell", *_CELL).agg(F.count("*").alias("flights"))
     needed = F.greatest(F.max("flights") * min_share, F.lit(min_flights))
     thresholds = cells.groupBy(*_TRAFFIC).agg(needed.alias("needed"))
     usual = materialize(lookup_join(cells, thresholds, _TRAFFIC).where("flights >= needed"))
 
+    origin = F.col("cell").alias("origin")
+    straight_on = usual.select(origin, _neighbours(turn=0)).join(usual, "cell", "left_semi")
     in_usual = visits.join(usual.select("cell", "needed"), "cell")
-    links = (
-        in_usual.select(*_FLIGHT, "needed", F.col("cell").alias("origin"), _neighbours())
+    turns = (
+        in_usual.select(*_FLIGHT, "needed", origin, _neighbours(turn=1))
         .join(in_usual, [*_FLIGHT, "cell"], "left_semi")
         .groupBy("origin", "cell", "needed")
         .count()
         .where("count >= needed")
     )
-    components = connected_components(links.select("origin", "cell"))
+    components = connected_components(straight_on.unionByName(turns.select("origin", "cell")))
     grouped = with_component(usual, "cell", components, "corridor")
     long_enough = grouped.groupBy("corridor").count().where(F.col("count") >= min_cells)
     return materialize(lookup_join(grouped, long_enough, "corridor", "left_semi"))
 
 
 def match_flights(visits: DataFrame, corridors: DataFrame) -> DataFrame:
-    """Per flight and feed, the corridor holding most of its cells; null and flagged if none does."""
+    """Per flight and feed, the corridor that holds most of its cells, and that corridor's heart.
+
+    ``off_corridor`` flags a flight that touches none; it is null if there is no track to go by.
+    """
     overlaps = (
         lookup_join(visits, corridors.select("cell", "corridor"), "cell", "left")
         .groupBy(*_FLIGHT, *_TRAFFIC, "corridor")
-        .count()
+        .agg(F.count("cell").alias("count"))
     )
+    crossed = F.sum("count")
     best = F.max(F.when(F.col("corridor").isNotNull(), F.struct("count", "corridor")))
     flights = overlaps.groupBy(*_FLIGHT, *_TRAFFIC).agg(
-        F.sum("count").alias("cells_crossed"),
+        crossed.alias("cells_crossed"),
         best["corridor"].alias("corridor"),
-        (F.coalesce(best["count"], F.lit(0)) / F.sum("count")).alias("share_in_corridor"),
-        best.isNull().alias("off_corridor"),
+        F.try_divide(F.coalesce(best["count"], F.lit(0)), crossed).alias("share_in_corridor"),
+        F.when(crossed > 0, best.isNull()).alias("off_corridor"),
     )
     busiest = F.max(F.struct("flights", "lat", "lon", "course"))
     hearts = as_map(corridors).groupBy("corridor").agg(
@@ -120,7 +128,7 @@ def _kinds(flown: DataFrame) -> DataFrame:
         .when(lands, "arrival")
         .otherwise("overflight")
     )
-    return flown.groupBy(*_FLIGHT).agg(kind.alias("kind"))
+    return flown.groupBy(*_FLIGHT, "feed").agg(kind.alias("kind"))
 
 
 def _dots(fixes: DataFrame) -> DataFrame:
@@ -149,13 +157,12 @@ def _dots(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours() -> Column:
-    """Half of the cells next to this one in place and course; the others find it in turn."""
+def _neighbours(turn: int) -> Column:
+    """The cells at and around this one's place whose course is ``turn`` sectors to the right."""
     cells = (
         f"xxhash64(feed, kind, lat_cell + {north}, lon_cell + {east},"
-        f" pmod(sector + {turn}, {COURSE_SECTORS}))"
-        for north, east, turn in product((-1, 0, 1), repeat=3)
-        if (north, east, turn) > (0, 0, 0)
+        f" (sector + {turn}) % {COURSE_SECTORS})"
+        for north, east in product((-1, 0, 1), repeat=2)
     )
     return F.explode(F.array(*map(F.expr, cells))).alias("cell")
 

@@ -83,10 +83,8 @@ def cluster_profiles(legs: DataFrame, clusters: int) -> DataFrame:
         .select("aircraft_hex", "start_ts", *features)
         .dropna()
     )
-    count, *moments = flights.agg(
-        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)
-    ).first()
-    if count == 0:
+    moments = flights.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
+    if not any(deviation for _, deviation in moments):
         return flights.withColumn("cluster", F.lit(0).cast("long"))
 
     scores = [_standard_score(name, *pair) for name, pair in zip(features, moments)]

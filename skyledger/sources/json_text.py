@@ -2,8 +2,8 @@
 
 Spark's JSON functions stop after the first value and ignore what follows it, so two documents
 that ran together on one line would silently lose the second. To notice that, the text is parsed
-as the first element of an array whose second element is a seal, the hash of that text. Only text
-that is exactly one value leaves the seal in its place.
+in an array between two seals, which hold the hash of that text and so cannot be forged by it. Only
+text that is exactly one value leaves both seals in their places.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ _LONG_NUMBER = r"\.(?:\d{11}|(?<=\d{6}\.)\d{6}|(?<=\d{11}\.))"
 
 def read_variants(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the column ``text`` as a variant; null unless it is exactly one value."""
-    is_whole = F.try_variant_get("_pair", "$[1]._seal", "string") == _seal(F.col(text))
-    document = F.when(is_whole, F.try_variant_get("_pair", "$[0]", "variant"))
-    parsed = rows.withColumn("_pair", F.try_parse_json(_sealed(F.col(text))))
-    return computed_once(parsed, "document", document).drop("_pair")
+    is_whole = F.try_variant_get("_sealed", "$[2]._seal", "string") == _seal(F.col(text))
+    document = F.when(is_whole, F.try_variant_get("_sealed", "$[1]", "variant"))
+    parsed = rows.withColumn("_sealed", F.try_parse_json(_sealed(F.col(text))))
+    return computed_once(parsed, "document", document).drop("_sealed")
 
 
 def read_objects(lines: DataFrame, fields: str) -> DataFrame:
@@ -47,18 +47,18 @@ def read_objects(lines: DataFrame, fields: str) -> DataFrame:
     that it finds fault with, or whose numbers it would shorten, are read again as variants.
     """
     text = F.col("line_text")
-    envelope = F.concat(F.lit('{"pair":'), _sealed(text), F.lit("}"))
-    layout = f"pair array<struct<{fields}, _seal string>>, fault string"
+    envelope = F.concat(F.lit('{"sealed":'), _sealed(text), F.lit("}"))
+    layout = f"sealed array<struct<{fields}, _seal string>>, fault string"
     parsed = lines.withColumn("_parsed", F.from_json(envelope, layout, _STANDARD_JSON))
 
     quick = F.col("_parsed")
     careful = F.try_parse_json(_sealed(text)).try_cast(f"array<struct<{fields}, _seal string>>")
-    pair = F.when(quick["fault"].isNull() & ~text.rlike(_LONG_NUMBER), quick["pair"])
-    paired = computed_once(parsed, "_pair", pair.otherwise(careful))
+    usual = F.when(quick["fault"].isNull() & ~text.rlike(_LONG_NUMBER), quick["sealed"])
+    read = computed_once(parsed, "_sealed", usual.otherwise(careful))
 
-    is_whole = F.get("_pair", 1)["_seal"] == _seal(text)
-    document = F.when(is_whole, F.get("_pair", 0))
-    return computed_once(paired, "document", document).drop("_parsed", "_pair")
+    opening, closing = (F.get("_sealed", place)["_seal"] for place in (0, 2))
+    document = F.when((opening == closing) & (closing == _seal(text)), F.get("_sealed", 1))
+    return computed_once(read, "document", document).drop("_parsed", "_sealed")
 
 
 def classify_json_lines(lines: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def _seal(text: Column) -> Column:
 
 
 def _sealed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
+    seal = F.concat(F.lit('{"_seal":"'), _seal(text), F.lit('"}'))
+    return F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit("]"))
 
 
 def _typed(sent: Column, schema: StructType) -> Column:

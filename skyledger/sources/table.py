@@ -133,10 +133,10 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, matched to the table's columns by position. Existing files are not touched."""
-        self.create(rows.schema)
-        head, schema = self._head(), self.schema
+        head = self._head()
         if self.has_applied(progress):
             return
+        schema = self.schema if head.version else rows.schema.toNullable()
         added = [self._write(_bound_by_position(rows, schema))]
         self._commit(head, schema, head.paths + added, added, head.progress | dict(progress or {}))
 
@@ -167,7 +167,7 @@ class Table:
     def recluster(self) -> None:
         """Rewrite all rows as one clustered write. Until it is done, readers see the old files."""
         head = self._head()
-        folder = self._write(self.read_files(head.paths), keep=False)
+        folder = self._write(self.locate(), keep=False)
         self._commit(head, self.schema, [folder], [], head.progress)
 
     def mark(self, progress: Progress) -> None:
@@ -204,7 +204,8 @@ class Table:
         cached = keep and self.cluster_by is not None and not rows.is_cached
         try:
             arranged, folders = self._arranged(rows.persist() if cached else rows)
-            arranged.write.partitionBy(*folders).parquet(self._data.child(folder).uri)
+            writer = arranged.drop(STORED_FILE).write.partitionBy(*folders)
+            writer.parquet(self._data.child(folder).uri)
         finally:
             if cached:
                 rows.unpersist()
@@ -217,8 +218,9 @@ class Table:
         if self.cluster_by is None:
             return rows, folders
         key = F.col(self.cluster_by)
-        # The row's hash lets one very common value, null included, spread over many files.
-        ranged = rows.repartitionByRange(key, F.xxhash64(*rows.columns))
+        # Lets a very common value, or row, spread over many files, the same way on every retry.
+        salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
+        ranged = salted.repartitionByRange(key, "_salt").drop("_salt")
         derived = ranged.withColumns({name: derive(key) for name, derive in helpers.items()})
         return derived.sortWithinPartitions(*folders, key), folders
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.sources.filesystem import Location
 from skyledger.sources.table import Progress
 
 
@@ -31,8 +32,11 @@ class StreamJob:
     every: str = "1 minute"
 
     def catch_up(self) -> None:
-        """Process everything that is waiting, then stop."""
+        """Process everything that is waiting, then stop. Afterwards the job's tables exist."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
+        spark = self.stream.sparkSession
+        if Location(spark, f"{self.path}/checkpoint/commits").last_name("[0-9]*") is None:
+            self.apply(spark.createDataFrame([], self.stream.schema), {})
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Keep running, and look for new data at this interval."""
