@@ -6,62 +6,55 @@ came from. Splitting numbered lines keeps every line accounted for.
 
 from __future__ import annotations
 
-from functools import cache, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from skyledger.functions.casts import PLAIN_NUMBER, to_date, to_whole_number
 from skyledger.functions.text import is_blank, trim_to_null
 from skyledger.operators.columns import computed_once
-from skyledger.sources.outcomes import LOADED, OUTCOME, REJECTED, SKIPPED, has_outcome
+from skyledger.sources.outcomes import LOADED, OUTCOME, REJECTED, SKIPPED
+
+_CONVERSIONS = {"bigint": partial(to_whole_number, spelling=PLAIN_NUMBER), "date": to_date}
 
 
 def classify_csv_lines(lines: DataFrame, schema: str, header_lines: int = 1) -> DataFrame:
-    """Split lines at commas into the columns of the DDL ``schema``, by position.
+    """Split lines at commas into the string, bigint and date columns of ``schema``, by position.
 
     Outer spaces are removed, empty and missing fields are null and extra fields are dropped.
     Headers and blank lines are skipped. A line with a value that does not fit its column is
     rejected, and only then keeps its ``line_text``.
     """
-    columns, has_misfit = _conversions(schema)
+    fields = StructType.fromDDL(schema)
+    kinds = [field.dataType.simpleString() for field in fields]
+    if unknown := set(kinds) - {"string", *_CONVERSIONS}:
+        raise TypeError(f"a CSV column cannot have the type {unknown.pop()}")
+
     text = F.col("line_text")
+    texts = F.transform(F.split(text, ",", len(fields) + 1), trim_to_null)
+    rows = computed_once(lines, "_string", texts)
+    values = [f"get(_string, {place})" for place in range(len(fields))]
+    has_misfit = F.lit(False)
+    # Fields of one type are converted as an array. A column each makes a method too long to JIT.
+    for kind, convert in _CONVERSIONS.items():
+        places = [place for place, other in enumerate(kinds) if other == kind]
+        sent = F.array(*(F.expr(values[place]) for place in places)).cast("array<string>")
+        rows = computed_once(rows, f"_{kind}", F.transform(sent, lambda field: convert(field)))
+        has_misfit |= F.size(F.array_compact(sent)) != F.size(F.array_compact(f"_{kind}"))
+        for index, place in enumerate(places):
+            values[place] = f"get(_{kind}, {index})"
+
     outcome = (
         F.when((F.col("line_number") <= header_lines) | is_blank(text), SKIPPED)
         .when(has_misfit, REJECTED)
         .otherwise(LOADED)
     )
-    split = computed_once(lines, "_fields", F.split(text, ",", len(columns) + 1))
-    return computed_once(split, OUTCOME, outcome).select(
-        *columns,
+    return computed_once(rows, OUTCOME, outcome).selectExpr(
+        *(f"{value} AS `{name}`" for value, name in zip(values, fields.names)),
         "filename",
         "line_number",
-        F.when(has_outcome(REJECTED), text).alias("line_text"),
+        f"if({OUTCOME} = '{REJECTED}', line_text, NULL) AS line_text",
         OUTCOME,
     )
-
-
-@cache
-def _conversions(schema: str) -> tuple[list[Column], Column]:
-    """The typed columns, and whether any field failed to convert. Kept, as they are slow to build."""
-    columns, misfits = [], [F.lit(False)]
-    for place, field in enumerate(StructType.fromDDL(schema)):
-        text = trim_to_null(F.get("_fields", place))
-        value = _convert(text, field.dataType)
-        columns.append(value.alias(field.name))
-        if value is not text:
-            misfits.append(text.isNotNull() & value.isNull())
-    return columns, reduce(or_, misfits)
-
-
-def _convert(text: Column, target: DataType) -> Column:
-    match target:
-        case StringType():
-            return text
-        case LongType():
-            return to_whole_number(text, PLAIN_NUMBER)
-        case DateType():
-            return to_date(text)
-    raise TypeError(f"a CSV column must be string, bigint or date, not {target.simpleString()}")

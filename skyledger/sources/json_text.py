@@ -2,12 +2,13 @@
 
 Spark's JSON functions stop after the first value and ignore what follows it, so two documents
 that ran together on one line would silently lose the second. To notice that, the text is parsed
-in an array between two seals, which hold the hash of that text and so cannot be forged by it. Only
-text that is exactly one value leaves both seals in their places.
+as the first member of an envelope with two, whose keys are random and so cannot be forged. Only
+text that is exactly one value leaves the envelope with just those two members.
 """
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 from operator import or_
 
@@ -20,6 +21,7 @@ from skyledger.functions.text import is_blank
 from skyledger.operators.columns import computed_once
 from skyledger.sources.outcomes import LOADED, OUTCOME, REJECTED, SKIPPED
 
+_CONTENT, _SEAL = secrets.token_hex(6), secrets.token_hex(6)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,10 +33,8 @@ _LONG_NUMBER = r"\.(?:\d{11}|(?<=\d{6}\.)\d{6}|(?<=\d{11}\.))"
 
 def read_variants(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the column ``text`` as a variant; null unless it is exactly one value."""
-    is_whole = F.try_variant_get("_sealed", "$[2]._seal", "string") == _seal(F.col(text))
-    document = F.when(is_whole, F.try_variant_get("_sealed", "$[1]", "variant"))
-    parsed = rows.withColumn("_sealed", F.try_parse_json(_sealed(F.col(text))))
-    return computed_once(parsed, "document", document).drop("_sealed")
+    members = F.try_parse_json(_envelope(F.col(text))).try_cast("map<string, variant>")
+    return _opened(rows, members)
 
 
 def read_objects(lines: DataFrame, fields: str) -> DataFrame:
@@ -47,18 +47,13 @@ def read_objects(lines: DataFrame, fields: str) -> DataFrame:
     that it finds fault with, or whose numbers it would shorten, are read again as variants.
     """
     text = F.col("line_text")
-    envelope = F.concat(F.lit('{"sealed":'), _sealed(text), F.lit("}"))
-    layout = f"sealed array<struct<{fields}, _seal string>>, fault string"
-    parsed = lines.withColumn("_parsed", F.from_json(envelope, layout, _STANDARD_JSON))
-
-    quick = F.col("_parsed")
-    careful = F.try_parse_json(_sealed(text)).try_cast(f"array<struct<{fields}, _seal string>>")
-    usual = F.when(quick["fault"].isNull() & ~text.rlike(_LONG_NUMBER), quick["sealed"])
-    read = computed_once(parsed, "_sealed", usual.otherwise(careful))
-
-    opening, closing = (F.get("_sealed", place)["_seal"] for place in (0, 2))
-    document = F.when((opening == closing) & (closing == _seal(text)), F.get("_sealed", 1))
-    return computed_once(read, "document", document).drop("_parsed", "_sealed")
+    members = f"map<string, struct<{fields}>>"
+    record = F.concat(F.lit('{"members":'), _envelope(text), F.lit("}"))
+    quick = F.from_json(record, f"members {members}, fault string", _STANDARD_JSON)
+    careful = F.try_parse_json(_envelope(text)).try_cast(members)
+    is_ordinary = F.col("_quick.fault").isNull() & ~text.rlike(_LONG_NUMBER)
+    either = F.when(is_ordinary, F.col("_quick.members")).otherwise(careful)
+    return _opened(lines.withColumn("_quick", quick), either).drop("_quick")
 
 
 def classify_json_lines(lines: DataFrame) -> DataFrame:
@@ -102,13 +97,15 @@ def classify_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
     return exploded.select("_element.*", *lineage, "place", "body", OUTCOME)
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def _envelope(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_CONTENT}":'), text, F.lit(f',"{_SEAL}":null}}'))
 
 
-def _sealed(text: Column) -> Column:
-    seal = F.concat(F.lit('{"_seal":"'), _seal(text), F.lit('"}'))
-    return F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit("]"))
+def _opened(rows: DataFrame, members: Column) -> DataFrame:
+    """Add ``document``, the content of a parsed envelope, if that is intact."""
+    is_intact = f"size(_members) = 2 AND map_contains_key(_members, '{_SEAL}')"
+    content = F.expr(f"if({is_intact}, _members['{_CONTENT}'], NULL)")
+    return computed_once(rows.withColumn("_members", members), "document", content).drop("_members")
 
 
 def _typed(sent: Column, schema: StructType) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,8 +18,9 @@ from skyledger.sources.listing import list_files
 FILES_PER_BATCH = 100_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst|zstd)$"
-_LINE_COLUMNS = ("filename", "line_number", "file_last_modified", "line_text")
+_SPLIT = ["filename", "split_start", "split_length"]
+# The line counts of this many splits, some 12 TB of text, take about 100 MB.
+_BROADCAST_SPLITS = 500_000
 
 
 class Stage:
@@ -54,61 +56,71 @@ class Stage:
     def lines(self, names: Sequence[str] | None = None) -> DataFrame:
         """One row per line: ``filename``, ``line_number``, ``file_last_modified``, ``line_text``.
 
-        Small files are split in place, without a shuffle. Large and compressed ones are streamed
-        in input splits; each split numbers its own lines and adds the line count of the splits
-        before it, so no file has to fit in one task. A filter on ``filename``, or on anything
-        derived from it, decides which files are opened.
+        Small files are split into lines in place. Large ones are read in input splits, each of
+        which numbers its own lines and adds the line count of those before it, so no file has to
+        fit in one task and no text is shuffled. A gzip file can only be read by one task, and its
+        lines are dealt out afterwards. A filter on ``filename``, or on anything derived from it,
+        decides which files are opened.
         """
-        small = self._small_file_lines(self.spark.read, names)
-        large = self._large_file_lines(self.spark.read, names)
-        earlier = Window.partitionBy("filename").orderBy("split_start")
-        offsets = (
-            large.groupBy("filename", "split_start", "split_length")
-            .count()
-            .withColumn("lines_before", F.sum("count").over(earlier) - F.col("count"))
-        )
+        scan = self._line_scan(self.spark.read, names)
+        packed = _with_place_in_split(self._split_lines(scan.where(_is_packed())))
+        large = self._split_lines(scan.where(~self._is_small() & ~_is_packed()))
+        offsets = _lines_before_splits(large)
+        if self._most_splits(scan) <= _BROADCAST_SPLITS:
+            offsets = F.broadcast(offsets)
         changed = F.raise_error(F.lit("input splits changed during the read; run it again"))
-        numbered = (
-            _with_place_in_split(large)
-            .join(offsets, ["filename", "split_start", "split_length"], "left")
-            .withColumn("line_number", F.coalesce("lines_before", changed) + F.col("place"))
+        return (
+            self._small_file_lines(self.spark.read, names)
+            .union(_numbered(packed, F.lit(0)).hint("rebalance", "filename", "line_number"))
+            .union(
+                _numbered(
+                    _with_place_in_split(large).join(offsets, _SPLIT, "left"),
+                    F.coalesce("lines_before", changed),
+                )
+            )
         )
-        return small.unionByName(numbered.select(*_LINE_COLUMNS))
 
     def line_stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """``lines`` as a stream, for jobs that need the order of lines but not their lineage.
 
         In a file read in several splits, ``line_number`` ascends but jumps ahead at each split.
         """
+        scan = self._line_scan(self._stream_reader(files_per_batch))
+        others = _with_place_in_split(self._split_lines(scan.where(~self._is_small())))
         small = self._small_file_lines(self._stream_reader(files_per_batch))
-        large = _with_place_in_split(self._large_file_lines(self._stream_reader(files_per_batch)))
-        ordered = large.withColumn("line_number", F.col("split_start") + F.col("place"))
-        return small.unionByName(ordered.select(*_LINE_COLUMNS))
+        return small.union(_numbered(others, F.col("split_start")))
 
     def _small_file_lines(self, reader, names: Sequence[str] | None = None) -> DataFrame:
-        body = F.col("value")
-        without_last_break = body.substr(F.lit(1), F.length(body) - body.endswith("\n").cast("int"))
+        pieces = F.col("pieces")
+        # The break that ends the last line starts no further one.
+        line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
+        numbered = F.posexplode(F.slice(pieces, 1, line_count)).alias("place", "line_text")
         return (
             self._open(reader.format("text").option("wholetext", True), names)
             .where(self._is_small())
-            .select(*self._lineage(), F.split(without_last_break, "\n").alias("lines"))
-            .select("*", F.posexplode_outer("lines").alias("index", "line_text"))
-            .withColumn("line_number", F.col("index").cast("long") + 1)
-            .select(*_LINE_COLUMNS)
+            .select(*self._lineage, F.split("value", "\n").alias("pieces"))
+            .select("filename", "file_last_modified", numbered)
+            .transform(_numbered, F.lit(0))
         )
 
-    def _large_file_lines(self, reader, names: Sequence[str] | None = None) -> DataFrame:
-        return (
-            self._open(reader.format("text").option("lineSep", "\n"), names)
-            .where(~self._is_small())
-            .select(
-                *self._lineage(),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.col("_metadata.file_block_length").alias("split_length"),
-                F.col("value").alias("line_text"),
-            )
+    def _line_scan(self, reader, names: Sequence[str] | None = None) -> DataFrame:
+        return self._open(reader.format("text").option("lineSep", "\n"), names)
+
+    def _split_lines(self, scan: DataFrame) -> DataFrame:
+        return scan.select(
+            *self._lineage,
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_block_length").alias("split_length"),
+            F.col("value").alias("line_text"),
         )
 
+    def _most_splits(self, scan: DataFrame) -> int:
+        """A bound on the splits of large files: all the full ones, and a remainder per file."""
+        settings = self.spark._jsparkSession.sessionState().conf()
+        listed = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+        full = listed // settings.filesMaxPartitionBytes() + self.spark.sparkContext.defaultParallelism
+        return full + listed // (self._whole_file_bytes + 1)
+
     def _stream_reader(self, files_per_batch: int):
         # Spark ignores files much older than the newest it has seen, unless told otherwise.
         return self.spark.readStream.options(
@@ -122,9 +134,9 @@ class Stage:
         return reader.load([escape_glob(f"{self.root}/{name}") for name in names])
 
     def _is_small(self) -> Column:
-        is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
-        return (F.col("_metadata.file_size") <= self._whole_file_bytes) & ~is_compressed
+        return (F.col("_metadata.file_size") <= self._whole_file_bytes) & ~_is_packed()
 
+    @cached_property
     def _lineage(self) -> list[Column]:
         modified = utc_clock_time(F.col("_metadata.file_modification_time"))
         return [self._filename(), modified.alias("file_last_modified")]
@@ -136,8 +148,26 @@ class Stage:
         return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("filename")
 
 
+def _is_packed() -> Column:
+    """Whether a file is compressed in a way that cannot be read from the middle."""
+    return F.col("_metadata.file_name").rlike(r"\.(gz|gzip|deflate|lz4|snappy|zst|zstd)$")
+
+
+def _numbered(lines: DataFrame, lines_before: Column) -> DataFrame:
+    line_number = lines_before + F.col("place").cast("long") + 1
+    return lines.select(
+        "filename", line_number.alias("line_number"), "file_last_modified", "line_text"
+    )
+
+
+def _lines_before_splits(lines: DataFrame) -> DataFrame:
+    so_far = F.sum("count").over(Window.partitionBy("filename").orderBy("split_start"))
+    counts = lines.groupBy(*_SPLIT).count()
+    return counts.select(*_SPLIT, (so_far - F.col("count")).alias("lines_before"))
+
+
 def _with_place_in_split(lines: DataFrame) -> DataFrame:
-    """Add ``place``, counting each split's lines from 1 in the order they are read.
+    """Add ``place``, counting each split's lines from 0 in the order they are read.
 
     ``monotonically_increasing_id`` would keep every later filter from reaching the file listing.
     Here the text passes through the counter, so a filter on the text stays above it, while a
@@ -153,8 +183,8 @@ def _with_place_in_split(lines: DataFrame) -> DataFrame:
             splits = split.to_numpy()
             rows = np.arange(len(splits))
             is_first = np.append(splits[0] != current_split, splits[1:] != splits[:-1])
-            places = rows + 1 - np.maximum.accumulate(np.where(is_first, rows, -seen))
-            current_split, seen = splits[-1], places[-1]
+            places = rows - np.maximum.accumulate(np.where(is_first, rows, -seen))
+            current_split, seen = splits[-1], places[-1] + 1
             yield pa.StructArray.from_arrays([pa.array(places), text], ["place", "line_text"])
 
     counted = count(F.xxhash64("filename", "split_start"), F.col("line_text"))

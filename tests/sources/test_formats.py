@@ -17,6 +17,10 @@ REJECTED = [
     '{"a":1}],"pair":[{"a":2}',
     '{"a":1}],"sealed":[{"a":2}',
     '{"a":1}],"sealed":[{},{"a":2}',
+    '{"a":1}}',
+    '{"a":1},"b":{"a":2}',
+    '{"a":1},"b":null}} rest',
+    '{"a":1}},"members":{"b":{"a":2}',
     '{"a":1,}',
     '{"a":',
     '{"a":"cut',
