@@ -15,6 +15,7 @@ from skyledger.session import build_session
 from skyledger.sources.inputs import read_input
 from skyledger.sources.loads import LoadTarget
 from skyledger.sources.stage import Stage
+from skyledger.sources.table import Table
 from skyledger.streaming import ingest
 from skyledger.streaming.job import StreamJob
 
@@ -91,9 +92,16 @@ def _purge(args: argparse.Namespace) -> None:
     purge_withdrawn(store.positions, read_input(store.spark, args.data, "storage_events"))
 
 
+def _show(args: argparse.Namespace) -> None:
+    """Show or export any stored table."""
+    _output(Table(build_session(), args.table).read(), args)
+
+
 def _recluster(args: argparse.Namespace) -> None:
-    """Rewrite the positions in time order after many small appends."""
-    _flight_store(args).positions.recluster()
+    """Rewrite a stored table after many small writes, and name the folders no longer needed."""
+    table = Table(build_session(), args.table)
+    table.recluster()
+    print(*table.unused_folders(), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -118,7 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     add("follow-orders", _follow_orders, *places, *schedule)
     add("sql", _sql, *places, "--out").add_argument("statement")
     add("purge", _purge, *places, "--data")
-    add("recluster", _recluster, *places)
+    add("show", _show, "--out").add_argument("table")
+    add("recluster", _recluster).add_argument("table")
     return parser
 
 

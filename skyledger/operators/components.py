@@ -7,6 +7,9 @@ node's neighbours are only ever aggregated, never gathered.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,16 +62,12 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _shortcut(links: DataFrame, limit: int) -> DataFrame:
-    """Within each task, replace up to ``limit`` links at a time by stars that connect the same nodes.
+    """In each task, replace some ``limit`` links at a time by stars that connect the same nodes.
 
     This saves most passes, and the stored result cuts the lineage between them.
     """
 
     def shortcut(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         def stars(table):
             ends = pa.chunked_array(table["node"].chunks + table["root"].chunks)
             nodes = pc.unique(ends).sort()
@@ -80,7 +79,8 @@ def _shortcut(links: DataFrame, limit: int) -> DataFrame:
                     root = root[root]
                 a, b = root[a], root[b]
             children = np.flatnonzero(root != np.arange(len(nodes)))
-            return pa.record_batch({"node": nodes.take(children), "root": nodes.take(root[children])})
+            columns = [nodes.take(children), nodes.take(root[children])]
+            return pa.record_batch(columns, names=["node", "root"])
 
         held = []
         for batch in batches:

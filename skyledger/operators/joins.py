@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 128 << 20
+BROADCAST_SETTING = "spark.skyledger.broadcastBytes"
+_BROADCAST_BYTES = 128 << 20
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Measure a lookup and mark it for broadcast if it is within ``max_bytes``, else leave it.
 
     Spark cannot estimate the size of a join or a filter, and learns it only after it has begun to
     shuffle the other side. Where that side is huge, an extra pass over the lookup is a bargain.
     """
+    if max_bytes is None:
+        max_bytes = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     texts = [f"`{name}`" for name, kind in lookup.dtypes if kind == "string"]
     text_bytes = F.octet_length(F.concat_ws("", *texts))
     size = lookup.agg(F.sum(text_bytes + 16 * len(lookup.columns))).first()[0] or 0

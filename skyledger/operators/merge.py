@@ -83,7 +83,7 @@ def _files_holding(table: Table, keys: DataFrame) -> list[str]:
 
 def _near(table: Table, keys: DataFrame) -> DataFrame:
     """The stored rows that could match, judging by the clustering column."""
-    column = table.cluster_by
+    column = table.layout.cluster_by
     if column not in keys.columns:
         return table.locate()
     ends = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()

@@ -1,10 +1,11 @@
-"""Exact medians of groups too large for one task."""
+"""Exact medians and ranks within groups too large for one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.sequences import running_total
 from skyledger.session import materialize
 
@@ -35,3 +36,10 @@ def exact_medians(histogram: DataFrame, key: str, value: str) -> DataFrame:
     return middle.groupBy(key).agg(
         F.max(total).alias("row_count"), F.min(value).alias("lower"), F.max(value).alias("upper")
     )
+
+
+def with_rank(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add to stored rows 1 plus the number of their key's rows with a higher ``value``."""
+    counted = running_total(sorted_histogram(rows, key, value), [key], "slice", value, "frequency")
+    rank = F.col("grand_total") - F.col("running_total") + 1
+    return lookup_join(rows, counted.select(key, value, rank.alias(name)), [key, value])

@@ -23,7 +23,7 @@ def consecutive_pairs(
     keep: Column,
     block: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Pair each row with the one before it of the same key, and return the pairs that meet ``keep``.
+    """Pair each row with the one before it of the same key; return the pairs that meet ``keep``.
 
     The earlier row's ``time`` and ``carry`` columns are in the struct ``previous``. Times must be
     unique within a key; the two rows may be any distance apart.

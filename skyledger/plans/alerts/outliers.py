@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import moment
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.medians import exact_medians, sorted_histogram
+from skyledger.operators.order_statistics import exact_medians, sorted_histogram
 from skyledger.session import materialize
 
 

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_of, month_of
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.order_statistics import with_rank
 from skyledger.operators.sequences import running_total
 from skyledger.plans.costs.spend import MONEY, Plan
+from skyledger.session import materialize
 
 
 def monthly_costs(usage: DataFrame, plan: Plan) -> DataFrame:
@@ -22,18 +25,21 @@ def monthly_costs(usage: DataFrame, plan: Plan) -> DataFrame:
 
 
 def compare_consumers(costs: DataFrame) -> DataFrame:
-    """Add to ``monthly_costs`` the share and rank in the month and the change on the one before."""
+    """Add to ``monthly_costs`` the share and rank in the month and the change on the one before.
+
+    There are few months and any number of consumers, so no window spans a month.
+    """
+    costs = materialize(costs)
     # Leaves room for a carry, without which Spark would drop a decimal from the difference.
     cost = F.col("cost").cast("decimal(37,9)")
-    in_month = Window.partitionBy("month")
+    totals = costs.groupBy("month").agg(F.sum(cost).alias("month_cost"))
     history = Window.partitionBy("consumer").orderBy("month")
     follows_on = F.lag("month").over(history) == F.add_months("month", -1)
-    return costs.withColumns(
-        {
-            "cost_share": F.try_divide(cost.cast("double"), F.sum(cost).over(in_month)),
-            "cost_rank": F.rank().over(in_month.orderBy(F.desc("cost"))).cast("long"),
-            "cost_change": F.when(follows_on, cost - F.lag(cost).over(history)).cast(MONEY),
-        }
+    return lookup_join(with_rank(costs, "month", "cost", "cost_rank"), totals, "month").select(
+        *costs.columns,
+        F.try_divide(cost.cast("double"), "month_cost").alias("cost_share"),
+        "cost_rank",
+        F.when(follows_on, cost - F.lag(cost).over(history)).cast(MONEY).alias("cost_change"),
     )
 
 

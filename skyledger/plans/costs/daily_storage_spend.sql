@@ -1,7 +1,7 @@
 -- Thousandths of a terabyte are rounded in integers, as DuckDB divides decimals as doubles.
 WITH sizes AS (
     SELECT usage_date,
-           [(sign(b) * ((abs(b::HUGEINT) * 1000 + (1::HUGEINT << 39)) >> 40))::DECIMAL(18, 0) * 0.001
+           [0.001 * (sign(b) * ((abs(b::HUGEINT) * 1000 + (1::HUGEINT << 39)) >> 40))::BIGINT
             FOR b IN [storage_bytes, failsafe_bytes, stage_bytes]]::DECIMAL(18, 3)[] AS classes
     FROM storage_usage
 ), priced AS (

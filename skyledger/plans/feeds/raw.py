@@ -40,7 +40,7 @@ def load_files(
     """Load those of the offered files that the target has not taken, noting the ``route``."""
     target.load_new(
         offered,
-        lambda names: raw_records(stage.lines(names), record_dt).withColumn("route", F.lit(route)),
+        lambda files: raw_records(stage.lines(files), record_dt).withColumn("route", F.lit(route)),
     )
 
 

@@ -133,10 +133,11 @@ def registrations_in_force(points: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def flight_hours(legs: DataFrame, master: DataFrame) -> DataFrame:
-    """Flights and hours per owner and month, each flight going to whoever held the aircraft then."""
+    """Flights and hours per owner and month. A flight goes to whoever held the aircraft then."""
     start = F.col("start_ts")
     days = legs.groupBy("aircraft_hex", day_of(start).alias("day")).agg(
-        F.count("*").alias("flights"), F.sum(seconds_between(start, F.col("end_ts"))).alias("seconds")
+        F.count("*").alias("flights"),
+        F.sum(seconds_between(start, F.col("end_ts"))).alias("seconds"),
     )
     return (
         _with_registration(days, master)

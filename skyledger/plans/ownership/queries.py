@@ -102,8 +102,8 @@ def approx_distinct_aircraft(
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of airborne speed for each aircraft model."""
-    flights = enrich.enrich(read_positions(spark, data_dir), read_registry(spark, data_dir))
-    return summaries.speed_quantiles(flights)
+    positions, registry = read_positions(spark, data_dir), read_registry(spark, data_dir)
+    return summaries.speed_quantiles(enrich.enrich(positions, registry, only=["mfr", "model"]))
 
 
 def frequent_aircraft(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -87,7 +87,8 @@ def _same_name_links(named: DataFrame) -> DataFrame:
     """Link each party to the first with the same name and evidence, rather than to all of them."""
     is_company = F.col("name_key").rlike(rf" ({'|'.join(LEGAL_FORMS.values())})$")
     evidence = F.array(F.when(is_company, "company"), "street_key", "zip_key")
-    claims = named.select("party", "name_key", F.posexplode(evidence).alias("kind", "fact")).dropna()
+    facts = F.posexplode(evidence).alias("kind", "fact")
+    claims = named.select("party", "name_key", facts).dropna()
     shared = ["name_key", "kind", "fact"]
     firsts = claims.groupBy(*shared).agg(F.min("party").alias("first"))
     return lookup_join(claims, firsts, shared).select("party", "first")
@@ -107,7 +108,7 @@ def _typo_links(named: DataFrame) -> DataFrame:
 
 
 def _adopted(incomplete: DataFrame, placed: DataFrame, clue: str, otherwise: Column) -> DataFrame:
-    """Give incomplete parties the one owner that fits their ``clue``. They never join two owners."""
+    """Give incomplete parties the one owner that fits their ``clue``. They never join owners."""
     sole = (
         placed.groupBy(clue)
         .agg(F.min("owner_id").alias("sole"), F.max("owner_id").alias("last"))

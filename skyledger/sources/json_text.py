@@ -57,7 +57,7 @@ def read_objects(lines: DataFrame, fields: str) -> DataFrame:
 
 
 def classify_json_lines(lines: DataFrame) -> DataFrame:
-    """Add ``outcome``: a line with one JSON object loads, a blank is skipped, others are rejected."""
+    """Add ``outcome``: one JSON object loads, a blank line is skipped, all else is rejected."""
     outcome = (
         F.when(F.col("document").isNotNull(), LOADED)
         .when(is_blank(F.col("line_text")), SKIPPED)

@@ -1,58 +1,79 @@
-"""A directory table: the files under a folder, listed by Spark tasks."""
+"""Listing and looking up files in Spark tasks.
+
+Spark's ``binaryFile`` source gathers a whole listing in one process and leaves out empty and hidden
+files. These functions go through PyArrow, which finds its own credentials for cloud storage. The
+tasks are self-contained, so executors do not need this package.
+"""
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Sequence
+from itertools import islice
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources.filesystem import Location
 
-_ENTRY = "filename string, is_folder boolean, size_bytes bigint, file_last_modified timestamp_ntz"
+_ROOT_ENTRY = """
+    SELECT '' AS filename, true AS is_folder, CAST(NULL AS bigint) AS size_bytes,
+           CAST(NULL AS timestamp_ntz) AS file_last_modified
+"""
 
 
 def list_files(
-    spark: SparkSession, root: str, keep: Column | None = None, spread_after: tuple = (3, 1)
+    spark: SparkSession,
+    root: str,
+    keep: Column | None = None,
+    spread_after: Sequence[int] = (2, 1, 1),
 ) -> DataFrame:
     """``filename`` (relative to ``root``), ``size_bytes`` and ``file_last_modified`` of each file.
 
-    Spark's ``binaryFile`` source gathers the whole listing in one process and leaves out empty and
-    hidden files. Here tasks descend the number of levels given by each step of ``spread_after``,
-    the folders found are dealt out again, and a last step lists whatever is below. The default
-    suits ``feed/year/month/day``. No file is opened.
+    Tasks descend the number of levels given by each step of ``spread_after``, the folders found
+    are dealt out again, and a last step lists whatever is below. The default suits
+    ``feed/year/month/day``. No file is opened.
 
-    ``keep`` is a condition on ``filename`` that files and folders must meet; a folder that fails
-    it is not entered. Folder names end in a slash.
+    ``keep`` is a condition on ``filename`` that is applied after each step, so a folder that fails
+    it is not followed further. Folder names end in a slash.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", Location(spark, root).qualified())
-    entries = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS filename",
-        "true AS is_folder",
-        "CAST(NULL AS bigint) AS size_bytes",
-        "CAST(NULL AS timestamp_ntz) AS file_last_modified",
-    )
-    keep = F.lit(True) if keep is None else keep
+    uri, entries = _arrow_uri(spark, root), spark.sql(_ROOT_ENTRY)
+    schema, keep = entries.schema.toNullable(), F.lit(True) if keep is None else keep
     for levels in spread_after:
-        entries = entries.mapInArrow(_descend(uri, levels), _ENTRY).where(keep)
+        entries = entries.mapInArrow(_descend(uri, levels), schema).where(keep)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "filename")
-    return entries.mapInArrow(_descend(uri, float("inf")), _ENTRY).where(keep).drop("is_folder")
+    return entries.mapInArrow(_descend(uri, math.inf), schema).where(keep).drop("is_folder")
 
 
-def _descend(uri: str, levels: float):
-    """A task that replaces each folder by what lies up to ``levels`` below it.
+def find_files(wanted: DataFrame, root: str) -> DataFrame:
+    """``filename`` and ``size_bytes`` of those of the wanted files that exist under ``root``."""
+    spark = wanted.sparkSession
+    uri = _arrow_uri(spark, root)
 
-    It is self-contained, so executors need only PyArrow.
-    """
+    def look_up(batches):
+        storage, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            found = storage.get_file_info([f"{base}/{name}" for name in batch[0].to_pylist()])
+            sizes = [info.size if info.is_file else None for info in found]
+            yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
 
-    def descend(batches):
-        from itertools import islice
-        from urllib.parse import quote
+    names = wanted.select("filename").repartition(spark.sparkContext.defaultParallelism, "filename")
+    return names.mapInArrow(look_up, "filename string, size_bytes bigint").dropna()
 
-        import pyarrow as pa
-        from pyarrow import fs
 
-        storage, base = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+def _arrow_uri(spark: SparkSession, root: str) -> str:
+    return quote(re.sub(r"^s3[an]:", "s3:", Location(spark, root).qualified()), safe="/:@")
+
+
+def _descend(uri: str, levels: float):
+    """A task that replaces each folder by what lies up to ``levels`` below it."""
+
+    def descend(batches):
+        storage, base = fs.FileSystem.from_uri(uri)
 
         def walk(entry, remaining):
             if not entry["is_folder"] or remaining == 0:
@@ -69,8 +90,9 @@ def _descend(uri: str, levels: float):
                 yield from walk(found, remaining - 1)
 
         for batch in batches:
+            schema = pa.schema(field.with_nullable(True) for field in batch.schema)
             entries = (found for entry in batch.to_pylist() for found in walk(entry, levels))
             while page := list(islice(entries, 10_000)):
-                yield pa.RecordBatch.from_pylist(page, pa.schema(zip(batch.schema.names, batch.schema.types)))
+                yield pa.RecordBatch.from_pylist(page, schema)
 
     return descend

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.changes import ChangeFeed
 from skyledger.sources.outcomes import OUTCOME, accepted, file_ledger, rejected
-from skyledger.sources.stage import FILES_PER_BATCH
+from skyledger.sources.stage import FILES_PER_BATCH, FileSizes
 from skyledger.sources.table import Table
 
-FileReader = Callable[[Sequence[str]], DataFrame]
+FileReader = Callable[[FileSizes], DataFrame]
 
 
 class LoadTarget:
@@ -39,19 +39,23 @@ class LoadTarget:
         self._ledger.append(file_ledger)
         return self._ledger.target.read()
 
+    def not_taken(self, files: DataFrame) -> DataFrame:
+        """Those rows whose ``filename`` the ledger does not list."""
+        if not self.records.has_data():
+            return files
+        return files.join(self.ledger(), "filename", "left_anti")
+
     def load_new(
         self, offered: DataFrame, read: FileReader, files_per_commit: int = FILES_PER_BATCH
     ) -> None:
-        """Load the files named in ``offered`` that the ledger does not list.
+        """Load those of a stage's offered ``file_names`` that are not taken yet.
 
-        ``read`` turns file names into records with an ``outcome``. Known files are never opened,
-        and a long load commits as it goes, holding only one commit's names at a time.
+        ``read`` turns files into records with an ``outcome``. Known files are never opened, and a
+        long load commits as it goes, holding only one commit's names at a time.
         """
-        if self.records.has_data():
-            offered = offered.join(self.ledger(), "filename", "left_anti")
-        names = (row.filename for row in offered.hint("rebalance").toLocalIterator())
-        while batch := list(islice(names, files_per_commit)):
-            self.records.append(read(batch))
+        files = self.not_taken(offered).hint("rebalance").toLocalIterator()
+        while chosen := {row.filename: row.size_bytes for row in islice(files, files_per_commit)}:
+            self.records.append(read(chosen))
             self._ledger.append(file_ledger)
         if self.records.version == 0:
-            self.records.create(read([]).schema)
+            self.records.create(read({}).schema)

@@ -1,33 +1,47 @@
-"""Landing folders: delivered files as rows that know their file and line."""
+"""Landing folders: delivered files as rows that know their file and line.
+
+Spark's text source does not number lines, and a window per file would put a whole file into one
+task. So each file is read in the way that suits it:
+
+* a **small** file is read whole and split into lines where it is;
+* a **large** file is read in input splits, each of which numbers its own lines and adds the line
+  count of the splits before it, taken in a first pass;
+* a **packed** file, such as gzip, can only be read by one task, which numbers the lines and then
+  deals them out to be parsed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_clock_time
 from skyledger.operators.columns import computed_once
-from skyledger.session import configure
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.session import configure, materialize
 from skyledger.sources.filesystem import Location, escape_glob
-from skyledger.sources.listing import list_files
+from skyledger.sources.listing import find_files, list_files
 
 FILES_PER_BATCH = 100_000
 
+# Some of a stage's files: the size in bytes by file name.
+FileSizes = Mapping[str, int]
+
+_PACKED = ("gz", "gzip", "deflate", "lz4", "snappy", "zst", "zstd")
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _SPLIT = ["filename", "split_start", "split_length"]
-# The line counts of this many splits, some 12 TB of text, take about 100 MB.
-_BROADCAST_SPLITS = 500_000
 
 
 class Stage:
     """The files under ``root``, at any depth. ``filename`` is always relative to ``root``.
 
-    As everywhere in Spark, names that start with a dot or an underscore are not read. Upload a
-    file under such a name and rename it when it is complete.
+    As everywhere in Spark, empty files and names that start with a dot or an underscore are not
+    read. Upload a file under such a name and rename it when it is complete.
     """
 
     def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = 32 << 20) -> None:
@@ -40,133 +54,142 @@ class Stage:
         return list_files(self.spark, self.root, keep)
 
     def file_names(self) -> DataFrame:
-        """The ``filename`` of each file that a load would read. No file is opened."""
-        return self._open(self.spark.read.format("binaryFile")).select(self._filename())
+        """``filename`` and ``size_bytes`` of each file that a load would read. None is opened."""
+        return self._names(self.spark.read)
 
     def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """``file_names`` as a stream: the files already there, then each new one."""
-        reader = self._stream_reader(files_per_batch).format("binaryFile").schema(_BINARY_FILE)
-        return self._open(reader).select(self._filename())
+        return self._names(self._stream_reader(files_per_batch))
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """``file_names`` for those of some ``filename`` values that exist, without any listing."""
+        # This also keeps a name with ".." in it from reaching outside the stage.
+        visible = wanted.where(~F.col("filename").rlike("(^|/)[._]"))
+        return find_files(visible, self.root).where(F.col("size_bytes") > 0)
 
-    def files(self, names: Sequence[str] | None = None) -> DataFrame:
-        """One row per file, with its whole text as ``body``. ``names`` picks some of the files."""
-        scan = self._open(self.spark.read.format("text").option("wholetext", True), names)
-        return scan.select(*self._lineage(), F.col("value").alias("body"))
+    def files(self, chosen: FileSizes | None = None) -> DataFrame:
+        """One row for each file, or each chosen one, with its whole text as ``body``."""
+        return self._whole(self.spark.read, chosen, F.lit(True))
 
-    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
+    def lines(self, chosen: FileSizes | None = None) -> DataFrame:
         """One row per line: ``filename``, ``line_number``, ``file_last_modified``, ``line_text``.
 
-        Small files are split into lines in place. Large ones are read in input splits, each of
-        which numbers its own lines and adds the line count of those before it, so no file has to
-        fit in one task and no text is shuffled. A gzip file can only be read by one task, and its
-        lines are dealt out afterwards. A filter on ``filename``, or on anything derived from it,
-        decides which files are opened.
+        Without ``chosen``, nothing is read until the result is used, and a filter on ``filename``,
+        or on anything derived from it, decides which files are opened.
         """
-        scan = self._line_scan(self.spark.read, names)
-        packed = _with_place_in_split(self._split_lines(scan.where(_is_packed())))
-        large = self._split_lines(scan.where(~self._is_small() & ~_is_packed()))
-        offsets = _lines_before_splits(large)
-        if self._most_splits(scan) <= _BROADCAST_SPLITS:
-            offsets = F.broadcast(offsets)
-        changed = F.raise_error(F.lit("input splits changed during the read; run it again"))
-        return (
-            self._small_file_lines(self.spark.read, names)
-            .union(_numbered(packed, F.lit(0)).hint("rebalance", "filename", "line_number"))
-            .union(
-                _numbered(
-                    _with_place_in_split(large).join(offsets, _SPLIT, "left"),
-                    F.coalesce("lines_before", changed),
-                )
-            )
-        )
+        return self._all_lines() if chosen is None else self._chosen_lines(chosen)
 
     def line_stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """``lines`` as a stream, for jobs that need the order of lines but not their lineage.
 
         In a file read in several splits, ``line_number`` ascends but jumps ahead at each split.
         """
-        scan = self._line_scan(self._stream_reader(files_per_batch))
-        others = _with_place_in_split(self._split_lines(scan.where(~self._is_small())))
-        small = self._small_file_lines(self._stream_reader(files_per_batch))
-        return small.union(_numbered(others, F.col("split_start")))
-
-    def _small_file_lines(self, reader, names: Sequence[str] | None = None) -> DataFrame:
-        pieces = F.col("pieces")
-        # The break that ends the last line starts no further one.
-        line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
-        numbered = F.posexplode(F.slice(pieces, 1, line_count)).alias("place", "line_text")
-        return (
-            self._open(reader.format("text").option("wholetext", True), names)
-            .where(self._is_small())
-            .select(*self._lineage, F.split("value", "\n").alias("pieces"))
-            .select("filename", "file_last_modified", numbered)
-            .transform(_numbered, F.lit(0))
-        )
-
-    def _line_scan(self, reader, names: Sequence[str] | None = None) -> DataFrame:
-        return self._open(reader.format("text").option("lineSep", "\n"), names)
-
-    def _split_lines(self, scan: DataFrame) -> DataFrame:
-        return scan.select(
+        small = self._whole(self._stream_reader(files_per_batch), None, self._is_small())
+        others = self._splits(self._stream_reader(files_per_batch), None, ~self._is_small())
+        ordered = _numbered(_with_place_in_split(others), F.col("split_start"))
+        return _small_file_lines(small).union(ordered)
+
+    def _all_lines(self) -> DataFrame:
+        small = self._whole(self.spark.read, None, self._is_small())
+        others = self._splits(self.spark.read, None, ~self._is_small())
+        is_packed = _is_packed(F.col("filename"))
+        packed, large = others.where(is_packed), others.where(~is_packed)
+        large_lines = _large_file_lines(large, _lines_before_splits(large))
+        return _small_file_lines(small).union(_packed_file_lines(packed)).union(large_lines)
+
+    def _chosen_lines(self, chosen: FileSizes) -> DataFrame:
+        """Plans only the ways that are needed, and counts first so that no text is shuffled."""
+        packed = {name for name in chosen if name.rpartition(".")[2] in _PACKED}
+        large = {name for name, size in chosen.items() if size > self._whole_file_bytes} - packed
+        small, everything = chosen.keys() - packed - large, F.lit(True)
+        parts = [_small_file_lines(self._whole(self.spark.read, small, everything))]
+        if packed:
+            parts.append(_packed_file_lines(self._splits(self.spark.read, packed, everything)))
+        if large:
+            splits = self._splits(self.spark.read, large, everything)
+            offsets = broadcast_if_small(materialize(_lines_before_splits(splits)))
+            parts.append(_large_file_lines(splits, offsets))
+        return reduce(DataFrame.union, parts)
+
+    def _names(self, reader) -> DataFrame:
+        scan = self._open(reader.format("binaryFile").schema(_BINARY_FILE), None)
+        return scan.select(self._lineage[0], F.col("length").alias("size_bytes"))
+
+    def _whole(self, reader, names: Iterable[str] | None, wanted: Column) -> DataFrame:
+        scan = self._open(reader.format("text").option("wholetext", True), names)
+        return scan.where(wanted).select(*self._lineage, F.col("value").alias("body"))
+
+    def _splits(self, reader, names: Iterable[str] | None, wanted: Column) -> DataFrame:
+        scan = self._open(reader.format("text").option("lineSep", "\n"), names)
+        return scan.where(wanted).select(
             *self._lineage,
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("_metadata.file_block_length").alias("split_length"),
             F.col("value").alias("line_text"),
         )
 
-    def _most_splits(self, scan: DataFrame) -> int:
-        """A bound on the splits of large files: all the full ones, and a remainder per file."""
-        settings = self.spark._jsparkSession.sessionState().conf()
-        listed = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-        full = listed // settings.filesMaxPartitionBytes() + self.spark.sparkContext.defaultParallelism
-        return full + listed // (self._whole_file_bytes + 1)
-
-    def _stream_reader(self, files_per_batch: int):
-        # Spark ignores files much older than the newest it has seen, unless told otherwise.
-        return self.spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-        )
-
-    def _open(self, reader, names: Sequence[str] | None = None) -> DataFrame:
+    def _open(self, reader, names: Iterable[str] | None) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
         if names is None:
             return reader.load(escape_glob(self.root))
-        return reader.load([escape_glob(f"{self.root}/{name}") for name in names])
+        return reader.load([escape_glob(f"{self.root}/{name}") for name in sorted(names)])
+
+    def _stream_reader(self, files_per_batch: int):
+        # Spark ignores files much older than the newest it has seen, unless told otherwise.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", files_per_batch)
 
     def _is_small(self) -> Column:
-        return (F.col("_metadata.file_size") <= self._whole_file_bytes) & ~_is_packed()
+        file = F.col("_metadata")
+        return (file["file_size"] <= self._whole_file_bytes) & ~_is_packed(file["file_name"])
 
     @cached_property
-    def _lineage(self) -> list[Column]:
-        modified = utc_clock_time(F.col("_metadata.file_modification_time"))
-        return [self._filename(), modified.alias("file_last_modified")]
-
-    def _filename(self) -> Column:
-        """The path below the root. Spark reports a URI, in which a plus sign is no space."""
+    def _lineage(self) -> tuple[Column, Column]:
+        """The path below the root and the file's time. Spark reports a URI, where + is no space."""
         root = rf"^[^/]*(//[^/]*)?(/[^/]+){{{Location(self.spark, self.root).depth()}}}/"
         relative = F.regexp_replace("_metadata.file_path", root, "")
-        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("filename")
+        return (
+            F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("filename"),
+            utc_clock_time(F.col("_metadata.file_modification_time")).alias("file_last_modified"),
+        )
 
 
-def _is_packed() -> Column:
-    """Whether a file is compressed in a way that cannot be read from the middle."""
-    return F.col("_metadata.file_name").rlike(r"\.(gz|gzip|deflate|lz4|snappy|zst|zstd)$")
+def _is_packed(filename: Column) -> Column:
+    return F.substring_index(filename, ".", -1).isin(*_PACKED)
 
 
-def _numbered(lines: DataFrame, lines_before: Column) -> DataFrame:
-    line_number = lines_before + F.col("place").cast("long") + 1
-    return lines.select(
-        "filename", line_number.alias("line_number"), "file_last_modified", "line_text"
-    )
+def _small_file_lines(files: DataFrame) -> DataFrame:
+    pieces = F.col("pieces")
+    # The break that ends the last line starts no further one.
+    line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
+    placed = F.posexplode(F.slice(pieces, 1, line_count)).alias("place", "line_text")
+    lines = files.withColumn("pieces", F.split("body", "\n")).select("*", placed)
+    return _numbered(lines, F.lit(0))
 
 
-def _lines_before_splits(lines: DataFrame) -> DataFrame:
+def _packed_file_lines(splits: DataFrame) -> DataFrame:
+    lines = _numbered(_with_place_in_split(splits), F.lit(0))
+    return lines.hint("rebalance", "filename", "line_number")
+
+
+def _large_file_lines(splits: DataFrame, offsets: DataFrame) -> DataFrame:
+    changed = F.raise_error(F.lit("a file or its input splits changed while it was being read"))
+    placed = _with_place_in_split(splits).join(offsets, _SPLIT, "left")
+    return _numbered(placed, F.coalesce("lines_before", changed))
+
+
+def _lines_before_splits(splits: DataFrame) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("filename").orderBy("split_start"))
-    counts = lines.groupBy(*_SPLIT).count()
+    counts = splits.groupBy(*_SPLIT).count()
     return counts.select(*_SPLIT, (so_far - F.col("count")).alias("lines_before"))
 
 
-def _with_place_in_split(lines: DataFrame) -> DataFrame:
+def _numbered(placed: DataFrame, lines_before: Column) -> DataFrame:
+    line_number = (lines_before + F.col("place").cast("long") + 1).alias("line_number")
+    return placed.select("filename", line_number, "file_last_modified", "line_text")
+
+
+def _with_place_in_split(splits: DataFrame) -> DataFrame:
     """Add ``place``, counting each split's lines from 0 in the order they are read.
 
     ``monotonically_increasing_id`` would keep every later filter from reaching the file listing.
@@ -176,17 +199,15 @@ def _with_place_in_split(lines: DataFrame) -> DataFrame:
 
     @F.arrow_udf("place bigint, line_text string")
     def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        import numpy as np
-
         current_split, seen = None, 0
         for split, text in batches:
-            splits = split.to_numpy()
-            rows = np.arange(len(splits))
-            is_first = np.append(splits[0] != current_split, splits[1:] != splits[:-1])
+            ids = split.to_numpy()
+            rows = np.arange(len(ids))
+            is_first = np.append(ids[0] != current_split, ids[1:] != ids[:-1])
             places = rows - np.maximum.accumulate(np.where(is_first, rows, -seen))
-            current_split, seen = splits[-1], places[-1] + 1
+            current_split, seen = ids[-1], places[-1] + 1
             yield pa.StructArray.from_arrays([pa.array(places), text], ["place", "line_text"])
 
     counted = count(F.xxhash64("filename", "split_start"), F.col("line_text"))
-    rest = lines.drop("line_text").columns
-    return computed_once(lines, "_line", counted).select(*rest, "_line.*")
+    others = splits.drop("line_text").columns
+    return computed_once(splits, "_line", counted).select(*others, "_line.*")

@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting or appending to a plain Parquet folder leaves half a result behind when a job stops.
-So every write goes to a new folder, and a small numbered commit file then says which folders make
-up the table::
+So Spark writes each change to a new folder, and a small numbered commit file then says which
+folders make up the table::
 
     <path>/data/write_id=<id>/...parquet
     <path>/commits/0000000001.json
@@ -14,81 +14,88 @@ at a time. Nothing is deleted; ``unused_folders`` tells a retention job what may
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from skyledger.functions.times import day_of, month_of
 from skyledger.session import configure
 from skyledger.sources.filesystem import Location
+from skyledger.sources.layout import Layout
 
+# How far each source has been consumed, as a number that only rises.
 Progress = Mapping[str, int]
 
 STORED_FILE = "stored_file"
-_WRITE, _MONTH, _DAY = "write_id", "stored_month", "stored_day"
+_WRITE = "write_id"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Commit:
-    version: int = 0
-    schema: dict | None = None
-    paths: list[str] = field(default_factory=list)
-    appended: list[str] = field(default_factory=list)
-    progress: dict[str, int] = field(default_factory=dict)
+    version: int
+    schema: StructType
+    layout: Layout
+    paths: list[str]
+    appended: list[str]
+    progress: dict[str, int]
+
+    def to_json(self) -> str:
+        plain = {"schema": self.schema.jsonValue(), "layout": vars(self.layout)}
+        return json.dumps(vars(self) | plain)
+
+    @classmethod
+    def from_json(cls, text: str) -> _Commit:
+        plain = json.loads(text)
+        schema, layout = StructType.fromJson(plain.pop("schema")), Layout(**plain.pop("layout"))
+        return cls(schema=schema, layout=layout, **plain)
+
+    def followed_by(
+        self, paths: list[str], progress: Progress | None, appended: Sequence[str] = ()
+    ) -> _Commit:
+        reached = {**self.progress, **(progress or {})}
+        return _Commit(self.version + 1, self.schema, self.layout, paths, list(appended), reached)
 
 
 class Table:
-    """A stored table.
+    """The table at ``path``.
 
-    ``cluster_by`` names a column by which each write is sorted into files with separate ranges.
-    ``partition_by`` names a column with a few plain values, each of which gets its own folder.
+    The keyword arguments are the ``Layout`` to create, replace or recluster it with. Everything
+    else goes by the layout that the table was stored in, so a reader needs only the path.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        cluster_by: str | None = None,
-        partition_by: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, **layout: str) -> None:
         self.spark = configure(spark)
         self.path = path.rstrip("/")
-        self.cluster_by = cluster_by
-        self._partition_by = partition_by
+        self._wanted = Layout(**layout) if layout else None
         self._data = Location(spark, f"{self.path}/data")
         self._commits = Location(spark, f"{self.path}/commits")
-        self._known = _Commit()
+        self._known: _Commit | None = None
 
     @property
     def version(self) -> int:
         """The number of commits so far; 0 before the table exists."""
-        return self._head().version
+        return head.version if (head := self._latest()) else 0
 
     @property
-    def schema(self) -> StructType:
-        schema = self._head().schema
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return StructType.fromJson(schema)
+    def layout(self) -> Layout:
+        return self._head().layout
 
     def has_data(self) -> bool:
-        return bool(self._head().paths)
+        return bool((head := self._latest()) and head.paths)
 
     def position(self, source: str) -> int | None:
         """How far the table has consumed a source, or None if it never has."""
-        return self._head().progress.get(source)
+        return head.progress.get(source) if (head := self._latest()) else None
 
     def has_applied(self, progress: Progress | None) -> bool:
         """Whether the work that ``progress`` stands for is in the table already."""
-        known = self._head().progress
-        return bool(progress) and all(known.get(name, -1) >= n for name, n in progress.items())
+        reached = head.progress if (head := self._latest()) else {}
+        return bool(progress) and all(reached.get(name, -1) >= n for name, n in progress.items())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later commits do not affect the returned DataFrame."""
@@ -100,16 +107,16 @@ class Table:
 
     def locate(self, low: Column | None = None, high: Column | None = None) -> DataFrame:
         """All rows, or those of a range, each with the ``stored_file`` that holds it."""
-        rows = self._scan(self._head().paths)
+        head = self._head()
+        rows = self._scan(head, head.paths)
         if low is not None:
-            rows = rows.where(F.col(self.cluster_by).between(low, high))
-            for name, derive in self._helpers(self.schema).items():
-                rows = rows.where(F.col(name).between(derive(low), derive(high)))
+            rows = rows.where(head.layout.in_range(head.schema, low, high))
         file = F.regexp_extract("_metadata.file_path", f".*/({_WRITE}=.*)", 1)
-        return rows.select(*self.schema.names, file.alias(STORED_FILE))
+        return rows.select(*head.schema.names, file.alias(STORED_FILE))
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
-        return self._scan(files).select(*self.schema.names)
+        head = self._head()
+        return self._scan(head, files).select(*head.schema.names)
 
     def read_appended(self, after: int, until: int) -> DataFrame:
         """The rows that the commits after one version and up to another appended."""
@@ -122,133 +129,105 @@ class Table:
 
     def create(self, schema: StructType) -> None:
         """Make the table, empty, unless it exists."""
-        head = self._head()
-        if head.schema is None:
-            self._commit(head, schema, [], [], {})
+        if self.version == 0:
+            self._publish(self._fresh(schema))
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, or replace its columns, rows and progress."""
-        head = self._head()
-        self._commit(head, rows.schema, [self._write(rows)], [], progress or {})
+        fresh = self._fresh(rows.schema)
+        self._publish(dataclasses.replace(fresh, paths=[self._write(fresh, rows)]))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, matched to the table's columns by position. Existing files are not touched."""
-        head = self._head()
-        if self.has_applied(progress):
-            return
-        schema = self.schema if head.version else rows.schema.toNullable()
-        added = [self._write(_bound_by_position(rows, schema))]
-        self._commit(head, schema, head.paths + added, added, head.progress | dict(progress or {}))
+        head = self._latest() or dataclasses.replace(self._fresh(rows.schema), version=0)
+        if len(rows.columns) != len(head.schema):
+            raise ValueError(f"cannot put the columns {rows.columns} into {head.schema.names}")
+        if not self.has_applied(progress):
+            added = [self._write(head, rows.toDF(*head.schema.names))]
+            self._publish(head.followed_by(head.paths + added, progress, added))
 
     def insert_values(self, rows: Sequence[tuple], columns: Sequence[str] | None = None) -> None:
         """Append literal rows. Columns may be left out, as null, only if the others are named."""
-        schema = self.schema
+        schema = self._head().schema
         given = StructType([schema[name] for name in columns or schema.names])
         for row in rows:
             if len(row) != len(given):
                 raise ValueError(f"{row!r} has {len(row)} values for the columns {given.names}")
         cells = {name: [row[place] for row in rows] for place, name in enumerate(given.names)}
-        values = self.spark.createDataFrame(pa.table(cells), given).coalesce(1)
-        missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f not in given.fields}
-        self.append(values.withColumns(missing).select(*schema.names))
+        self.append(self.spark.createDataFrame(pa.table(cells), given).coalesce(1).to(schema))
 
     def swap_files(
         self, files: Iterable[str], rows: DataFrame, progress: Progress | None = None
     ) -> None:
         """Take some stored files out of the table and put ``rows`` in, in one commit."""
-        head, schema, leaving = self._head(), self.schema, set(files)
+        head, leaving = self._head(), set(files)
         opened = {file.partition("/")[0] for file in leaving}.intersection(head.paths)
-        inside = [uri[uri.rindex(f"{_WRITE}=") :] for uri in self._scan(opened).inputFiles()]
-        gone = leaving | opened
-        paths = [path for path in head.paths + inside if path not in gone]
-        paths.append(self._write(_bound_by_position(rows.select(*schema.names), schema)))
-        self._commit(head, schema, paths, [], head.progress | dict(progress or {}))
+        paths = [path for path in head.paths if path not in opened]
+        paths += (uri[uri.rindex(f"{_WRITE}=") :] for uri in self._scan(head, opened).inputFiles())
+        if not leaving.issubset(paths):
+            raise RuntimeError(f"{self.path} was rewritten by someone else")
+        staying = [path for path in paths if path not in leaving]
+        self._publish(head.followed_by([*staying, self._write(head, rows)], progress))
 
     def recluster(self) -> None:
-        """Rewrite all rows as one clustered write. Until it is done, readers see the old files."""
-        head = self._head()
-        folder = self._write(self.locate(), keep=False)
-        self._commit(head, self.schema, [folder], [], head.progress)
+        """Rewrite all rows as one write. Until that is done, readers see the old files."""
+        head = dataclasses.replace(self._head(), layout=self._wanted or self.layout)
+        folder = self._save(head.layout.writer(self.locate(), head.schema))
+        self._publish(head.followed_by([folder], None))
 
     def mark(self, progress: Progress) -> None:
         """Record progress without changing any row."""
         head = self._head()
-        self._commit(head, self.schema, head.paths, [], head.progress | dict(progress))
+        self._publish(head.followed_by(head.paths, progress))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which the current version does not read."""
         used = {path.partition("/")[0] for path in self._head().paths}
         return [self._data.child(name).uri for name in self._data.names() if name not in used]
 
-    def _helpers(self, schema: StructType) -> dict:
-        """Hidden columns of a table clustered by time.
-
-        Spark does not compare zoneless timestamps with Parquet statistics, so a time range is
-        narrowed by a folder per month and by the statistics of a date column.
-        """
-        if self.cluster_by and schema[self.cluster_by].dataType == TimestampNTZType():
-            return {_DAY: day_of, _MONTH: month_of}
-        return {}
-
-    def _scan(self, paths: Iterable[str]) -> DataFrame:
-        schema = self.schema
-        hidden = [StructField(name, DateType()) for name in self._helpers(schema)]
-        stored = StructType([*schema, *hidden, StructField(_WRITE, StringType())])
+    def _scan(self, commit: _Commit, paths: Iterable[str]) -> DataFrame:
+        stored = commit.layout.stored_schema(commit.schema).add(_WRITE, "string")
         uris = [f"{self._data.uri}/{path}" for path in paths]
         options = {"basePath": self._data.uri} if uris else {}
         return self.spark.read.schema(stored).options(**options).parquet(*uris)
 
-    def _write(self, rows: DataFrame, keep: bool = True) -> str:
-        """Write a new folder. ``keep`` caches the rows, which clustering reads twice."""
-        folder = f"{_WRITE}={uuid.uuid4().hex}"
-        cached = keep and self.cluster_by is not None and not rows.is_cached
+    def _write(self, commit: _Commit, rows: DataFrame) -> str:
+        rows = rows.to(commit.schema)
+        if commit.layout.cluster_by is None:
+            return self._save(commit.layout.writer(rows, commit.schema))
         try:
-            arranged, folders = self._arranged(rows.persist() if cached else rows)
-            writer = arranged.drop(STORED_FILE).write.partitionBy(*folders)
-            writer.parquet(self._data.child(folder).uri)
+            return self._save(commit.layout.writer(rows.persist(), commit.schema))
         finally:
-            if cached:
-                rows.unpersist()
+            rows.unpersist()
+
+    def _save(self, writer: DataFrameWriter) -> str:
+        folder = f"{_WRITE}={uuid.uuid4().hex}"
+        writer.parquet(self._data.child(folder).uri)
         return folder
 
-    def _arranged(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        helpers = self._helpers(rows.schema)
-        folders = [self._partition_by] if self._partition_by else []
-        folders += [_MONTH] if helpers else []
-        if self.cluster_by is None:
-            return rows, folders
-        key = F.col(self.cluster_by)
-        # Lets a very common value, or row, spread over many files, the same way on every retry.
-        salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        ranged = salted.repartitionByRange(key, "_salt").drop("_salt")
-        derived = ranged.withColumns({name: derive(key) for name, derive in helpers.items()})
-        return derived.sortWithinPartitions(*folders, key), folders
+    def _fresh(self, schema: StructType) -> _Commit:
+        return _Commit(self.version + 1, schema.toNullable(), self._wanted or Layout(), [], [], {})
 
     def _head(self) -> _Commit:
-        version = self._known.version
-        if version == 0 or self._commits.child(_commit_name(version + 1)).exists():
-            name = self._commits.last_name("[0-9]*.json")
-            if name is not None:
+        head = self._latest()
+        if head is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return head
+
+    def _latest(self) -> _Commit | None:
+        """The last commit. The folder is listed only if there is one after the last known."""
+        if not self._known or self._commits.child(_file_name(self._known.version + 1)).exists():
+            if name := self._commits.last_name("[0-9]*.json"):
                 self._known = self._read_commit(int(name.removesuffix(".json")))
         return self._known
 
     def _read_commit(self, version: int) -> _Commit:
-        return _Commit(**json.loads(self._commits.child(_commit_name(version)).read_text()))
+        return _Commit.from_json(self._commits.child(_file_name(version)).read_text())
 
-    def _commit(
-        self, base: _Commit, schema: StructType, paths: list, appended: list, progress: Progress
-    ) -> None:
-        nullable = schema.toNullable().jsonValue()
-        commit = _Commit(base.version + 1, nullable, paths, appended, dict(progress))
-        self._commits.publish(_commit_name(commit.version), json.dumps(asdict(commit)))
+    def _publish(self, commit: _Commit) -> None:
+        self._commits.publish(_file_name(commit.version), commit.to_json())
         self._known = commit
 
 
-def _commit_name(version: int) -> str:
+def _file_name(version: int) -> str:
     return f"{version:010d}.json"
-
-
-def _bound_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
-    if len(rows.columns) != len(schema):
-        raise ValueError(f"cannot put the columns {rows.columns} into {schema.names}")
-    return rows.toDF(*schema.names).to(schema)

@@ -16,7 +16,9 @@ def place(lat, lon):
     return F.struct(F.lit(lat).alias("lat"), F.lit(lon).alias("lon"))
 
 
-@pytest.mark.parametrize("time", [at(59.999999), datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max])
+@pytest.mark.parametrize(
+    "time", [at(59.999999), datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max]
+)
 def test_times_are_cut_down_to_their_minute(spark, time):
     cut = value_of(spark, times.floor_time(times.moment(time), timedelta(minutes=1)))
     assert cut == time.replace(second=0, microsecond=0)

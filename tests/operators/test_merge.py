@@ -42,7 +42,7 @@ def test_insert_new_treats_nulls_as_equal(spark, table):
 
 
 def test_a_replaced_group_may_grow_or_vanish(spark, table):
-    merge.replace_groups(table, rows(spark, (0, 0), (1, 0)).select("key"), rows(spark, (0, 7), (0, 8)))
+    merge.replace_groups(table, spark.range(2).toDF("key"), rows(spark, (0, 7), (0, 8)))
     assert bag(table.read()) == Counter([(0, 7), (0, 8), *START[2:]])
 
 

@@ -20,7 +20,9 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_edits", "crowd"), [(0, 100), (1, 3), (2, 0), (2, 4), (2, 999), (3, 4)])
+@pytest.mark.parametrize(
+    ("max_edits", "crowd"), [(0, 100), (1, 3), (2, 0), (2, 4), (2, 999), (3, 4)]
+)
 def test_similar_pairs_equal_a_comparison_of_all_pairs(spark, max_edits, crowd):
     chance = random.Random(4)
     texts = {

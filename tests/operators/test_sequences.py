@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.medians import exact_medians, sorted_histogram
+from skyledger.operators.order_statistics import exact_medians, sorted_histogram, with_rank
 from skyledger.operators.sequences import consecutive_pairs, merge_runs, running_total
 from tests.builders import at, bag, frame
 
@@ -36,7 +36,8 @@ def test_consecutive_pairs_do_not_depend_on_the_block_width(spark, block_seconds
 
 def test_runs_reach_as_far_as_their_longest_span(spark):
     spans = [(0, 100), (5, 6), (5, 6), (50, 60), (110, 110), (120.000001, 130)]
-    rows = frame(spark, [("k", at(a), at(b)) for a, b in spans], "k string, a timestamp_ntz, b timestamp_ntz")
+    schema = "k string, a timestamp_ntz, b timestamp_ntz"
+    rows = frame(spark, [("k", at(a), at(b)) for a, b in spans], schema)
     runs = merge_runs(rows, ["k"], "a", "b", timedelta(seconds=10), [F.count("*")])
     assert bag(runs) == {("k", at(0), at(110), 5): 1, ("k", at(120.000001), at(130), 1): 1}
 
@@ -67,3 +68,11 @@ def test_medians_are_exact_for_a_key_that_spans_many_slices(spark, spread_out):
         (key, len(values), statistics.median_low(values), statistics.median_high(values))
         for key, values in groups.items()
     )
+
+
+def test_ranks_count_the_higher_values_across_slices(spark, spread_out):
+    rows = [(n % 7 // 5, random.Random(n).randrange(80)) for n in range(400)]
+    ranked = with_rank(frame(spark, rows, "key int, value int"), "key", "value", "rank")
+    assert bag(ranked) == Counter(
+        (key, value, 1 + sum(k == key and v > value for k, v in rows)) for key, value in rows
+    )

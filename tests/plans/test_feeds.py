@@ -133,7 +133,8 @@ def test_copies_need_the_same_lines_in_the_same_order(spark):
         *line_rows(["a", "", "b", ""], "longer"),
         *line_rows(["a", " ", "b"], "padded"),
     ]
-    feeds = {FLAT: frame(spark, files, SCHEMAS["flat_feed_lines"]), NESTED: lines(spark, ["a", "", "b"])}
+    flat = frame(spark, files, SCHEMAS["flat_feed_lines"])
+    feeds = {FLAT: flat, NESTED: lines(spark, ["a", "", "b"])}
     copies = audit.copied_files(each_feed(lambda _, rows: rows, feeds))
     assert rows_of(copies) == [("flat", "copy", "z original", 3)]
 
@@ -153,7 +154,8 @@ def test_every_value_has_exactly_one_fate(spark):
 
 def test_the_preview_shows_real_rows_of_the_view(spark):
     folder = data_dir("sf0.01")
-    documents, times = (run_sql(folder, load_sql(n)) for n in ("feed_documents", "conform_flat_feed"))
+    documents = run_sql(folder, load_sql("feed_documents"))
+    times = run_sql(folder, load_sql("conform_flat_feed"))
     view = documents.join(times, ["filename", "file_row_number"], join_type="inner").to_pylist()
     expected = {(row["filename"], row["file_row_number"]): row for row in view}
 

@@ -51,7 +51,8 @@ def test_a_day_runs_from_midnight_to_just_before_the_next(spark, registry):
     midnight = DAY - 9000
     seen = frame(spark, [point("A1", midnight - 1e-6), point("B2", midnight)], POINTS)
     today, tomorrow = at(0).date(), at(DAY).date()
-    assert dict(rows_of(fleets.daily_owner_counts(seen, registry.master))) == {today: 2, tomorrow: 0}
+    counts = fleets.daily_owner_counts(seen, registry.master)
+    assert dict(rows_of(counts)) == {today: 2, tomorrow: 0}
     assert fleets.owners_seen_on(seen, registry.master, today).count() == 2
 
 
@@ -86,7 +87,8 @@ def test_aircraft_estimates_are_close_to_the_exact_counts(spark):
                 periods[period].append(row["aircraft_hex"])
 
     estimates = rows_of(queries.approx_distinct_aircraft(spark, folder))
-    assert Counter(row[:3] for row in estimates) == Counter((*p, len(h)) for p, h in periods.items())
+    sizes = Counter((*period, len(ids)) for period, ids in periods.items())
+    assert Counter(row[:3] for row in estimates) == sizes
     for grain, start, _, estimate in estimates:
         assert estimate == pytest.approx(len(set(periods[grain, start])), rel=0.02, abs=1)
 

@@ -87,7 +87,7 @@ def test_records_resolve_to_their_real_owners(spark):
         dict(zip(("name", "street", "zip_code"), row), mode_s_hex_code=f"H{max(n, 1)}")
         for n, row in enumerate(records)
     ]
-    resolved = resolve_owners(registry_part(spark, "master", master)).orderBy("line_number").collect()
+    resolved = sorted(resolve_owners(registry_part(spark, "master", master)).collect())
     found = defaultdict(list)
     for row in resolved:
         found[row.owner_id].append((row.name, row.street, row.zip_code))

@@ -144,7 +144,9 @@ def test_planted_corridors_are_learnt_and_fit_held_out_flights(spark):
     learnt = corridors.learn(visits.where("aircraft_hex NOT LIKE '%new%'"))
     flights = corridors.match_flights(visits, learnt).collect()
 
-    found = Counter((f.aircraft_hex.split()[0], f.kind, f.off_corridor, f.corridor) for f in flights)
+    found = Counter(
+        (f.aircraft_hex.split()[0], f.kind, f.off_corridor, f.corridor) for f in flights
+    )
     assert {key[:3]: count for key, count in found.items()} == {
         ("turn", "departure", False): 30,
         ("final", "arrival", False): 30,

@@ -7,7 +7,7 @@ from skyledger.sources.csv_text import classify_csv_lines
 from skyledger.sources.json_text import classify_json_arrays, classify_json_lines, read_objects
 from tests.builders import frame, lines, rows_of
 
-LOADED = ["{}", ' {"a": [1, {"b": null}]} ', '{"a":1,"a":2}', '{"a":1}\r', '{"_seal":"x","fault":1}']
+LOADED = ["{}", ' {"a": [1, {"b": null}]} ', '{"a":1,"a":2}', '{"a":1}\r', '{"fault":1}']
 REJECTED = [
     '{"a":1}{"a":2}',
     '{"a":1},{"a":2}',
@@ -79,7 +79,7 @@ def test_a_part_of_the_wrong_shape_spoils_nothing_else(spark):
 
 
 def array_records(spark, *bodies):
-    files = frame(spark, [(str(n), b) for n, b in enumerate(bodies)], "filename string, body string")
+    files = frame(spark, enumerate(bodies), "file int, body string")
     return classify_json_arrays(files, DETAIL_SCHEMA)
 
 
@@ -98,7 +98,8 @@ def test_an_array_file_loads_wholly_or_not_at_all(spark):
 
 
 def test_csv_fields_are_trimmed_padded_and_typed_by_position(spark):
-    texts = ["HEAD,ER", "00401 , 00401  ,20210317, extra", "  ", "x", "\ty, -2.5", '"a,b",1', "z,1e3"]
+    texts = ["HEAD,ER", "00401 , 00401  ,20210317, extra", "  ", "x", "\ty, -2.5"]
+    texts += ['"a,b",1', "z,1e3"]
     result = classify_csv_lines(lines(spark, texts), "code string, size bigint, day date")
     assert rows_of(result, "outcome", "code", "size", "line_text")[1:] == [
         ("loaded", "00401", 401, None),

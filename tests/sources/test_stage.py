@@ -1,12 +1,13 @@
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.sources.stage import Stage
-from tests.builders import T0, at, bag, rows_of, scan_metric, write_file
+from tests.builders import T0, at, bag, executed_plan, rows_of, scan_metric, write_file
 
-NAMES = ["s/year=2021/a copy+1.json", "s/[odd]{1}*.json", "s/50%25 é.json", "s/a/b/c/d/e/f/g.txt.gz"]
+NAMES = ["s/year=2021/a copy+1.json", "s/[odd]{1}*.json", "s/50%25 é.json", "s/a/b/c/d/e/f/g.gz"]
 
 
 @pytest.fixture
@@ -25,8 +26,9 @@ def test_lineage_keeps_awkward_names_unescaped(spark, tmp_path):
     numbered = [(1, T0, "first"), (2, T0, ""), (3, T0, "third")]
 
     assert bag(stage.lines()) == Counter((name, *line) for name in NAMES for line in numbered)
-    assert bag(stage.lines(NAMES[1:3]), "filename") == {(NAMES[1],): 3, (NAMES[2],): 3}
-    assert bag(stage.file_names()) == bag(stage.listing(), "filename") == Counter(zip(NAMES))
+    assert bag(stage.lines(dict.fromkeys(NAMES[1:], 13)), "filename") == Counter(zip(NAMES[1:] * 3))
+    assert bag(stage.listing(), "filename") == Counter(zip(NAMES))
+    assert bag(stage.file_names()) == bag(stage.find(stage.listing()))
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
@@ -44,10 +46,19 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(
     files["unended.json"] = ["a", "b"]
     expected = [(f, n, text) for f, texts in files.items() for n, text in enumerate(texts, 1)]
 
-    lines = Stage(spark, str(tmp_path), whole_file_bytes).lines().drop("file_last_modified")
-    assert bag(lines) == Counter(expected)
-    filtered = lines.where("line_number > 1 AND line_text LIKE '%9%'")
-    assert bag(filtered) == Counter(row for row in expected if "9" in row[2])
+    stage = Stage(spark, str(tmp_path), whole_file_bytes)
+    for chosen in (None, dict(rows_of(stage.file_names()))):
+        lines = stage.lines(chosen).drop("file_last_modified")
+        assert bag(lines) == Counter(expected)
+        filtered = lines.where("line_number > 1 AND line_text LIKE '%9%'")
+        assert bag(filtered) == Counter(row for row in expected if "9" in row[2])
+
+
+def test_a_load_spreads_a_large_file_over_tasks_without_a_shuffle(spark, tmp_path, split_small):
+    write_file(tmp_path, "long.json", "line\n" * 4000)
+    lines = Stage(spark, str(tmp_path), whole_file_bytes=100).lines({"long.json": 20_000})
+    assert not re.search(r"\bExchange", executed_plan(lines))
+    assert len(bag(lines, F.spark_partition_id())) >= 10
 
 
 @pytest.mark.parametrize(("whole_file_bytes", "passes"), [(1 << 20, 1), (0, 2)])

@@ -76,7 +76,8 @@ def test_reclustering_separates_time_ranges_and_keeps_every_row(spark, tmp_path,
 
     assert bag(table.read()) == before
     files = table.locate().dropna().groupBy(STORED_FILE)
-    ranges = sorted(rows_of(files.agg(F.min("time"), F.max("time"), F.count("*")).drop(STORED_FILE)))
+    extents = files.agg(F.min("time"), F.max("time"), F.count("*"))
+    ranges = sorted(rows_of(extents.drop(STORED_FILE)))
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
     assert max(size for *_, size in ranges) < 1200 / 2, "one common time must not fill one file"
 
@@ -93,6 +94,23 @@ def test_a_time_range_reads_few_rows(spark, tmp_path, set_conf):
     assert scan_metric(span, "numFiles") <= 10
 
 
+def test_a_table_remembers_its_layout(spark, tmp_path):
+    Table(spark, str(tmp_path), cluster_by="time").replace(hours(spark, [0]))
+    table = Table(spark, str(tmp_path))
+    table.append(hours(spark, [1, 2]))
+    table.recluster()
+    assert table.read_between(moment(at(0)), moment(at(3600))).count() == 2
+
+
+def test_files_that_have_been_rewritten_cannot_be_swapped(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    file = table.locate().first()[STORED_FILE]
+    Table(spark, str(tmp_path)).recluster()
+    with pytest.raises(RuntimeError):
+        table.swap_files([file], spark.range(1))
+
+
 def test_a_change_feed_offers_each_append_once(spark, tmp_path):
     source = Table(spark, str(tmp_path / "source"))
 

@@ -45,7 +45,8 @@ def test_repeats_are_dropped_however_late_they_come(follow):
 def test_a_late_point_moves_the_first_sighting_or_wins_a_tie(follow):
     first = reports("m", ("A", 50, {}), ("B", 50, {"baro_alt": 1}))
     late = reports("a", ("a ", 10, {"baro_alt": 9}), ("B", 50, {"baro_alt": 2}), ("C", 1, {}))
-    state = follow(queries.stream_aircraft_state, "flat_feed_lines", first, late, "nested_feed_lines")
+    job = queries.stream_aircraft_state
+    state = follow(job, "flat_feed_lines", first, late, "nested_feed_lines")
     assert bag(state, "aircraft_hex", "first_seen", "last_seen", "aircraft_alt_baro") == Counter(
         [("A", at(10), at(50), None), ("B", at(50), at(50), 2), ("C", at(1), at(1), None)]
     )
@@ -54,7 +55,8 @@ def test_a_late_point_moves_the_first_sighting_or_wins_a_tie(follow):
 def test_a_late_file_corrects_its_own_hour(follow):
     first = reports("a", ("A", 0, {"air_ground": "A"}), ("A", 1800, {}))
     late = reports("b", ("A", 1, {}), ("a", 1799, {"baro_alt": 7}), (None, 2, {}))
-    hours = follow(queries.stream_hourly_traffic, "flat_feed_lines", first, late, "nested_feed_lines")
+    job = queries.stream_hourly_traffic
+    hours = follow(job, "flat_feed_lines", first, late, "nested_feed_lines")
     assert bag(hours) == {("flat", at(-1800), 4, 1, 2, 7): 1, ("flat", at(1800), 1, 0, 1, None): 1}
 
 
@@ -112,7 +114,8 @@ def test_late_usage_moves_a_budget_level_and_a_refund_withdraws_one(follow):
 
     first = usage(("S", 9, 70), ("REFUNDED", 9, 20), ("UNTOUCHED", 9, "13.333333334"))
     late = usage(("S", 2, 7), ("S", 2, 7), ("REFUNDED", 1, -10), ("SHORT", 1, "13.333333333"))
-    levels = follow(queries.stream_budget_alerts, "service_usage", first, late, "warehouse_metering")
+    job = queries.stream_budget_alerts
+    levels = follow(job, "service_usage", first, late, "warehouse_metering")
     assert bag(levels) == {
         ("S", 10, datetime(2023, 1, 2), 42): 1,
         ("S", 50, datetime(2023, 1, 9), 252): 1,

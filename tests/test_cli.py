@@ -47,7 +47,8 @@ def test_the_life_of_a_flight_store(spark, tmp_path):
     add_input(tmp_path, "storage_events", [(1, T0, "deleted", "nest-0001/a.json", None)])
     main(["follow", *places, "--once"])
     main(["purge", *places, "--data", str(tmp_path)])
-    main(["recluster", *places])
+    for table in ("positions", "flat_raw/records"):
+        main(["recluster", f"{tmp_path}/store/{table}"])
     main(["build", *places])
     question = "SELECT filename, name, mfr FROM aircraft_flight_vw"
     main(["sql", *places, question, "--out", str(tmp_path / "answer")])
@@ -61,14 +62,17 @@ def test_streams_and_order_loads_can_run_once(spark, tmp_path):
     add_input(tmp_path, "monitored_values", [(1, 8, T0, T0)])
     write_file(tmp_path, "orders/a.json", '[{"DETAIL_ID": 1}]')
     once = ["--store", str(tmp_path / "store"), "--once"]
-    main(["stream", "threshold_alert", "--data", str(tmp_path), "--set", "alert.threshold=7", *once])
+    lower = ["--set", "alert.threshold=7"]
+    main(["stream", "threshold_alert", "--data", str(tmp_path), *lower, *once])
     main(["follow-orders", "--landing", str(tmp_path), *once])
     assert Table(spark, f"{tmp_path}/store/threshold_alert").read().count() == 2
-    assert Table(spark, f"{tmp_path}/store/order_details").read().count() == 1
+    main(["show", f"{tmp_path}/store/order_details", "--out", f"{tmp_path}/export"])
+    assert spark.read.parquet(f"{tmp_path}/export").count() == 1
 
 
 def test_a_report_is_shown_and_everything_is_listed(spark, capsys):
-    main(["report", "weather_last_march", "--data", data_dir("sf0.001"), "--set", "as_of=2022-01-01"])
+    earlier = ["--set", "as_of=2022-01-01"]
+    main(["report", "weather_last_march", "--data", data_dir("sf0.001"), *earlier])
     assert "2021-03-" in capsys.readouterr().out
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(REPORTS) + len(STREAMS)
