@@ -48,7 +48,7 @@ def insert_new(table: Table, rows: DataFrame, progress: Progress | None = None)
     rows = rows.distinct()
     if table.has_data():
         rows = materialize(rows)
-        rows = _filter_by(rows, _near(table, rows).drop(STORED_FILE), "left_anti")
+        rows = _filter_by(rows, table.locate(near=rows).drop(STORED_FILE), "left_anti")
     table.append(rows, progress)
 
 
@@ -73,23 +73,14 @@ def delete_matching(table: Table, keys: DataFrame) -> None:
 
 def read_matching(table: Table, keys: DataFrame) -> DataFrame:
     """The stored rows that match a row of ``keys``."""
-    return _filter_by(_near(table, keys), keys, "left_semi").drop(STORED_FILE)
+    return _filter_by(table.locate(near=keys), keys, "left_semi").drop(STORED_FILE)
 
 
 def _files_holding(table: Table, keys: DataFrame) -> list[str]:
-    matches = _filter_by(_near(table, keys), keys, "left_semi")
+    matches = _filter_by(table.locate(near=keys), keys, "left_semi")
     return [file for (file,) in matches.select(STORED_FILE).distinct().collect()]
 
 
-def _near(table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows that could match, judging by the clustering column."""
-    column = table.layout.cluster_by
-    if column not in keys.columns:
-        return table.locate()
-    ends = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return table.locate(*(F.lit(end).cast(keys.schema[column].dataType) for end in ends))
-
-
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same = " AND ".join(f"kept.`{name}` <=> wanted.`{name}`" for name in keys.columns)
     return rows.alias("kept").join(keys.alias("wanted"), F.expr(same), how)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_of, month_of
-from skyledger.operators.joins import lookup_join
 from skyledger.operators.order_statistics import with_rank
 from skyledger.operators.sequences import running_total
 from skyledger.plans.costs.spend import MONEY, Plan
@@ -35,7 +34,9 @@ def compare_consumers(costs: DataFrame) -> DataFrame:
     totals = costs.groupBy("month").agg(F.sum(cost).alias("month_cost"))
     history = Window.partitionBy("consumer").orderBy("month")
     follows_on = F.lag("month").over(history) == F.add_months("month", -1)
-    return lookup_join(with_rank(costs, "month", "cost", "cost_rank"), totals, "month").select(
+    ranked = with_rank(costs, "month", "cost", "cost_rank")
+    # The totals are one row per calendar month.
+    return ranked.join(F.broadcast(totals), "month").select(
         *costs.columns,
         F.try_divide(cost.cast("double"), "month_cost").alias("cost_share"),
         "cost_rank",

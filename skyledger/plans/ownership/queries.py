@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.feeds.queries import read_observations, read_positions
+from skyledger.plans.feeds.conform import conform, each_feed
+from skyledger.plans.feeds.queries import read_feeds, read_observations, read_positions
 from skyledger.plans.ownership import enrich, fleets, summaries
 from skyledger.plans.registry.queries import read_master, read_registry
+from skyledger.plans.registry.tables import Registry
 from skyledger.plans.tracks.queries import flight_legs, track_points
-from skyledger.session import scratch_path
+from skyledger.session import run_together, scratch_path
+from skyledger.sources.json_text import lines_that_may_hold
 from skyledger.sources.table import Table
 
 
-def enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every position with its owner, model and engine as ``aircraft_flight_vw``."""
-    flights = enrich.enrich(read_positions(spark, data_dir), read_registry(spark, data_dir))
-    flights.createOrReplaceTempView(enrich.FLIGHT_VIEW)
+def enriched_flights(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the positions and the registry, and publish their join as ``aircraft_flight_vw``."""
+    folder = path or scratch_path(spark, "flights")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        table = Table(spark, f"{folder}/{name}")
+        table.replace(rows)
+        return table.read()
+
+    inputs = {"positions": read_positions(spark, data_dir)} | vars(read_registry(spark, data_dir))
+    positions, *parts = run_together(spark, *(partial(stored, *item) for item in inputs.items()))
+    enrich.enrich(positions, Registry(*parts)).createOrReplaceTempView(enrich.FLIGHT_VIEW)
     return spark.table(enrich.FLIGHT_VIEW)
 
 
@@ -25,8 +37,11 @@ def aircraft_lookup(
     spark: SparkSession, data_dir: str, ident: str = "Q108VRT", hex_id: str = "13BBA0"
 ) -> DataFrame:
     """Say who owns an aircraft and what it is, by flight ident and by hex id, per observation."""
-    positions, registry = read_positions(spark, data_dir), read_registry(spark, data_dir)
-    return enrich.sightings_of_aircraft(positions, registry, ident, hex_id)
+    positions = each_feed(
+        lambda feed, lines: conform(feed, lines_that_may_hold(lines, ident, hex_id)),
+        read_feeds(spark, data_dir),
+    )
+    return enrich.sightings_of_aircraft(positions, read_registry(spark, data_dir), ident, hex_id)
 
 
 def owner_lookup(

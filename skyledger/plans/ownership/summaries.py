@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_of
-from skyledger.operators.joins import lookup_join
 
 # 2^14 registers: at most 16 KB a day and a standard error under 1%.
 SKETCH_PRECISION = 14
@@ -65,4 +64,5 @@ def dominant_ids(positions: DataFrame, min_share: float) -> DataFrame:
     )
     totals = counts.groupBy("feed").agg(F.sum("count_estimate").alias("feed_total"))
     share = F.col("count_estimate") / F.col("feed_total")
-    return lookup_join(counts, totals, "feed").where(share >= min_share)
+    # The totals are one row per receiver.
+    return counts.join(F.broadcast(totals), "feed").where(share >= min_share)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.columns import stack
 from skyledger.plans.store.directory import CREATED, DELETED
-from skyledger.sources.outcomes import OUTCOME, REJECTED, has_outcome, outcome_counts
+from skyledger.sources.outcomes import LOADED, OUTCOME, REJECTED, SKIPPED, has_outcome
 
 
 def validate_files(records: Mapping[str, DataFrame]) -> DataFrame:
@@ -17,16 +17,19 @@ def validate_files(records: Mapping[str, DataFrame]) -> DataFrame:
     columns = ("filename", "line_number", "line_text", OUTCOME)
     lines = stack("source", {name: rows.select(*columns) for name, rows in records.items()})
     error = F.when(has_outcome(REJECTED), F.struct("line_number", "line_text"))
-    files = lines.groupBy("source", "filename").agg(*outcome_counts(), F.min(error).alias("error"))
-    return files.select(
-        "source",
-        "filename",
-        F.col("loaded_rows").alias("good_lines"),
-        F.col("skipped_rows").alias("skipped_lines"),
-        F.col("rejected_rows").alias("rejected_lines"),
-        F.col("error.line_number").alias("first_error_line"),
-        F.col("error.line_text").alias("first_error_text"),
-        (F.col("rejected_rows") == 0).alias("passes"),
+
+    def lines_that_were(outcome: str) -> Column:
+        return F.sum(F.when(has_outcome(outcome), F.col("count")).otherwise(0))
+
+    # Counting first leaves one row for all good lines of a file, so their text is never sorted.
+    counted = lines.groupBy("source", "filename", OUTCOME, error.alias("error")).count()
+    return counted.groupBy("source", "filename").agg(
+        lines_that_were(LOADED).alias("good_lines"),
+        lines_that_were(SKIPPED).alias("skipped_lines"),
+        lines_that_were(REJECTED).alias("rejected_lines"),
+        F.min("error")["line_number"].alias("first_error_line"),
+        F.min("error")["line_text"].alias("first_error_text"),
+        (lines_that_were(REJECTED) == 0).alias("passes"),
     )
 
 

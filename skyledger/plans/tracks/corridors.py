@@ -63,7 +63,8 @@ def learn(
     cells = visits.dropna().groupBy("cell", *_CELL).agg(F.count("*").alias("flights"))
     needed = F.greatest(F.max("flights") * min_share, F.lit(min_flights))
     thresholds = cells.groupBy(*_TRAFFIC).agg(needed.alias("needed"))
-    usual = materialize(lookup_join(cells, thresholds, _TRAFFIC).where("flights >= needed"))
+    # The thresholds are at most four rows per receiver.
+    usual = materialize(cells.join(F.broadcast(thresholds), _TRAFFIC).where("flights >= needed"))
 
     origin = F.col("cell").alias("origin")
     straight_on = usual.select(origin, _neighbours(turn=0)).join(usual, "cell", "left_semi")

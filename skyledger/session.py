@@ -34,13 +34,15 @@ def build_session(app_name: str = "skyledger", master: str | None = None) -> Spa
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to every setting that the session's owner has left unset."""
-    # Spark otherwise starts one listing task per named file, thousands for one load.
-    listing_tasks = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            max(spark.sparkContext.defaultParallelism, 8)
-        )
+    cores = spark.sparkContext.defaultParallelism
+    sized = {
+        # Left open, this follows the live executors, and losing one would move the input splits
+        # between the pass that counts a file's lines and the pass that numbers them.
+        "spark.sql.files.minPartitionNum": str(cores),
+        # Spark otherwise starts one listing task per named file, thousands for one load.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 16)),
     }
-    for key, value in (_DEFAULTS | listing_tasks).items():
+    for key, value in (_DEFAULTS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

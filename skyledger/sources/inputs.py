@@ -55,8 +55,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 << 30
 ) -> DataFrame:
-    """Follow an input table that is a folder to which Parquet files are added."""
+    """An input table as a stream: its present rows, then each Parquet file added to its folder."""
     reader = configure(spark).readStream.schema(SCHEMAS[name])
     # Spark ignores files much older than the newest it has seen, unless told otherwise.
     reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    # Written as a pattern, since a stream refuses the plain path of a table that is a single file.
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

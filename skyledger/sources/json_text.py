@@ -56,6 +56,11 @@ def read_objects(lines: DataFrame, fields: str) -> DataFrame:
     return _opened(lines.withColumn("_quick", quick), either).drop("_quick")
 
 
+def lines_that_may_hold(lines: DataFrame, *strings: str) -> DataFrame:
+    """The lines in which one of some strings can occur, spelt out or escaped, without parsing."""
+    return lines.where(reduce(or_, map(F.col("line_text").contains, (*strings, "\\"))))
+
+
 def classify_json_lines(lines: DataFrame) -> DataFrame:
     """Add ``outcome``: one JSON object loads, a blank line is skipped, all else is rejected."""
     outcome = (

@@ -47,6 +47,28 @@ class Layout:
             condition &= F.col(name).between(derive(low), derive(high))
         return condition
 
+    def near(self, schema: StructType, keys: DataFrame) -> Column:
+        """A condition that skips files in which no row can match ``keys`` in the clustering column.
+
+        For times it names the days, so one stray old row does not open every day since.
+        """
+        if self.cluster_by not in keys.columns:
+            return F.lit(True)
+        key, kind = F.col(self.cluster_by), schema[self.cluster_by].dataType
+        hidden = self._hidden(schema)
+        low, high, *dates = keys.agg(
+            F.min(key).cast("string"),
+            F.max(key).cast("string"),
+            *(F.collect_set(derive(key)).cast("array<string>") for derive in hidden.values()),
+        ).first()
+        if low is None:
+            return F.lit(False)
+        condition = key.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        for name, touched in zip(hidden, dates):
+            literals = ", ".join(f"DATE '{day}'" for day in touched)
+            condition &= F.expr(f"{name} IN ({literals})")
+        return condition
+
     def _hidden(self, schema: StructType) -> dict[str, Callable[[Column], Column]]:
         """The extra columns of a table clustered by time.
 

@@ -51,9 +51,10 @@ class LoadTarget:
         """Load those of a stage's offered ``file_names`` that are not taken yet.
 
         ``read`` turns files into records with an ``outcome``. Known files are never opened, and a
-        long load commits as it goes, holding only one commit's names at a time.
+        long load commits as it goes, holding only one commit's names at a time. Going in name
+        order keeps neighbouring dates in the same Parquet files.
         """
-        files = self.not_taken(offered).hint("rebalance").toLocalIterator()
+        files = self.not_taken(offered).orderBy("filename").toLocalIterator()
         while chosen := {row.filename: row.size_bytes for row in islice(files, files_per_commit)}:
             self.records.append(read(chosen))
             self._ledger.append(file_ledger)

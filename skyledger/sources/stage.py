@@ -63,13 +63,15 @@ class Stage:
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """``file_names`` for those of some ``filename`` values that exist, without any listing."""
-        # This also keeps a name with ".." in it from reaching outside the stage.
-        visible = wanted.where(~F.col("filename").rlike("(^|/)[._]"))
-        return find_files(visible, self.root).where(F.col("size_bytes") > 0)
+        return find_files(wanted.where(is_visible()), self.root).where(F.col("size_bytes") > 0)
 
     def files(self, chosen: FileSizes | None = None) -> DataFrame:
         """One row for each file, or each chosen one, with its whole text as ``body``."""
-        return self._whole(self.spark.read, chosen, F.lit(True))
+        files = self._whole(self.spark.read, chosen, F.lit(True))
+        if empty := [name for name, size in (chosen or {}).items() if size == 0]:
+            unread = self.spark.createDataFrame(pa.table({"filename": empty}))
+            return files.union(unread.select("filename", F.lit(None), F.lit("")))
+        return files
 
     def lines(self, chosen: FileSizes | None = None) -> DataFrame:
         """One row per line: ``filename``, ``line_number``, ``file_last_modified``, ``line_text``.
@@ -154,6 +156,11 @@ class Stage:
         )
 
 
+def is_visible() -> Column:
+    """Whether no part of ``filename`` is hidden, which also rules out leaving a stage by ``..``."""
+    return ~F.col("filename").rlike("(^|/)[._]")
+
+
 def _is_packed(filename: Column) -> Column:
     return F.substring_index(filename, ".", -1).isin(*_PACKED)
 

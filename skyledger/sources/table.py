@@ -81,10 +81,6 @@ class Table:
         """The number of commits so far; 0 before the table exists."""
         return head.version if (head := self._latest()) else 0
 
-    @property
-    def layout(self) -> Layout:
-        return self._head().layout
-
     def has_data(self) -> bool:
         return bool((head := self._latest()) and head.paths)
 
@@ -103,14 +99,16 @@ class Table:
 
     def read_between(self, low: Column, high: Column) -> DataFrame:
         """The rows whose clustering column lies in a closed range, read from few files."""
-        return self.locate(low, high).drop(STORED_FILE)
+        head = self._head()
+        rows = self._scan(head, head.paths).where(head.layout.in_range(head.schema, low, high))
+        return rows.select(*head.schema.names)
 
-    def locate(self, low: Column | None = None, high: Column | None = None) -> DataFrame:
-        """All rows, or those of a range, each with the ``stored_file`` that holds it."""
+    def locate(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that could match some keys, with the ``stored_file`` of each."""
         head = self._head()
         rows = self._scan(head, head.paths)
-        if low is not None:
-            rows = rows.where(head.layout.in_range(head.schema, low, high))
+        if near is not None:
+            rows = rows.where(head.layout.near(head.schema, near))
         file = F.regexp_extract("_metadata.file_path", f".*/({_WRITE}=.*)", 1)
         return rows.select(*head.schema.names, file.alias(STORED_FILE))
 
@@ -171,7 +169,8 @@ class Table:
 
     def recluster(self) -> None:
         """Rewrite all rows as one write. Until that is done, readers see the old files."""
-        head = dataclasses.replace(self._head(), layout=self._wanted or self.layout)
+        head = self._head()
+        head = dataclasses.replace(head, layout=self._wanted or head.layout)
         folder = self._save(head.layout.writer(self.locate(), head.schema))
         self._publish(head.followed_by([folder], None))
 

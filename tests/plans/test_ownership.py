@@ -8,7 +8,18 @@ from skyledger.functions.times import moment
 from skyledger.plans.ownership import enrich, fleets, queries, summaries
 from skyledger.plans.registry.tables import Registry
 from skyledger.sql_files import load_sql
-from tests.builders import POINTS, T0, at, bag, frame, point, registry_part, rows_of
+from tests.builders import (
+    POINTS,
+    T0,
+    add_input,
+    at,
+    bag,
+    frame,
+    line_rows,
+    point,
+    registry_part,
+    rows_of,
+)
 from tests.comparison import data_dir, run_sql
 
 DAY = 86_400
@@ -42,6 +53,15 @@ def test_keys_match_exactly_and_repeats_multiply(spark, registry):
     }
 
 
+def test_a_lookup_finds_exact_ids_however_json_spells_them(spark, tmp_path):
+    texts = ['{"hexid":"\\u0041\\u0031","ident":"Q1"}', {"hexid": "A1 "}, {"note": "A1"}]
+    add_input(tmp_path, "flat_feed_lines", line_rows(texts))
+    for table in ("nested_feed", "registry_master", "registry_model", "registry_engine"):
+        add_input(tmp_path, f"{table}_lines", [])
+    found = queries.aircraft_lookup(spark, str(tmp_path), ident="Q1", hex_id="A1")
+    assert bag(found, "lookup", "file_row_number") == {("ident", 1): 1, ("hex", 1): 1}
+
+
 def test_coverage_counts_a_position_once(spark, registry):
     positions = frame(spark, [point(hex_id, 0) for hex_id in ("A1", " a1", "", None)], POINTS)
     assert rows_of(enrich.match_rates(positions, registry))[0][2:] == (4, 1, 1, 1, 2)

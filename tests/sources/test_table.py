@@ -93,6 +93,10 @@ def test_a_time_range_reads_few_rows(spark, tmp_path, set_conf):
     assert scan_metric(span, "numOutputRows") <= 250
     assert scan_metric(span, "numFiles") <= 10
 
+    far_apart = table.locate(near=hours(spark, [0, 2399]))
+    assert {(0,), (2399,)} <= bag(far_apart, "id").keys()
+    assert scan_metric(far_apart, "numOutputRows") <= 250
+
 
 def test_a_table_remembers_its_layout(spark, tmp_path):
     Table(spark, str(tmp_path), cluster_by="time").replace(hours(spark, [0]))

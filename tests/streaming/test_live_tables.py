@@ -6,8 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from skyledger.sql_files import load_sql
 from skyledger.streaming import queries
 from tests.builders import add_input, at, bag, csv_line, epoch, line_rows
+from tests.comparison import assert_same_rows, data_dir, run_sql
 
 
 @pytest.fixture
@@ -103,6 +105,13 @@ def test_a_check_is_recorded_once_with_all_its_breaches(follow):
     assert bag(fired) == Counter([(at(60), 2, 150), (at(120), 1, 101), (at(9060), 1, 101)])
 
 
+def test_a_table_in_a_single_file_can_be_streamed(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    job = queries.threshold_alert(spark, folder, str(tmp_path))
+    job.catch_up()
+    assert_same_rows(job.read(), run_sql(folder, load_sql("fired_checks")))
+
+
 def test_a_check_never_gets_a_second_message(follow):
     outbox = follow(queries.notification_outbox, "monitored_values", FIRST_READINGS, LATE_READINGS)
     assert bag(outbox, "scheduled_time") == {(at(60),): 3, (at(120),): 3, (at(9060),): 3}
