@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +27,13 @@ _OPTIONS = {
     "--out": {"help": "a new Parquet folder for the result; without it the first rows are shown"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
     "--once": {"action": "store_true", "help": "process what is waiting, then stop"},
+    "--strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},
+    "--days": {
+        "nargs": 2,
+        "type": date.fromisoformat,
+        "metavar": ("FIRST", "LAST"),
+        "help": "read only the positions observed on these days",
+    },
     "--every": {"help": "how often to look for new data, such as '30 seconds'"},
 }
 
@@ -61,7 +69,7 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _build(args: argparse.Namespace) -> None:
     """Build or update the flight store from the delivered files."""
-    _flight_store(args).build().show()
+    FlightStore(build_session(), args.landing, args.store, args.strict).build().show()
 
 
 def _follow(args: argparse.Namespace) -> None:
@@ -80,9 +88,10 @@ def _follow_orders(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run Spark SQL on the flight store's views."""
+    """Run Spark SQL on the flight store's views and tables."""
     store = _flight_store(args)
-    store.publish_views()
+    store.publish_views(args.days)
+    store.publish_tables(args.days)
     _output(store.spark.sql(args.statement), args)
 
 
@@ -121,10 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name")
     stream = add("stream", _stream, "--data", "--store", "--set", *schedule)
     stream.add_argument("name", choices=STREAMS, metavar="name")
-    add("build", _build, *places)
+    add("build", _build, *places, "--strict")
     add("follow", _follow, *places, *schedule)
     add("follow-orders", _follow_orders, *places, *schedule)
-    add("sql", _sql, *places, "--out").add_argument("statement")
+    add("sql", _sql, *places, "--days", "--out").add_argument("statement")
     add("purge", _purge, *places, "--data")
     add("show", _show, "--out").add_argument("table")
     add("recluster", _recluster).add_argument("table")

@@ -42,7 +42,7 @@ def key_types_by_month(feed: Feed, lines: DataFrame) -> DataFrame:
     if feed.list_key:
         objects = F.coalesce(F.concat(objects, elements_at(document, feed.list_key)), objects)
     per_file = (
-        read_variants(lines, "line_text")
+        read_variants(lines, F.col("line_text"))
         .select("*", F.posexplode(objects).alias("place", "object"))
         .select(
             "filename",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.casts import PLAIN_NUMBER, has_fraction, to_whole_number
 from skyledger.sources.csv_text import classify_csv_lines
-from skyledger.sources.outcomes import OUTCOME, accepted
+from skyledger.sources.outcomes import OUTCOME, accepted, strictly
 from skyledger.sources.stage import Stage
 from skyledger.sources.table import Table
 
@@ -60,12 +60,14 @@ def classify(part: str, lines: DataFrame) -> DataFrame:
     return classify_csv_lines(lines, SCHEMAS[part])
 
 
-def load(part: str, stage: Stage, table: Table) -> DataFrame:
+def load(part: str, stage: Stage, table: Table, strict: bool = False) -> DataFrame:
     """Create or replace one part's table from its CSV files, and return its rows.
 
-    The registry is published as a full snapshot, so each load starts afresh.
+    The registry is published as a full snapshot, so each load starts afresh. With ``strict``, a
+    bad line fails the load and leaves the old table.
     """
-    table.replace(classify(part, stage.lines()))
+    records = classify(part, stage.lines())
+    table.replace(strictly(records) if strict else records)
     return typed_rows(table.read())
 
 

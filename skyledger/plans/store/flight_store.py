@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import as_variant
+from skyledger.functions.times import moment
 from skyledger.operators.columns import stack
 from skyledger.plans.feeds import raw
 from skyledger.plans.feeds.external import ExternalTable
@@ -15,6 +17,7 @@ from skyledger.plans.feeds.layout import FEEDS, FLAT, NESTED, Feed
 from skyledger.plans.ownership.enrich import FLIGHT_VIEW, enrich
 from skyledger.plans.registry import tables as registry
 from skyledger.plans.registry.audit import require_trimmed_hex_codes
+from skyledger.plans.store.directory import list_stages
 from skyledger.plans.store.positions import positions_table
 from skyledger.session import run_together
 from skyledger.sources.changes import ChangeFeed
@@ -22,6 +25,9 @@ from skyledger.sources.loads import LoadTarget
 from skyledger.sources.outcomes import LOADED, OUTCOME, outcome_counts, rejected
 from skyledger.sources.stage import Stage
 
+# A first and a last day, both included.
+Days = tuple[date, date]
+
 AUDIT_VIEWS = (
     "flat_external_vw",
     "nested_external_vw",
@@ -34,12 +40,13 @@ AUDIT_VIEWS = (
 class FlightStore:
     """Six tables under ``path``, built from the files under ``landing``.
 
-    ``landing`` has the folders ``flat``, ``nested``, ``master``, ``model`` and ``engine``.
+    ``landing`` has the folders ``flat``, ``nested``, ``master``, ``model`` and ``engine``. With
+    ``strict``, a bad line fails its load instead of being quarantined.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, path: str) -> None:
-        self.spark, self.landing, self.path = spark, landing, path
-        self.raw = {feed: LoadTarget(spark, f"{path}/{feed.name}_raw") for feed in FEEDS}
+    def __init__(self, spark: SparkSession, landing: str, path: str, strict: bool = False) -> None:
+        self.spark, self.landing, self.strict = spark, landing, strict
+        self.raw = {feed: LoadTarget(spark, f"{path}/{feed.name}_raw", strict) for feed in FEEDS}
         self.registry_tables = {
             part: registry.registry_table(spark, f"{path}/registry_{part}")
             for part in registry.SCHEMAS
@@ -74,7 +81,7 @@ class FlightStore:
         raw.bulk_load(feed, self.stage(feed.name), self.raw[feed])
 
     def load_registry(self, part: str) -> None:
-        registry.load(part, self.stage(part), self.registry_tables[part])
+        registry.load(part, self.stage(part), self.registry_tables[part], self.strict)
 
     def insert_new_positions(self, feed: Feed) -> None:
         """Conform and append the feed's raw rows that the positions table has not consumed."""
@@ -86,7 +93,22 @@ class FlightStore:
             {part: table.read() for part, table in self.registry_tables.items()}
         )
 
-    def publish_views(self) -> None:
+    def read_positions(self, days: Days | None = None) -> DataFrame:
+        """All positions, or those observed on some days, for which only their files are read."""
+        if days is None:
+            return self.positions.read()
+        first, last = days
+        return self.positions.read_between(moment(first), moment(datetime.combine(last, time.max)))
+
+    def publish_tables(self, days: Days | None = None) -> None:
+        """Name the tables behind the views, the quarantine and the feeds' listings for SQL."""
+        tables = {"positions": self.read_positions(days), "quarantine": self.quarantine()}
+        tables |= {f"registry_{part}": rows for part, rows in vars(self.read_registry()).items()}
+        tables["directory"] = list_stages({feed.name: self.stage(feed.name) for feed in FEEDS})
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+
+    def publish_views(self, days: Days | None = None) -> None:
         """Create or replace ``AUDIT_VIEWS`` in the session, over the store as it is now."""
         for feed in FEEDS:
             ExternalTable(feed, self.stage(feed.name)).define()
@@ -96,7 +118,7 @@ class FlightStore:
         }
         for name, rows in raw_views.items():
             rows.withColumn("v", as_variant(F.col("v"))).createOrReplaceTempView(name)
-        enrich(self.positions.read(), self.read_registry()).createOrReplaceTempView(FLIGHT_VIEW)
+        enrich(self.read_positions(days), self.read_registry()).createOrReplaceTempView(FLIGHT_VIEW)
 
     def table_counts(self) -> DataFrame:
         """Per table, its rows and the lines that its load rejected or skipped."""

@@ -27,6 +27,10 @@ class ChangeFeed:
         if self.target.position(self.name) is None:
             self.target.mark({self.name: self.source.version})
 
+    def is_behind(self) -> bool:
+        """Whether the source has changed since it was last consumed. No rows are read."""
+        return self._position() < self.source.version
+
     def pending(self) -> DataFrame:
         """The unconsumed rows. Reading them does not consume them."""
         return self.source.read_appended(self._position(), self.source.version)

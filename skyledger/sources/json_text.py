@@ -31,9 +31,9 @@ _STANDARD_JSON = {
 _LONG_NUMBER = r"\.(?:\d{11}|(?<=\d{6}\.)\d{6}|(?<=\d{11}\.))"
 
 
-def read_variants(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the column ``text`` as a variant; null unless it is exactly one value."""
-    members = F.try_parse_json(_envelope(F.col(text))).try_cast("map<string, variant>")
+def read_variants(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``document``: the JSON ``text`` as a variant; null unless it is exactly one value."""
+    members = F.try_parse_json(_envelope(text)).try_cast("map<string, variant>")
     return _opened(rows, members)
 
 
@@ -82,7 +82,7 @@ def classify_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
     body, elements = F.col("body"), F.col("_elements")
     keys = ", ".join(f"{field.name.upper()} string" for field in schema)
     sent = F.col("document").try_cast(f"array<struct<{keys}>>")
-    parsed = read_variants(files, "body")
+    parsed = read_variants(files, _with_long_numbers_quoted(body, schema))
     typed = computed_once(parsed, "_elements", F.transform(sent, lambda e: _typed(e, schema)))
 
     has_misfit = F.exists(elements, lambda element: _has_misfit(element, schema))
@@ -113,6 +113,13 @@ def _opened(rows: DataFrame, members: Column) -> DataFrame:
     return computed_once(rows.withColumn("_members", members), "document", content).drop("_members")
 
 
+def _with_long_numbers_quoted(body: Column, schema: StructType) -> Column:
+    """A variant makes a double of a fraction with over 38 digits, which may fit once rounded."""
+    key = rf'[{{,]\s*"(?:{"|".join(schema.names).upper()})"\s*:\s*'
+    number = r"(?=-?[\d.]{40})-?(?:0|[1-9]\d*)\.\d++(?![eE])"
+    return F.regexp_replace(body, f"({key})({number})", '$1"$2"')
+
+
 def _typed(sent: Column, schema: StructType) -> Column:
     values = [to_decimal(sent[f.name.upper()], f.dataType).alias(f.name) for f in schema]
     return F.struct(sent.alias("sent"), F.struct(*values).alias("typed"))

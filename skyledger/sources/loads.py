@@ -8,7 +8,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.changes import ChangeFeed
-from skyledger.sources.outcomes import OUTCOME, accepted, file_ledger, rejected
+from skyledger.sources.outcomes import OUTCOME, accepted, file_ledger, rejected, strictly
 from skyledger.sources.stage import FILES_PER_BATCH, FileSizes
 from skyledger.sources.table import Table
 
@@ -19,14 +19,16 @@ class LoadTarget:
     """Loaded rows, quarantined records and a ledger of the files they came from.
 
     Rows and quarantine are folders of one write, so a file is read once and lands in both or in
-    neither. The ledger is derived from those writes and catches up before it is consulted, which
-    makes a stop between the two harmless. Any number of loads may take turns on one target.
+    neither. The ledger is derived from those writes, which makes a stop between the two harmless.
+    Any number of loads may take turns on one target. With ``strict``, a bad record fails the load
+    and nothing of that commit is kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, strict: bool = False) -> None:
         self.path = path
         self.records = Table(spark, f"{path}/records", partition_by=OUTCOME)
         self._ledger = ChangeFeed("records", self.records, Table(spark, f"{path}/ledger"))
+        self._strict = strict
 
     def rows(self) -> DataFrame:
         return accepted(self.records.read())
@@ -36,8 +38,12 @@ class LoadTarget:
 
     def ledger(self) -> DataFrame:
         """One row per file taken, with its loaded, skipped and rejected records."""
-        self._ledger.append(file_ledger)
-        return self._ledger.target.read()
+        stored = self._ledger.target
+        if stored.version == 0:
+            return file_ledger(self.records.read())
+        if self._ledger.is_behind():
+            return stored.read().union(file_ledger(self._ledger.pending()))
+        return stored.read()
 
     def not_taken(self, files: DataFrame) -> DataFrame:
         """Those rows whose ``filename`` the ledger does not list."""
@@ -54,9 +60,11 @@ class LoadTarget:
         long load commits as it goes, holding only one commit's names at a time. Going in name
         order keeps neighbouring dates in the same Parquet files.
         """
+        self._ledger.append(file_ledger)
         files = self.not_taken(offered).orderBy("filename").toLocalIterator()
         while chosen := {row.filename: row.size_bytes for row in islice(files, files_per_commit)}:
-            self.records.append(read(chosen))
+            records = read(chosen)
+            self.records.append(strictly(records) if self._strict else records)
             self._ledger.append(file_ledger)
         if self.records.version == 0:
             self.records.create(read({}).schema)

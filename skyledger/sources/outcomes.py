@@ -27,6 +27,13 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(has_outcome(REJECTED)).drop(OUTCOME)
 
 
+def strictly(records: DataFrame) -> DataFrame:
+    """The same records, except that computing a rejected one fails the job."""
+    failure = F.raise_error(F.concat(F.lit("a record was rejected in "), "filename"))
+    outcome = F.when(has_outcome(REJECTED), failure).otherwise(F.col(OUTCOME))
+    return records.withColumn(OUTCOME, outcome)
+
+
 def outcome_counts() -> list[Column]:
     """The aggregates ``loaded_rows``, ``skipped_rows`` and ``rejected_rows``."""
     return [

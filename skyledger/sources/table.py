@@ -161,7 +161,8 @@ class Table:
         head, leaving = self._head(), set(files)
         opened = {file.partition("/")[0] for file in leaving}.intersection(head.paths)
         paths = [path for path in head.paths if path not in opened]
-        paths += (uri[uri.rindex(f"{_WRITE}=") :] for uri in self._scan(head, opened).inputFiles())
+        inside = self._scan(head, opened).inputFiles() if opened else []
+        paths += (uri[uri.rindex(f"{_WRITE}=") :] for uri in inside)
         if not leaving.issubset(paths):
             raise RuntimeError(f"{self.path} was rewritten by someone else")
         staying = [path for path in paths if path not in leaving]

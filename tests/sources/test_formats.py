@@ -1,5 +1,7 @@
 """The damaged JSON and CSV text in here is made up for the tests."""
 
+import json
+import random
 from decimal import Decimal
 
 from skyledger.plans.orders.details import DETAIL_SCHEMA
@@ -49,6 +51,32 @@ def test_a_line_loads_only_if_it_is_exactly_one_object(spark):
     assert dict(rows_of(result, "line_text", "outcome")) == expected
 
 
+def is_one_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_lines_load_exactly_if_python_reads_them(spark):
+    chance = random.Random(10)
+    intact = '{"list":[{"a":-1.5e3,"x":[true,{}]},null],"b":"q\\"\\u00e9","c":{"d":0.25}}'
+    texts = set()
+    for _ in range(20_000):
+        text = intact
+        for _ in range(chance.randint(1, 3)):
+            cut = chance.randrange(len(text) + 1)
+            piece = chance.choice([*'{}[]",:\\0.e- \t', "", "", "null", "{}", '"b":'])
+            text = text[:cut] + piece + text[cut + chance.choice([0, 0, 1, 2, 9]) :]
+        texts.add(text)
+
+    fields = "list array<struct<a string>>, b string"
+    result = read_objects(lines(spark, texts).repartition(8), fields)
+    loaded = {text for (text,) in rows_of(result.where("document IS NOT NULL"), "line_text")}
+    assert loaded == set(filter(is_one_object, texts))
+    assert len(loaded) > 500
+
+
 def test_values_are_read_as_exact_text_and_keys_by_case(spark):
     cases = {
         '{"a": " x "}': " x ",
@@ -91,6 +119,12 @@ def test_array_elements_become_exact_decimals(spark):
     ]
 
 
+def test_a_number_longer_than_its_column_is_rounded_exactly(spark):
+    body = f'[{{"ID": {"1" * 38}.4, "PRICE" : -{"2" * 32}.0000005}}]'
+    expected = (Decimal("1" * 38), Decimal(f"-{'2' * 32}.000001"))
+    assert rows_of(array_records(spark, body), "id", "price") == [expected]
+
+
 def test_an_array_file_loads_wholly_or_not_at_all(spark):
     bad = ['[{"ID":1},{"QUANTITY":99999.5}]', '[{"PRICE":"free"}]', '[{"ID":1}', "{}", "[] []", ""]
     result = rows_of(array_records(spark, *bad, "[]", '[{"ID":null}]'), "outcome", "body")

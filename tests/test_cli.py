@@ -4,9 +4,11 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from skyledger.catalog import REPORTS, STREAMS, parse_settings
 from skyledger.cli import main
+from skyledger.plans.feeds.layout import FLAT
 from skyledger.plans.store.flight_store import FlightStore
 from skyledger.sources.table import Table
 from tests.builders import T0, add_input, bag, csv_line, epoch, json_lines, rows_of, write_file
@@ -28,6 +30,10 @@ def test_the_life_of_a_flight_store(spark, tmp_path):
     places = ["--landing", str(landing), "--store", str(tmp_path / "store")]
     store = FlightStore(spark, str(landing), str(tmp_path / "store"))
 
+    with pytest.raises(PySparkException, match="rejected in flat-0001/a.json"):
+        main(["build", *places, "--strict"])
+    assert store.raw[FLAT].records.version == store.registry_tables["master"].version == 0
+
     for _ in range(2):
         main(["build", *places])
         assert rows_of(store.table_counts()) == [
@@ -51,7 +57,9 @@ def test_the_life_of_a_flight_store(spark, tmp_path):
         main(["recluster", f"{tmp_path}/store/{table}"])
     main(["build", *places])
     question = "SELECT filename, name, mfr FROM aircraft_flight_vw"
-    main(["sql", *places, question, "--out", str(tmp_path / "answer")])
+    that_day = ["--days", "2021-03-14", "2021-03-14"]
+    main(["sql", *places, *that_day, question, "--out", str(tmp_path / "answer")])
+    assert (spark.table("directory").count(), spark.table("quarantine").count()) == (3, 2)
     assert bag(spark.read.parquet(str(tmp_path / "answer"))) == {
         ("flat-0001/a.json", "OWNER", "MAKER"): 1,
         ("flat-0001/b.json", "OWNER", "MAKER"): 1,
