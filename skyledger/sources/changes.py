@@ -28,22 +28,26 @@ class ChangeFeed:
             self.target.mark({self.name: self.source.version})
 
     def is_behind(self) -> bool:
-        """Whether the source has changed since it was last consumed. No rows are read."""
-        return self._position() < self.source.version
+        """Whether the source has been appended to since it was last consumed. No rows are read."""
+        return bool(self._appended(self.source.version))
 
     def pending(self) -> DataFrame:
         """The unconsumed rows. Reading them does not consume them."""
-        return self.source.read_appended(self._position(), self.source.version)
+        return self.source.read_files(self._appended(self.source.version))
 
     def consume(self, write: Callable[[DataFrame, Progress], None]) -> None:
-        """Hand any unconsumed rows to ``write``, which commits the progress to the target."""
-        position, latest = self._position(), self.source.version
-        if position < latest:
-            write(self.source.read_appended(position, latest), {self.name: latest})
+        """Hand any unconsumed rows to ``write``, which commits the progress to the target.
+
+        If there are none, it is called only to create a target that does not exist yet.
+        """
+        latest = self.source.version
+        files = self._appended(latest)
+        if files or (latest and not self.target.version):
+            write(self.source.read_files(files), {self.name: latest})
 
     def append(self, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Consume by appending the transformed rows to the target."""
         self.consume(lambda rows, progress: self.target.append(transform(rows), progress))
 
-    def _position(self) -> int:
-        return self.target.position(self.name) or 0
+    def _appended(self, until: int) -> list[str]:
+        return self.source.appended_files(self.target.position(self.name) or 0, until)

@@ -16,7 +16,6 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.sources.filesystem import Location
 
@@ -27,10 +26,7 @@ _ROOT_ENTRY = """
 
 
 def list_files(
-    spark: SparkSession,
-    root: str,
-    keep: Column | None = None,
-    spread_after: Sequence[int] = (2, 1, 1),
+    spark: SparkSession, root: str, keep: Column, spread_after: Sequence[int] = (2, 1, 1)
 ) -> DataFrame:
     """``filename`` (relative to ``root``), ``size_bytes`` and ``file_last_modified`` of each file.
 
@@ -42,7 +38,7 @@ def list_files(
     it is not followed further. Folder names end in a slash.
     """
     uri, entries = _arrow_uri(spark, root), spark.sql(_ROOT_ENTRY)
-    schema, keep = entries.schema.toNullable(), F.lit(True) if keep is None else keep
+    schema = entries.schema.toNullable()
     for levels in spread_after:
         entries = entries.mapInArrow(_descend(uri, levels), schema).where(keep)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "filename")
@@ -65,6 +61,15 @@ def find_files(wanted: DataFrame, root: str) -> DataFrame:
     return names.mapInArrow(look_up, "filename string, size_bytes bigint").dropna()
 
 
+def can_reach(spark: SparkSession, root: str) -> bool:
+    """Whether PyArrow knows this kind of storage and is allowed in."""
+    try:
+        storage, base = fs.FileSystem.from_uri(_arrow_uri(spark, root))
+        return storage.get_file_info(base).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _arrow_uri(spark: SparkSession, root: str) -> str:
     return quote(re.sub(r"^s3[an]:", "s3:", Location(spark, root).qualified()), safe="/:@")
 

@@ -25,7 +25,7 @@ from skyledger.operators.columns import computed_once
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.session import configure, materialize
 from skyledger.sources.filesystem import Location, escape_glob
-from skyledger.sources.listing import find_files, list_files
+from skyledger.sources.listing import can_reach, find_files, list_files
 
 FILES_PER_BATCH = 100_000
 
@@ -50,11 +50,17 @@ class Stage:
         self._whole_file_bytes = whole_file_bytes
 
     def listing(self, keep: Column | None = None) -> DataFrame:
-        """Name, size and modification time of every file, empty and hidden ones included."""
-        return list_files(self.spark, self.root, keep)
+        """Name, size and modification time of every file that meets ``keep`` (see ``list_files``).
+
+        Empty and hidden files are included, except on storage that only Spark can reach.
+        """
+        keep = F.lit(True) if keep is None else keep
+        if can_reach(self.spark, self.root):
+            return list_files(self.spark, self.root, keep)
+        return self.file_names().where(keep)
 
     def file_names(self) -> DataFrame:
-        """``filename`` and ``size_bytes`` of each file that a load would read. None is opened."""
+        """The ``listing`` of the files that Spark would read, made by Spark. None is opened."""
         return self._names(self.spark.read)
 
     def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -62,8 +68,10 @@ class Stage:
         return self._names(self._stream_reader(files_per_batch))
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """``file_names`` for those of some ``filename`` values that exist, without any listing."""
-        return find_files(wanted.where(is_visible()), self.root).where(F.col("size_bytes") > 0)
+        """Name and size of those wanted files that can be read, if possible without any listing."""
+        if can_reach(self.spark, self.root):
+            return find_files(wanted.where(is_visible()), self.root).where("size_bytes > 0")
+        return self.file_names().join(wanted, "filename", "left_semi").drop("file_last_modified")
 
     def files(self, chosen: FileSizes | None = None) -> DataFrame:
         """One row for each file, or each chosen one, with its whole text as ``body``."""
@@ -115,7 +123,8 @@ class Stage:
 
     def _names(self, reader) -> DataFrame:
         scan = self._open(reader.format("binaryFile").schema(_BINARY_FILE), None)
-        return scan.select(self._lineage[0], F.col("length").alias("size_bytes"))
+        filename, modified = self._lineage
+        return scan.select(filename, F.col("length").alias("size_bytes"), modified)
 
     def _whole(self, reader, names: Iterable[str] | None, wanted: Column) -> DataFrame:
         scan = self._open(reader.format("text").option("wholetext", True), names)

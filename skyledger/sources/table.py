@@ -34,6 +34,10 @@ Progress = Mapping[str, int]
 STORED_FILE = "stored_file"
 _WRITE = "write_id"
 
+# Every batch of a stream leaves small files. They are merged once in this many commits.
+TIDY_EVERY = 100
+SMALL_FILE_BYTES = 16 << 20
+
 
 @dataclasses.dataclass(frozen=True)
 class _Commit:
@@ -109,17 +113,16 @@ class Table:
         rows = self._scan(head, head.paths)
         if near is not None:
             rows = rows.where(head.layout.near(head.schema, near))
-        file = F.regexp_extract("_metadata.file_path", f".*/({_WRITE}=.*)", 1)
-        return rows.select(*head.schema.names, file.alias(STORED_FILE))
+        return rows.select(*head.schema.names, _stored_file())
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
         head = self._head()
         return self._scan(head, files).select(*head.schema.names)
 
-    def read_appended(self, after: int, until: int) -> DataFrame:
-        """The rows that the commits after one version and up to another appended."""
+    def appended_files(self, after: int, until: int) -> list[str]:
+        """What the commits after one version and up to another appended, for ``read_files``."""
         commits = (self._read_commit(version) for version in range(after + 1, until + 1))
-        return self.read_files([path for commit in commits for path in commit.appended])
+        return [path for commit in commits for path in commit.appended]
 
     def commit_stream(self) -> DataFrame:
         """A stream with a row per commit, to wake a job whenever the table has changed."""
@@ -133,7 +136,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, or replace its columns, rows and progress."""
         fresh = self._fresh(rows.schema)
-        self._publish(dataclasses.replace(fresh, paths=[self._write(fresh, rows)]))
+        self._publish(dataclasses.replace(fresh, paths=self._write(fresh, rows)))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, matched to the table's columns by position. Existing files are not touched."""
@@ -141,8 +144,9 @@ class Table:
         if len(rows.columns) != len(head.schema):
             raise ValueError(f"cannot put the columns {rows.columns} into {head.schema.names}")
         if not self.has_applied(progress):
-            added = [self._write(head, rows.toDF(*head.schema.names))]
+            added = self._write(head, rows.toDF(*head.schema.names))
             self._publish(head.followed_by(head.paths + added, progress, added))
+            self._tidy()
 
     def insert_values(self, rows: Sequence[tuple], columns: Sequence[str] | None = None) -> None:
         """Append literal rows. Columns may be left out, as null, only if the others are named."""
@@ -166,14 +170,15 @@ class Table:
         if not leaving.issubset(paths):
             raise RuntimeError(f"{self.path} was rewritten by someone else")
         staying = [path for path in paths if path not in leaving]
-        self._publish(head.followed_by([*staying, self._write(head, rows)], progress))
+        self._publish(head.followed_by(staying + self._write(head, rows), progress))
+        self._tidy()
 
     def recluster(self) -> None:
         """Rewrite all rows as one write. Until that is done, readers see the old files."""
         head = self._head()
         head = dataclasses.replace(head, layout=self._wanted or head.layout)
-        folder = self._save(head.layout.writer(self.locate(), head.schema))
-        self._publish(head.followed_by([folder], None))
+        paths = self._save(head.layout.writer(self.locate(), head.schema))
+        self._publish(head.followed_by(paths, None))
 
     def mark(self, progress: Progress) -> None:
         """Record progress without changing any row."""
@@ -185,13 +190,24 @@ class Table:
         used = {path.partition("/")[0] for path in self._head().paths}
         return [self._data.child(name).uri for name in self._data.names() if name not in used]
 
+    def _tidy(self) -> None:
+        head = self._head()
+        if head.version % TIDY_EVERY == 0:
+            lister = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            files = lister.load(self._uris(head.paths)).where(F.col("length") < SMALL_FILE_BYTES)
+            small = [file for (file,) in files.select(_stored_file()).collect()]
+            self.swap_files(small, self.read_files(small).hint("rebalance"))
+
     def _scan(self, commit: _Commit, paths: Iterable[str]) -> DataFrame:
         stored = commit.layout.stored_schema(commit.schema).add(_WRITE, "string")
-        uris = [f"{self._data.uri}/{path}" for path in paths]
+        uris = self._uris(paths)
         options = {"basePath": self._data.uri} if uris else {}
         return self.spark.read.schema(stored).options(**options).parquet(*uris)
 
-    def _write(self, commit: _Commit, rows: DataFrame) -> str:
+    def _uris(self, paths: Iterable[str]) -> list[str]:
+        return [f"{self._data.uri}/{path}" for path in paths]
+
+    def _write(self, commit: _Commit, rows: DataFrame) -> list[str]:
         rows = rows.to(commit.schema)
         if commit.layout.cluster_by is None:
             return self._save(commit.layout.writer(rows, commit.schema))
@@ -200,10 +216,11 @@ class Table:
         finally:
             rows.unpersist()
 
-    def _save(self, writer: DataFrameWriter) -> str:
+    def _save(self, writer: DataFrameWriter) -> list[str]:
+        """Write a new folder, and return it unless it stayed empty."""
         folder = f"{_WRITE}={uuid.uuid4().hex}"
         writer.parquet(self._data.child(folder).uri)
-        return folder
+        return [folder] if self._data.child(folder).last_name("[!_.]*") else []
 
     def _fresh(self, schema: StructType) -> _Commit:
         return _Commit(self.version + 1, schema.toNullable(), self._wanted or Layout(), [], [], {})
@@ -229,5 +246,9 @@ class Table:
         self._known = commit
 
 
+def _stored_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", f".*/({_WRITE}=.*)", 1).alias(STORED_FILE)
+
+
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -40,7 +40,7 @@ class Summary:
         return self._summary.read()
 
     def _recompute(self, new_parts: DataFrame, progress: Progress) -> None:
-        if not self._summary.has_data():
+        if self._summary.version == 0:
             self._summary.append(self._summarise(new_parts), progress)
             return
         touched = materialize(new_parts.select(*self._groups).distinct())

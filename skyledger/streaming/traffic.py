@@ -105,7 +105,7 @@ def owner_activity(observations: DataFrame, master: DataFrame, path: str) -> Str
     """
     spark, groups = observations.sparkSession, ["name", "day"]
     names = Table(spark, f"{path}/registered_names")
-    if not names.has_data():
+    if names.version == 0:
         names.replace(registered_names(master))
 
     def summarise(parts: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def test_lineage_keeps_awkward_names_unescaped(spark, tmp_path):
     assert bag(stage.lines()) == Counter((name, *line) for name in NAMES for line in numbered)
     assert bag(stage.lines(dict.fromkeys(NAMES[1:], 13)), "filename") == Counter(zip(NAMES[1:] * 3))
     assert bag(stage.listing(), "filename") == Counter(zip(NAMES))
-    assert bag(stage.file_names()) == bag(stage.find(stage.listing()))
+    assert bag(stage.file_names()) == bag(stage.listing())
+    assert bag(stage.find(stage.listing())) == bag(stage.listing(), "filename", "size_bytes")
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
@@ -47,7 +48,7 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(
     expected = [(f, n, text) for f, texts in files.items() for n, text in enumerate(texts, 1)]
 
     stage = Stage(spark, str(tmp_path), whole_file_bytes)
-    for chosen in (None, dict(rows_of(stage.file_names()))):
+    for chosen in (None, dict(rows_of(stage.file_names(), "filename", "size_bytes"))):
         lines = stage.lines(chosen).drop("file_last_modified")
         assert bag(lines) == Counter(expected)
         filtered = lines.where("line_number > 1 AND line_text LIKE '%9%'")

@@ -115,6 +115,18 @@ def test_files_that_have_been_rewritten_cannot_be_swapped(spark, tmp_path):
         table.swap_files([file], spark.range(1))
 
 
+def test_small_files_are_merged_without_disturbing_a_consumer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.table.TIDY_EVERY", 5)
+    table = Table(spark, str(tmp_path / "source"), cluster_by="time")
+    for batch, ids in enumerate([[0], [], [1], [], [2]]):
+        table.append(hours(spark, ids), {"batch": batch})
+
+    assert len(table.read().inputFiles()) == 1 and len(table.unused_folders()) == 5
+    assert table.position("batch") == 4
+    pending = ChangeFeed("source", table, Table(spark, str(tmp_path / "target"))).pending()
+    assert bag(table.read(), "id") == bag(pending, "id") == Counter(zip(range(3)))
+
+
 def test_a_change_feed_offers_each_append_once(spark, tmp_path):
     source = Table(spark, str(tmp_path / "source"))
 
@@ -129,6 +141,7 @@ def test_a_change_feed_offers_each_append_once(spark, tmp_path):
     source.append(spark.range(3, 4))
     feed().append(lambda rows: rows)
     version = feed().target.version
+    source.recluster()
     feed().append(lambda rows: rows)
 
     assert bag(feed().target.read()) == Counter(zip(range(4)))

@@ -117,10 +117,18 @@ def test_a_check_never_gets_a_second_message(follow):
     assert bag(outbox, "scheduled_time") == {(at(60),): 3, (at(120),): 3, (at(9060),): 3}
 
 
-def test_late_usage_moves_a_budget_level_and_a_refund_withdraws_one(follow):
-    def usage(*rows):
-        return [(name, 1, datetime(2023, 1, day), None, Decimal(n)) for name, day, n in rows]
+def usage(*rows):
+    return [(name, 1, datetime(2023, 1, day), None, Decimal(n)) for name, day, n in rows]
+
 
+def test_usage_below_every_level_still_counts_later(follow):
+    first, late = usage(("S", 9, 7)), usage(("S", 2, 7))
+    job = queries.stream_budget_alerts
+    levels = follow(job, "service_usage", first, late, "warehouse_metering")
+    assert bag(levels) == {("S", 10, datetime(2023, 1, 9), 42): 1}
+
+
+def test_late_usage_moves_a_budget_level_and_a_refund_withdraws_one(follow):
     first = usage(("S", 9, 70), ("REFUNDED", 9, 20), ("UNTOUCHED", 9, "13.333333334"))
     late = usage(("S", 2, 7), ("S", 2, 7), ("REFUNDED", 1, -10), ("SHORT", 1, "13.333333333"))
     job = queries.stream_budget_alerts
