@@ -11,7 +11,7 @@ from skyledger.functions.casts import has_fraction
 from skyledger.functions.documents import elements_at, json_type, members
 from skyledger.functions.times import day_of, month_of, seconds_between
 from skyledger.operators.joins import lookup_join
-from skyledger.plans.feeds.conform import NUMERIC_COLUMNS, observations
+from skyledger.plans.feeds.conform import NUMERIC_COLUMNS, observations, sightings
 from skyledger.plans.feeds.layout import Feed
 from skyledger.session import materialize
 from skyledger.sources.json_text import read_variants
@@ -120,7 +120,7 @@ def lateness_by_day(feed: Feed, lines: DataFrame, late_after: timedelta) -> Data
     """Per day of observation: positions that came late, or whose folder or arrival day differs."""
     landed, day = F.col("file_last_modified"), F.col("day")
     per_file = (
-        observations(feed, lines)
+        sightings(feed, lines)
         .where(F.col("record_ts").isNotNull())
         .groupBy(day_of(F.col("record_ts")).alias("day"), "filename", landed)
         .agg(

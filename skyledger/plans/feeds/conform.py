@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -53,21 +53,33 @@ def observations(feed: Feed, lines: DataFrame) -> DataFrame:
     ``sent`` holds the unconverted text of each number and ``place`` the observation's index in
     its document. Lines that are no JSON object give nothing; unreadable values give null.
     """
-    fields = ", ".join(f"`{key}` string" for key in feed.keys.values())
+    sent = ", ".join(f"_item.`{feed.keys[name]}` AS {name}" for name in NUMERIC_COLUMNS)
+    items = _items(feed, lines, feed.keys.values()).withColumn("sent", F.expr(f"struct({sent})"))
+    return items.withColumns(_typed_columns(feed)).drop("_item")
+
+
+def sightings(feed: Feed, lines: DataFrame) -> DataFrame:
+    """Only the ``aircraft_hex``, ``record_ts`` and lineage of ``observations``.
+
+    Spark cannot prune the fields of this JSON parse by itself, and many questions need no more.
+    """
+    key = feed.keys["aircraft_hex"]
+    return _items(feed, lines, [key]).withColumn("aircraft_hex", F.col("_item")[key]).drop("_item")
+
+
+def _items(feed: Feed, lines: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """One row per observation, with its time and the text of some ``keys`` in ``_item``."""
+    fields = ", ".join(f"`{key}` string" for key in keys)
     if feed.list_key:
         fields = f"`{feed.list_key}` array<struct<{fields}>>"
     document = F.col("document")
     documents = read_objects(lines, f"`{feed.time_key}` string, {fields}")
-    timed = computed_once(documents.where(document.isNotNull()), "record_ts", _time(feed))
-
     items = document[feed.list_key] if feed.list_key else F.array(document)
-    sent = ", ".join(f"_item.`{feed.keys[name]}` AS {name}" for name in NUMERIC_COLUMNS)
     return (
-        timed.select("*", F.posexplode(items).alias("place", "_item"))
-        .withColumn("sent", F.expr(f"struct({sent})"))
-        .withColumns(_typed_columns(feed))
+        computed_once(documents.where(document.isNotNull()), "record_ts", _time(feed))
+        .select("*", F.posexplode(items).alias("place", "_item"))
         .withColumnRenamed("line_number", "file_row_number")
-        .drop("line_text", "document", "_item")
+        .drop("line_text", "document")
     )
 
 

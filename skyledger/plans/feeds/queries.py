@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.feeds import audit, raw
-from skyledger.plans.feeds.conform import POSITION_COLUMNS, conform, each_feed, observations
+from skyledger.plans.feeds.conform import conform, each_feed, observations, sightings
 from skyledger.plans.feeds.layout import FEEDS, FLAT, NESTED, Feed
 from skyledger.plans.store.positions import positions_table, rebuild_positions
 from skyledger.session import scratch_path
@@ -34,7 +34,11 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_observations(spark, data_dir).select(*POSITION_COLUMNS)
+    return each_feed(conform, read_feeds(spark, data_dir)).drop("feed")
+
+
+def read_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return each_feed(sightings, read_feeds(spark, data_dir))
 
 
 def conform_flat_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

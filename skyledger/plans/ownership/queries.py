@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.feeds.conform import conform, each_feed
-from skyledger.plans.feeds.queries import read_feeds, read_observations, read_positions
+from skyledger.plans.feeds.queries import read_feeds, read_positions, read_sightings
 from skyledger.plans.ownership import enrich, fleets, summaries
 from skyledger.plans.registry.queries import read_master, read_registry
 from skyledger.plans.registry.tables import Registry
@@ -48,46 +48,46 @@ def owner_lookup(
     spark: SparkSession, data_dir: str, owner: str = "VEMDROVYX VENTURES LLC"
 ) -> DataFrame:
     """List every observation of one owner's aircraft, with maker, model and source line."""
-    positions, registry = read_positions(spark, data_dir), read_registry(spark, data_dir)
+    positions, registry = read_sightings(spark, data_dir), read_registry(spark, data_dir)
     return enrich.sightings_of_owner(positions, registry, owner)
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per feed and month how many positions the registry can explain."""
-    return enrich.match_rates(read_observations(spark, data_dir), read_registry(spark, data_dir))
+    return enrich.match_rates(read_sightings(spark, data_dir), read_registry(spark, data_dir))
 
 
 def owner_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct aircraft that each owner flew in each year."""
-    return fleets.fleet_sizes(read_positions(spark, data_dir), read_master(spark, data_dir))
+    return fleets.fleet_sizes(read_sightings(spark, data_dir), read_master(spark, data_dir))
 
 
 def owners_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct owners whose aircraft were seen on each day."""
-    return fleets.daily_owner_counts(read_positions(spark, data_dir), read_master(spark, data_dir))
+    return fleets.daily_owner_counts(read_sightings(spark, data_dir), read_master(spark, data_dir))
 
 
 def owners_on_day(spark: SparkSession, data_dir: str, day: date = date(2020, 12, 25)) -> DataFrame:
     """List the owners who flew on one day, with how many aircraft."""
-    return fleets.owners_seen_on(read_positions(spark, data_dir), read_master(spark, data_dir), day)
+    return fleets.owners_seen_on(read_sightings(spark, data_dir), read_master(spark, data_dir), day)
 
 
 def top_owners_per_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the owners who flew the most aircraft in each month."""
-    return fleets.leading_owners(read_positions(spark, data_dir), read_master(spark, data_dir), top)
+    return fleets.leading_owners(read_sightings(spark, data_dir), read_master(spark, data_dir), top)
 
 
 def owner_fleet_changes(
     spark: SparkSession, data_dir: str, earlier_year: int = 2021, later_year: int = 2022
 ) -> DataFrame:
     """Count the aircraft that each owner kept, added and dropped between two years."""
-    positions, master = read_positions(spark, data_dir), read_master(spark, data_dir)
+    positions, master = read_sightings(spark, data_dir), read_master(spark, data_dir)
     return fleets.fleet_changes(positions, master, earlier_year, later_year)
 
 
 def fleet_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise traffic by maker and model, with a subtotal per maker and a grand total."""
-    return fleets.fleet_mix(read_positions(spark, data_dir), read_registry(spark, data_dir))
+    return fleets.fleet_mix(read_sightings(spark, data_dir), read_registry(spark, data_dir))
 
 
 def unregistered_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def approx_distinct_aircraft(
 ) -> DataFrame:
     """Store a small sketch of each day's aircraft and estimate days, months and years from them."""
     sketches = Table(spark, path or scratch_path(spark, "aircraft_sketches"))
-    sketches.replace(summaries.daily_sketches(read_positions(spark, data_dir)))
+    sketches.replace(summaries.daily_sketches(read_sightings(spark, data_dir)))
     return summaries.aircraft_estimates(sketches.read())
 
 
@@ -123,4 +123,4 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_aircraft(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Spot hex ids that dominate a feed, such as stuck or shared transponders."""
-    return summaries.dominant_ids(read_observations(spark, data_dir), min_share)
+    return summaries.dominant_ids(read_sightings(spark, data_dir), min_share)

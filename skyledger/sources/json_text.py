@@ -37,7 +37,7 @@ def read_variants(rows: DataFrame, text: Column) -> DataFrame:
     return _opened(rows, members)
 
 
-def read_objects(lines: DataFrame, fields: str) -> DataFrame:
+def read_objects(lines: DataFrame, fields: str | None) -> DataFrame:
     """Add ``document``: the given DDL ``fields`` of each ``line_text``, with text for leaves.
 
     It is null unless the line is exactly one JSON object. A part of the wrong shape, such as a
@@ -47,11 +47,13 @@ def read_objects(lines: DataFrame, fields: str) -> DataFrame:
     that it finds fault with, or whose numbers it would shorten, are read again as variants.
     """
     text = F.col("line_text")
-    members = f"map<string, struct<{fields}>>"
+    members = f"map<string, struct<{fields or '_unused string'}>>"
     record = F.concat(F.lit('{"members":'), _envelope(text), F.lit("}"))
     quick = F.from_json(record, f"members {members}, fault string", _STANDARD_JSON)
     careful = F.try_parse_json(_envelope(text)).try_cast(members)
-    is_ordinary = F.col("_quick.fault").isNull() & ~text.rlike(_LONG_NUMBER)
+    is_ordinary = F.col("_quick.fault").isNull()
+    if fields:
+        is_ordinary &= ~text.rlike(_LONG_NUMBER)
     either = F.when(is_ordinary, F.col("_quick.members")).otherwise(careful)
     return _opened(lines.withColumn("_quick", quick), either).drop("_quick")
 
@@ -68,7 +70,7 @@ def classify_json_lines(lines: DataFrame) -> DataFrame:
         .when(is_blank(F.col("line_text")), SKIPPED)
         .otherwise(REJECTED)
     )
-    return read_objects(lines, "_unused string").withColumn(OUTCOME, outcome).drop("document")
+    return read_objects(lines, fields=None).withColumn(OUTCOME, outcome).drop("document")
 
 
 def classify_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:

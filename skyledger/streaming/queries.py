@@ -12,7 +12,7 @@ from skyledger.plans.alerts.messages import Destination, standard_destinations
 from skyledger.plans.alerts.queries import STANDARD_ALERT
 from skyledger.plans.costs.queries import STANDARD_PLAN
 from skyledger.plans.costs.spend import Plan
-from skyledger.plans.feeds.conform import each_feed, observations
+from skyledger.plans.feeds.conform import each_feed, observations, sightings
 from skyledger.plans.feeds.layout import FEEDS, FLAT, Feed
 from skyledger.plans.registry.queries import read_master
 from skyledger.sources.inputs import stream_input
@@ -20,9 +20,11 @@ from skyledger.streaming import alerts, ingest, traffic
 from skyledger.streaming.job import StreamJob
 
 
-def read_arriving(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
+def read_arriving(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], step=observations
+) -> DataFrame:
     lines = {feed: stream_input(spark, data_dir, f"{feed.name}_feed_lines") for feed in feeds}
-    return each_feed(observations, lines)
+    return each_feed(step, lines)
 
 
 def stream_distinct_positions(spark: SparkSession, data_dir: str, path: str) -> StreamJob:
@@ -44,7 +46,7 @@ def stream_owner_activity(
     spark: SparkSession, data_dir: str, path: str, registry_dir: str | None = None
 ) -> StreamJob:
     """Match the flat feed to the registry and keep each owner's daily activity."""
-    arriving = read_arriving(spark, data_dir, [FLAT])
+    arriving = read_arriving(spark, data_dir, [FLAT], sightings)
     return traffic.owner_activity(arriving, read_master(spark, registry_dir or data_dir), path)
 
 
