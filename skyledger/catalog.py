@@ -61,7 +61,9 @@ def _typed_like(default: object, text: str) -> object:
     match default:
         case None | str():
             return text
-        case int() | float():
+        case bool() if text in ("true", "false"):
+            return text == "true"
+        case int() | float() if not isinstance(default, bool):
             return type(default)(text)
         case Decimal():
             return Decimal(json.loads(text, parse_float=str))
@@ -71,4 +73,4 @@ def _typed_like(default: object, text: str) -> object:
             return timedelta(seconds=float(text))
         case tuple() if default:
             return json.loads(text)
-    raise ValueError(f"a value like {default!r} cannot be given as text")
+    raise ValueError(f"{text!r} cannot stand for a value like {default!r}")

@@ -22,24 +22,31 @@ TRIGGERED, CONDITION_FALSE = "TRIGGERED", "CONDITION_FALSE"
 
 @dataclass(frozen=True)
 class Alert:
-    """Fires at every multiple of ``period`` at which it sees a value above ``threshold``."""
+    """Fires at every multiple of ``period`` at which it sees a value above ``threshold``.
+
+    Without ``overlap``, a reading exactly at a check's time is not seen again by the next check.
+    """
 
     name: str = "MONITORED_ALERT"
     threshold: int = 100
     period: timedelta = timedelta(minutes=1)
+    overlap: bool = True
 
     def is_breach(self) -> Column:
         return F.col("value") > self.threshold
 
-    def last_check(self) -> Column:
-        """The first check strictly after a reading's time, which is the last that can see it."""
-        return floor_time(F.col("record_timestamp"), self.period) + F.lit(self.period)
-
     def first_check(self) -> Column:
         """The first check at or after a reading's time."""
         measured = F.col("record_timestamp")
         is_on_check = floor_time(measured, self.period) == measured
-        return F.when(is_on_check, measured).otherwise(self.last_check())
+        return F.when(is_on_check, measured).otherwise(self._next_check())
+
+    def last_check(self) -> Column:
+        """The last check that can see a reading."""
+        return self._next_check() if self.overlap else self.first_check()
+
+    def _next_check(self) -> Column:
+        return floor_time(F.col("record_timestamp"), self.period) + F.lit(self.period)
 
 
 def breach_sightings(values: DataFrame, alert: Alert) -> DataFrame:

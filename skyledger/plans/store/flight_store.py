@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, time
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from skyledger.sources.changes import ChangeFeed
 from skyledger.sources.loads import LoadTarget
 from skyledger.sources.outcomes import LOADED, OUTCOME, outcome_counts, rejected
 from skyledger.sources.stage import Stage
+from skyledger.sources.table import Progress
 
 # A first and a last day, both included.
 Days = tuple[date, date]
@@ -64,8 +65,7 @@ class FlightStore:
         """
         self.load_all()
         require_trimmed_hex_codes(self.read_registry().master)
-        for feed in FEEDS:
-            self.insert_new_positions(feed)
+        self.insert_new_positions()
         self.publish_views()
         return self.table_counts()
 
@@ -83,10 +83,19 @@ class FlightStore:
     def load_registry(self, part: str) -> None:
         registry.load(part, self.stage(part), self.registry_tables[part], self.strict)
 
-    def insert_new_positions(self, feed: Feed) -> None:
-        """Conform and append the feed's raw rows that the positions table has not consumed."""
-        changes = ChangeFeed(f"{feed.name}_raw", self.raw[feed].records, self.positions)
-        changes.append(partial(raw.conform_records, feed))
+    def insert_new_positions(self) -> None:
+        """Conform the raw rows that the positions table has not consumed, in one append."""
+        positions, reached = [], {}
+
+        def add(feed: Feed, records: DataFrame, progress: Progress) -> None:
+            positions.append(raw.conform_records(feed, records))
+            reached.update(progress)
+
+        for feed, target in self.raw.items():
+            changes = ChangeFeed(f"{feed.name}_raw", target.records, self.positions)
+            changes.consume(partial(add, feed))
+        if positions:
+            self.positions.append(reduce(DataFrame.union, positions), reached)
 
     def read_registry(self) -> registry.Registry:
         return registry.Registry.from_records(

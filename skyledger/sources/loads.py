@@ -60,11 +60,15 @@ class LoadTarget:
         long load commits as it goes, holding only one commit's names at a time. Going in name
         order keeps neighbouring dates in the same Parquet files.
         """
+        version = self.records.version
         self._ledger.append(file_ledger)
         files = self.not_taken(offered).orderBy("filename").toLocalIterator()
         while chosen := {row.filename: row.size_bytes for row in islice(files, files_per_commit)}:
             records = read(chosen)
+            if self.records.version != version:
+                raise RuntimeError(f"another load is filling {self.path}")
             self.records.append(strictly(records) if self._strict else records)
+            version = self.records.version
             self._ledger.append(file_ledger)
-        if self.records.version == 0:
+        if version == 0:
             self.records.create(read({}).schema)

@@ -38,6 +38,12 @@ def test_a_reading_on_the_minute_is_seen_by_two_checks(spark):
     )
 
 
+def test_without_overlap_each_reading_has_one_check(spark):
+    rows = readings(spark, [(1, 101, at(300), at(0)), (1, 102, at(301), at(0))])
+    seen = checks.breach_sightings(rows, Alert(period=5 * MINUTE, overlap=False))
+    assert rows_of(seen, "scheduled_time", "max_value") == [(at(300), 101), (at(600), 102)]
+
+
 @pytest.mark.parametrize(("down", "back"), [(time(2), time(2, 30)), (time(23, 50), time(0, 20))])
 def test_checks_across_an_outage_equal_running_them_one_by_one(spark, down, back):
     chance = random.Random(9)

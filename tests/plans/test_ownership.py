@@ -53,6 +53,12 @@ def test_keys_match_exactly_and_repeats_multiply(spark, registry):
     }
 
 
+def test_normalising_lets_other_spellings_match(spark, registry):
+    positions = frame(spark, zip([" a1", ""]), "aircraft_hex string")
+    names = bag(enrich.enrich_normalized(positions, registry), "name")
+    assert names == {("FIRST",): 2, ("SECOND",): 1, (None,): 1}
+
+
 def test_a_lookup_finds_exact_ids_however_json_spells_them(spark, tmp_path):
     texts = ['{"hexid":"\\u0041\\u0031","ident":"Q1"}', {"hexid": "A1 "}, {"note": "A1"}]
     add_input(tmp_path, "flat_feed_lines", line_rows(texts))

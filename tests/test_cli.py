@@ -91,6 +91,7 @@ def test_settings_take_the_type_of_their_default():
     assert (plan["plan"].budget, plan["plan"].start) == (Decimal("9.1"), date(2022, 1, 1))
     assert parse_settings(REPORTS["flight_legs"], ["max_gap=90"]) == {"max_gap": timedelta(0, 90)}
     assert parse_settings(STREAMS["stream_budget_alerts"], ["percents=[80]"])["percents"] == [80]
+    assert not parse_settings(STREAMS["threshold_alert"], ["alert.overlap=false"])["alert"].overlap
 
 
 @pytest.mark.parametrize("setting", ["budget=1", "plan.limit=1", "plan.budget=much", "plan=1"])
