@@ -12,13 +12,13 @@ from skyledger.plans.feeds.conform import conform, each_feed, observations, sigh
 from skyledger.plans.feeds.layout import FEEDS, FLAT, NESTED, Feed
 from skyledger.plans.store.positions import positions_table, rebuild_positions
 from skyledger.session import scratch_path
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_archive
 from skyledger.sources.outcomes import accepted
 from skyledger.sources.table import Table
 
 
 def read_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_input(spark, data_dir, f"{feed.name}_feed_lines")
+    return read_archive(spark, data_dir, f"{feed.name}_feed_lines")
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.orders import details
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_archive
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each order's details, counting a corrected detail once, in its newest version."""
-    records = details.detail_records(read_input(spark, data_dir, "order_detail_files"))
+    records = details.detail_records(read_archive(spark, data_dir, "order_detail_files"))
     return details.totals_per_order(details.newest_versions(details.detail_versions(records)))

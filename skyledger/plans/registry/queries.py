@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from skyledger.plans.registry import audit, owners, resolution, tables
 from skyledger.plans.registry.current import CurrentRegistrations
 from skyledger.session import scratch_path
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_archive
 
 
 def read_records(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    return tables.classify(part, read_input(spark, data_dir, f"registry_{part}_lines"))
+    return tables.classify(part, read_archive(spark, data_dir, f"registry_{part}_lines"))
 
 
 def read_master(spark: SparkSession, data_dir: str) -> DataFrame:

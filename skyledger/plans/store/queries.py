@@ -15,7 +15,7 @@ from skyledger.plans.store.directory import current_files, deciding_events
 from skyledger.plans.store.monitoring import load_status, unreconciled_files, validate_files
 from skyledger.plans.store.positions import positions_table, purge_withdrawn
 from skyledger.session import scratch_path
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_archive, read_input
 from skyledger.sources.json_text import classify_json_lines
 from skyledger.sources.outcomes import file_ledger
 
@@ -35,7 +35,7 @@ def ingest_status(
     """Report each standing load's loaded, failed and still pending files, and its loaded rows."""
     directory = current_files(deciding_events(read_input(spark, data_dir, "storage_events")))
     flat = file_ledger(classify_json_lines(read_lines(spark, data_dir, FLAT)))
-    orders = file_ledger(detail_records(read_input(spark, data_dir, "order_detail_files")))
+    orders = file_ledger(detail_records(read_archive(spark, data_dir, "order_detail_files")))
     return load_status(flat_folder, flat, directory, whole_files=False).unionByName(
         load_status(orders_folder, orders, directory, whole_files=True)
     )

@@ -82,10 +82,11 @@ def learn(
     return materialize(lookup_join(grouped, long_enough, "corridor", "left_semi"))
 
 
-def match_flights(visits: DataFrame, corridors: DataFrame) -> DataFrame:
-    """Per flight and feed, the corridor that holds most of its cells, and that corridor's heart.
+def match_flights(visits: DataFrame, corridors: DataFrame, min_cells: int = 2) -> DataFrame:
+    """Per flight and feed, the corridor that holds most of its cells, and its busiest place.
 
-    ``off_corridor`` flags a flight that touches none; it is null if there is no track to go by.
+    To follow a corridor, a flight must cross ``min_cells`` of it or lie wholly within it.
+    ``off_corridor`` flags a flight that follows none; it is null if there is no track to go by.
     """
     overlaps = (
         lookup_join(visits, corridors.select("cell", "corridor"), "cell", "left")
@@ -93,7 +94,8 @@ def match_flights(visits: DataFrame, corridors: DataFrame) -> DataFrame:
         .agg(F.count("cell").alias("count"))
     )
     crossed = F.sum("count")
-    best = F.max(F.when(F.col("corridor").isNotNull(), F.struct("count", "corridor")))
+    most = F.max(F.when(F.col("corridor").isNotNull(), F.struct("count", "corridor")))
+    best = F.when(most["count"] >= F.least(crossed, F.lit(min_cells)), most)
     flights = overlaps.groupBy(*_FLIGHT, *_TRAFFIC).agg(
         crossed.alias("cells_crossed"),
         best["corridor"].alias("corridor"),
@@ -101,11 +103,10 @@ def match_flights(visits: DataFrame, corridors: DataFrame) -> DataFrame:
         F.when(crossed > 0, best.isNull()).alias("off_corridor"),
     )
     busiest = F.max(F.struct("flights", "lat", "lon", "course"))
-    hearts = as_map(corridors).groupBy("corridor").agg(
-        *(busiest[name].alias(f"corridor_{name}") for name in ("lat", "lon", "course"))
-    )
-    described = lookup_join(flights, hearts, "corridor", "left")
-    return described.select(*flights.columns, *hearts.columns[1:])
+    place = (busiest[name].alias(f"corridor_{name}") for name in ("lat", "lon", "course"))
+    places = as_map(corridors).groupBy("corridor").agg(*place)
+    described = lookup_join(flights, places, "corridor", "left")
+    return described.select(*flights.columns, *places.columns[1:])
 
 
 def as_map(corridors: DataFrame) -> DataFrame:
