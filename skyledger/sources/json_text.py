@@ -29,6 +29,8 @@ _STANDARD_JSON = {
 }
 # A fraction that may have more than the 15 digits a double keeps. Seeking the point first is fast.
 _LONG_NUMBER = r"\.(?:\d{11}|(?<=\d{6}\.)\d{6}|(?<=\d{11}\.))"
+# A key and a fraction beyond even a variant's 38 digits, which only survives as a string.
+_OVERLONG_MEMBER = r'([{,]\s*"\w+"\s*:\s*)((?=-?[\d.]{40})-?(?:0|[1-9]\d*)\.\d++(?![eE]))'
 
 
 def read_variants(rows: DataFrame, text: Column) -> DataFrame:
@@ -37,25 +39,29 @@ def read_variants(rows: DataFrame, text: Column) -> DataFrame:
     return _opened(rows, members)
 
 
-def read_objects(lines: DataFrame, fields: str | None) -> DataFrame:
-    """Add ``document``: the given DDL ``fields`` of each ``line_text``, with text for leaves.
+def read_shaped(rows: DataFrame, text: Column, shape: str, exact: bool = True) -> DataFrame:
+    """Add ``document``: the JSON ``text`` as the DDL type ``shape``, whose leaves are strings.
 
-    It is null unless the line is exactly one JSON object. A part of the wrong shape, such as a
-    word in place of an array, is null without affecting the rest.
+    It is null unless the text is exactly one value of that shape. An inner part of the wrong
+    shape, such as a word in place of an array, is null without affecting the rest.
 
-    ``from_json`` reads ordinary lines at more than twice the speed of a variant. The few lines
-    that it finds fault with, or whose numbers it would shorten, are read again as variants.
+    ``from_json`` reads ordinary text much faster than a variant does. The little that it finds
+    fault with, or whose numbers it would shorten, is read again as a variant. ``exact=False``
+    spares the search for such numbers.
     """
-    text = F.col("line_text")
-    members = f"map<string, struct<{fields or '_unused string'}>>"
+    members = f"map<string, {shape}>"
     record = F.concat(F.lit('{"members":'), _envelope(text), F.lit("}"))
     quick = F.from_json(record, f"members {members}, fault string", _STANDARD_JSON)
-    careful = F.try_parse_json(_envelope(text)).try_cast(members)
-    is_ordinary = F.col("_quick.fault").isNull()
-    if fields:
-        is_ordinary &= ~text.rlike(_LONG_NUMBER)
+    quoted = F.regexp_replace(text, _OVERLONG_MEMBER, '$1"$2"')
+    careful = F.try_parse_json(_envelope(quoted)).try_cast(members)
+    is_ordinary = F.col("_quick.fault").isNull() & ~(F.lit(exact) & text.rlike(_LONG_NUMBER))
     either = F.when(is_ordinary, F.col("_quick.members")).otherwise(careful)
-    return _opened(lines.withColumn("_quick", quick), either).drop("_quick")
+    return _opened(rows.withColumn("_quick", quick), either).drop("_quick")
+
+
+def read_objects(lines: DataFrame, fields: str) -> DataFrame:
+    """``read_shaped`` for lines that each hold an object with the given DDL ``fields``."""
+    return read_shaped(lines, F.col("line_text"), f"struct<{fields}>")
 
 
 def lines_that_may_hold(lines: DataFrame, *strings: str) -> DataFrame:
@@ -70,7 +76,8 @@ def classify_json_lines(lines: DataFrame) -> DataFrame:
         .when(is_blank(F.col("line_text")), SKIPPED)
         .otherwise(REJECTED)
     )
-    return read_objects(lines, fields=None).withColumn(OUTCOME, outcome).drop("document")
+    checked = read_shaped(lines, F.col("line_text"), "struct<unused string>", exact=False)
+    return checked.withColumn(OUTCOME, outcome).drop("document")
 
 
 def classify_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
@@ -83,9 +90,8 @@ def classify_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
     """
     body, elements = F.col("body"), F.col("_elements")
     keys = ", ".join(f"{field.name.upper()} string" for field in schema)
-    sent = F.col("document").try_cast(f"array<struct<{keys}>>")
-    parsed = read_variants(files, _with_long_numbers_quoted(body, schema))
-    typed = computed_once(parsed, "_elements", F.transform(sent, lambda e: _typed(e, schema)))
+    parsed = read_shaped(files, body, f"array<struct<{keys}>>")
+    typed = computed_once(parsed, "_elements", F.transform("document", lambda e: _typed(e, schema)))
 
     has_misfit = F.exists(elements, lambda element: _has_misfit(element, schema))
     outcome = (
@@ -115,13 +121,6 @@ def _opened(rows: DataFrame, members: Column) -> DataFrame:
     return computed_once(rows.withColumn("_members", members), "document", content).drop("_members")
 
 
-def _with_long_numbers_quoted(body: Column, schema: StructType) -> Column:
-    """A variant makes a double of a fraction with over 38 digits, which may fit once rounded."""
-    key = rf'[{{,]\s*"(?:{"|".join(schema.names).upper()})"\s*:\s*'
-    number = r"(?=-?[\d.]{40})-?(?:0|[1-9]\d*)\.\d++(?![eE])"
-    return F.regexp_replace(body, f"({key})({number})", '$1"$2"')
-
-
 def _typed(sent: Column, schema: StructType) -> Column:
     values = [to_decimal(sent[f.name.upper()], f.dataType).alias(f.name) for f in schema]
     return F.struct(sent.alias("sent"), F.struct(*values).alias("typed"))

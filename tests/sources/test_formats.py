@@ -2,7 +2,7 @@
 
 import json
 import random
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from skyledger.plans.orders.details import DETAIL_SCHEMA
 from skyledger.sources.csv_text import classify_csv_lines
@@ -125,6 +125,18 @@ def test_a_number_longer_than_its_column_is_rounded_exactly(spark):
     assert rows_of(array_records(spark, body), "id", "price") == [expected]
 
 
+def test_prices_of_any_length_are_rounded_like_decimals(spark):
+    chance = random.Random(11)
+    prices = [
+        f"{chance.randrange(10 ** chance.randint(1, 14))}.{chance.randrange(10**6):06}{tail}"
+        for tail in ("", "5", "4999", "49999999999")
+        for _ in range(1500)
+    ]
+    records = array_records(spark, *(f'[{{"PRICE":{price}}}]' for price in prices))
+    expected = [Decimal(price).quantize(Decimal("1e-6"), ROUND_HALF_UP) for price in prices]
+    assert rows_of(records, "price") == list(zip(expected))
+
+
 def test_an_array_file_loads_wholly_or_not_at_all(spark):
     bad = ['[{"ID":1},{"QUANTITY":99999.5}]', '[{"PRICE":"free"}]', '[{"ID":1}', "{}", "[] []", ""]
     result = rows_of(array_records(spark, *bad, "[]", '[{"ID":null}]'), "outcome", "body")
