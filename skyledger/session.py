@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.filesystem import Location
+from skyledger.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,6 +24,8 @@ _DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(app_name: str = "skyledger", master: str | None = None) -> SparkSession:
     """Start a session, or join the running one, with the library's defaults."""
@@ -49,12 +52,24 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the cluster's shared folder, for data needed until the application ends."""
-    folder = Location(spark, _shared_folder(spark)).child(f"skyledger-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    """A fresh path in the cluster's shared folder.
+
+    What is written there lasts until the enclosing ``scratch_scope``, or the application, ends.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.discard)
     return folder.child(purpose).uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made within the block, so a long-running job piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 

@@ -63,13 +63,6 @@ class Location:
         if target.exists() or not self._storage.rename(draft._path, target._path):
             raise FileExistsError(f"{target.uri} was written by someone else")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self._storage.mkdirs(self._path)
-        self._storage.deleteOnExit(self._path)
-
     @cached_property
     def _path(self):
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -77,3 +70,17 @@ class Location:
     @cached_property
     def _storage(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Location):
+    """A new folder with a random name under ``parent``, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/skyledger-{uuid.uuid4().hex}")
+        self._storage.mkdirs(self._path)
+        self._storage.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._storage.delete(self._path, True)
+        self._storage.cancelDeleteOnExit(self._path)

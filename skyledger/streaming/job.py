@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.session import scratch_scope
 from skyledger.sources.filesystem import Location
 from skyledger.sources.table import Progress
 
@@ -47,4 +48,5 @@ class StreamJob:
         return writer.foreachBatch(self._apply_batch)
 
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
-        self.apply(batch, {"batch": number})
+        with scratch_scope():
+            self.apply(batch, {"batch": number})

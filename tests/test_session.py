@@ -8,7 +8,9 @@ from skyledger.session import (
     materialize,
     run_together,
     scratch_path,
+    scratch_scope,
 )
+from skyledger.sources.filesystem import Location
 
 
 def test_scratch_data_lies_in_the_shared_folder(spark):
@@ -19,6 +21,17 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
     assert scratch_path(spark, "rows") != scratch_path(spark, "rows")
 
 
+def test_a_scope_discards_only_the_scratch_data_made_within_it(spark):
+    def stored_file():
+        return Location(spark, materialize(spark.range(1)).inputFiles()[0])
+
+    before = stored_file()
+    with scratch_scope():
+        within = stored_file()
+        assert within.exists()
+    assert [file.exists() for file in (before, within, stored_file())] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
