@@ -17,6 +17,7 @@ from skyledger.operators.joins import lookup_join
 from skyledger.session import materialize
 
 LINKS_PER_SHORTCUT = 1_000_000
+_LINKS_PER_TASK = 200_000
 
 
 def connected_components(
@@ -26,20 +27,33 @@ def connected_components(
 
     Roots themselves and nodes without an edge get no row; ``with_component`` fills those in.
     """
-    a, b = (F.col(name) for name in edges.columns)
-    links = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    links = _shortcut(links, links_per_shortcut)
+    links = _shortcut(_downward_links(edges), links_per_shortcut)
     while not _is_settled(links):
         links = _shortcut(_small_star(materialize(_large_star(links))), links_per_shortcut)
     return links
 
 
+def native_components(edges: DataFrame) -> DataFrame:
+    """``connected_components`` by joins and aggregates alone: more passes, but no Python worker."""
+    links = materialize(_downward_links(edges).distinct())
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    while not _is_settled(links.coalesce(tasks)):
+        raised = materialize(_large_star(links.coalesce(tasks)).coalesce(tasks))
+        links = materialize(_small_star(raised).coalesce(tasks).distinct())
+    return links
+
+
 def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the root of the component that the column ``node`` belongs to."""
     roots = components.select(F.col("node").alias(node), F.col("root").alias(name))
     return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def _downward_links(edges: DataFrame) -> DataFrame:
+    a, b = (F.col(name) for name in edges.columns)
+    return edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at its smallest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest")).toDF("root", "lowest")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_SETTING = "spark.skyledger.broadcastBytes"
 _BROADCAST_BYTES = 128 << 20
@@ -19,12 +20,26 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None) -> DataF
     """
     if max_bytes is None:
         max_bytes = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    texts = [f"`{name}`" for name, kind in lookup.dtypes if kind == "string"]
-    text_bytes = F.octet_length(F.concat_ws("", *texts))
-    size = lookup.agg(F.sum(text_bytes + 16 * len(lookup.columns))).first()[0] or 0
+    row_bytes = _bytes_held(F.struct("*"), lookup.schema)
+    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
+def _bytes_held(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StructType():
+            content = sum(_bytes_held(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            content = F.aggregate(
+                value, F.lit(0).cast("long"), lambda n, x: n + _bytes_held(x, kind.elementType)
+            )
+        case StringType() | BinaryType():
+            content = F.octet_length(value).cast("long")
+        case _:
+            return F.lit(16)
+    return 16 + F.coalesce(content, F.lit(0))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
