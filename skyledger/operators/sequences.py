@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import time_slot
 
+TIME_BLOCK = timedelta(hours=1)
+
 
 def consecutive_pairs(
     rows: DataFrame,
@@ -21,7 +23,7 @@ def consecutive_pairs(
     time: str,
     carry: Sequence[str],
     keep: Column,
-    block: timedelta = timedelta(hours=1),
+    block: timedelta = TIME_BLOCK,
 ) -> DataFrame:
     """Pair each row with the one before it of the same key; return the pairs that meet ``keep``.
 

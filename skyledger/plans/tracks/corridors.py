@@ -1,14 +1,17 @@
 """The corridors that most flights use, learnt from their tracks without a chart of the airspace.
 
 Tracks are drawn onto a grid whose cells are also split by course, so that crossing and opposing
-traffic stay apart. A cell is usual if it carries a fair share of what the busiest cell carries for
-that receiver and kind of flight. Touching usual cells are joined if they have the same course, or
-if that many flights turn from one into the other, and the connected groups are the corridors. They
-may bend, and their number is not fixed. Flights are only counted, never compared with each other.
+traffic stay apart. The surroundings of the field, which all its flights cross, are left out. A cell
+is usual if it carries clearly more than the cells to either side of its course, so evenly spread
+traffic has no usual cells however dense it is. Touching usual cells are joined if they have the
+same course, or if many of their flights turn from one into the other, and the connected groups are
+the corridors. They may bend, and their number is not fixed; there may be none. Flights are only
+counted, never compared with each other.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 from itertools import product
 
@@ -30,51 +33,68 @@ COURSE_SECTORS = 8
 DOT_KM = 1.0
 # A faster step comes from a bad fix and is not drawn.
 MAX_SPEED_KMH = 2000
+# A cell is compared with those this many cells to its left and right.
+SIDE_DISTANCES = (2, 3, 4)
+# The share of the quieter cell's flights that must turn into the other for the two to be joined.
+TURNING_SHARE = 0.3
 
 _FLIGHT = ["aircraft_hex", "start_ts"]
 _TRAFFIC = ["feed", "kind"]
 _CELL = [*_TRAFFIC, "lat_cell", "lon_cell", "sector"]
 
 
-def cell_visits(points: DataFrame, leg_gap: timedelta) -> DataFrame:
-    """One stored row for each flight and ``cell`` that it crossed while not on the ground.
+def cell_visits(points: DataFrame, leg_gap: timedelta, field_km: float = 10.0) -> DataFrame:
+    """One stored row for each flight and ``cell`` that it crossed in the air.
 
-    ``kind`` follows from where the flight begins and ends: departure, arrival, local or overflight.
-    A flight without a usable step has a single row with no cell.
+    What lies within ``field_km`` of the flight's own takeoff or landing does not count. ``kind``
+    follows from where the flight begins and ends: departure, arrival, local or overflight. A flight
+    without a usable step has a single row with no cell.
     """
     columns = ("aircraft_hex", "record_ts", "feed", "lat", "lon", "air_ground")
     stored = materialize(points.select(*columns))
     flown = materialize(with_leg_start(stored, leg_gap))
-    dots = _dots(located(flown).where(~F.col("air_ground").eqNullSafe("G")))
-    visits = _kinds(flown).join(dots.distinct(), [*_FLIGHT, "feed"], "left")
+    flights, track = materialize(_kinds_and_fields(flown)), [*_FLIGHT, "feed"]
+    dots = _dots(located(flown).where(~F.col("air_ground").eqNullSafe("G"))).join(flights, track)
+    is_near = F.exists("fields", lambda field: great_circle_km(field, F.col("dot")) < field_km)
+    places = (F.floor(F.col("dot")[a] * CELLS_PER_DEGREE).alias(f"{a}_cell") for a in ("lat", "lon"))
+    crossed = dots.where(~is_near).select(*track, *places, "sector").distinct()
     cell = F.when(F.col("sector").isNotNull(), F.xxhash64(*_CELL))
-    return materialize(visits.withColumn("cell", cell))
+    return materialize(flights.drop("fields").join(crossed, track, "left").withColumn("cell", cell))
 
 
 def learn(
-    visits: DataFrame, min_share: float = 0.15, min_flights: int = 3, min_cells: int = 3
+    visits: DataFrame,
+    min_contrast: float = 2.0,
+    min_share: float = 0.02,
+    min_flights: int = 5,
+    min_cells: int = 4,
 ) -> DataFrame:
     """The usual cells with their ``flights`` and ``corridor``.
 
-    A cell needs ``min_flights`` and ``min_share`` of the busiest comparable cell's flights. The
-    share keeps corridors from widening just because more history has been collected. Fewer than
-    ``min_cells`` cells are a chance crossing, not a corridor.
+    A cell needs ``min_contrast`` times the flights beside it, and on top of that ``min_flights`` and
+    three standard deviations of chance. It also needs ``min_share`` of its receiver's flights of
+    that kind, which keeps new corridors from appearing just because more history has been
+    collected. Fewer than ``min_cells`` cells are a chance crossing, not a corridor.
     """
-    cells = visits.dropna().groupBy("cell", *_CELL).agg(F.count("*").alias("flights"))
-    needed = F.greatest(F.max("flights") * min_share, F.lit(min_flights))
-    thresholds = cells.groupBy(*_TRAFFIC).agg(needed.alias("needed"))
-    # The thresholds are at most four rows per receiver.
-    usual = materialize(cells.join(F.broadcast(thresholds), _TRAFFIC).where("flights >= needed"))
+    drawn = visits.dropna()
+    cells = materialize(drawn.groupBy("cell", *_CELL).agg(F.count("*").alias("flights")))
+    traffic = drawn.groupBy(*_TRAFFIC).agg(F.count_distinct(*_FLIGHT).alias("traffic"))
+    # The traffic is at most four rows per receiver.
+    busy = cells.join(F.broadcast(traffic), _TRAFFIC)
+    busy = busy.where(F.col("flights") >= F.greatest(F.col("traffic") * min_share, F.lit(min_flights)))
+    needed = F.col("beside") * min_contrast + 3 * F.sqrt("beside") + min_flights
+    usual = busy.join(_traffic_beside(busy, cells), "cell").where(F.col("flights") >= needed)
+    usual = materialize(usual.select(*cells.columns))
 
     origin = F.col("cell").alias("origin")
     straight_on = usual.select(origin, _neighbours(turn=0)).join(usual, "cell", "left_semi")
-    in_usual = visits.join(usual.select("cell", "needed"), "cell")
+    in_usual = visits.join(usual.select("cell", "flights"), "cell")
     turns = (
-        in_usual.select(*_FLIGHT, "needed", origin, _neighbours(turn=1))
-        .join(in_usual, [*_FLIGHT, "cell"], "left_semi")
-        .groupBy("origin", "cell", "needed")
+        in_usual.select(*_FLIGHT, F.col("flights").alias("before"), origin, _neighbours(turn=1))
+        .join(in_usual, [*_FLIGHT, "cell"])
+        .groupBy("origin", "cell", F.least("before", "flights").alias("fewer"))
         .count()
-        .where("count >= needed")
+        .where(F.col("count") >= F.col("fewer") * TURNING_SHARE)
     )
     components = connected_components(straight_on.unionByName(turns.select("origin", "cell")))
     grouped = with_component(usual, "cell", components, "corridor")
@@ -82,25 +102,28 @@ def learn(
     return materialize(lookup_join(grouped, long_enough, "corridor", "left_semi"))
 
 
-def match_flights(visits: DataFrame, corridors: DataFrame, min_cells: int = 2) -> DataFrame:
-    """Per flight and feed, the corridor that holds most of its cells, and its busiest place.
+def match_flights(visits: DataFrame, corridors: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Per flight and feed, the corridor that it follows, and that corridor's busiest place.
 
-    To follow a corridor, a flight must cross ``min_cells`` of it or lie wholly within it.
+    To follow a corridor, ``min_share`` of a flight's cells must lie in it or touch it on the same
+    course. ``share_in_corridor`` is its share in the corridor that fits best, followed or not.
     ``off_corridor`` flags a flight that follows none; it is null if there is no track to go by.
     """
+    nearest = F.max(F.struct("flights", "corridor"))["corridor"].alias("corridor")
+    widened = corridors.select("flights", "corridor", _neighbours(0)).groupBy("cell").agg(nearest)
     overlaps = (
-        lookup_join(visits, corridors.select("cell", "corridor"), "cell", "left")
+        lookup_join(visits, widened, "cell", "left")
         .groupBy(*_FLIGHT, *_TRAFFIC, "corridor")
         .agg(F.count("cell").alias("count"))
     )
     crossed = F.sum("count")
-    most = F.max(F.when(F.col("corridor").isNotNull(), F.struct("count", "corridor")))
-    best = F.when(most["count"] >= F.least(crossed, F.lit(min_cells)), most)
+    best = F.max(F.when(F.col("corridor").isNotNull(), F.struct("count", "corridor")))
+    share = F.try_divide(F.coalesce(best["count"], F.lit(0)), crossed)
     flights = overlaps.groupBy(*_FLIGHT, *_TRAFFIC).agg(
         crossed.alias("cells_crossed"),
-        best["corridor"].alias("corridor"),
-        F.try_divide(F.coalesce(best["count"], F.lit(0)), crossed).alias("share_in_corridor"),
-        F.when(crossed > 0, best.isNull()).alias("off_corridor"),
+        F.when(share >= min_share, best["corridor"]).alias("corridor"),
+        share.alias("share_in_corridor"),
+        (share < min_share).alias("off_corridor"),
     )
     busiest = F.max(F.struct("flights", "lat", "lon", "course"))
     place = (busiest[name].alias(f"corridor_{name}") for name in ("lat", "lon", "course"))
@@ -120,7 +143,33 @@ def as_map(corridors: DataFrame) -> DataFrame:
     )
 
 
-def _kinds(flown: DataFrame) -> DataFrame:
+def _traffic_beside(busy: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per cell, the median over the places ``beside`` it of the flights on a similar course.
+
+    Neighbouring sectors count, or the middle of each sector of an even fan would stand out.
+    """
+
+    def across(sector: int) -> str:
+        course = 2 * math.pi * sector / COURSE_SECTORS
+        steps = (side * distance for side in (-1, 1) for distance in SIDE_DISTANCES)
+        places = ((round(-n * math.sin(course)), round(n * math.cos(course))) for n in steps)
+        return f"array({', '.join(f'struct{place}' for place in places)})"
+
+    sides = f"array({', '.join(map(across, range(COURSE_SECTORS)))})[int(sector)]"
+    other = f"lat_cell + north, lon_cell + east, pmod(sector + turn, {COURSE_SECTORS})"
+    return (
+        busy.selectExpr("*", f"posexplode({sides}) AS (side, step)")
+        .selectExpr("*", "step.col1 AS north", "step.col2 AS east", "explode(array(-1, 0, 1)) turn")
+        .selectExpr("cell AS origin", "side", f"xxhash64(feed, kind, {other}) AS cell")
+        .join(cells, "cell", "left")
+        .groupBy(F.col("origin").alias("cell"), "side")
+        .agg(F.coalesce(F.max("flights"), F.lit(0)).alias("flights"))
+        .groupBy("cell")
+        .agg(F.median("flights").alias("beside"))
+    )
+
+
+def _kinds_and_fields(flown: DataFrame) -> DataFrame:
     state, time = F.col("air_ground"), F.col("record_ts")
     grounded, known = F.when(state == "G", time), F.when(state.isin("A", "G"), time)
     takes_off, lands = F.min(grounded) == F.min(known), F.max(grounded) == F.max(known)
@@ -130,11 +179,13 @@ def _kinds(flown: DataFrame) -> DataFrame:
         .when(lands, "arrival")
         .otherwise("overflight")
     )
-    return flown.groupBy(*_FLIGHT, "feed").agg(kind.alias("kind"))
+    fix = F.when(F.col("lat").isNotNull(), F.struct(time, "lat", "lon"))
+    fields = F.array_compact(F.array(F.when(takes_off, F.min(fix)), F.when(lands, F.max(fix))))
+    return flown.groupBy(*_FLIGHT, "feed").agg(kind.alias("kind"), fields.alias("fields"))
 
 
 def _dots(fixes: DataFrame) -> DataFrame:
-    """The cells along each plausible step, so that a sparse track leaves no holes."""
+    """Places along each plausible step, so that a sparse track leaves no holes."""
     here, before = F.struct("lat", "lon"), F.col("previous")
     km = great_circle_km(before, here)
     reach_km = seconds_between(before["record_ts"], F.col("record_ts")) * MAX_SPEED_KMH / 3600
@@ -149,13 +200,7 @@ def _dots(fixes: DataFrame) -> DataFrame:
     return (
         steps.withColumns({"sector": sector, "dots": F.ceil(km / DOT_KM)})
         .withColumn("dot", F.explode(F.sequence(F.lit(0), F.col("dots") - 1)))
-        .select(
-            *_FLIGHT,
-            "feed",
-            F.floor(lat * CELLS_PER_DEGREE).alias("lat_cell"),
-            F.floor(lon * CELLS_PER_DEGREE).alias("lon_cell"),
-            "sector",
-        )
+        .select(*_FLIGHT, "feed", "sector", F.struct(lat.alias("lat"), lon.alias("lon")).alias("dot"))
     )
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.casts import to_double
 from skyledger.functions.text import normalize_id
+from skyledger.functions.times import time_slot
 from skyledger.operators.ranking import first_per_key
 
 POINT_COLUMNS = (
@@ -46,10 +49,17 @@ def candidate_points(observations: DataFrame) -> DataFrame:
     return identified.select(*POINT_COLUMNS, *PRECEDENCE[1:])
 
 
-def build_points(observations: DataFrame) -> DataFrame:
-    """One point per aircraft and instant, from the observations of all feeds."""
-    points = first_per_key(candidate_points(observations), POINT_COLUMNS[:2], PRECEDENCE)
-    return points.select(*POINT_COLUMNS)
+def build_points(observations: DataFrame, block: timedelta | None = None) -> DataFrame:
+    """One point per aircraft and instant, from the observations of all feeds.
+
+    With ``block``, points are dealt out by aircraft and time slot of that width, so a following
+    step that works in such slots needs no shuffle of its own.
+    """
+    candidates, keys = candidate_points(observations), POINT_COLUMNS[:2]
+    if block is not None:
+        slot = time_slot(F.col("record_ts"), block)
+        candidates, keys = candidates.repartition("aircraft_hex", slot), (slot, *keys)
+    return first_per_key(candidates, keys, PRECEDENCE).select(*POINT_COLUMNS)
 
 
 def located(points: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.sequences import TIME_BLOCK
 from skyledger.plans.feeds.queries import read_observations
 from skyledger.plans.tracks import airspace, corridors, models, movements
 from skyledger.plans.tracks.points import build_points
@@ -13,6 +14,10 @@ from skyledger.plans.tracks.points import build_points
 LEG_GAP = timedelta(minutes=30)
 
 
+def read_blocked_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_points(read_observations(spark, data_dir), TIME_BLOCK)
+
+
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build clean tracks from both feeds, with one point per aircraft and instant."""
     return build_points(read_observations(spark, data_dir))
@@ -20,26 +25,26 @@ def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_legs(spark: SparkSession, data_dir: str, max_gap: timedelta = LEG_GAP) -> DataFrame:
     """Cut tracks into flights at gaps in reception, with their duration, height and distance."""
-    return movements.legs(track_points(spark, data_dir), max_gap)
+    return movements.legs(build_points(read_observations(spark, data_dir), max_gap), max_gap)
 
 
 def takeoffs_and_landings(
     spark: SparkSession, data_dir: str, within: timedelta = timedelta(minutes=5)
 ) -> DataFrame:
     """Detect takeoffs and landings from changes between the air and ground states."""
-    return movements.state_changes(track_points(spark, data_dir), within)
+    return movements.state_changes(read_blocked_points(spark, data_dir), within)
 
 
 def cross_feed_transits(
     spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=12)
 ) -> DataFrame:
     """Find aircraft that left one receiver's range and next appeared at the other."""
-    return movements.feed_changes(track_points(spark, data_dir), within)
+    return movements.feed_changes(read_blocked_points(spark, data_dir), within)
 
 
 def position_jumps(spark: SparkSession, data_dir: str, max_speed_kmh: float = 2000.0) -> DataFrame:
     """Flag impossible jumps, which point to bad fixes or to one hex id on several aircraft."""
-    return movements.impossible_steps(track_points(spark, data_dir), max_speed_kmh)
+    return movements.impossible_steps(read_blocked_points(spark, data_dir), max_speed_kmh)
 
 
 def traffic_density_grid(
@@ -67,15 +72,17 @@ def close_encounters(
     return airspace.encounters(track_points(spark, data_dir), max_time, max_feet, max_km)
 
 
-def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_corridors(
+    spark: SparkSession, data_dir: str, field_km: float = 10.0, min_share: float = 0.5
+) -> DataFrame:
     """Learn the usual corridors and say for each flight which one it follows, if any."""
-    visits = corridors.cell_visits(track_points(spark, data_dir), LEG_GAP)
-    return corridors.match_flights(visits, corridors.learn(visits))
+    visits = corridors.cell_visits(track_points(spark, data_dir), LEG_GAP, field_km)
+    return corridors.match_flights(visits, corridors.learn(visits), min_share)
 
 
-def corridor_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def corridor_map(spark: SparkSession, data_dir: str, field_km: float = 10.0) -> DataFrame:
     """List the cells of each learnt corridor with their place, course and traffic, for drawing."""
-    visits = corridors.cell_visits(track_points(spark, data_dir), LEG_GAP)
+    visits = corridors.cell_visits(track_points(spark, data_dir), LEG_GAP, field_km)
     return corridors.as_map(corridors.learn(visits))
 
 

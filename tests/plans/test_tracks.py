@@ -10,7 +10,7 @@ from skyledger.plans.feeds.conform import each_feed, observations
 from skyledger.plans.feeds.layout import FLAT, NESTED
 from skyledger.plans.tracks import airspace, corridors, movements, queries
 from skyledger.plans.tracks.points import build_points
-from tests.builders import POINTS, at, bag, epoch, frame, lines, point, rows_of
+from tests.builders import POINTS, at, bag, epoch, executed_plan, frame, lines, point, rows_of
 from tests.comparison import data_dir
 
 KM_PER_DEGREE = 6371 * math.pi / 180
@@ -159,9 +159,47 @@ def test_planted_corridors_are_learnt_and_fit_held_out_flights(spark):
     assert max(f.cells_crossed for f in flights) < 50, "a bad fix must not be drawn"
 
 
-def test_most_real_flights_follow_a_mapped_corridor(spark):
-    flights = queries.route_corridors(spark, data_dir("sf0.01")).collect()
-    mapped = set(rows_of(queries.corridor_map(spark, data_dir("sf0.01")), "corridor"))
-    following = [f for f in flights if f.off_corridor is False]
-    assert len(flights) / 2 < len(following) < len(flights)
-    assert all((f.corridor,) in mapped and 0 < f.share_in_corridor <= 1 for f in following)
+def outward(degrees, start=0.0, end=0.6):
+    """A straight line away from a made-up airport."""
+    course = math.radians(degrees)
+    return [(40 + r * math.cos(course), -104 + 1.3 * r * math.sin(course)) for r in (start, end)]
+
+
+def matched(spark, points):
+    visits = corridors.cell_visits(frame(spark, points, POINTS), timedelta(minutes=30))
+    learnt = corridors.learn(visits.where("aircraft_hex NOT LIKE '%new%'"))
+    return learnt, corridors.match_flights(visits, learnt).collect()
+
+
+def test_unequal_routes_of_one_airport_each_get_their_own_corridor(spark):
+    chance, points = random.Random(9), []
+    routes = {"out0": 150, "out70": 60, "out160": 30, "out250": 20, "in110": 90, "in290": 25}
+    for name, count in routes.items():
+        line = outward(int(name.lstrip("outin")))
+        way = (line, chance, "G", "A") if name.startswith("out") else (line[::-1], chance, "A", "G")
+        for label in [*range(count), *(f"new{n}" for n in range(20))]:
+            points += flight(f"{name} {label}", *way)
+    for n in range(60):
+        points += flight(f"random {n}", outward(chance.uniform(0, 360)), chance, "G", "A")
+    points += flight("clipping", [*outward(0, end=0.2), outward(320, end=0.9)[1]], chance, "G")
+
+    learnt, flights = matched(spark, points)
+    held_out = Counter((f.aircraft_hex.split()[0], f.corridor) for f in flights if "new" in f[0])
+    usual = dict(route for route, count in held_out.items() if count >= 18)
+    assert usual.keys() == routes.keys()
+    assert sorted(zip(usual.values())) == sorted(bag(learnt, "corridor"))
+    (clipping,) = (f for f in flights if f.aircraft_hex == "clipping")
+    assert clipping.off_corridor and clipping.share_in_corridor > 0
+
+
+@pytest.mark.parametrize("count", [80, 1500])
+def test_an_even_fan_of_departures_is_no_corridor(spark, count):
+    chance = random.Random(count)
+    fan = (flight(str(n), outward(chance.uniform(0, 360)), chance, "G") for n in range(count))
+    learnt, flights = matched(spark, [fix for track in fan for fix in track])
+    assert learnt.isEmpty() and all(f.off_corridor for f in flights)
+
+
+@pytest.mark.parametrize("query", [queries.flight_legs, queries.position_jumps])
+def test_all_points_are_shuffled_once_and_then_only_their_summaries(spark, query):
+    assert executed_plan(query(spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") == 2
