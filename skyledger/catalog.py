@@ -5,8 +5,9 @@ from __future__ import annotations
 import dataclasses
 import inspect
 import json
+import typing
 from collections.abc import Callable, Iterable
-from datetime import date, time, timedelta
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from types import ModuleType
 
@@ -52,6 +53,9 @@ def parse_settings(function: Callable, settings: Iterable[str]) -> dict[str, obj
         if field:
             changed = {field: _typed_like(getattr(arguments[name], field), text)}
             arguments[name] = dataclasses.replace(arguments[name], **changed)
+        elif arguments[name] is None:
+            kind = typing.get_args(typing.get_type_hints(function)[name])[0]
+            arguments[name] = kind.fromisoformat(text) if kind in (date, datetime) else text
         else:
             arguments[name] = _typed_like(arguments[name], text)
     return arguments
@@ -59,7 +63,7 @@ def parse_settings(function: Callable, settings: Iterable[str]) -> dict[str, obj
 
 def _typed_like(default: object, text: str) -> object:
     match default:
-        case None | str():
+        case str():
             return text
         case bool() if text in ("true", "false"):
             return text == "true"

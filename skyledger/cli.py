@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from skyledger.catalog import REPORTS, STREAMS, parse_settings
-from skyledger.plans.feeds.layout import FEEDS
+from skyledger.plans.alerts.checks import Alert
+from skyledger.plans.store.directory import current_files, deciding_events
 from skyledger.plans.store.flight_store import FlightStore
-from skyledger.plans.store.positions import purge_withdrawn
+from skyledger.plans.store.monitoring import load_status
 from skyledger.session import build_session
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_input, stream_input
 from skyledger.sources.loads import LoadTarget
-from skyledger.sources.stage import Stage
+from skyledger.sources.stage import CHECKSUM_FILES, UPLOAD_TEMPORARIES, Stage
 from skyledger.sources.table import Table
 from skyledger.streaming import ingest
 from skyledger.streaming.job import StreamJob
+from skyledger.streaming.monitor import AlertMonitor
+
+# The folder with which the names of each source's files begin.
+_FOLDERS = {"flat": "flat-0001/", "nested": "nest-0001/", "orders": "ordr-0001/"}
 
 _OPTIONS = {
     "--data": {"required": True, "help": "the folder of input tables"},
@@ -34,6 +40,19 @@ _OPTIONS = {
         "metavar": ("FIRST", "LAST"),
         "help": "read only the positions observed on these days",
     },
+    "--notices": {
+        "metavar": "DATA",
+        "help": "load what this folder's storage_events announce, instead of listing the files",
+    },
+    "--skip-temporaries": {
+        "action": "store_const",
+        "const": UPLOAD_TEMPORARIES,
+        "default": CHECKSUM_FILES,
+        "dest": "pass_over",
+        "help": "pass over names that start with a dot or an underscore, and note them as such",
+    },
+    "--since": {"type": datetime.fromisoformat, "help": "in UTC; by default an hour before the end"},
+    "--until": {"type": datetime.fromisoformat, "help": "in UTC; by default now"},
     "--every": {"help": "how often to look for new data, such as '30 seconds'"},
 }
 
@@ -69,22 +88,59 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _build(args: argparse.Namespace) -> None:
     """Build or update the flight store from the delivered files."""
-    FlightStore(build_session(), args.landing, args.store, args.strict).build().show()
+    store = FlightStore(build_session(), args.landing, args.store, args.strict, args.pass_over)
+    store.build().show()
 
 
 def _follow(args: argparse.Namespace) -> None:
     """Keep a built flight store current as feed files arrive."""
-    store = _flight_store(args)
-    loads = [ingest.feed_load(store.stage(feed.name), store.raw[feed]) for feed in FEEDS]
+    store = FlightStore(build_session(), args.landing, args.store, pass_over=args.pass_over)
+    if args.notices is None:
+        _keep_running(ingest.store_jobs(store), args)
+        return
+    events = stream_input(store.spark, args.notices, "storage_events")
+    loads = [
+        ingest.notified_feed_load(store.stage(feed.name), events, _FOLDERS[feed.name], target)
+        for feed, target in store.raw.items()
+    ]
     _keep_running([*loads, ingest.position_inserts(store)], args)
 
 
 def _follow_orders(args: argparse.Namespace) -> None:
     """Load the order files in <landing>/orders as they arrive and keep each detail's newest."""
-    spark = build_session()
-    history = LoadTarget(spark, f"{args.store}/order_history")
-    stage = Stage(spark, f"{args.landing}/orders")
-    _keep_running([ingest.order_upsert(stage, history, f"{args.store}/order_details")], args)
+    history = _order_history(args)
+    stage = Stage(build_session(), f"{args.landing}/orders", pass_over=args.pass_over)
+    load = None
+    if args.notices is not None:
+        events = stream_input(stage.spark, args.notices, "storage_events")
+        load = ingest.notified_order_load(stage, events, _FOLDERS["orders"], history)
+    _keep_running([ingest.order_upsert(stage, history, f"{args.store}/order_details", load)], args)
+
+
+def _status(args: argparse.Namespace) -> None:
+    """Report each load's loaded, failed and pending files from its ledger and the storage events."""
+    store = _flight_store(args)
+    targets = {feed.name: target for feed, target in store.raw.items()}
+    directory = current_files(deciding_events(_storage_events(args)))
+    rows = [
+        load_status(_FOLDERS[source], target.ledger(), directory, whole_files=source == "orders")
+        for source, target in (targets | {"orders": _order_history(args)}).items()
+        if target.records.version
+    ]
+    if not rows:
+        raise SystemExit(f"nothing has been loaded into {args.store}")
+    _output(reduce(DataFrame.union, rows), args)
+
+
+def _reload(args: argparse.Namespace) -> None:
+    """Load again the feed files that the storage events show as rewritten."""
+    _flight_store(args).reload_rewritten(_storage_events(args))
+
+
+def _recorded_checks(args: argparse.Namespace) -> None:
+    """Show the checks that the stream alert_monitor_run has recorded, newest first."""
+    monitor = AlertMonitor(build_session(), f"{args.store}/alert_monitor_run", Alert(), [])
+    _output(monitor.checks_between(args.since, args.until), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -97,8 +153,7 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _purge(args: argparse.Namespace) -> None:
     """Remove the positions of files that the storage events show as withdrawn."""
-    store = _flight_store(args)
-    purge_withdrawn(store.positions, read_input(store.spark, args.data, "storage_events"))
+    _flight_store(args).purge_withdrawn(_storage_events(args))
 
 
 def _show(args: argparse.Namespace) -> None:
@@ -130,9 +185,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name")
     stream = add("stream", _stream, "--data", "--store", "--set", *schedule)
     stream.add_argument("name", choices=STREAMS, metavar="name")
-    add("build", _build, *places, "--strict")
-    add("follow", _follow, *places, *schedule)
-    add("follow-orders", _follow_orders, *places, *schedule)
+    add("build", _build, *places, "--strict", "--skip-temporaries")
+    add("follow", _follow, *places, *schedule, "--notices", "--skip-temporaries")
+    add("follow-orders", _follow_orders, *places, *schedule, "--notices", "--skip-temporaries")
+    add("status", _status, *places, "--data", "--out")
+    add("reload", _reload, *places, "--data")
+    add("checks", _recorded_checks, "--store", "--since", "--until", "--out")
     add("sql", _sql, *places, "--days", "--out").add_argument("statement")
     add("purge", _purge, *places, "--data")
     add("show", _show, "--out").add_argument("table")
@@ -144,6 +202,14 @@ def _flight_store(args: argparse.Namespace) -> FlightStore:
     return FlightStore(build_session(), args.landing, args.store)
 
 
+def _order_history(args: argparse.Namespace) -> LoadTarget:
+    return LoadTarget(build_session(), f"{args.store}/order_history")
+
+
+def _storage_events(args: argparse.Namespace) -> DataFrame:
+    return read_input(build_session(), args.data, "storage_events")
+
+
 def _output(result: DataFrame, args: argparse.Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)

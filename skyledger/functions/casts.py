@@ -21,7 +21,11 @@ _SCIENTIFIC = r"-?\d\.\d+E-?\d{1,3}"
 PLAIN_NUMBER = rf"^{_DECIMAL}\z"
 JSON_NUMBER = rf"^(?:{_DECIMAL}|{_SCIENTIFIC})\z"
 
-_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+# With or without separators. The groups are year, month, day, hour, minute, second, fraction, zone.
+_ISO_TIME = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 
 
 def to_decimal(text: Column, target: DecimalType, spelling: str = JSON_NUMBER) -> Column:
@@ -64,5 +68,6 @@ def to_utc_time(text: Column) -> Column:
 
 def _iso_instant(text: Column) -> Column:
     """Spark reads an offset only after seconds, and without one assumes the session's zone."""
-    with_seconds = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
-    return F.regexp_replace(with_seconds, r"^(.{19}[.\d]*)$", "$1Z").try_cast("timestamp_ltz")
+    in_full = F.regexp_replace(text, _ISO_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    with_seconds = F.replace(in_full, F.lit(":."), F.lit(":00."))
+    return F.regexp_replace(with_seconds, r"\.\d+$", "$0Z").try_cast("timestamp_ltz")

@@ -6,7 +6,7 @@ hour goes missing every spring. Everything here uses intervals instead.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ def moment(value: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def day_of(time: Column) -> Column:
     return time.cast("date")
 
@@ -33,6 +37,10 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)").cast("double")
 
 
+def epoch_micros(time: Column) -> Column:
+    return ((time - moment(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
 def from_epoch_micros(micros: Column) -> Column:
     return moment(EPOCH) + micros * F.lit(timedelta(microseconds=1))
 

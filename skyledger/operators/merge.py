@@ -1,18 +1,20 @@
 """Changing some rows of a stored table.
 
-Each operator finds the files that hold the affected keys, looking only in the range of the
-clustering column that the changes span, and rewrites just those files in one commit. Given a
+Each operator finds the files that hold the affected keys, looking only where such keys can lie
+(see ``Layout.near``), and rewrites just those files in one commit. Given a
 ``progress`` that the table has reached already, it does nothing, so a replayed batch is harmless.
-Null keys match each other, but a clustering column used as a key must not be null.
+Null keys match each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import moment
 from skyledger.session import materialize
 from skyledger.sources.table import STORED_FILE, Progress, Table
 
@@ -76,6 +78,12 @@ def read_matching(table: Table, keys: DataFrame) -> DataFrame:
     return _filter_by(table.locate(near=keys), keys, "left_semi").drop(STORED_FILE)
 
 
+def read_since(table: Table, times: DataFrame) -> DataFrame:
+    """The rows of a table clustered by time, from the earliest of a column of ``times`` on."""
+    earliest = times.agg(F.min(times[0]).cast("string")).first()[0]
+    return table.read_between(F.lit(earliest).cast("timestamp_ntz"), moment(datetime.max))
+
+
 def _files_holding(table: Table, keys: DataFrame) -> list[str]:
     matches = _filter_by(table.locate(near=keys), keys, "left_semi")
     return [file for (file,) in matches.select(STORED_FILE).distinct().collect()]

@@ -45,6 +45,13 @@ class Alert:
         """The last check that can see a reading."""
         return self._next_check() if self.overlap else self.first_check()
 
+    def check_number(self, time: datetime) -> int:
+        """The number of the last check by ``time``, counting from the year 1."""
+        return (time - datetime.min) // self.period
+
+    def check_time(self, number: int) -> datetime:
+        return datetime.min + number * self.period
+
     def _next_check(self) -> Column:
         return floor_time(F.col("record_timestamp"), self.period) + F.lit(self.period)
 
@@ -57,6 +64,14 @@ def breach_sightings(values: DataFrame, alert: Alert) -> DataFrame:
     )
 
 
+def readings_per_check(values: DataFrame, alert: Alert) -> DataFrame:
+    """How many of these readings each check sees, and how many of them are breaches."""
+    seen = _seen_by(values, alert.first_check(), alert.last_check())
+    return seen.groupBy("scheduled_time").agg(
+        F.count("*").alias("rows_seen"), F.count_if(alert.is_breach()).alias("breach_count")
+    )
+
+
 def fired_checks(sightings: DataFrame) -> DataFrame:
     """One row per check, from ``breach_sightings`` or from earlier results of this function."""
     return sightings.groupBy("scheduled_time").agg(
@@ -65,14 +80,14 @@ def fired_checks(sightings: DataFrame) -> DataFrame:
 
 
 def check_history(fired: DataFrame, alert: Alert, first: datetime, last: datetime) -> DataFrame:
-    """The ``state`` of every check from ``first`` to ``last``, also of those that saw no data."""
+    """Every check from ``first`` to ``last`` with its ``state`` and its row of ``fired``, if any."""
     first += -(first - datetime.min) % alert.period
-    schedule = fired.sparkSession.range((last - first) // alert.period + 1).select(
+    schedule = fired.sparkSession.range(max((last - first) // alert.period + 1, 0)).select(
         (moment(first) + F.col("id") * F.lit(alert.period)).alias("scheduled_time")
     )
     state = F.when(F.col("breach_count") > 0, TRIGGERED).otherwise(CONDITION_FALSE)
     checks = schedule.join(fired, "scheduled_time", "left")
-    return checks.select("scheduled_time", state.alias("state"))
+    return checks.select("scheduled_time", state.alias("state"), *fired.columns[1:])
 
 
 def checks_despite_outage(values: DataFrame, alert: Alert, down: time, back: time) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import moment
+from skyledger.functions.times import moment, utc_now
 from skyledger.plans.alerts import checks, outliers
 from skyledger.plans.alerts.checks import Alert
 from skyledger.session import scratch_path
@@ -30,15 +30,25 @@ def alert_history(
     spark: SparkSession,
     data_dir: str,
     alert: Alert = STANDARD_ALERT,
-    armed_at: datetime = datetime(2024, 3, 4),
-    as_of: datetime = datetime(2024, 3, 11),
+    armed_at: datetime | None = None,
+    as_of: datetime | None = None,
     look_back: timedelta = timedelta(hours=1),
     path: str | None = None,
 ) -> DataFrame:
-    """Store every check since the alert was armed and show the latest ones, newest first."""
+    """Bring the stored history of checks up to now, or ``as_of``, and show the latest ones first.
+
+    Only checks that it lacks are evaluated, and only their readings are counted. A new history
+    starts at ``armed_at``, by default where the answer does.
+    """
+    as_of = as_of or utc_now()
     history = Table(spark, path or scratch_path(spark, "history"), cluster_by="scheduled_time")
-    fired = read_fired_checks(spark, data_dir, alert)
-    history.replace(checks.check_history(fired, alert, armed_at, as_of))
+    first = armed_at or as_of - look_back
+    if (recorded := history.position("checks")) is not None:
+        first = alert.check_time(recorded + 1)
+    in_range = F.col("record_timestamp").between(moment(first - alert.period), moment(as_of))
+    sightings = checks.breach_sightings(read_values(spark, data_dir).where(in_range), alert)
+    new = checks.check_history(checks.fired_checks(sightings), alert, first, as_of)
+    history.append(new.select("scheduled_time", "state"), {"checks": alert.check_number(as_of)})
     latest = history.read_between(moment(as_of - look_back), moment(as_of))
     return latest.orderBy(F.desc("scheduled_time"))
 

@@ -73,7 +73,8 @@ def _items(feed: Feed, lines: DataFrame, keys: Iterable[str]) -> DataFrame:
     if feed.list_key:
         fields = f"`{feed.list_key}` array<struct<{fields}>>"
     document = F.col("document")
-    documents = read_objects(lines, f"`{feed.time_key}` string, {fields}")
+    number_keys = [feed.time_key, *(feed.keys[name] for name in NUMERIC_COLUMNS)]
+    documents = read_objects(lines, f"`{feed.time_key}` string, {fields}", number_keys)
     items = document[feed.list_key] if feed.list_key else F.array(document)
     return (
         computed_once(documents.where(document.isNotNull()), "record_ts", _time(feed))

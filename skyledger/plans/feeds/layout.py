@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,8 +32,14 @@ class Feed:
 
     def folder_date(self) -> Column:
         """The date in ``filename``; null if the file is not in the folder of a real date."""
-        pieces = (F.substring("filename", start, length) for start, length in self.date_slices)
-        return to_date(F.concat(*pieces), separator="/")
+        return to_date(self._date_text(), separator="/")
+
+    def leads_to(self, day: date) -> Column:
+        """Whether ``filename``, which may be that of a folder, spells ``day`` as far as it goes."""
+        return F.lit(day.isoformat().replace("-", "/")).startswith(self._date_text())
+
+    def _date_text(self) -> Column:
+        return F.concat(*(F.substring("filename", *piece) for piece in self.date_slices))
 
 
 # One observation per line, in <feed folder>/year=2021/month=12/day=07/.

@@ -11,7 +11,7 @@ from skyledger.functions.times import day_of
 from skyledger.plans.feeds.conform import conform
 from skyledger.plans.feeds.layout import FLAT, NESTED, Feed
 from skyledger.sources.json_text import classify_json_lines
-from skyledger.sources.loads import LoadTarget
+from skyledger.sources.loads import FileReader, LoadTarget
 from skyledger.sources.outcomes import OUTCOME, accepted
 from skyledger.sources.stage import Stage
 
@@ -34,19 +34,21 @@ def raw_records(lines: DataFrame, record_dt: Column) -> DataFrame:
     )
 
 
+def file_reader(stage: Stage, record_dt: Column, route: str) -> FileReader:
+    """Reads some of a stage's files as raw records that note their ``route``."""
+    return lambda files: raw_records(stage.lines(files), record_dt).withColumn("route", F.lit(route))
+
+
 def load_files(
     stage: Stage, offered: DataFrame, target: LoadTarget, record_dt: Column, route: str
 ) -> None:
-    """Load those of the offered files that the target has not taken, noting the ``route``."""
-    target.load_new(
-        offered,
-        lambda files: raw_records(stage.lines(files), record_dt).withColumn("route", F.lit(route)),
-    )
+    """Load those of the offered files that the target has not taken."""
+    target.load_new(stage, offered, file_reader(stage, record_dt, route))
 
 
 def bulk_load(feed: Feed, stage: Stage, target: LoadTarget) -> None:
     """Load all of a feed's files that are not loaded yet, dated by their folders."""
-    load_files(stage, stage.file_names(), target, feed.folder_date(), "bulk")
+    load_files(stage, stage.listing(), target, feed.folder_date(), "bulk")
 
 
 def conform_records(feed: Feed, records: DataFrame) -> DataFrame:

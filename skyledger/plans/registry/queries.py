@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.registry import audit, owners, resolution, tables
 from skyledger.plans.registry.current import CurrentRegistrations
+from skyledger.plans.registry.history import RegistrationHistory
 from skyledger.session import scratch_path
-from skyledger.sources.inputs import read_archive
+from skyledger.sources.inputs import read_input
 
 
 def read_records(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    return tables.classify(part, read_archive(spark, data_dir, f"registry_{part}_lines"))
+    return tables.classify(part, read_input(spark, data_dir, f"registry_{part}_lines"))
 
 
 def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.with_lineage(read_records(spark, data_dir, "master"))
 
 
+def read_filing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.classify("master", read_input(spark, data_dir, "registry_filing_lines"))
+
+
 def read_registry(spark: SparkSession, data_dir: str) -> tables.Registry:
     records = {part: read_records(spark, data_dir, part) for part in tables.SCHEMAS}
     return tables.Registry.from_records(records)
@@ -46,6 +51,14 @@ def registry_upsert(
     return current.read()
 
 
+def registration_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep who held each tail number when, from the master and then the later filings."""
+    history = RegistrationHistory(spark, path or scratch_path(spark, "registration_history"))
+    history.merge(read_records(spark, data_dir, "master"), are_filings=False)
+    history.merge(read_filing_records(spark, data_dir), are_filings=True)
+    return history.read()
+
+
 def owner_name_near_matches(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Find names in one postal area that are probably spellings of the same owner."""
     return owners.near_names(read_master(spark, data_dir), max_edits)
@@ -59,3 +72,9 @@ def owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each registration to a real owner, so that misspellings do not split a fleet."""
     return resolution.resolve_owners(read_master(spark, data_dir))
+
+
+def filing_owner_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve owners across the master and the later filings, following those who moved."""
+    filings = tables.with_lineage(read_filing_records(spark, data_dir))
+    return resolution.resolve_owners(read_master(spark, data_dir).union(filings))

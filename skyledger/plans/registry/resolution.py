@@ -1,13 +1,14 @@
 """Deciding which registrations belong to the same real owner.
 
-Registrations with equal cleaned name, street and postal code are one party. Two parties are the
-same owner, directly or through others, if
+Names are compared by their words, in any order and without the legal form. Registrations with equal
+name, street and postal code are one party. Two parties are the same owner, directly or through
+others, if
 
-* they have the same name, and it is a company's, or they share the street or the postal code;
+* they have the same name and share the street, the postal code or an aircraft, as after a move;
 * they share the whole address and their names differ only as by a slip of the hand;
 * one has no address, or no name, and what it does have fits exactly one owner.
 
-Namesakes at different addresses and strangers at one address therefore stay apart.
+Namesakes at different addresses, strangers at one address and relatives therefore stay apart.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import match_key
+from skyledger.operators.columns import computed_once
 from skyledger.operators.components import connected_components, with_component
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.similarity import similar_pairs
@@ -42,6 +44,10 @@ STREET_KINDS = {
 MAX_EDITS = 2
 # Each edit needs this many characters of name, so JON and JAN LEE are not taken for a typo.
 CHARACTERS_PER_EDIT = 8
+# A person's name of up to this length with a letter replaced is another name: MARK is not MARY.
+GIVEN_NAME_LETTERS = 7
+
+_LEGAL_FORM = rf"(?<= )(?:{'|'.join(dict.fromkeys(LEGAL_FORMS.values()))})(?= |$)"
 
 
 def resolve_owners(master: DataFrame) -> DataFrame:
@@ -49,9 +55,13 @@ def resolve_owners(master: DataFrame) -> DataFrame:
 
     The owner columns are null for a record without a name that its address cannot place.
     """
-    keyed = master.withColumns(
+    written = computed_once(master, "written", match_key(F.col("name"), LEGAL_FORMS))
+    words = F.array_remove(F.split(F.regexp_replace("written", _LEGAL_FORM, ""), " "), "")
+    keyed = computed_once(written, "words", words).withColumns(
         {
-            "name_key": match_key(F.col("name"), LEGAL_FORMS),
+            "name_key": F.array_join(F.array_sort("words"), " "),
+            "spelling": F.array_join("words", " "),
+            "is_company": F.col("written").rlike(_LEGAL_FORM),
             "street_key": match_key(F.col("street"), STREET_KINDS),
             "zip_key": F.regexp_replace("zip_code", r"^(\d{5})-?\d{4}$", "$1"),
         }
@@ -59,52 +69,68 @@ def resolve_owners(master: DataFrame) -> DataFrame:
     kept = ["filename", "line_number", "n_number", "mode_s_hex_code", "name", "street", "zip_code"]
     keys = ["name_key", "street_key", "zip_key"]
     party = F.md5(F.to_json(F.struct(*keys)))
-    records = materialize(keyed.select(*kept, *keys, party.alias("party")))
+    records = materialize(keyed.select(*kept, *keys, "spelling", "is_company", party.alias("party")))
     parties = materialize(
-        records.select("party", *keys)
-        .distinct()
+        records.groupBy("party", *keys)
+        .agg(F.min("spelling").alias("spelling"), F.bool_or("is_company").alias("is_company"))
         .withColumn("address", F.concat("zip_key", F.lit(" "), "street_key"))
     )
-    resolved = materialize(lookup_join(records, _owners_of(parties), "party", "left"))
+    resolved = materialize(lookup_join(records, _owners_of(parties, records), "party", "left"))
     profiles = _profiles(resolved.where(F.col("owner_id").isNotNull()))
     return lookup_join(resolved, profiles, "owner_id", "left").select(*kept, *profiles.columns)
 
 
-def _owners_of(parties: DataFrame) -> DataFrame:
+def _owners_of(parties: DataFrame, records: DataFrame) -> DataFrame:
     """``party`` and ``owner_id``, which is the smallest party of the owner."""
     named = parties.where(F.col("name_key").isNotNull())
-    links = _same_name_links(named).union(_typo_links(named))
+    has_place = F.coalesce("street_key", "zip_key").isNotNull()
+    links = _same_name_links(records.where(has_place)).union(_typo_links(named))
     owners = with_component(named, "party", connected_components(links), "owner_id")
 
-    has_place = F.coalesce("street_key", "zip_key").isNotNull()
     placed = owners.where(has_place)
     homeless = _adopted(owners.where(~has_place), placed, "name_key", F.col("owner_id"))
     nameless = _adopted(parties.where(F.col("name_key").isNull()), placed, "address", F.lit(None))
     return placed.select("party", "owner_id").union(homeless).union(nameless)
 
 
-def _same_name_links(named: DataFrame) -> DataFrame:
+def _same_name_links(records: DataFrame) -> DataFrame:
     """Link each party to the first with the same name and evidence, rather than to all of them."""
-    is_company = F.col("name_key").rlike(rf" ({'|'.join(LEGAL_FORMS.values())})$")
-    evidence = F.array(F.when(is_company, "company"), "street_key", "zip_key")
-    facts = F.posexplode(evidence).alias("kind", "fact")
-    claims = named.select("party", "name_key", facts).dropna()
+    facts = F.posexplode(F.array("n_number", "street_key", "zip_key")).alias("kind", "fact")
+    claims = records.select("party", "name_key", facts).dropna().distinct()
     shared = ["name_key", "kind", "fact"]
     firsts = claims.groupBy(*shared).agg(F.min("party").alias("first"))
     return lookup_join(claims, firsts, shared).select("party", "first")
 
 
 def _typo_links(named: DataFrame) -> DataFrame:
-    """Near names at one address. Differing digits are no typo: agents number their shell firms."""
-    a, b = F.col("text_a"), F.col("text_b")
-    typos = similar_pairs(named, "address", "name_key", MAX_EDITS).where(
+    """Near names at one address, as written or sorted, since a typo can change the words' order."""
+    forms = F.explode(F.array_distinct(F.array("name_key", "spelling"))).alias("form")
+    ends = named.select("address", forms, "party", "is_company")
+    typos = similar_pairs(ends, "address", "form", MAX_EDITS)
+    for side in "ab":
+        end = ends.toDF("address", f"text_{side}", side, f"is_company_{side}")
+        typos = typos.join(end, ["address", f"text_{side}"])
+    return typos.where(_is_slip(F.col("text_a"), F.col("text_b"))).select("a", "b")
+
+
+def _is_slip(a: Column, b: Column) -> Column:
+    """Other digits, initials or given names are no slip: they mark shell firms and relatives."""
+    only_a, only_b = (F.array_except(F.split(x, " "), F.split(y, " ")) for x, y in ((a, b), (b, a)))
+
+    def has_initial(words: Column) -> Column:
+        return F.exists(words, lambda word: F.length(word) == 1)
+
+    def is_other_name(x: Column, y: Column) -> Column:
+        other_letters = F.array_sort(F.split(x, "")) != F.array_sort(F.split(y, ""))
+        return (F.length(x) == F.length(y)) & (F.length(x) <= GIVEN_NAME_LETTERS) & other_letters
+
+    other_given_name = F.exists(only_a, lambda x: F.exists(only_b, lambda y: is_other_name(x, y)))
+    return (
         (F.col("edits") * CHARACTERS_PER_EDIT <= F.greatest(F.length(a), F.length(b)))
         & (F.regexp_replace(a, r"\D", "") == F.regexp_replace(b, r"\D", ""))
+        & ~(has_initial(only_a) & has_initial(only_b))
+        & (F.col("is_company_a") | F.col("is_company_b") | ~other_given_name)
     )
-    for side in "ab":
-        ends = named.select("address", "name_key", "party").toDF("address", f"text_{side}", side)
-        typos = typos.join(ends, ["address", f"text_{side}"])
-    return typos.select("a", "b")
 
 
 def _adopted(incomplete: DataFrame, placed: DataFrame, clue: str, otherwise: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -63,11 +64,14 @@ def classify(part: str, lines: DataFrame) -> DataFrame:
 def load(part: str, stage: Stage, table: Table, strict: bool = False) -> DataFrame:
     """Create or replace one part's table from its CSV files, and return its rows.
 
-    The registry is published as a full snapshot, so each load starts afresh. With ``strict``, a
-    bad line fails the load and leaves the old table.
+    The registry is published as a full snapshot, so a load starts afresh whenever a file's name,
+    size or time has changed. With ``strict``, a bad line fails the load and leaves the old table.
     """
-    records = classify(part, stage.lines())
-    table.replace(strictly(records) if strict else records)
+    files = sorted(stage.listing().where(~stage.is_passed_over()).collect())
+    snapshot = {f"snapshot {hashlib.sha256(repr(files).encode()).hexdigest()}": 1}
+    if strict or not table.has_applied(snapshot):
+        records = classify(part, stage.lines({file.filename: file.size_bytes for file in files}))
+        table.replace(strictly(records) if strict else records, snapshot)
     return typed_rows(table.read())
 
 

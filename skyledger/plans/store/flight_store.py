@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import threading
 from datetime import date, datetime, time
 from functools import partial, reduce
 
@@ -11,19 +13,22 @@ from pyspark.sql import functions as F
 from skyledger.functions.documents import as_variant
 from skyledger.functions.times import moment
 from skyledger.operators.columns import stack
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.merge import replace_groups
 from skyledger.plans.feeds import raw
 from skyledger.plans.feeds.external import ExternalTable
-from skyledger.plans.feeds.layout import FEEDS, FLAT, NESTED, Feed
-from skyledger.plans.ownership.enrich import FLIGHT_VIEW, enrich
+from skyledger.plans.feeds.layout import FEEDS, FLAT, Feed
+from skyledger.plans.ownership.enrich import FLIGHT_VIEW, aircraft_details, with_details
 from skyledger.plans.registry import tables as registry
 from skyledger.plans.registry.audit import require_trimmed_hex_codes
-from skyledger.plans.store.directory import list_stages
-from skyledger.plans.store.positions import positions_table
+from skyledger.plans.store.directory import CREATED, list_stages
+from skyledger.plans.store.positions import positions_table, purge_withdrawn
 from skyledger.session import run_together
 from skyledger.sources.changes import ChangeFeed
+from skyledger.sources.filesystem import Location
 from skyledger.sources.loads import LoadTarget
-from skyledger.sources.outcomes import LOADED, OUTCOME, outcome_counts, rejected
-from skyledger.sources.stage import Stage
+from skyledger.sources.outcomes import LOADED, OUTCOME, RELOADED, outcome_counts, rejected
+from skyledger.sources.stage import CHECKSUM_FILES, Stage
 from skyledger.sources.table import Progress
 
 # A first and a last day, both included.
@@ -37,25 +42,50 @@ AUDIT_VIEWS = (
     FLIGHT_VIEW,
 )
 
+# Names the store whose views a session holds.
+_PUBLISHED_STORE = "spark.skyledger.publishedStore"
+_PUBLISHING = threading.Lock()
+_SETTINGS_FILE = "store.json"
+
 
 class FlightStore:
     """Six tables under ``path``, built from the files under ``landing``.
 
     ``landing`` has the folders ``flat``, ``nested``, ``master``, ``model`` and ``engine``. With
-    ``strict``, a bad line fails its load instead of being quarantined.
+    ``strict``, a bad line fails its load instead of being quarantined; for ``pass_over`` see
+    ``Stage``. Once a session has the views, they follow every change made in that session.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, path: str, strict: bool = False) -> None:
-        self.spark, self.landing, self.strict = spark, landing, strict
-        self.raw = {feed: LoadTarget(spark, f"{path}/{feed.name}_raw", strict) for feed in FEEDS}
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        path: str,
+        strict: bool = False,
+        pass_over: str = CHECKSUM_FILES,
+    ) -> None:
+        self.spark, self.landing, self.path = spark, landing, path
+        self.strict, self.pass_over = strict, pass_over
+        self.raw = {
+            feed: LoadTarget(spark, f"{path}/{feed.name}_raw", strict, partial(self._follow, feed))
+            for feed in FEEDS
+        }
         self.registry_tables = {
             part: registry.registry_table(spark, f"{path}/registry_{part}")
             for part in registry.SCHEMAS
         }
         self.positions = positions_table(spark, f"{path}/positions")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> FlightStore:
+        """A built store by its location alone, with its views published in this session."""
+        settings = json.loads(Location(spark, path).child(_SETTINGS_FILE).read_text())
+        store = cls(spark, path=path, **settings)
+        store.publish_views()
+        return store
+
     def stage(self, folder: str) -> Stage:
-        return Stage(self.spark, f"{self.landing}/{folder}")
+        return Stage(self.spark, f"{self.landing}/{folder}", pass_over=self.pass_over)
 
     def build(self) -> DataFrame:
         """Bring all tables up to date, publish the views and return ``table_counts``.
@@ -66,6 +96,11 @@ class FlightStore:
         self.load_all()
         require_trimmed_hex_codes(self.read_registry().master)
         self.insert_new_positions()
+        folder = Location(self.spark, self.path)
+        if not folder.child(_SETTINGS_FILE).exists():
+            landing = Location(self.spark, self.landing).qualified()
+            settings = {"landing": landing, "pass_over": self.pass_over}
+            folder.publish(_SETTINGS_FILE, json.dumps(settings))
         self.publish_views()
         return self.table_counts()
 
@@ -82,6 +117,7 @@ class FlightStore:
 
     def load_registry(self, part: str) -> None:
         registry.load(part, self.stage(part), self.registry_tables[part], self.strict)
+        self._follow()
 
     def insert_new_positions(self) -> None:
         """Conform the raw rows that the positions table has not consumed, in one append."""
@@ -96,6 +132,34 @@ class FlightStore:
             changes.consume(partial(add, feed))
         if positions:
             self.positions.append(reduce(DataFrame.union, positions), reached)
+            self._follow()
+
+    def reload_rewritten(self, storage_events: DataFrame) -> None:
+        """Replace the raw rows, quarantine and positions of feed files that were written again.
+
+        Only those files are read, and each table swaps a file's old rows for its new ones in one
+        commit. See ``LoadTarget.reload_rewritten``.
+        """
+        self.insert_new_positions()
+        created = storage_events.where(F.col("event_type") == CREATED)
+        notices = created.groupBy("filename").agg(F.max("event_time").alias("event_time"))
+        for feed, target in self.raw.items():
+            stage = self.stage(feed.name)
+            read = raw.file_reader(stage, feed.folder_date(), "reload")
+            target.reload_rewritten(stage, notices, read, partial(self._conform_again, feed))
+
+    def purge_withdrawn(self, storage_events: DataFrame) -> None:
+        """Remove the positions of files that have since been deleted from the landing folder."""
+        purge_withdrawn(self.positions, storage_events)
+        self._follow()
+
+    def positions_with_reloads(self) -> DataFrame:
+        """All positions, each saying whether its file was ``reloaded``."""
+        ledgers = reduce(DataFrame.union, (target.ledger() for target in self.raw.values()))
+        files = ledgers.where(F.col("file_state") == RELOADED).select("filename", "file_state")
+        positions = self.positions.read()
+        marked = positions.join(broadcast_if_small(files), "filename", "left")
+        return marked.select(*positions.columns, F.col("file_state").isNotNull().alias("reloaded"))
 
     def read_registry(self) -> registry.Registry:
         return registry.Registry.from_records(
@@ -118,16 +182,11 @@ class FlightStore:
             rows.createOrReplaceTempView(name)
 
     def publish_views(self, days: Days | None = None) -> None:
-        """Create or replace ``AUDIT_VIEWS`` in the session, over the store as it is now."""
+        """Create or replace ``AUDIT_VIEWS`` in the session. ``days`` holds until the next change."""
         for feed in FEEDS:
-            ExternalTable(feed, self.stage(feed.name)).define()
-        raw_views = {
-            "flat_raw_vw": raw.with_recorded_ts(self.raw[FLAT].rows()),
-            "nested_raw_vw": self.raw[NESTED].rows().select(*raw.RAW_COLUMNS),
-        }
-        for name, rows in raw_views.items():
-            rows.withColumn("v", as_variant(F.col("v"))).createOrReplaceTempView(name)
-        enrich(self.read_positions(days), self.read_registry()).createOrReplaceTempView(FLIGHT_VIEW)
+            self._publish_feed_views(feed)
+        self._publish_flight_view(days)
+        self.spark.conf.set(_PUBLISHED_STORE, Location(self.spark, self.path).qualified())
 
     def table_counts(self) -> DataFrame:
         """Per table, its rows and the lines that its load rejected or skipped."""
@@ -153,6 +212,15 @@ class FlightStore:
 
         return stack("view_name", {name: count(self.spark.table(name)) for name in AUDIT_VIEWS})
 
+    def live_counts(self) -> DataFrame:
+        """Rows and files of each view, and of each feed's load according to its ledger."""
+        rows = F.coalesce(F.sum("loaded_rows"), F.lit(0)).alias("row_count")
+        loads = {
+            f"{feed.name}_load": target.ledger().agg(rows, F.count("*").alias("file_count"))
+            for feed, target in self.raw.items()
+        }
+        return stack("object_name", loads).union(self.view_counts().drop("column_count"))
+
     def quarantine(self) -> DataFrame:
         """Every line that a load rejected, with where to find it, to send back to its supplier."""
         as_lines = {"file_row_number": "line_number", "v": "line_text"}
@@ -164,6 +232,33 @@ class FlightStore:
         }
         return stack("table_name", lines)
 
+    def _follow(self, feed: Feed | None = None) -> None:
+        """If the session has this store's views, show a change to a feed or else to the flights."""
+        if self.spark.conf.get(_PUBLISHED_STORE, None) != Location(self.spark, self.path).qualified():
+            return
+        # Of two jobs that publish at once, the one that read the tables last must also win.
+        with _PUBLISHING:
+            if feed is None:
+                self._publish_flight_view()
+            else:
+                self._publish_feed_views(feed)
+
+    def _publish_feed_views(self, feed: Feed) -> None:
+        ExternalTable(feed, self.stage(feed.name)).define()
+        rows = self.raw[feed].rows()
+        rows = raw.with_recorded_ts(rows) if feed is FLAT else rows.select(*raw.RAW_COLUMNS)
+        rows.withColumn("v", as_variant(F.col("v"))).createOrReplaceTempView(f"{feed.name}_raw_vw")
+
+    def _publish_flight_view(self, days: Days | None = None) -> None:
+        details = broadcast_if_small(aircraft_details(self.read_registry()))
+        with_details(self.read_positions(days), details).createOrReplaceTempView(FLIGHT_VIEW)
+
+    def _conform_again(self, feed: Feed, files: DataFrame) -> None:
+        target = self.raw[feed]
+        positions = raw.conform_records(feed, target.records_of(files))
+        progress = {f"{feed.name}_reloads": target.records.version}
+        replace_groups(self.positions, files, positions, progress)
+
     def _records(self) -> dict[str, DataFrame]:
         feeds = {f"{feed.name}_raw": target.records for feed, target in self.raw.items()}
         parts = {f"registry_{part}": table for part, table in self.registry_tables.items()}

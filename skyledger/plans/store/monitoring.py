@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.columns import stack
 from skyledger.plans.store.directory import CREATED, DELETED
-from skyledger.sources.outcomes import LOADED, OUTCOME, REJECTED, SKIPPED, has_outcome
+from skyledger.sources.outcomes import (
+    LOADED,
+    OUTCOME,
+    PASSED_OVER,
+    READ,
+    REJECTED,
+    SKIPPED,
+    UNREADABLE,
+    has_outcome,
+)
 
 
 def validate_files(records: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,14 +47,16 @@ def load_status(
 ) -> DataFrame:
     """One row comparing a standing load's ledger with the files announced for its folder.
 
-    With ``whole_files``, a rejection fails the file; otherwise it costs only the line.
+    With ``whole_files``, a rejection fails the file; otherwise it costs only the line. An
+    unreadable file has failed in any case, and one that was passed over counts nowhere.
     """
-    announced = directory.where(F.col("stage_folder") == stage_folder)
+    announced = directory.where(F.col("filename").startswith(stage_folder))
     is_taken = F.col("loaded_rows").isNotNull()
-    has_failed = F.lit(whole_files) & (F.col("rejected_rows") > 0)
+    state = F.col("file_state") if "file_state" in ledger.columns else F.lit(READ)
+    has_failed = (F.lit(whole_files) & (F.col("rejected_rows") > 0)) | (state == UNREADABLE)
     return ledger.join(announced, "filename", "full").agg(
         F.lit(stage_folder).alias("stage_folder"),
-        F.count_if(is_taken & ~has_failed).alias("files_loaded"),
+        F.count_if(is_taken & ~has_failed & (state != PASSED_OVER)).alias("files_loaded"),
         F.count_if(has_failed).alias("files_failed"),
         F.count_if(~is_taken).alias("files_pending"),
         F.coalesce(F.sum("loaded_rows"), F.lit(0)).alias("rows_loaded"),

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.feeds.layout import FLAT
-from skyledger.plans.feeds.queries import read_feeds, read_lines, read_positions
+from skyledger.plans.feeds.queries import read_feeds, read_positions
 from skyledger.plans.orders.details import detail_records
 from skyledger.plans.registry.queries import read_records
 from skyledger.plans.registry.tables import SCHEMAS
 from skyledger.plans.store.directory import current_files, deciding_events
 from skyledger.plans.store.monitoring import load_status, unreconciled_files, validate_files
 from skyledger.plans.store.positions import positions_table, purge_withdrawn
-from skyledger.session import scratch_path
-from skyledger.sources.inputs import read_archive, read_input
+from skyledger.session import run_together, scratch_path
+from skyledger.sources.inputs import read_input
 from skyledger.sources.json_text import classify_json_lines
 from skyledger.sources.outcomes import file_ledger
+from skyledger.sources.table import Table
 
 
 def load_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +32,28 @@ def ingest_status(
     data_dir: str,
     flat_folder: str = "flat-0001/",
     orders_folder: str = "ordr-0001/",
+    path: str | None = None,
 ) -> DataFrame:
-    """Report each standing load's loaded, failed and still pending files, and its loaded rows."""
+    """Report each standing load's loaded, failed and still pending files, and its loaded rows.
+
+    The answer comes from ledgers kept at ``path``. Only files that they lack are parsed.
+    """
+    folder = path or scratch_path(spark, "ledgers")
+
+    def ledger(archive: str, classify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored, new = Table(spark, f"{folder}/{archive}"), read_input(spark, data_dir, archive)
+        if stored.has_data():
+            known = broadcast_if_small(stored.read().select("filename"))
+            new = new.join(known, "filename", "left_anti")
+        stored.append(file_ledger(classify(new)))
+        return stored.read()
+
+    flat, orders = run_together(
+        spark,
+        lambda: ledger("flat_feed_lines", classify_json_lines),
+        lambda: ledger("order_detail_files", detail_records),
+    )
     directory = current_files(deciding_events(read_input(spark, data_dir, "storage_events")))
-    flat = file_ledger(classify_json_lines(read_lines(spark, data_dir, FLAT)))
-    orders = file_ledger(detail_records(read_archive(spark, data_dir, "order_detail_files")))
     return load_status(flat_folder, flat, directory, whole_files=False).unionByName(
         load_status(orders_folder, orders, directory, whole_files=True)
     )

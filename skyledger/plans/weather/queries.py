@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.times import utc_now
 from skyledger.plans.feeds.layout import FLAT, NESTED
 from skyledger.plans.tracks.airspace import daily_traffic
 from skyledger.plans.tracks.queries import track_points
@@ -18,10 +19,11 @@ def weather_last_march(
     data_dir: str,
     postal_code: str = "ZQ4 7XZ",
     country: str = "GB",
-    as_of: date = date(2023, 6, 1),
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Show the daily temperatures at one place for March of the year before ``as_of``."""
-    march = date(as_of.year - 1, 3, 1), date(as_of.year - 1, 3, 31)
+    """Show the daily temperatures at one place for March of last year, or the one before ``as_of``."""
+    year = (as_of or utc_now()).year - 1
+    march = date(year, 3, 1), date(year, 3, 31)
     weather = read_input(spark, data_dir, "weather_history")
     return temperatures.days_at(weather, postal_code, country, *march)
 

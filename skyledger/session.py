@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compressed JSON costs far more to parse than to open, so modest inputs still use every core.
     "spark.sql.files.openCostInBytes": "256k",
+    # Spark's older encoding of instants has no statistics by which a time range could skip rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated key is valid JSON; the last value wins, as in Spark's other JSON functions.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -30,6 +32,8 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def build_session(app_name: str = "skyledger", master: str | None = None) -> SparkSession:
     """Start a session, or join the running one, with the library's defaults."""
     builder = SparkSession.builder.appName(app_name)
+    if SparkSession.getActiveSession() is None:
+        builder = builder.config("spark.sql.session.timeZone", "UTC")
     if master is not None:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

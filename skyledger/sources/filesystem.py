@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from functools import cached_property
@@ -53,15 +54,25 @@ class Location:
             stream.close()
 
     def publish(self, name: str, text: str) -> None:
-        """Add a file to this folder so that readers see all of it or nothing. Never overwrites."""
+        """Add a file to this folder so that readers see all of it or nothing. Never overwrites.
+
+        Of racing writers exactly one succeeds on a mount with hard links, and wherever a rename is
+        atomic and refuses to overwrite, as on HDFS. S3 offers neither.
+        """
         target, draft = self.child(name), self.child(f".draft-{uuid.uuid4().hex}")
         stream = self._storage.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._storage.rename(draft._path, target._path):
-            raise FileExistsError(f"{target.uri} was written by someone else")
+        try:
+            real = self._storage.resolvePath(draft._path).toUri()
+            if real.getScheme() == "file":
+                os.link(real.getPath(), os.path.join(os.path.dirname(real.getPath()), name))
+            elif target.exists() or not self._storage.rename(draft._path, target._path):
+                raise FileExistsError(f"{target.uri} was written by someone else")
+        finally:
+            self._storage.delete(draft._path, False)
 
     @cached_property
     def _path(self):

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import configure
 
-_WORTH_SPREADING_BYTES = 256 << 10
-_ROW_GROUP_BYTES = 4 << 20
+# As ``bytes_per_batch``, this puts all that is waiting into one batch.
+ONE_BATCH = 1 << 62
 
 _FEED_LINES = (
     "filename string, line_number bigint, file_last_modified timestamp_ntz, line_text string"
@@ -21,7 +21,10 @@ _CSV_LINES = "filename string, line_number bigint, line_text string"
 SCHEMAS = {
     "flat_feed_lines": _FEED_LINES,
     "nested_feed_lines": _FEED_LINES,
+    "flat_feed_earlier_lines": _FEED_LINES,
+    "nested_feed_earlier_lines": _FEED_LINES,
     "registry_master_lines": _CSV_LINES,
+    "registry_filing_lines": _CSV_LINES,
     "registry_model_lines": _CSV_LINES,
     "registry_engine_lines": _CSV_LINES,
     "order_detail_files": "filename string, file_last_modified timestamp_ntz, body string",
@@ -55,21 +58,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An archive of delivered text, ready to be parsed on all cores.
-
-    A modest archive has too few row groups for that and is cheap to deal out. A large one is
-    read as it is.
-    """
-    rows = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    stored_bytes = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if not _WORTH_SPREADING_BYTES < stored_bytes < cores * _ROW_GROUP_BYTES:
-        return rows
-    keys = [key for key in ("filename", "line_number") if key in rows.columns]
-    return rows.repartition(cores, *keys)
-
-
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 << 30
 ) -> DataFrame:

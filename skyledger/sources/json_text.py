@@ -9,6 +9,7 @@ text that is exactly one value leaves the envelope with just those two members.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -27,10 +28,15 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-# A fraction that may have more than the 15 digits a double keeps. Seeking the point first is fast.
-_LONG_NUMBER = r"\.(?:\d{11}|(?<=\d{6}\.)\d{6}|(?<=\d{11}\.))"
-# A key and a fraction beyond even a variant's 38 digits, which only survives as a string.
-_OVERLONG_MEMBER = r'([{,]\s*"\w+"\s*:\s*)((?=-?[\d.]{40})-?(?:0|[1-9]\d*)\.\d++(?![eE]))'
+# A fraction that may have more than the 15 digits a double keeps, or a string that is spelt like a
+# double. Seeking the point first is fast.
+_DELICATE_FRACTION = r'\.(?:\d{11}|(?<=\d{6}\.)\d{6}|(?<=\d{11}\.)|\d++E-?\d++")'
+_HUGE_EXPONENT = r"[eE]\+?\d{3,}+\s*+[,}]"
+# A key and a number beyond a variant's 38 digits or a double's range. It only survives as a string.
+_OVERLONG_MEMBER = (
+    r'([{,]\s*"\w+"\s*:\s*)'
+    r"((?=-?[\d.]{40})-?(?:0|[1-9]\d*)\.\d++(?![eE])|-?[1-9]\d*(?:\.\d+)?[eE]\+?0*[1-9]\d{2,}+)"
+)
 
 
 def read_variants(rows: DataFrame, text: Column) -> DataFrame:
@@ -39,29 +45,38 @@ def read_variants(rows: DataFrame, text: Column) -> DataFrame:
     return _opened(rows, members)
 
 
-def read_shaped(rows: DataFrame, text: Column, shape: str, exact: bool = True) -> DataFrame:
+def read_shaped(
+    rows: DataFrame, text: Column, shape: str, number_keys: Iterable[str] = (), exact: bool = True
+) -> DataFrame:
     """Add ``document``: the JSON ``text`` as the DDL type ``shape``, whose leaves are strings.
 
     It is null unless the text is exactly one value of that shape. An inner part of the wrong
-    shape, such as a word in place of an array, is null without affecting the rest.
+    shape, such as a word in place of an array, is null without affecting the rest. Under one of
+    the ``number_keys``, only a JSON number comes out with an exponent after a capital ``E``, so a
+    conversion can tell it from a string.
 
     ``from_json`` reads ordinary text much faster than a variant does. The little that it finds
-    fault with, or whose numbers it would shorten, is read again as a variant. ``exact=False``
-    spares the search for such numbers.
+    fault with, or whose numbers it would alter, is read again as a variant; an array as one for
+    each element, since a variant's size is limited. ``exact=False`` spares the search for such
+    numbers.
     """
-    members = f"map<string, {shape}>"
-    record = F.concat(F.lit('{"members":'), _envelope(text), F.lit("}"))
-    quick = F.from_json(record, f"members {members}, fault string", _STANDARD_JSON)
-    quoted = F.regexp_replace(text, _OVERLONG_MEMBER, '$1"$2"')
-    careful = F.try_parse_json(_envelope(quoted)).try_cast(members)
-    is_ordinary = F.col("_quick.fault").isNull() & ~(F.lit(exact) & text.rlike(_LONG_NUMBER))
-    either = F.when(is_ordinary, F.col("_quick.members")).otherwise(careful)
-    return _opened(rows.withColumn("_quick", quick), either).drop("_quick")
-
-
-def read_objects(lines: DataFrame, fields: str) -> DataFrame:
+    guarded = F.regexp_replace(text, _OVERLONG_MEMBER, '$1"$2"')
+    if keys := "|".join(number_keys):
+        guarded = F.regexp_replace(guarded, rf'([{{,]\s*"(?:{keys})"\s*:\s*"-?\d\.\d+)E', "$1e")
+    if shape.startswith("array<"):
+        by_element = F.array(_parsed_envelope(guarded, "array<variant>"))
+        variants = F.get(F.filter(by_element, lambda parsed: parsed["fault"].isNull()), 0)["members"]
+    else:
+        variants = F.try_parse_json(_envelope(guarded))
+    is_delicate = F.lit(exact) & (text.rlike(_DELICATE_FRACTION) | text.rlike(_HUGE_EXPONENT))
+    quick = F.when(F.col("_quick.fault").isNull() & ~is_delicate, F.col("_quick.members"))
+    either = quick.otherwise(variants.try_cast(f"map<string, {shape}>"))
+    return _opened(rows.withColumn("_quick", _parsed_envelope(text, shape)), either).drop("_quick")
+
+
+def read_objects(lines: DataFrame, fields: str, number_keys: Iterable[str] = ()) -> DataFrame:
     """``read_shaped`` for lines that each hold an object with the given DDL ``fields``."""
-    return read_shaped(lines, F.col("line_text"), f"struct<{fields}>")
+    return read_shaped(lines, F.col("line_text"), f"struct<{fields}>", number_keys)
 
 
 def lines_that_may_hold(lines: DataFrame, *strings: str) -> DataFrame:
@@ -90,7 +105,7 @@ def classify_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
     """
     body, elements = F.col("body"), F.col("_elements")
     keys = ", ".join(f"{field.name.upper()} string" for field in schema)
-    parsed = read_shaped(files, body, f"array<struct<{keys}>>")
+    parsed = read_shaped(files, body, f"array<struct<{keys}>>", map(str.upper, schema.names))
     typed = computed_once(parsed, "_elements", F.transform("document", lambda e: _typed(e, schema)))
 
     has_misfit = F.exists(elements, lambda element: _has_misfit(element, schema))
@@ -114,6 +129,11 @@ def _envelope(text: Column) -> Column:
     return F.concat(F.lit(f'{{"{_CONTENT}":'), text, F.lit(f',"{_SEAL}":null}}'))
 
 
+def _parsed_envelope(text: Column, shape: str) -> Column:
+    record = F.concat(F.lit('{"members":'), _envelope(text), F.lit("}"))
+    return F.from_json(record, f"members map<string, {shape}>, fault string", _STANDARD_JSON)
+
+
 def _opened(rows: DataFrame, members: Column) -> DataFrame:
     """Add ``document``, the content of a parsed envelope, if that is intact."""
     is_intact = f"size(_members) = 2 AND map_contains_key(_members, '{_SEAL}')"

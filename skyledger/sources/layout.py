@@ -7,11 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType, TimestampType
 
-from skyledger.functions.times import day_of, month_of
+from skyledger.functions.times import day_of, epoch_micros, month_of
 
-_MONTH, _DAY = "stored_month", "stored_day"
+_MONTH, _DAY, _INSTANT = "stored_month", "stored_day", "stored_instant"
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00")
+# So many of the lowest keys are looked up one by one, since corrections of old rows lie there.
+_STRAY_KEYS = 100
 
 
 @dataclass(frozen=True)
@@ -31,14 +34,31 @@ class Layout:
             return rows.select(*schema.names).write.partitionBy(*folders)
         key = F.col(self.cluster_by)
         hidden = [derive(key).alias(name) for name, derive in self._hidden(schema).items()]
-        folders += [_MONTH] if hidden else []
+        if hidden:
+            if "MILLIS" in rows.sparkSession.conf.get("spark.sql.parquet.outputTimestampType"):
+                raise ValueError("spark.sql.parquet.outputTimestampType must keep microseconds")
+            hidden.append(F.timestamp_micros(epoch_micros(key)).alias(_INSTANT))
+            folders.append(_MONTH)
         # Lets a very common value, or row, spread over many files, the same way on every retry.
         salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
         ranged = salted.repartitionByRange(key, "_salt").select(*schema.names, *hidden)
         return ranged.sortWithinPartitions(*folders, key).write.partitionBy(*folders)
 
     def stored_schema(self, schema: StructType) -> StructType:
-        return StructType([*schema, *(StructField(n, DateType()) for n in self._hidden(schema))])
+        hidden = [StructField(name, DateType()) for name in self._hidden(schema)]
+        instant = [StructField(_INSTANT, TimestampType())] if hidden else []
+        return StructType([*schema, *instant, *hidden])
+
+    def shown(self, stored: DataFrame, schema: StructType) -> DataFrame:
+        """The ``schema`` columns of stored rows, so that a plain filter on the time skips rows.
+
+        In a UTC session the time is shown as a cast of its stored instant. Catalyst moves that cast
+        to the other side of a comparison, which then meets the instant's Parquet statistics.
+        """
+        zone = stored.sparkSession.conf.get("spark.sql.session.timeZone")
+        if self._hidden(schema) and zone in _UTC_NAMES:
+            stored = stored.withColumn(self.cluster_by, F.col(_INSTANT).cast("timestamp_ntz"))
+        return stored.select(*schema.names)
 
     def in_range(self, schema: StructType, low: Column, high: Column) -> Column:
         """A closed range of the clustering column, in a form by which Spark skips files."""
@@ -48,26 +68,37 @@ class Layout:
         return condition
 
     def near(self, schema: StructType, keys: DataFrame) -> Column:
-        """A condition that skips files in which no row can match ``keys`` in the clustering column.
+        """A condition that skips files in which no row can match ``keys``.
 
-        For times it names the days, so one stray old row does not open every day since.
+        It goes by the clustering column, or else by the first key. It names the days of times and
+        the lowest of other keys, so that a stray old row does not open everything since.
         """
-        if self.cluster_by not in keys.columns:
-            return F.lit(True)
-        key, kind = F.col(self.cluster_by), schema[self.cluster_by].dataType
-        hidden = self._hidden(schema)
-        low, high, *dates = keys.agg(
-            F.min(key).cast("string"),
-            F.max(key).cast("string"),
+        name = self.cluster_by if self.cluster_by in keys.columns else keys.columns[0]
+        key, kind = F.col(name), schema[name].dataType.simpleString()
+        hidden = self._hidden(schema) if name == self.cluster_by else {}
+        low, high, has_null, *dates = keys.agg(
+            F.hex(F.min(key).cast("string")),
+            F.hex(F.max(key).cast("string")),
+            F.bool_or(key.isNull()),
             *(F.collect_set(derive(key)).cast("array<string>") for derive in hidden.values()),
         ).first()
+        nulls = key.isNull() if has_null else F.lit(False)
         if low is None:
-            return F.lit(False)
-        condition = key.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-        for name, touched in zip(hidden, dates):
+            return nulls
+        strays = []
+        if not hidden:
+            lowest = keys.select(key).dropna().distinct().orderBy(key).limit(_STRAY_KEYS)
+            *strays, low = (row[0] for row in lowest.select(F.hex(key.cast("string"))).collect())
+
+        def literal(hex_text: str) -> str:
+            return f"CAST(string(X'{hex_text}') AS {kind})"
+
+        places = [f"`{name}` >= {literal(low)} AND `{name}` <= {literal(high)}"]
+        condition = F.expr(" OR ".join(places + [f"`{name}` = {literal(s)}" for s in strays]))
+        for column, touched in zip(hidden, dates):
             literals = ", ".join(f"DATE '{day}'" for day in touched)
-            condition &= F.expr(f"{name} IN ({literals})")
-        return condition
+            condition &= F.expr(f"{column} IN ({literals})")
+        return condition | nulls
 
     def _hidden(self, schema: StructType) -> dict[str, Callable[[Column], Column]]:
         """The extra columns of a table clustered by time.

@@ -1,4 +1,4 @@
-"""Listing and looking up files in Spark tasks.
+"""Listing, looking up and reading files in Spark tasks.
 
 Spark's ``binaryFile`` source gathers a whole listing in one process and leaves out empty and hidden
 files. These functions go through PyArrow, which finds its own credentials for cloud storage. The
@@ -7,15 +7,16 @@ tasks are self-contained, so executors do not need this package.
 
 from __future__ import annotations
 
+import codecs
 import math
 import re
-from collections.abc import Sequence
 from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.sources.filesystem import Location
 
@@ -23,42 +24,102 @@ _ROOT_ENTRY = """
     SELECT '' AS filename, true AS is_folder, CAST(NULL AS bigint) AS size_bytes,
            CAST(NULL AS timestamp_ntz) AS file_last_modified
 """
+_READ_BYTES = 4 << 20
+# The endings under which Spark and PyArrow unpack a file alike.
+_CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
 
 
-def list_files(
-    spark: SparkSession, root: str, keep: Column, spread_after: Sequence[int] = (2, 1, 1)
-) -> DataFrame:
+def list_files(spark: SparkSession, root: str, keep: Column | None = None) -> DataFrame:
     """``filename`` (relative to ``root``), ``size_bytes`` and ``file_last_modified`` of each file.
 
-    Tasks descend the number of levels given by each step of ``spread_after``, the folders found
-    are dealt out again, and a last step lists whatever is below. The default suits
-    ``feed/year/month/day``. No file is opened.
+    The four levels of ``feed/year/month/day`` are walked first, and the folders found are dealt out
+    to tasks that list whatever is below. No file is opened.
 
-    ``keep`` is a condition on ``filename`` that is applied after each step, so a folder that fails
-    it is not followed further. Folder names end in a slash.
+    ``keep`` is a condition on ``filename`` that is applied from the second level on, so a folder
+    that fails it is not followed further. Folder names end in a slash.
     """
     uri, entries = _arrow_uri(spark, root), spark.sql(_ROOT_ENTRY)
     schema = entries.schema.toNullable()
-    for levels in spread_after:
-        entries = entries.mapInArrow(_descend(uri, levels), schema).where(keep)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "filename")
+    steps, keep = ((4,), F.lit(True)) if keep is None else ((2, 1, 1), keep)
+    for levels in steps:
+        entries = _dealt_out(entries.mapInArrow(_descend(uri, levels), schema).where(keep))
     return entries.mapInArrow(_descend(uri, math.inf), schema).where(keep).drop("is_folder")
 
 
 def find_files(wanted: DataFrame, root: str) -> DataFrame:
-    """``filename`` and ``size_bytes`` of those of the wanted files that exist under ``root``."""
-    spark = wanted.sparkSession
-    uri = _arrow_uri(spark, root)
+    """The rows of ``list_files`` for those of the wanted names that are files under ``root``."""
+    uri = _arrow_uri(wanted.sparkSession, root)
 
     def look_up(batches):
         storage, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             found = storage.get_file_info([f"{base}/{name}" for name in batch[0].to_pylist()])
-            sizes = [info.size if info.is_file else None for info in found]
-            yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+            sizes = pa.array([info.size if info.is_file else None for info in found], pa.int64())
+            times = pa.array([(info.mtime_ns or 0) // 1000 for info in found], pa.timestamp("us"))
+            yield batch.append_column("size_bytes", sizes).append_column("modified", times)
+
+    # A name with an empty, "." or ".." part is a second name for some file, here or elsewhere.
+    names = wanted.select("filename").where(~F.col("filename").rlike(r"(^|/)\.{0,2}(/|$)|\x00"))
+    schema = "filename string, size_bytes bigint, modified timestamp_ntz"
+    found = _dealt_out(names).mapInArrow(look_up, schema).dropna()
+    return found.withColumnRenamed("modified", "file_last_modified")
+
+
+def read_text(files: DataFrame, root: str, whole: bool = False) -> DataFrame:
+    """The numbered lines of the named files, a few megabytes at a time; or each file as one."""
+    uri, open_file = _arrow_uri(files.sparkSession, root), _opener()
+
+    def pages(stream):
+        if whole:
+            yield [stream.read()]
+            return
+        rest = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+        while (block := stream.read(_READ_BYTES)) or b"\n" in rest:
+            *lines, rest = (rest + block).split(b"\n")
+            yield lines
+        yield [rest] if rest else []
+
+    def read(batches):
+        storage, base = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch[0].to_pylist()):
+            modified, seen = storage.get_file_info(f"{base}/{name}").mtime_ns, 0
+            with open_file(storage, f"{base}/{name}") as stream:
+                for page in filter(None, pages(stream)):
+                    time = pa.scalar(modified // 1_000_000 * 1000, pa.timestamp("us"))
+                    columns = {
+                        "filename": pa.repeat(name, len(page)),
+                        "line_number": pa.array(range(seen + 1, seen + len(page) + 1)),
+                        "file_last_modified": pa.repeat(time, len(page)),
+                        "line_text": pa.array(page, pa.binary()),
+                    }
+                    seen += len(page)
+                    yield pa.record_batch(columns)
+
+    schema = "filename string, line_number long, file_last_modified timestamp_ntz, line_text binary"
+    lines = _dealt_out(files.select("filename")).mapInArrow(read, schema)
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def unreadable_files(files: DataFrame, root: str) -> DataFrame:
+    """The ``filename`` of each named file that cannot be read to its end."""
+    uri, open_file = _arrow_uri(files.sparkSession, root), _opener()
+
+    def probe(batches):
+        storage, base = fs.FileSystem.from_uri(uri)
+
+        def fails(name):
+            try:
+                with open_file(storage, f"{base}/{name}") as stream:
+                    while stream.read(_READ_BYTES):
+                        pass
+            except (OSError, pa.ArrowInvalid):
+                return True
+            return False
+
+        for batch in batches:
+            yield batch.filter([fails(name) for name in batch[0].to_pylist()])
 
-    names = wanted.select("filename").repartition(spark.sparkContext.defaultParallelism, "filename")
-    return names.mapInArrow(look_up, "filename string, size_bytes bigint").dropna()
+    return _dealt_out(files.select("filename")).mapInArrow(probe, "filename string")
 
 
 def can_reach(spark: SparkSession, root: str) -> bool:
@@ -74,6 +135,15 @@ def _arrow_uri(spark: SparkSession, root: str) -> str:
     return quote(re.sub(r"^s3[an]:", "s3:", Location(spark, root).qualified()), safe="/:@")
 
 
+def _dealt_out(files: DataFrame) -> DataFrame:
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "filename")
+
+
+def _opener():
+    """A function for tasks that opens a file and unpacks it by the ending of its name."""
+    return lambda storage, path: storage.open_input_stream(path, _CODECS.get(path.split(".")[-1]))
+
+
 def _descend(uri: str, levels: float):
     """A task that replaces each folder by what lies up to ``levels`` below it."""
 

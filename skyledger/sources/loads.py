@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.times import epoch_micros, from_epoch_micros
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.merge import replace_groups
+from skyledger.session import materialize
+from skyledger.sources import outcomes
 from skyledger.sources.changes import ChangeFeed
 from skyledger.sources.outcomes import OUTCOME, accepted, file_ledger, rejected, strictly
-from skyledger.sources.stage import FILES_PER_BATCH, FileSizes
-from skyledger.sources.table import Table
+from skyledger.sources.stage import FILES_PER_BATCH, FileSizes, Stage
+from skyledger.sources.table import STORED_FILE, Table
 
 FileReader = Callable[[FileSizes], DataFrame]
 
@@ -20,15 +30,21 @@ class LoadTarget:
 
     Rows and quarantine are folders of one write, so a file is read once and lands in both or in
     neither. The ledger is derived from those writes, which makes a stop between the two harmless.
-    Any number of loads may take turns on one target. With ``strict``, a bad record fails the load
-    and nothing of that commit is kept.
+    Any number of loads may take turns on one target. With ``strict``, a bad record or file fails
+    the load and nothing of that commit is kept. ``on_change`` is called after files were taken.
     """
 
-    def __init__(self, spark: SparkSession, path: str, strict: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        strict: bool = False,
+        on_change: Callable[[], None] = lambda: None,
+    ) -> None:
         self.path = path
         self.records = Table(spark, f"{path}/records", partition_by=OUTCOME)
         self._ledger = ChangeFeed("records", self.records, Table(spark, f"{path}/ledger"))
-        self._strict = strict
+        self._strict, self._on_change = strict, on_change
 
     def rows(self) -> DataFrame:
         return accepted(self.records.read())
@@ -36,39 +52,144 @@ class LoadTarget:
     def quarantine(self) -> DataFrame:
         return rejected(self.records.read())
 
-    def ledger(self) -> DataFrame:
-        """One row per file taken, with its loaded, skipped and rejected records."""
-        stored = self._ledger.target
-        if stored.version == 0:
+    def ledger(self, near: DataFrame | None = None) -> DataFrame:
+        """One row per file taken, or at least for the ``near`` names, with its records by outcome.
+
+        ``file_state`` is read, reloaded, unreadable or passed_over. ``file_version`` is the file's
+        modification time when it was taken.
+        """
+        if self._ledger.target.version == 0:
             return file_ledger(self.records.read())
+        stored = self._ledger.target.locate(near).drop(STORED_FILE)
         if self._ledger.is_behind():
-            return stored.read().union(file_ledger(self._ledger.pending()))
-        return stored.read()
+            return stored.union(file_ledger(self._ledger.pending()))
+        return stored
 
     def not_taken(self, files: DataFrame) -> DataFrame:
         """Those rows whose ``filename`` the ledger does not list."""
         if not self.records.has_data():
             return files
-        return files.join(self.ledger(), "filename", "left_anti")
+        files = materialize(files)
+        return files.join(self.ledger(near=files.select("filename")), "filename", "left_anti")
 
     def load_new(
-        self, offered: DataFrame, read: FileReader, files_per_commit: int = FILES_PER_BATCH
+        self,
+        stage: Stage,
+        offered: DataFrame,
+        read: FileReader,
+        files_per_commit: int = FILES_PER_BATCH,
     ) -> None:
-        """Load those of a stage's offered ``file_names`` that are not taken yet.
+        """Load those files of a stage's offered ``listing`` that are not taken yet.
 
         ``read`` turns files into records with an ``outcome``. Known files are never opened, and a
         long load commits as it goes, holding only one commit's names at a time. Going in name
         order keeps neighbouring dates in the same Parquet files.
         """
-        version = self.records.version
-        self._ledger.append(file_ledger)
-        files = self.not_taken(offered).orderBy("filename").toLocalIterator()
-        while chosen := {row.filename: row.size_bytes for row in islice(files, files_per_commit)}:
-            records = read(chosen)
+        first_version = version = self.records.version
+
+        def append(records: DataFrame) -> None:
             if self.records.version != version:
                 raise RuntimeError(f"another load is filling {self.path}")
-            self.records.append(strictly(records) if self._strict else records)
+            self.records.append(records)
+
+        self._ledger.append(file_ledger)
+        for files in _in_name_order(stage, self.not_taken(offered), files_per_commit):
+            self._take(stage, files, read, outcomes.READ, append)
             version = self.records.version
             self._ledger.append(file_ledger)
         if version == 0:
-            self.records.create(read({}).schema)
+            self._take(stage, [], read, outcomes.READ, lambda none: self.records.create(none.schema))
+        if self.records.version != first_version:
+            self._on_change()
+
+    def reload_rewritten(
+        self,
+        stage: Stage,
+        notices: DataFrame,
+        read: FileReader,
+        follow: Callable[[DataFrame], None],
+    ) -> None:
+        """Replace all records of each file that was written again after it was taken.
+
+        That is a file with a notice (``filename``, ``event_time``) later than its taken version,
+        whose modification time is no longer that version. ``follow`` gets the names of these files
+        and brings dependent tables up to date. The ledger changes last, so a run that was stopped
+        is finished by the next.
+        """
+        self._ledger.append(file_ledger)
+        later = self._file_records().join(notices, "filename").where("event_time > file_version")
+        suspects = materialize(later.select("filename", "file_version").distinct())
+        found = stage.find(suspects).join(suspects, "filename")
+        rewritten = found.where(_version() != F.col("file_version"))
+        for files in _in_name_order(stage, rewritten, FILES_PER_BATCH):
+            names = self._file_table(files, {}).select("filename")
+            self._take(
+                stage, files, read, outcomes.RELOADED, partial(replace_groups, self.records, names)
+            )
+
+        reloaded = self._file_records().where(F.col("file_state") != outcomes.READ)
+        unsettled = reloaded.join(self.ledger(), ["filename", "file_version"], "left_anti")
+        names = materialize(unsettled.select("filename"))
+        if not names.isEmpty():
+            follow(names)
+            replace_groups(self._ledger.target, names, file_ledger(self.records_of(names)))
+            self._on_change()
+
+    def records_of(self, names: DataFrame) -> DataFrame:
+        """The stored records of some files."""
+        nearby = self.records.locate(near=names).drop(STORED_FILE)
+        return nearby.join(broadcast_if_small(names), "filename", "left_semi")
+
+    def _file_records(self) -> DataFrame:
+        return self.records.read().where(outcomes.has_outcome(outcomes.FILE))
+
+    def _take(
+        self,
+        stage: Stage,
+        files: list[Row],
+        read: FileReader,
+        state: str,
+        commit: Callable[[DataFrame], None],
+    ) -> None:
+        """Commit the files' records. If that fails for unreadable ones, commit those as such."""
+        states = {row.filename: outcomes.PASSED_OVER if row.passed_over else state for row in files}
+
+        def chosen() -> FileSizes:
+            return {row.filename: row.size_bytes for row in files if states[row.filename] == state}
+
+        def attempt() -> None:
+            records = strictly(read(chosen())) if self._strict else read(chosen())
+            commit(records.unionByName(self._file_table(files, states), allowMissingColumns=True))
+
+        try:
+            attempt()
+        except (PySparkException, Py4JJavaError):
+            if self._strict or not (unreadable := stage.unreadable(chosen())):
+                raise
+            states |= dict.fromkeys(unreadable, outcomes.UNREADABLE)
+            attempt()
+
+    def _file_table(self, files: list[Row], states: dict[str, str]) -> DataFrame:
+        columns = {
+            "filename": pa.array([row.filename for row in files], pa.string()),
+            "file_state": pa.array([states.get(row.filename) for row in files], pa.string()),
+            "file_version": pa.array([row.micros for row in files], pa.int64()),
+        }
+        derived = {
+            "file_version": from_epoch_micros(F.col("file_version")),
+            OUTCOME: F.lit(outcomes.FILE),
+        }
+        return self.records.spark.createDataFrame(pa.table(columns)).coalesce(1).withColumns(derived)
+
+
+def _version() -> Column:
+    """A listed file's time to the millisecond, which is all that some listings give."""
+    micros = epoch_micros(F.col("file_last_modified"))
+    return from_epoch_micros(micros - F.pmod(micros, F.lit(1000)))
+
+
+def _in_name_order(stage: Stage, listed: DataFrame, at_once: int) -> Iterator[list[Row]]:
+    more = {"micros": epoch_micros(_version()), "passed_over": stage.is_passed_over()}
+    files = materialize(listed.withColumns(more)).orderBy("filename").toLocalIterator()
+    while some := list(islice(files, at_once)):
+        yield some

@@ -14,17 +14,22 @@ LOADED = "loaded"
 SKIPPED = "skipped"
 REJECTED = "rejected"
 
+# A load also keeps one record for each file itself, so that a file without records leaves a trace.
+FILE = "file"
+FILE_COLUMNS = ("file_state", "file_version")
+READ, RELOADED, UNREADABLE, PASSED_OVER = "read", "reloaded", "unreadable", "passed_over"
+
 
 def has_outcome(outcome: str) -> Column:
     return F.col(OUTCOME) == outcome
 
 
 def accepted(records: DataFrame) -> DataFrame:
-    return records.where(has_outcome(LOADED)).drop(OUTCOME)
+    return records.where(has_outcome(LOADED)).drop(OUTCOME, *FILE_COLUMNS)
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    return records.where(has_outcome(REJECTED)).drop(OUTCOME)
+    return records.where(has_outcome(REJECTED)).drop(OUTCOME, *FILE_COLUMNS)
 
 
 def strictly(records: DataFrame) -> DataFrame:
@@ -44,4 +49,5 @@ def outcome_counts() -> list[Column]:
 
 def file_ledger(records: DataFrame) -> DataFrame:
     """One row per file with its number of records of each outcome."""
-    return records.groupBy("filename").agg(*outcome_counts())
+    of_file = (F.max(name).alias(name) for name in FILE_COLUMNS if name in records.columns)
+    return records.groupBy("filename").agg(*outcome_counts(), *of_file)

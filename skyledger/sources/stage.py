@@ -7,11 +7,15 @@ task. So each file is read in the way that suits it:
 * a **large** file is read in input splits, each of which numbers its own lines and adds the line
   count of the splits before it, taken in a first pass;
 * a **packed** file, such as gzip, can only be read by one task, which numbers the lines and then
-  deals them out to be parsed.
+  deals them out to be parsed;
+* an **awkward** file, whose name Spark's readers hide or refuse, is opened by PyArrow in a task.
+
+All four give the same text and numbers. A byte-order mark at the start of a file is not text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property, reduce
 
@@ -25,28 +29,42 @@ from skyledger.operators.columns import computed_once
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.session import configure, materialize
 from skyledger.sources.filesystem import Location, escape_glob
-from skyledger.sources.listing import can_reach, find_files, list_files
+from skyledger.sources.listing import can_reach, find_files, list_files, read_text, unreadable_files
 
 FILES_PER_BATCH = 100_000
 
 # Some of a stage's files: the size in bytes by file name.
 FileSizes = Mapping[str, int]
 
+# Patterns for ``Stage.pass_over``: Hadoop's checksum files, and uploads that are still under way.
+CHECKSUM_FILES = r"(^|/)\.[^/]*\.crc$"
+UPLOAD_TEMPORARIES = r"(^|/)[._]|\._COPYING_(/|$)"
+
+_AWKWARD = f"{UPLOAD_TEMPORARIES}|:"
 _PACKED = ("gz", "gzip", "deflate", "lz4", "snappy", "zst", "zstd")
+_BYTE_ORDER_MARK = "\ufeff"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _SPLIT = ["filename", "split_start", "split_length"]
+_CHANGED = "a file or its input splits changed while it was being read"
 
 
 class Stage:
     """The files under ``root``, at any depth. ``filename`` is always relative to ``root``.
 
-    As everywhere in Spark, empty files and names that start with a dot or an underscore are not
-    read. Upload a file under such a name and rename it when it is complete.
+    Every file counts, whatever its size or name, unless that name matches the regular expression
+    ``pass_over``. Those files are not read, and a load says so in its ledger.
     """
 
-    def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = 32 << 20) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        whole_file_bytes: int = 32 << 20,
+        pass_over: str = CHECKSUM_FILES,
+    ) -> None:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.pass_over = pass_over
         self._whole_file_bytes = whole_file_bytes
 
     def listing(self, keep: Column | None = None) -> DataFrame:
@@ -54,32 +72,42 @@ class Stage:
 
         Empty and hidden files are included, except on storage that only Spark can reach.
         """
-        keep = F.lit(True) if keep is None else keep
         if can_reach(self.spark, self.root):
             return list_files(self.spark, self.root, keep)
-        return self.file_names().where(keep)
+        return self._names(self.spark.read).where(F.lit(True) if keep is None else keep)
 
-    def file_names(self) -> DataFrame:
-        """The ``listing`` of the files that Spark would read, made by Spark. None is opened."""
-        return self._names(self.spark.read)
+    def sizes(self, keep: Column | None = None) -> FileSizes:
+        """The files of a ``listing`` that are not passed over, as a choice for ``lines``."""
+        wanted = self.listing(keep).where(~self.is_passed_over())
+        return dict(wanted.select("filename", "size_bytes").collect())
 
-    def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """``file_names`` as a stream: the files already there, then each new one."""
-        return self._names(self._stream_reader(files_per_batch))
+    def is_passed_over(self) -> Column:
+        return F.col("filename").rlike(self.pass_over)
+
+    def arrivals(self) -> DataFrame:
+        """A stream that has a batch whenever files have come, unless all their names are hidden."""
+        # Spark ignores files much older than the newest it has seen, unless told otherwise.
+        return self._names(self.spark.readStream.option("maxFileAge", "36500d"))
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """Name and size of those wanted files that can be read, if possible without any listing."""
+        """The ``listing`` of those wanted files that exist, if possible without listing a folder."""
         if can_reach(self.spark, self.root):
-            return find_files(wanted.where(is_visible()), self.root).where("size_bytes > 0")
-        return self.file_names().join(wanted, "filename", "left_semi").drop("file_last_modified")
-
-    def files(self, chosen: FileSizes | None = None) -> DataFrame:
-        """One row for each file, or each chosen one, with its whole text as ``body``."""
-        files = self._whole(self.spark.read, chosen, F.lit(True))
-        if empty := [name for name, size in (chosen or {}).items() if size == 0]:
-            unread = self.spark.createDataFrame(pa.table({"filename": empty}))
-            return files.union(unread.select("filename", F.lit(None), F.lit("")))
-        return files
+            return find_files(wanted, self.root)
+        return self.listing().join(wanted, "filename", "left_semi")
+
+    def unreadable(self, chosen: FileSizes) -> set[str]:
+        """The chosen files that cannot be opened or unpacked, as far as that can be found out."""
+        if not can_reach(self.spark, self.root):
+            return set()
+        return {name for (name,) in unreadable_files(self._named(chosen), self.root).collect()}
+
+    def files(self, chosen: FileSizes) -> DataFrame:
+        """One row for each chosen file, with its whole text as ``body``."""
+        unseen = {name for name, size in chosen.items() if size == 0 or re.search(_AWKWARD, name)}
+        files = self._whole(chosen.keys() - unseen)
+        if not unseen:
+            return files
+        return files.union(read_text(self._named(unseen), self.root, whole=True).drop("line_number"))
 
     def lines(self, chosen: FileSizes | None = None) -> DataFrame:
         """One row per line: ``filename``, ``line_number``, ``file_last_modified``, ``line_text``.
@@ -89,49 +117,62 @@ class Stage:
         """
         return self._all_lines() if chosen is None else self._chosen_lines(chosen)
 
-    def line_stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """``lines`` as a stream, for jobs that need the order of lines but not their lineage.
-
-        In a file read in several splits, ``line_number`` ascends but jumps ahead at each split.
-        """
-        small = self._whole(self._stream_reader(files_per_batch), None, self._is_small())
-        others = self._splits(self._stream_reader(files_per_batch), None, ~self._is_small())
-        ordered = _numbered(_with_place_in_split(others), F.col("split_start"))
-        return _small_file_lines(small).union(ordered)
-
     def _all_lines(self) -> DataFrame:
-        small = self._whole(self.spark.read, None, self._is_small())
-        others = self._splits(self.spark.read, None, ~self._is_small())
-        is_packed = _is_packed(F.col("filename"))
-        packed, large = others.where(is_packed), others.where(~is_packed)
-        large_lines = _large_file_lines(large, _lines_before_splits(large))
-        return _small_file_lines(small).union(_packed_file_lines(packed)).union(large_lines)
+        """Plans only the ways that some file needs."""
+        listed = self.listing().withColumn("way", self._way(F.col("size_bytes")))
+        ways = {way for (way,) in listed.select("way").distinct().collect()}
+        way = self._way(F.col("_metadata.file_size"), self._lineage[0])
+        parts = [_small_file_lines(self._whole(None, way == "small"))]
+        if "packed" in ways:
+            placed = _with_place_in_split(self._splits(None, way == "packed"))
+            parts.append(_dealt_out(_numbered(placed, F.lit(0))))
+        if "large" in ways:
+            splits = self._splits(None, way == "large")
+            placed = _with_place_in_split(splits).join(_lines_before_splits(splits), _SPLIT, "left")
+            parts.append(_numbered(placed, F.coalesce("lines_before", F.raise_error(_CHANGED))))
+        if "awkward" in ways:
+            parts.append(_dealt_out(read_text(listed.where("way = 'awkward'"), self.root)))
+        return reduce(DataFrame.union, parts)
 
     def _chosen_lines(self, chosen: FileSizes) -> DataFrame:
-        """Plans only the ways that are needed, and counts first so that no text is shuffled."""
-        packed = {name for name in chosen if name.rpartition(".")[2] in _PACKED}
-        large = {name for name, size in chosen.items() if size > self._whole_file_bytes} - packed
-        small, everything = chosen.keys() - packed - large, F.lit(True)
-        parts = [_small_file_lines(self._whole(self.spark.read, small, everything))]
+        """Counts first, so that text is neither shuffled nor sent to Python to be numbered."""
+        names = {name for name, size in chosen.items() if size > 0}
+        awkward = {name for name in names if re.search(_AWKWARD, name)}
+        packed = {name for name in names - awkward if name.rpartition(".")[2] in _PACKED}
+        large = {name for name in names - awkward - packed if chosen[name] > self._whole_file_bytes}
+        parts = [_small_file_lines(self._whole(names - awkward - packed - large))]
         if packed:
-            parts.append(_packed_file_lines(self._splits(self.spark.read, packed, everything)))
+            parts.append(_dealt_out(_counted_lines(self._splits(packed))))
         if large:
-            splits = self._splits(self.spark.read, large, everything)
-            offsets = broadcast_if_small(materialize(_lines_before_splits(splits)))
-            parts.append(_large_file_lines(splits, offsets))
+            parts.append(_counted_lines(self._splits(large)))
+        if awkward:
+            parts.append(_dealt_out(read_text(self._named(awkward), self.root)))
         return reduce(DataFrame.union, parts)
 
+    def _way(self, size: Column, filename: Column | None = None) -> Column:
+        filename = F.col("filename") if filename is None else filename
+        return (
+            F.when(filename.rlike(self.pass_over), "none")
+            .when(filename.rlike(_AWKWARD), "awkward")
+            .when(F.substring_index(filename, ".", -1).isin(*_PACKED), "packed")
+            .when(size > self._whole_file_bytes, "large")
+            .otherwise("small")
+        )
+
+    def _named(self, names: Iterable[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"filename": sorted(names)}), "filename string")
+
     def _names(self, reader) -> DataFrame:
         scan = self._open(reader.format("binaryFile").schema(_BINARY_FILE), None)
         filename, modified = self._lineage
         return scan.select(filename, F.col("length").alias("size_bytes"), modified)
 
-    def _whole(self, reader, names: Iterable[str] | None, wanted: Column) -> DataFrame:
-        scan = self._open(reader.format("text").option("wholetext", True), names)
+    def _whole(self, names: Iterable[str] | None, wanted: Column | str = "true") -> DataFrame:
+        scan = self._open(self.spark.read.format("text").option("wholetext", True), names)
         return scan.where(wanted).select(*self._lineage, F.col("value").alias("body"))
 
-    def _splits(self, reader, names: Iterable[str] | None, wanted: Column) -> DataFrame:
-        scan = self._open(reader.format("text").option("lineSep", "\n"), names)
+    def _splits(self, names: Iterable[str] | None, wanted: Column | str = "true") -> DataFrame:
+        scan = self._open(self.spark.read.format("text").option("lineSep", "\n"), names)
         return scan.where(wanted).select(
             *self._lineage,
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -145,15 +186,6 @@ class Stage:
             return reader.load(escape_glob(self.root))
         return reader.load([escape_glob(f"{self.root}/{name}") for name in sorted(names)])
 
-    def _stream_reader(self, files_per_batch: int):
-        # Spark ignores files much older than the newest it has seen, unless told otherwise.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-
-    def _is_small(self) -> Column:
-        file = F.col("_metadata")
-        return (file["file_size"] <= self._whole_file_bytes) & ~_is_packed(file["file_name"])
-
     @cached_property
     def _lineage(self) -> tuple[Column, Column]:
         """The path below the root and the file's time. Spark reports a URI, where + is no space."""
@@ -165,39 +197,35 @@ class Stage:
         )
 
 
-def is_visible() -> Column:
-    """Whether no part of ``filename`` is hidden, which also rules out leaving a stage by ``..``."""
-    return ~F.col("filename").rlike("(^|/)[._]")
-
-
-def _is_packed(filename: Column) -> Column:
-    return F.substring_index(filename, ".", -1).isin(*_PACKED)
-
-
 def _small_file_lines(files: DataFrame) -> DataFrame:
     pieces = F.col("pieces")
     # The break that ends the last line starts no further one.
     line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
     placed = F.posexplode(F.slice(pieces, 1, line_count)).alias("place", "line_text")
-    lines = files.withColumn("pieces", F.split("body", "\n")).select("*", placed)
+    body = F.col("body")
+    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    lines = files.withColumn("pieces", F.split(text, "\n")).select("*", placed)
     return _numbered(lines, F.lit(0))
 
 
-def _packed_file_lines(splits: DataFrame) -> DataFrame:
-    lines = _numbered(_with_place_in_split(splits), F.lit(0))
+def _dealt_out(lines: DataFrame) -> DataFrame:
     return lines.hint("rebalance", "filename", "line_number")
 
 
-def _large_file_lines(splits: DataFrame, offsets: DataFrame) -> DataFrame:
-    changed = F.raise_error(F.lit("a file or its input splits changed while it was being read"))
-    placed = _with_place_in_split(splits).join(offsets, _SPLIT, "left")
-    return _numbered(placed, F.coalesce("lines_before", changed))
+def _counted_lines(splits: DataFrame) -> DataFrame:
+    """Number lines by their task's row counter. A first pass notes where each split starts in it."""
+    counted = splits.withColumn("counter", F.monotonically_increasing_id() % (1 << 33))
+    offsets = materialize(_lines_before_splits(counted, F.min("counter").alias("first")))
+    placed = counted.join(broadcast_if_small(offsets), _SPLIT, "left")
+    placed = placed.withColumn("place", F.col("counter") - F.col("first"))
+    as_counted = F.when(F.col("place").between(0, F.col("count") - 1), F.col("lines_before"))
+    return _numbered(placed, as_counted.otherwise(F.raise_error(_CHANGED)))
 
 
-def _lines_before_splits(splits: DataFrame) -> DataFrame:
+def _lines_before_splits(splits: DataFrame, *more: Column) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("filename").orderBy("split_start"))
-    counts = splits.groupBy(*_SPLIT).count()
-    return counts.select(*_SPLIT, (so_far - F.col("count")).alias("lines_before"))
+    counts = splits.groupBy(*_SPLIT).agg(F.count("*").alias("count"), *more)
+    return counts.withColumn("lines_before", so_far - F.col("count"))
 
 
 def _numbered(placed: DataFrame, lines_before: Column) -> DataFrame:
@@ -208,7 +236,7 @@ def _numbered(placed: DataFrame, lines_before: Column) -> DataFrame:
 def _with_place_in_split(splits: DataFrame) -> DataFrame:
     """Add ``place``, counting each split's lines from 0 in the order they are read.
 
-    ``monotonically_increasing_id`` would keep every later filter from reaching the file listing.
+    In a view, the row counter that loads use would keep every filter from reaching the listing.
     Here the text passes through the counter, so a filter on the text stays above it, while a
     filter on the file, which removes only whole splits, is still pushed down.
     """

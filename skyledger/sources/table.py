@@ -34,9 +34,8 @@ Progress = Mapping[str, int]
 STORED_FILE = "stored_file"
 _WRITE = "write_id"
 
-# Every batch of a stream leaves small files. They are merged once in this many commits.
-TIDY_EVERY = 100
-SMALL_FILE_BYTES = 16 << 20
+# The progress of a stream is its batch number, under this prefix and the id of its checkpoint.
+STREAM = "stream "
 
 
 @dataclasses.dataclass(frozen=True)
@@ -93,8 +92,15 @@ class Table:
         return head.progress.get(source) if (head := self._latest()) else None
 
     def has_applied(self, progress: Progress | None) -> bool:
-        """Whether the work that ``progress`` stands for is in the table already."""
+        """Whether the work that ``progress`` stands for is in the table already.
+
+        Batch numbers mean nothing under another checkpoint, so a second stream is refused.
+        """
         reached = head.progress if (head := self._latest()) else {}
+        if len({name for name in (*reached, *(progress or ())) if name.startswith(STREAM)}) > 1:
+            raise RuntimeError(
+                f"{self.path} was filled under another checkpoint; restore it or use a new path"
+            )
         return bool(progress) and all(reached.get(name, -1) >= n for name, n in progress.items())
 
     def read(self) -> DataFrame:
@@ -117,7 +123,7 @@ class Table:
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
         head = self._head()
-        return self._scan(head, files).select(*head.schema.names)
+        return head.layout.shown(self._scan(head, files), head.schema)
 
     def appended_files(self, after: int, until: int) -> list[str]:
         """What the commits after one version and up to another appended, for ``read_files``."""
@@ -133,9 +139,9 @@ class Table:
         if self.version == 0:
             self._publish(self._fresh(schema))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Create the table from ``rows``, or replace its columns, rows and progress."""
-        fresh = self._fresh(rows.schema)
+        fresh = dataclasses.replace(self._fresh(rows.schema), progress=dict(progress or {}))
         self._publish(dataclasses.replace(fresh, paths=self._write(fresh, rows)))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -146,7 +152,6 @@ class Table:
         if not self.has_applied(progress):
             added = self._write(head, rows.toDF(*head.schema.names))
             self._publish(head.followed_by(head.paths + added, progress, added))
-            self._tidy()
 
     def insert_values(self, rows: Sequence[tuple], columns: Sequence[str] | None = None) -> None:
         """Append literal rows. Columns may be left out, as null, only if the others are named."""
@@ -171,7 +176,6 @@ class Table:
             raise RuntimeError(f"{self.path} was rewritten by someone else")
         staying = [path for path in paths if path not in leaving]
         self._publish(head.followed_by(staying + self._write(head, rows), progress))
-        self._tidy()
 
     def recluster(self) -> None:
         """Rewrite all rows as one write. Until that is done, readers see the old files."""
@@ -190,14 +194,6 @@ class Table:
         used = {path.partition("/")[0] for path in self._head().paths}
         return [self._data.child(name).uri for name in self._data.names() if name not in used]
 
-    def _tidy(self) -> None:
-        head = self._head()
-        if head.version % TIDY_EVERY == 0:
-            lister = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            files = lister.load(self._uris(head.paths)).where(F.col("length") < SMALL_FILE_BYTES)
-            small = [file for (file,) in files.select(_stored_file()).collect()]
-            self.swap_files(small, self.read_files(small).hint("rebalance"))
-
     def _scan(self, commit: _Commit, paths: Iterable[str]) -> DataFrame:
         stored = commit.layout.stored_schema(commit.schema).add(_WRITE, "string")
         uris = self._uris(paths)

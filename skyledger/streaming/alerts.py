@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.operators.merge import insert_new, upsert
+from skyledger.operators.merge import insert_new, read_matching, read_since, replace_groups, upsert
 from skyledger.plans.alerts.checks import Alert, breach_sightings, fired_checks
 from skyledger.plans.alerts.messages import Destination, outgoing_messages
 from skyledger.plans.costs.consumers import budget_crossings, credits_per_instant
 from skyledger.plans.costs.spend import Plan, credit_usage
+from skyledger.session import materialize
+from skyledger.sources.changes import ChangeFeed
 from skyledger.sources.table import Progress, Table
 from skyledger.streaming.job import StreamJob
-from skyledger.streaming.summary import Summary
 
 
 def threshold_checks(values: DataFrame, alert: Alert, path: str) -> StreamJob:
@@ -45,11 +46,47 @@ def outbox(
 def budget_alerts(
     metering: DataFrame, services: DataFrame, plan: Plan, percents: Sequence[int], path: str
 ) -> StreamJob:
-    """Record when each consumer used up each share of its budget. Late usage can move that time."""
-    crossings = partial(budget_crossings, plan=plan, percents=percents)
-    summary = Summary(metering.sparkSession, path, ["consumer"], "consumer", crossings)
+    """Record when each consumer used up each share of its budget. Late usage can move that time.
+
+    Each consumer's total is kept with its levels. A batch therefore reopens only the usage since
+    its own earliest record: what came before that is the total less the rest.
+    """
+    instants = Table(metering.sparkSession, f"{path}/instants", cluster_by="start_time")
+    levels = Table(metering.sparkSession, f"{path}/levels", cluster_by="consumer")
+    level, credits = ["consumer", "budget_percent"], F.sum("credits_used").cast("decimal(30,9)")
+
+    def reopen(new: DataFrame, progress: Progress) -> None:
+        added = new.groupBy("consumer").agg(F.min("start_time").alias("since"), credits.alias("new"))
+        added = materialize(added)
+        totals, standing = added.withColumn("total", F.col("new")), None
+        if levels.version:
+            stored = materialize(read_matching(levels, added.select("consumer")))
+            before = stored.groupBy("consumer").agg(F.max("total").alias("before"))
+            total = (F.col("new") + F.coalesce("before", F.lit(0))).cast("decimal(30,9)")
+            totals = materialize(added.join(before, "consumer", "left").withColumn("total", total))
+            standing = stored.join(added, "consumer").where("reached_at < since")
+
+        recent = read_since(instants, added.select("since")).join(totals, "consumer")
+        recent = materialize(recent.where("start_time >= since"))
+        carried = recent.groupBy("consumer", "since").agg(F.max("total") - credits)
+        usage = recent.select("consumer", "start_time", "credits_used").union(carried)
+        crossings = budget_crossings(usage, plan, percents)
+        if standing is not None:
+            standing = standing.select(*crossings.columns)
+            crossings = crossings.join(standing, level, "left_anti").union(standing)
+
+        every_level = F.explode(F.lit(list(percents)).cast("array<long>")).alias("budget_percent")
+        rows = totals.select("consumer", every_level, "total").join(crossings, level, "left")
+        if levels.version:
+            replace_groups(levels, added.select("consumer"), rows, progress)
+        else:
+            levels.append(rows, progress)
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        summary.add(credits_per_instant(batch), progress)
+        instants.append(credits_per_instant(batch), progress)
+        ChangeFeed("instants", instants, levels).consume(reopen)
+
+    def read() -> DataFrame:
+        return levels.read().where("reached_at IS NOT NULL").drop("total")
 
-    return StreamJob(credit_usage(metering, services, plan), apply, summary.read, path)
+    return StreamJob(credit_usage(metering, services, plan), apply, read, path)

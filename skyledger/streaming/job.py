@@ -3,11 +3,13 @@
 Feed files can be days late and results must still be exact, which rules out a watermark, and
 without one Spark's state store would grow for ever. The jobs therefore keep their state in stored
 tables: each batch is reduced and folded into the files that it touches, in a commit that also
-records the batch's number. A batch replayed after a crash is recognised by it and left out.
+records the batch's number and the checkpoint's id. A batch replayed after a crash is recognised by
+them and left out, and a table refuses batches from any other checkpoint.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.session import scratch_scope
 from skyledger.sources.filesystem import Location
-from skyledger.sources.table import Progress
+from skyledger.sources.table import STREAM, Progress
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,8 @@ class StreamJob:
     """A stream, what to do with each batch of it, and how to ``read`` the result so far.
 
     The job's checkpoint lies under ``path``. To resume a job, make it again with the same path.
+    A job that ``looks_around`` finds work that its stream does not show, so ``catch_up`` applies it
+    even without a batch.
     """
 
     stream: DataFrame
@@ -31,22 +35,29 @@ class StreamJob:
     read: Callable[[], DataFrame]
     path: str
     every: str = "1 minute"
+    looks_around: bool = False
 
     def catch_up(self) -> None:
         """Process everything that is waiting, then stop. Afterwards the job's tables exist."""
+        commits = self._checkpoint().child("commits")
+        done_before = commits.last_name("[0-9]*") if self.looks_around else None
         self._writer().trigger(availableNow=True).start().awaitTermination()
-        spark = self.stream.sparkSession
-        if Location(spark, f"{self.path}/checkpoint/commits").last_name("[0-9]*") is None:
-            self.apply(spark.createDataFrame([], self.stream.schema), {})
+        if commits.last_name("[0-9]*") == done_before:
+            with scratch_scope():
+                self.apply(self.stream.sparkSession.createDataFrame([], self.stream.schema), {})
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Keep running, and look for new data at this interval."""
         return self._writer().trigger(processingTime=every or self.every).start()
 
+    def _checkpoint(self) -> Location:
+        return Location(self.stream.sparkSession, f"{self.path}/checkpoint")
+
     def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = self.stream.writeStream.option("checkpointLocation", self._checkpoint().uri)
         return writer.foreachBatch(self._apply_batch)
 
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
+        checkpoint_id = json.loads(self._checkpoint().child("metadata").read_text())["id"]
         with scratch_scope():
-            self.apply(batch, {"batch": number})
+            self.apply(batch, {STREAM + checkpoint_id: number})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,10 @@ from skyledger.plans.costs.spend import Plan
 from skyledger.plans.feeds.conform import each_feed, observations, sightings
 from skyledger.plans.feeds.layout import FEEDS, FLAT, Feed
 from skyledger.plans.registry.queries import read_master
-from skyledger.sources.inputs import stream_input
+from skyledger.sources.inputs import ONE_BATCH, stream_input
 from skyledger.streaming import alerts, ingest, traffic
 from skyledger.streaming.job import StreamJob
+from skyledger.streaming.monitor import AlertMonitor
 
 
 def read_arriving(
@@ -81,6 +82,22 @@ def notification_outbox(
     return alerts.outbox(values, alert, destinations or standard_destinations(alert), path)
 
 
+def alert_monitor_run(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    alert: Alert = STANDARD_ALERT,
+    armed_at: datetime | None = None,
+    until: datetime | None = None,
+    delivered_within: timedelta = timedelta(minutes=1),
+) -> StreamJob:
+    """Check every minute, keep a history of quiet and fired checks, and fill the outbox."""
+    monitor = AlertMonitor(spark, path, alert, standard_destinations(alert), armed_at, until)
+    # A backlog goes into one batch, or the clock would close checks before their readings are read.
+    values = stream_input(spark, data_dir, "monitored_values", bytes_per_batch=ONE_BATCH)
+    return monitor.job(values, delivered_within)
+
+
 def stream_budget_alerts(
     spark: SparkSession,
     data_dir: str,

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import normalize_id
 from skyledger.functions.times import EPOCH, day_of, floor_time, moment, time_slot
-from skyledger.operators.merge import insert_new, upsert
+from skyledger.operators.merge import insert_new, read_since, replace_groups, upsert
 from skyledger.operators.sequences import merge_runs
 from skyledger.plans.feeds.conform import POSITION_COLUMNS
 from skyledger.plans.ownership.fleets import registered_names
 from skyledger.plans.tracks.points import PRECEDENCE, candidate_points
+from skyledger.session import materialize
 from skyledger.sources.changes import ChangeFeed
 from skyledger.sources.table import Progress, Table
 from skyledger.streaming.job import StreamJob
@@ -134,11 +135,12 @@ def emergency_episodes(observations: DataFrame, path: str, ending_gap: timedelta
     """Keep one record per run of an aircraft's emergency reports with gaps under ``ending_gap``.
 
     Reports not seen before are merged with the stored episodes as spans of time, so a late report
-    can extend an episode or join two without the older reports being read again.
+    can extend an episode or join two without the older reports being read again. Episodes that
+    ended well before a batch's earliest report are not read either.
     """
     spark, keys, time = observations.sparkSession, ["aircraft_hex", "aircraft_squawk"], "record_ts"
     reports = Table(spark, f"{path}/reports", cluster_by=time)
-    episodes = Table(spark, f"{path}/episodes", cluster_by="aircraft_hex")
+    episodes = Table(spark, f"{path}/episodes", cluster_by="end_ts")
     stream = (
         observations.where(F.col("aircraft_squawk").isin(*EMERGENCY_SQUAWKS))
         .withColumn("aircraft_hex", normalize_id(F.col("aircraft_hex")))
@@ -157,7 +159,19 @@ def emergency_episodes(observations: DataFrame, path: str, ending_gap: timedelta
             F.max(time).alias("end_ts"),
             F.count("*").alias("report_count"),
         )
-        upsert(episodes, spans.drop("slot"), keys, join_up, progress)
+        spans = materialize(spans.drop("slot"))
+        if not episodes.has_data():
+            episodes.append(join_up(spans), progress)
+            return
+        reach = spans.groupBy(*keys).agg(
+            (F.min("start_ts") - F.lit(ending_gap)).alias("earliest"),
+            (F.max("end_ts") + F.lit(ending_gap)).alias("latest"),
+        )
+        recent = read_since(episodes, reach.select("earliest")).join(reach, keys)
+        touched = recent.where("end_ts > earliest AND start_ts < latest").drop("earliest", "latest")
+        touched = materialize(touched)
+        merged = join_up(touched.unionByName(spans))
+        replace_groups(episodes, touched.select(*keys, "end_ts"), merged, progress)
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         insert_new(reports, batch, progress)

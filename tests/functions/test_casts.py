@@ -56,6 +56,8 @@ def test_times_come_from_epoch_seconds_or_iso_text(check):
         "2021-03-14T02:30Z": datetime(2021, 3, 14, 2, 30),
         "2021-03-14T02:30": datetime(2021, 3, 14, 2, 30),
         "2021-03-14T02:30:00.25-07:30": datetime(2021, 3, 14, 10, 0, 0, 250_000),
+        "20210317T010203Z": datetime(2021, 3, 17, 1, 2, 3),
+        "2021-03-17T01:02:03,5Z": datetime(2021, 3, 17, 1, 2, 3, 500_000),
         "2021-03-14T02:30:00+0100": datetime(2021, 3, 14, 1, 30),
     }
     check(casts.to_utc_time, dict.fromkeys(junk + out_of_range) | times)

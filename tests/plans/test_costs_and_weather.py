@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from skyledger.functions.times import utc_now
 from skyledger.plans.costs import queries as costs
 from skyledger.plans.costs.spend import Plan
 from skyledger.plans.weather import queries as weather
@@ -76,7 +77,7 @@ def test_a_forecast_counts_idle_months_and_stays_above_zero(spark, usage):
 
 def test_the_march_lookup_is_pushed_into_the_scan_and_sorted(spark, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "1000")
-    march = weather.weather_last_march(spark, data_dir("sf0.01"))
+    march = weather.weather_last_march(spark, data_dir("sf0.01"), as_of=date(2023, 6, 1))
     plan = executed_plan(march)
     assert "EqualTo(country,GB)" in plan and "LessThanOrEqual(date_valid_std,2022-03-31)" in plan
     days = [row.date_valid_std for row in march.collect()]
@@ -96,3 +97,9 @@ def test_site_weather_ignores_values_that_are_not_finite(spark):
         ("flat", day, 1.0, 15.0, None),
         ("other", day, None, None, None),
     ]
+
+
+def test_last_march_goes_by_today_unless_told_otherwise(spark, tmp_path):
+    days = [date(utc_now().year - back, 3, 9) for back in (0, 1, 2)]
+    add_input(tmp_path, "weather_history", [("ZQ4 7XZ", "GB", day) for day in days])
+    assert rows_of(weather.weather_last_march(spark, str(tmp_path)), "date_valid_std") == [(days[1],)]

@@ -42,6 +42,18 @@ def test_flat_documents_become_typed_positions(spark):
     ]
 
 
+def test_only_a_json_number_may_have_an_exponent(spark):
+    texts = [
+        '{"gs": "1.0E3", "heading": 1.0E3, "clock": "1.6E9", "hexid": "1.0E3"}',
+        '{"gs": "1e3", "heading": 12E345, "clock": 1.615689E9, "hexid": 12E345}',
+    ]
+    columns = ("aircraft_gs", "aircraft_nav_heading", "record_ts", "aircraft_hex")
+    assert rows_of(conform(FLAT, lines(spark, texts)), *columns) == [
+        (None, 1000, None, "1.0E3"),
+        (None, None, at(0), "12E345"),
+    ]
+
+
 def test_the_nested_altitude_also_tells_air_from_ground(spark):
     altitudes = ["ground", "GROUND", 1200, "-25", 0, 0.4, None]
     snapshot = {"now": epoch(0), "aircraft": [*({"alt_baro": a} for a in altitudes), None]}
@@ -80,11 +92,35 @@ def test_a_bulk_load_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_p
         (UNDATED, 1, None, None): 1,
     }
     assert bag(target.quarantine(), "file_row_number", "v") == {(3, '{"cut'): 1, (1, "junk"): 1}
-    assert bag(target.ledger()) == Counter(
+    assert bag(target.ledger().drop("file_state", "file_version")) == Counter(
         [(DATED, 2, 1, 1), (UNDATED, 1, 0, 0), ("flat-0001/junk.json", 0, 0, 1)]
     )
 
 
+def test_no_name_size_or_damage_keeps_a_file_out_of_the_ledger(spark, tmp_path):
+    for name in ("good.json", "_x.json", "12:30.json", "a.partial", "cut.json.gz"):
+        write_file(tmp_path / "in", name, json_lines({}))
+    write_file(tmp_path / "in", "empty.json", "")
+    # Made-up damage: this is no gzip stream.
+    (tmp_path / "in/cut.json.gz").write_bytes(b"\x1f\x8b but then text")
+    stage = Stage(spark, str(tmp_path / "in"), pass_over=r"\.partial$")
+    target = LoadTarget(spark, str(tmp_path / "raw"))
+    for _ in range(2):
+        raw.bulk_load(FLAT, stage, target)
+    assert bag(target.ledger(), "filename", "loaded_rows", "file_state") == Counter(
+        [(name, 1, "read") for name in ("good.json", "_x.json", "12:30.json")]
+        + [("empty.json", 0, "read"), ("a.partial", 0, "passed_over")]
+        + [("cut.json.gz", 0, "unreadable")]
+    )
+
+
+def test_reading_a_day_follows_only_the_folders_on_the_way(spark):
+    folders = ["flat-0001/", "flat-0001/year=2021/", DATED[:-6], DATED]
+    others = ["flat-0001/year=2020/", "flat-0001/year=2021/month=11/", DATED[:-8] + "8/"]
+    names = frame(spark, zip(folders + others), "filename string")
+    assert rows_of(names.where(FLAT.leads_to(date(2021, 12, 7)))) == list(zip(folders))
+
+
 def test_an_external_view_opens_one_day_and_shows_new_files_on_refresh(spark, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
     for name in (DATED, UNDATED, DATED.replace("day=07", "day=08")):

@@ -19,8 +19,8 @@ def test_the_order_ledger_accounts_for_every_file(spark, tmp_path):
     target = LoadTarget(spark, str(tmp_path / "orders"))
     for _ in range(2):
         details.bulk_load(Stage(spark, str(tmp_path / "in")), target)
-    assert bag(target.ledger()) == Counter(
-        [("full", 2, 0, 0), ("no details", 0, 1, 0), ("no bytes", 0, 0, 1)]
+    assert bag(target.ledger().drop("file_state", "file_version")) == Counter(
+        [("full", 2, 0, 0), ("no details", 0, 1, 0), ("no bytes", 0, 0, 1), (".uploading", 0, 0, 1)]
     )
 
 

@@ -1,28 +1,33 @@
 """The owners and addresses in here are made up for the tests."""
 
+import random
 from collections import Counter, defaultdict
+from datetime import date
+from math import comb
 
 import pytest
 
 from skyledger.plans.registry import audit, owners, queries, tables
 from skyledger.plans.registry.current import CurrentRegistrations
+from skyledger.plans.registry.history import RegistrationHistory
 from skyledger.plans.registry.resolution import resolve_owners
 from skyledger.sources.outcomes import rejected
 from skyledger.sources.stage import Stage
-from tests.builders import bag, frame, registry_part, rows_of, write_file
+from tests.builders import bag, csv_line, frame, lines, registry_part, rows_of, write_file
 from tests.comparison import data_dir
 
 
 def test_a_load_replaces_the_table_and_quarantines_bad_lines(spark, tmp_path):
     write_file(tmp_path / "in", "a.txt.gz", "﻿CODE\n00401 ,MAKER ,M,1,0230.5,\n\nX,,,many\n")
-    write_file(tmp_path / "in", "b.txt.gz", "CODE\nshort\n")
     table = tables.registry_table(spark, str(tmp_path / "engine"))
-    for _ in range(2):
+    for text in ("CODE\nan earlier snapshot\n", "CODE\nshort\n", "CODE\nshort\n"):
+        write_file(tmp_path / "in", "b.txt.gz", text)
         loaded = tables.load("engine", Stage(spark, str(tmp_path / "in")), table)
 
     assert bag(loaded) == {("00401", "MAKER", "M", 1, 231, None): 1, ("short", *[None] * 5): 1}
     quarantine = rows_of(rejected(table.read()), "filename", "line_number", "line_text")
     assert quarantine == [("a.txt.gz", 4, "X,,,many")]
+    assert table.version == 2
 
 
 def test_padded_hex_codes_fail_the_check(spark):
@@ -46,6 +51,26 @@ def test_merging_keeps_the_newest_whole_row_and_can_be_repeated(spark, tmp_path)
         )
 
 
+def test_a_back_dated_filing_turns_a_renewal_into_a_new_version(spark, tmp_path):
+    def records(*rows):
+        fields = ("n_number", "last_action_date", "name")
+        texts = [csv_line("master", **dict(zip(fields, row))) for row in rows]
+        return tables.classify("master", lines(spark, ["header", *texts]))
+
+    history = RegistrationHistory(spark, str(tmp_path))
+    master = [("1", 20200101, "A"), ("1", 20200301, "A"), ("2", 20200101), ("3", 20200101, "OLD")]
+    history.merge(records(*master, ("4", None, "UNDATED")), are_filings=False)
+    filings = [("3", 20200101, "NEW"), ("1", 20200201, "B"), ("2", 20210101), ("5", "someday")]
+    for _ in range(2):
+        history.merge(records(*filings), are_filings=True)
+    january, february, march = (date(2020, month, 1) for month in (1, 2, 3))
+    assert bag(history.read().drop("street", "zip_code")) == Counter(
+        [("1", january, february, "A"), ("1", february, march, "B"), ("1", march, None, "A")]
+        + [("2", january, None, None), ("3", january, None, "NEW")]
+    )
+    assert rows_of(history.quarantine(), "line_number") == [(5,)]
+
+
 def test_only_sharing_a_row_links_owners(spark):
     master = [
         {"name": "C", "other_names_3": "B", "mode_s_hex_code": "H1"},
@@ -69,6 +94,12 @@ REAL_OWNERS = [
         ("BLUE HERON AIR CARGO INC", "9 NEW OFFICE AVE", "99999"),
         (None, "9 NEW OFFICE AVE", "99999"),
     ],
+    [("BLUE HERON AIR CARGO INC", "8 OTHER COAST RD", "88888")],
+    [("HENDERSON MARK A", "1 HOME ST", "10101")],
+    [("HENDERSON MARY B", "1 HOME ST", "10101")],
+    [("HENDERSON MARY A", "1 HOME ST", "10101")],
+    [("QUILL MARA J", "1 HOME ST", "10101"), ("MARA J QUILL", "1 HOME ST", "10101")],
+    [("ACME AIR CARGO", "1 HOME ST", "10101"), ("ACME AIR CARGO INC", "1 HOME ST", "10101")],
     [("QUILL MARA", "2 ELM LN", "22222"), ("QUILL MARA", "7 OAK LN", "22222")],
     [("QUILL MARA", "3 FAR AWAY RD", "33333"), ("QUILL MARA", "3 FAR AWAY RD", None)],
     [("QUILL MARA", None, None)],
@@ -87,6 +118,8 @@ def test_records_resolve_to_their_real_owners(spark):
         dict(zip(("name", "street", "zip_code"), row), mode_s_hex_code=f"H{max(n, 1)}")
         for n, row in enumerate(records)
     ]
+    # The company took an aircraft along to its new office.
+    master[0]["n_number"] = master[4]["n_number"] = "1MOVED"
     resolved = sorted(resolve_owners(registry_part(spark, "master", master)).collect())
     found = defaultdict(list)
     for row in resolved:
@@ -97,6 +130,46 @@ def test_records_resolve_to_their_real_owners(spark):
     assert resolved[5][-4:] == ("BLUE HERON AIR CARGO INC", 3, 6, 5)
 
 
+def planted_registry(chance):
+    """(real owner, record) for households and firms with typos, moves, namesakes and relatives."""
+
+    def word(syllables):
+        return "".join(chance.choice("BDFKLMNRSTV") + chance.choice("AEIOU") for _ in range(syllables))
+
+    def address():
+        return {"street": f"{chance.randrange(999)} {word(3)} RD", "zip_code": chance.randrange(400)}
+
+    agent = address()
+    for owner in range(600):
+        is_firm, family, given = owner % 2, word(4), word(3)
+        name = f"{family} AIR {given} INC" if is_firm else f"{family} {given} A"
+        first = {"name": name, "n_number": f"{owner}X"} | (agent if owner % 25 == 0 else address())
+        cut, again = chance.randrange(1, 7), first | {"n_number": f"{owner}Y"}
+        variants = [
+            (owner, first | address()),
+            (owner, again | {"name": name[:cut] + name[cut + 1 :]}),
+            (owner, again | {"name": name[:cut] + name[cut + 1] + name[cut] + name[cut + 2 :]}),
+            (owner, again | {"name": name[:-3] + "L.L.C." if is_firm else f"{given} A {family}"}),
+            (owner, again | {"street": None}),
+            ((owner, "namesake"), first | address() | {"n_number": f"{owner}Z"}),
+            ((owner, "relative"), again | {"name": f"{family} {given[:-1]}Y B"}),
+            ((owner, "buyer"), first | address() | {"name": f"{word(4)} {word(2)}"}),
+        ]
+        yield from [(owner, first), *chance.sample(variants, 3)]
+
+
+def test_pairwise_precision_and_recall_on_a_planted_registry(spark):
+    truth, master = zip(*planted_registry(random.Random(4)))
+    resolved = resolve_owners(registry_part(spark, "master", list(master))).orderBy("line_number")
+    found = rows_of(resolved, "owner_id")
+
+    def pairs(labels):
+        return sum(comb(count, 2) for count in Counter(labels).values())
+
+    right = pairs(zip(truth, found))
+    assert right / pairs(found) >= 0.98 and right / pairs(truth) >= 0.95
+
+
 def test_resolution_keeps_every_record_and_mends_split_fleets(spark):
     folder = data_dir("sf0.01")
     resolved = queries.owner_entity_resolution(spark, folder)

@@ -4,10 +4,12 @@ import json
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from skyledger.plans.orders.details import DETAIL_SCHEMA
 from skyledger.sources.csv_text import classify_csv_lines
 from skyledger.sources.json_text import classify_json_arrays, classify_json_lines, read_objects
-from tests.builders import frame, lines, rows_of
+from tests.builders import bag, frame, lines, rows_of
 
 LOADED = ["{}", ' {"a": [1, {"b": null}]} ', '{"a":1,"a":2}', '{"a":1}\r', '{"fault":1}']
 REJECTED = [
@@ -125,6 +127,14 @@ def test_a_number_longer_than_its_column_is_rounded_exactly(spark):
     assert rows_of(array_records(spark, body), "id", "price") == [expected]
 
 
+def test_an_array_too_large_for_one_variant_loads_exactly(spark):
+    element = F.concat(F.lit('{"PRICE":100000.123456,"NOTE":"'), F.repeat("pad", 10**6), F.lit('"},'))
+    body = F.concat(F.lit("["), F.repeat(element, 140), F.lit("7]")).alias("body")
+    files = spark.range(1).select(F.col("id").cast("string").alias("pad")).select(body)
+    prices = bag(classify_json_arrays(files, DETAIL_SCHEMA), "price", "outcome")
+    assert prices == {(Decimal("100000.123456"), "loaded"): 140, (None, "loaded"): 1}
+
+
 def test_prices_of_any_length_are_rounded_like_decimals(spark):
     chance = random.Random(11)
     prices = [

@@ -4,10 +4,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.sources.stage import Stage
+from skyledger.sources.stage import UPLOAD_TEMPORARIES, Stage
 from tests.builders import T0, at, bag, executed_plan, rows_of, scan_metric, write_file
 
 NAMES = ["s/year=2021/a copy+1.json", "s/[odd]{1}*.json", "s/50%25 é.json", "s/a/b/c/d/e/f/g.gz"]
+NAMES += ["s/_x.json", "s/.folder/y.json.gz", "s/12:30.json"]
 
 
 @pytest.fixture
@@ -28,12 +29,12 @@ def test_lineage_keeps_awkward_names_unescaped(spark, tmp_path):
     assert bag(stage.lines()) == Counter((name, *line) for name in NAMES for line in numbered)
     assert bag(stage.lines(dict.fromkeys(NAMES[1:], 13)), "filename") == Counter(zip(NAMES[1:] * 3))
     assert bag(stage.listing(), "filename") == Counter(zip(NAMES))
-    assert bag(stage.file_names()) == bag(stage.listing())
-    assert bag(stage.find(stage.listing())) == bag(stage.listing(), "filename", "size_bytes")
+    assert bag(stage.find(stage.listing())) == bag(stage.listing())
+    assert bag(stage.files(stage.sizes()), "body") == {("first\n\nthird\n",): len(NAMES)}
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
-def test_line_numbers_do_not_depend_on_how_files_are_split(
+def test_text_and_line_numbers_do_not_depend_on_how_a_file_is_read(
     spark, tmp_path, split_small, whole_file_bytes
 ):
     files = {
@@ -45,20 +46,23 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(
         write_file(tmp_path, name, "\n".join(texts) + "\n")
     write_file(tmp_path, "unended.json", "a\nb")
     files["unended.json"] = ["a", "b"]
+    for name in ("marked.json", "marked.gz", "_marked.json", "_marked.gz"):
+        files[name] = ["{}", "\ufeffinside", *files["long.json"], "last"]
+        write_file(tmp_path, name, "\ufeff" + "\n".join(files[name]))
     expected = [(f, n, text) for f, texts in files.items() for n, text in enumerate(texts, 1)]
 
     stage = Stage(spark, str(tmp_path), whole_file_bytes)
-    for chosen in (None, dict(rows_of(stage.file_names(), "filename", "size_bytes"))):
+    for chosen in (None, stage.sizes()):
         lines = stage.lines(chosen).drop("file_last_modified")
         assert bag(lines) == Counter(expected)
         filtered = lines.where("line_number > 1 AND line_text LIKE '%9%'")
         assert bag(filtered) == Counter(row for row in expected if "9" in row[2])
 
 
-def test_a_load_spreads_a_large_file_over_tasks_without_a_shuffle(spark, tmp_path, split_small):
+def test_a_load_spreads_a_large_file_without_a_shuffle_or_python(spark, tmp_path, split_small):
     write_file(tmp_path, "long.json", "line\n" * 4000)
     lines = Stage(spark, str(tmp_path), whole_file_bytes=100).lines({"long.json": 20_000})
-    assert not re.search(r"\bExchange", executed_plan(lines))
+    assert not re.search(r"\bExchange|Python|Arrow", executed_plan(lines))
     assert len(bag(lines, F.spark_partition_id())) >= 10
 
 
@@ -82,13 +86,8 @@ def test_the_listing_includes_empty_and_hidden_files(spark, tmp_path):
     assert bag(listing) == {("a/empty.json", 0, at(5)): 1, ("_hidden", 2, at(0.25)): 1}
 
 
-def test_the_line_stream_keeps_the_order_of_split_files(spark, tmp_path, split_small):
-    files = {"long.json": [str(n) for n in range(2000)], "short.json": ["a", "b"]}
-    for name, texts in files.items():
-        write_file(tmp_path / "in", name, "\n".join(texts) + "\n")
-    stream = Stage(spark, str(tmp_path / "in"), whole_file_bytes=100).line_stream()
-    writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
-    writer.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
-
-    stored = spark.read.parquet(str(tmp_path / "out")).orderBy("filename", "line_number")
-    assert rows_of(stored, "line_text") == list(zip(files["long.json"] + files["short.json"]))
+def test_upload_temporaries_are_left_out_only_on_request(spark, tmp_path):
+    for name in ("a.json", ".a.json.crc", ".uploading", "b._COPYING_"):
+        write_file(tmp_path, name, "")
+    assert Stage(spark, str(tmp_path)).sizes().keys() == {"a.json", ".uploading", "b._COPYING_"}
+    assert Stage(spark, str(tmp_path), pass_over=UPLOAD_TEMPORARIES).sizes() == {"a.json": 0}

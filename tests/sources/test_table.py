@@ -1,4 +1,5 @@
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
 
@@ -61,6 +62,16 @@ def test_a_commit_is_never_overwritten(spark, tmp_path):
     assert folder.child("1.json").read_text() == "first"
 
 
+def test_of_racing_commits_exactly_one_succeeds(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        for name in map(str, range(25)):
+            attempts = [pool.submit(folder.publish, name, str(writer)) for writer in range(8)]
+            winners = [str(n) for n, attempt in enumerate(attempts) if not attempt.exception()]
+            assert winners == [folder.child(name).read_text()]
+    assert len(folder.names()) == 25
+
+
 def test_a_replayed_append_is_ignored(spark, tmp_path):
     for batch in (0, 0, 1, 1):
         Table(spark, str(tmp_path)).append(spark.range(1), {"batch": batch})
@@ -98,6 +109,21 @@ def test_a_time_range_reads_few_rows(spark, tmp_path, set_conf):
     assert scan_metric(far_apart, "numOutputRows") <= 250
 
 
+def test_a_plain_sql_filter_on_the_time_reads_few_rows(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "24")
+    table = Table(spark, str(tmp_path), cluster_by="time")
+    rows = hours(spark, [*range(2400), None, -17_700_000, 69_000_000])
+    table.replace(rows)
+    set_conf("spark.sql.session.timeZone", "UTC")
+    table.read().createOrReplaceTempView("stored")
+    assert bag(spark.table("stored")) == bag(rows)
+    for day in ("time >= '2021-04-08' AND time < '2021-04-09'", "date(time) = '2021-04-08'"):
+        answer = spark.sql(f"SELECT id FROM stored WHERE {day}")
+        assert bag(answer) == Counter(zip(range(598, 622)))
+        assert scan_metric(answer, "numOutputRows") <= 250
+
+
 def test_a_table_remembers_its_layout(spark, tmp_path):
     Table(spark, str(tmp_path), cluster_by="time").replace(hours(spark, [0]))
     table = Table(spark, str(tmp_path))
@@ -115,11 +141,11 @@ def test_files_that_have_been_rewritten_cannot_be_swapped(spark, tmp_path):
         table.swap_files([file], spark.range(1))
 
 
-def test_small_files_are_merged_without_disturbing_a_consumer(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("skyledger.sources.table.TIDY_EVERY", 5)
+def test_reclustering_merges_small_files_without_disturbing_a_consumer(spark, tmp_path):
     table = Table(spark, str(tmp_path / "source"), cluster_by="time")
     for batch, ids in enumerate([[0], [], [1], [], [2]]):
         table.append(hours(spark, ids), {"batch": batch})
+    table.recluster()
 
     assert len(table.read().inputFiles()) == 1 and len(table.unused_folders()) == 5
     assert table.position("batch") == 4

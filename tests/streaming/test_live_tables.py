@@ -1,14 +1,20 @@
 """Each job gets a first batch and then a late one, on which it crashes at every commit."""
 
 from collections import Counter
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from skyledger.plans.alerts.checks import Alert
+from skyledger.plans.alerts.messages import standard_destinations
+from skyledger.sources.inputs import stream_input
 from skyledger.sql_files import load_sql
 from skyledger.streaming import queries
-from tests.builders import add_input, at, bag, csv_line, epoch, line_rows
+from skyledger.streaming.monitor import AlertMonitor
+from tests.builders import add_input, at, bag, csv_line, epoch, line_rows, rows_of
 from tests.comparison import assert_same_rows, data_dir, run_sql
 
 
@@ -105,6 +111,46 @@ def test_a_check_is_recorded_once_with_all_its_breaches(follow):
     assert bag(fired) == Counter([(at(60), 2, 150), (at(120), 1, 101), (at(9060), 1, 101)])
 
 
+def test_a_table_refuses_batches_from_another_checkpoint(spark, tmp_path):
+    add_input(tmp_path, "monitored_values", FIRST_READINGS)
+    job = queries.threshold_alert(spark, str(tmp_path), str(tmp_path / "job"))
+    job.catch_up()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        replace(job, path=str(tmp_path / "elsewhere")).catch_up()
+
+
+def test_the_monitor_records_each_check_once_whether_quiet_or_fired(spark, follow, tmp_path):
+    def monitor():
+        destinations = standard_destinations(Alert())
+        return AlertMonitor(spark, str(tmp_path / "job"), Alert(), destinations, at(-1), at(300))
+
+    first = [(1, 101, at(30), at(31)), (1, 5, at(60), at(60)), (1, None, at(100), at(120))]
+    late = [(1, 200, at(110), at(120)), (1, 999, at(40), at(121)), (1, 1, at(290), at(299))]
+    history = follow(
+        lambda *_: monitor().job(stream_input(spark, str(tmp_path), "monitored_values")),
+        *("monitored_values", first, late),
+    )
+    quiet = [(at(seconds), "CONDITION_FALSE", 0, 0, 0) for seconds in (0, 180, 240)]
+    fired = [(at(60), "TRIGGERED", 2, 1, 3), (at(120), "TRIGGERED", 3, 1, 3)]
+    assert bag(history) == Counter(quiet + fired)
+    monitor().close_through(at(9999))
+    assert rows_of(monitor().checks_between(at(240), at(9999)), "rows_seen") == [(1,), (0,)]
+    assert monitor().outbox.read().count() == 6 and monitor().checks_between().isEmpty()
+
+
+def test_a_running_monitor_records_checks_while_nothing_arrives(spark, tmp_path):
+    add_input(tmp_path, "monitored_values", [])
+    alert = Alert(period=timedelta(seconds=1))
+    monitor = AlertMonitor(spark, str(tmp_path / "job"), alert, standard_destinations(alert))
+    values = stream_input(spark, str(tmp_path), "monitored_values")
+    running = monitor.job(values, delivered_within=timedelta(0)).start("1 second")
+    try:
+        assert any(running.awaitTermination(1) or monitor.history.has_data() for _ in range(90))
+    finally:
+        running.stop()
+    assert bag(monitor.checks_between(), "state").keys() == {("CONDITION_FALSE",)}
+
+
 def test_a_table_in_a_single_file_can_be_streamed(spark, tmp_path):
     folder = data_dir("sf0.001")
     job = queries.threshold_alert(spark, folder, str(tmp_path))

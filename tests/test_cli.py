@@ -11,7 +11,17 @@ from skyledger.cli import main
 from skyledger.plans.feeds.layout import FLAT
 from skyledger.plans.store.flight_store import FlightStore
 from skyledger.sources.table import Table
-from tests.builders import T0, add_input, bag, csv_line, epoch, json_lines, rows_of, write_file
+from tests.builders import (
+    T0,
+    add_input,
+    bag,
+    csv_line,
+    epoch,
+    json_lines,
+    line_rows,
+    rows_of,
+    write_file,
+)
 from tests.comparison import data_dir
 
 
@@ -78,6 +88,27 @@ def test_streams_and_order_loads_can_run_once(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/export").count() == 1
 
 
+def test_the_status_of_real_loads_agrees_with_the_report_on_their_archives(spark, tmp_path):
+    documents, bodies = [{}, "junk", {}], {"ordr-0001/a": '[{"DETAIL_ID": 1}]', "ordr-0001/b": ""}
+    write_file(tmp_path, "in/flat/flat-0001/a", json_lines(*documents))
+    (tmp_path / "in/nested").mkdir()
+    for name, body in bodies.items():
+        write_file(tmp_path, f"in/orders/{name}", body)
+    add_input(tmp_path, "flat_feed_lines", line_rows(documents, "flat-0001/a"))
+    add_input(tmp_path, "order_detail_files", [(name, T0, body) for name, body in bodies.items()])
+    names = [*bodies, "flat-0001/a", "flat-0001/pending"]
+    add_input(tmp_path, "storage_events", [(1, T0, "created", name, None) for name in names])
+
+    places = ["--landing", f"{tmp_path}/in", "--store", f"{tmp_path}/store"]
+    for command in ("follow", "follow-orders"):
+        main([command, *places, "--notices", str(tmp_path), "--once"])
+    main(["status", *places, "--data", str(tmp_path), "--out", f"{tmp_path}/status"])
+    expected = Counter([("flat-0001/", 1, 0, 1, 2, T0), ("ordr-0001/", 1, 1, 0, 1, None)])
+    assert bag(spark.read.parquet(f"{tmp_path}/status").where("files_loaded > 0")) == expected
+    for _ in range(2):
+        assert bag(REPORTS["ingest_status"](spark, str(tmp_path), path=f"{tmp_path}/l")) == expected
+
+
 def test_a_report_is_shown_and_everything_is_listed(spark, capsys):
     earlier = ["--set", "as_of=2022-01-01"]
     main(["report", "weather_last_march", "--data", data_dir("sf0.001"), *earlier])
