@@ -178,8 +178,8 @@ class _Output:
         for number, run in self.runs:
             np.matmul(self.layers["to_member"][number], self.inputs[run].T, out=of_members[:, run])
         self.logits = self.layers["to_class"] @ self.inputs.T, of_members
-        tokens = np.arange(targets.size)
-        self.chosen = [c[self.order].astype(np.intp) * len(tokens) + tokens for c in (classes, members)]
+        rows = (choice[self.order].astype(np.intp) for choice in (classes, members))
+        self.chosen = [row * targets.size + np.arange(targets.size) for row in rows]
         for logits in self.logits:
             logits -= logits.max(axis=0)
 

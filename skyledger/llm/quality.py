@@ -101,7 +101,7 @@ def keep_good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 def isotonic_curve(
     counts: np.ndarray, score_sums: np.ndarray, label_sums: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent bins until their mean labels rise. Returns the pools' mean scores and labels."""
+    """The mean scores and labels of adjacent bins, pooled until those labels rise."""
     pools: list[np.ndarray] = []
     for pool in np.column_stack([counts, score_sums, label_sums])[counts > 0]:
         while pools and pools[-1][2] * pool[0] >= pool[2] * pools[-1][0]:

@@ -2,7 +2,7 @@
 
 A sharded corpus is Parquet files, each in one shard, and a manifest of the blocks in them. Texts
 are hashed into buckets, so copies lie together. A bucket is one block, or several if it is heavy,
-so that no task has to write a hot group alone. A bucket stays in one shard unless none can hold it.
+so that no task has to write a hot group alone. Resharding keeps a bucket whole if a shard has room.
 
 Resharding solves a minimum-cost flow from the old shards' bytes to the new capacities, picks whole
 blocks to carry it out, and rewrites only the files that lose a block. The other files are shared

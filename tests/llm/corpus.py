@@ -28,7 +28,8 @@ ODD_TEXTS = [
 ]
 
 # Pieces whose neighbours decide where a tokenizer splits.
-TRICKY_PIECES = [*" \n\t.,'!7aZé東😀\u00a0\u2003\u3000\x1f—", "  ", " the", "'s", "'ll", "<|endoftext|>"]
+TRICKY_PIECES = [*" \n\t.,'!7aZé東😀\u00a0\u2003\u3000\x1f—"]
+TRICKY_PIECES += ["  ", " the", "'s", "'ll", "<|endoftext|>"]
 
 CLASHING_NAMES = """
     variant fingerprint digest first count group start end anchor spans lines tokens row score

@@ -26,7 +26,9 @@ def vocabulary():
 def library_ids():
     lines = map(bytes.split, tokenizer_file(queries.RANK_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(library.encode_ordinary(text or ""), "<u4").tobytes()
 
 
@@ -72,4 +74,5 @@ def test_query_has_the_digests_of_the_library(spark, library_ids):
         ids = library_ids(row["text"])
         digests = (hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode()))
         expected.append((row["doc_id"], len(ids) // 4, *digests))
-    assert sorted(queries.token_round_trips(spark, data_dir("sf0.01")).collect()) == sorted(expected)
+    result = queries.token_round_trips(spark, data_dir("sf0.01"))
+    assert sorted(result.collect()) == sorted(expected)

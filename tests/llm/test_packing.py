@@ -1,6 +1,5 @@
 import random
 import zlib
-from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +31,9 @@ def library_ids(tokenizer, text, *more):
 def assert_gapless(pieces, key, position):
     """Returns the total length under each key."""
     totals = {}
-    for value, rows in groupby(sorted(pieces, key=lambda r: (r[key], r[position])), lambda r: r[key]):
-        rows = list(rows)
-        *starts, totals[value] = accumulate((row["length"] for row in rows), initial=0)
-        assert [row[position] for row in rows] == starts
+    for row in sorted(pieces, key=lambda row: row[position]):
+        assert row[position] == totals.get(row[key], 0)
+        totals[row[key]] = row[position] + row["length"]
     return totals
 
 
@@ -62,7 +60,8 @@ def test_tournament_tree_equals_a_linear_first_fit():
 @given(st.lists(st.lists(st.sampled_from(TRICKY_PIECES), max_size=12).map("".join), max_size=5))
 def test_encoder_gives_the_ids_of_whole_texts(encoders, texts):
     ours, library = encoders
-    assert ours(pa.array(texts, pa.string())).to_pylist() == [library_ids(library, t) for t in texts]
+    expected = [library_ids(library, text) for text in texts]
+    assert ours(pa.array(texts, pa.string())).to_pylist() == expected
 
 
 def test_sequences_hold_every_token_once_whatever_the_partitions(spark, path):
@@ -76,7 +75,8 @@ def test_sequences_hold_every_token_once_whatever_the_partitions(spark, path):
     sequences = {row.sequence_id: row for row in assemble_sequences(stored, 9, 64).collect()}
     lengths = assert_gapless(pieces, "sequence_id", "offset")
     assert {number: row.n_tokens for number, row in sequences.items()} == lengths
-    assert all(r.ids[4 * r.n_tokens :] == b"\t\0\0\0" * (64 - r.n_tokens) for r in sequences.values())
+    for row in sequences.values():
+        assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [9] * (64 - row.n_tokens)
     read_back = dict.fromkeys([*range(len(texts)), None], b"")
     for row in pieces:
         read_back[row.doc_id] += sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length]

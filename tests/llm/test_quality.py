@@ -33,7 +33,8 @@ def test_statistics_of_a_text_by_hand_and_whatever_its_neighbours():
 def test_fourier_features_approximate_the_gaussian_kernel():
     rng = np.random.default_rng(0)
     points = rng.normal(size=(20, 4))
-    mapped = FourierFeatures(np.zeros(4), np.ones(4), rng.normal(size=(4, 5000)) / 2)(points)[:, :-1]
+    features = FourierFeatures(np.zeros(4), np.ones(4), rng.normal(size=(4, 5000)) / 2)
+    mapped = features(points)[:, :-1]
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 8)
     assert mapped @ mapped.T == pytest.approx(kernel, abs=0.04)
 

@@ -25,12 +25,13 @@ from tests.llm.corpus import (
 def patchwork(rng, count, window):
     """Texts of fresh words, runs, short periods and quotations about as long as a window."""
     source = prose(rng.random(), 4 * window) + rng.choices("ab", k=4 * window)
-    source += prose(1, 2) * window + ["z"] * 2 * window + prose(2, 3) * window + prose(3, 7) * window
+    source += prose(1, 2) * window + ["z"] * 2 * window
+    source += prose(2, 3) * window + prose(3, 7) * window
     for _ in range(count):
         words = []
         for _ in range(rng.randrange(5)):
             start = rng.randrange(len(source))
-            words += source[start : start + rng.choice([window - 1, window, window + 1, 3 * window])]
+            words += source[start:][: rng.choice([window - 1, window, window + 1, 3 * window])]
             words += prose(rng.random(), rng.choice([0, 1, 20]))
         yield " ".join(words)
 

@@ -32,7 +32,8 @@ def test_flow_is_as_cheap_as_the_best_assignment(seed):
     units, places, costs = rng.integers(0, 4, 6), rng.integers(0, 3, 7), rng.integers(0, 6, (4, 3))
     supplies, capacities = np.bincount(units, minlength=4), np.bincount(places, minlength=3)
     flow = cheapest_flow(supplies, capacities, costs)
-    assert (flow >= 0).all() and (flow.sum(1) == supplies).all() and (flow.sum(0) <= capacities).all()
+    assert (flow >= 0).all() and (flow.sum(1) == supplies).all()
+    assert (flow.sum(0) <= capacities).all()
     assert (flow * costs).sum() == costs[units, list(permutations(places, 6))].sum(axis=1).min()
 
 

@@ -48,7 +48,8 @@ def test_scores_beyond_64_bits_saturate(spark):
 def test_unusable_vectors_take_no_part(spark):
     bad = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 0.0], [-float("inf"), 0.0]]
     rows = [(n, vector, "x") for n, vector in enumerate([[0.5, -0.01], *bad])] + [(None, [1.0], "")]
-    vectors = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>, vector string"))
+    columns = "vec_id long, embedding array<float>, vector string"
+    vectors = quantize(spark.createDataFrame(rows, columns))
     assert vectors.collect() == [(0, [32, -1])]
     assert search(build_index(vectors), vectors, 3).isEmpty()
 
