@@ -51,7 +51,7 @@ _OPTIONS = {
         "dest": "pass_over",
         "help": "pass over names that start with a dot or an underscore, and note them as such",
     },
-    "--since": {"type": datetime.fromisoformat, "help": "in UTC; by default an hour before the end"},
+    "--since": {"type": datetime.fromisoformat, "help": "in UTC; by default an hour earlier"},
     "--until": {"type": datetime.fromisoformat, "help": "in UTC; by default now"},
     "--every": {"help": "how often to look for new data, such as '30 seconds'"},
 }
@@ -118,7 +118,7 @@ def _follow_orders(args: argparse.Namespace) -> None:
 
 
 def _status(args: argparse.Namespace) -> None:
-    """Report each load's loaded, failed and pending files from its ledger and the storage events."""
+    """Report each load's loaded, failed and pending files from its ledger and the notices."""
     store = _flight_store(args)
     targets = {feed.name: target for feed, target in store.raw.items()}
     directory = current_files(deciding_events(_storage_events(args)))

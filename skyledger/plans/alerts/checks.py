@@ -80,7 +80,7 @@ def fired_checks(sightings: DataFrame) -> DataFrame:
 
 
 def check_history(fired: DataFrame, alert: Alert, first: datetime, last: datetime) -> DataFrame:
-    """Every check from ``first`` to ``last`` with its ``state`` and its row of ``fired``, if any."""
+    """Every check from ``first`` to ``last`` with its ``state`` and any row of ``fired``."""
     first += -(first - datetime.min) % alert.period
     schedule = fired.sparkSession.range(max((last - first) // alert.period + 1, 0)).select(
         (moment(first) + F.col("id") * F.lit(alert.period)).alias("scheduled_time")

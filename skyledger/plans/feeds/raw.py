@@ -36,7 +36,8 @@ def raw_records(lines: DataFrame, record_dt: Column) -> DataFrame:
 
 def file_reader(stage: Stage, record_dt: Column, route: str) -> FileReader:
     """Reads some of a stage's files as raw records that note their ``route``."""
-    return lambda files: raw_records(stage.lines(files), record_dt).withColumn("route", F.lit(route))
+    noted = F.lit(route)
+    return lambda files: raw_records(stage.lines(files), record_dt).withColumn("route", noted)
 
 
 def load_files(

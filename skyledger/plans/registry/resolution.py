@@ -68,8 +68,8 @@ def resolve_owners(master: DataFrame) -> DataFrame:
     )
     kept = ["filename", "line_number", "n_number", "mode_s_hex_code", "name", "street", "zip_code"]
     keys = ["name_key", "street_key", "zip_key"]
-    party = F.md5(F.to_json(F.struct(*keys)))
-    records = materialize(keyed.select(*kept, *keys, "spelling", "is_company", party.alias("party")))
+    party = F.md5(F.to_json(F.struct(*keys))).alias("party")
+    records = materialize(keyed.select(*kept, *keys, "spelling", "is_company", party))
     parties = materialize(
         records.groupBy("party", *keys)
         .agg(F.min("spelling").alias("spelling"), F.bool_or("is_company").alias("is_company"))

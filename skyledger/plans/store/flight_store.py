@@ -65,7 +65,7 @@ class FlightStore:
         pass_over: str = CHECKSUM_FILES,
     ) -> None:
         self.spark, self.landing, self.path = spark, landing, path
-        self.strict, self.pass_over = strict, pass_over
+        self.strict, self.pass_over, self._folder = strict, pass_over, Location(spark, path)
         self.raw = {
             feed: LoadTarget(spark, f"{path}/{feed.name}_raw", strict, partial(self._follow, feed))
             for feed in FEEDS
@@ -96,11 +96,10 @@ class FlightStore:
         self.load_all()
         require_trimmed_hex_codes(self.read_registry().master)
         self.insert_new_positions()
-        folder = Location(self.spark, self.path)
-        if not folder.child(_SETTINGS_FILE).exists():
+        if not self._folder.child(_SETTINGS_FILE).exists():
             landing = Location(self.spark, self.landing).qualified()
             settings = {"landing": landing, "pass_over": self.pass_over}
-            folder.publish(_SETTINGS_FILE, json.dumps(settings))
+            self._folder.publish(_SETTINGS_FILE, json.dumps(settings))
         self.publish_views()
         return self.table_counts()
 
@@ -182,11 +181,11 @@ class FlightStore:
             rows.createOrReplaceTempView(name)
 
     def publish_views(self, days: Days | None = None) -> None:
-        """Create or replace ``AUDIT_VIEWS`` in the session. ``days`` holds until the next change."""
+        """Create or replace ``AUDIT_VIEWS`` in the session. ``days`` holds until a change."""
         for feed in FEEDS:
             self._publish_feed_views(feed)
         self._publish_flight_view(days)
-        self.spark.conf.set(_PUBLISHED_STORE, Location(self.spark, self.path).qualified())
+        self.spark.conf.set(_PUBLISHED_STORE, self._folder.qualified())
 
     def table_counts(self) -> DataFrame:
         """Per table, its rows and the lines that its load rejected or skipped."""
@@ -234,7 +233,7 @@ class FlightStore:
 
     def _follow(self, feed: Feed | None = None) -> None:
         """If the session has this store's views, show a change to a feed or else to the flights."""
-        if self.spark.conf.get(_PUBLISHED_STORE, None) != Location(self.spark, self.path).qualified():
+        if self.spark.conf.get(_PUBLISHED_STORE, None) != self._folder.qualified():
             return
         # Of two jobs that publish at once, the one that read the tables last must also win.
         with _PUBLISHING:

@@ -56,7 +56,7 @@ def cell_visits(points: DataFrame, leg_gap: timedelta, field_km: float = 10.0) -
     flights, track = materialize(_kinds_and_fields(flown)), [*_FLIGHT, "feed"]
     dots = _dots(located(flown).where(~F.col("air_ground").eqNullSafe("G"))).join(flights, track)
     is_near = F.exists("fields", lambda field: great_circle_km(field, F.col("dot")) < field_km)
-    places = (F.floor(F.col("dot")[a] * CELLS_PER_DEGREE).alias(f"{a}_cell") for a in ("lat", "lon"))
+    places = (F.expr(f"floor(dot.{a} * {CELLS_PER_DEGREE}) AS {a}_cell") for a in ("lat", "lon"))
     crossed = dots.where(~is_near).select(*track, *places, "sector").distinct()
     cell = F.when(F.col("sector").isNotNull(), F.xxhash64(*_CELL))
     return materialize(flights.drop("fields").join(crossed, track, "left").withColumn("cell", cell))
@@ -71,7 +71,7 @@ def learn(
 ) -> DataFrame:
     """The usual cells with their ``flights`` and ``corridor``.
 
-    A cell needs ``min_contrast`` times the flights beside it, and on top of that ``min_flights`` and
+    A cell needs ``min_contrast`` times the flights beside it, plus ``min_flights``, plus
     three standard deviations of chance. It also needs ``min_share`` of its receiver's flights of
     that kind, which keeps new corridors from appearing just because more history has been
     collected. Fewer than ``min_cells`` cells are a chance crossing, not a corridor.
@@ -80,8 +80,8 @@ def learn(
     cells = materialize(drawn.groupBy("cell", *_CELL).agg(F.count("*").alias("flights")))
     traffic = drawn.groupBy(*_TRAFFIC).agg(F.count_distinct(*_FLIGHT).alias("traffic"))
     # The traffic is at most four rows per receiver.
-    busy = cells.join(F.broadcast(traffic), _TRAFFIC)
-    busy = busy.where(F.col("flights") >= F.greatest(F.col("traffic") * min_share, F.lit(min_flights)))
+    busy = cells.where(F.col("flights") >= min_flights).join(F.broadcast(traffic), _TRAFFIC)
+    busy = busy.where(F.col("flights") >= F.col("traffic") * min_share)
     needed = F.col("beside") * min_contrast + 3 * F.sqrt("beside") + min_flights
     usual = busy.join(_traffic_beside(busy, cells), "cell").where(F.col("flights") >= needed)
     usual = materialize(usual.select(*cells.columns))
@@ -197,10 +197,11 @@ def _dots(fixes: DataFrame) -> DataFrame:
     back = F.col("dot") / F.col("dots")
     lat = F.col("lat") + back * (before["lat"] - F.col("lat"))
     lon = _wrapped(F.col("lon") + back * _wrapped(before["lon"] - F.col("lon")))
+    place = F.struct(lat.alias("lat"), lon.alias("lon"))
     return (
         steps.withColumns({"sector": sector, "dots": F.ceil(km / DOT_KM)})
         .withColumn("dot", F.explode(F.sequence(F.lit(0), F.col("dots") - 1)))
-        .select(*_FLIGHT, "feed", "sector", F.struct(lat.alias("lat"), lon.alias("lon")).alias("dot"))
+        .select(*_FLIGHT, "feed", "sector", place.alias("dot"))
     )
 
 

@@ -21,7 +21,7 @@ def weather_last_march(
     country: str = "GB",
     as_of: date | None = None,
 ) -> DataFrame:
-    """Show the daily temperatures at one place for March of last year, or the one before ``as_of``."""
+    """Show the daily temperatures at one place for March of last year, ``as_of`` today."""
     year = (as_of or utc_now()).year - 1
     march = date(year, 3, 1), date(year, 3, 31)
     weather = read_input(spark, data_dir, "weather_history")

@@ -64,8 +64,9 @@ def read_shaped(
     if keys := "|".join(number_keys):
         guarded = F.regexp_replace(guarded, rf'([{{,]\s*"(?:{keys})"\s*:\s*"-?\d\.\d+)E', "$1e")
     if shape.startswith("array<"):
-        by_element = F.array(_parsed_envelope(guarded, "array<variant>"))
-        variants = F.get(F.filter(by_element, lambda parsed: parsed["fault"].isNull()), 0)["members"]
+        # Passing through an array of one makes Spark parse once for the fault and the members.
+        parsed = F.array(_parsed_envelope(guarded, "array<variant>"))
+        variants = F.get(F.filter(parsed, lambda result: result["fault"].isNull()), 0)["members"]
     else:
         variants = F.try_parse_json(_envelope(guarded))
     is_delicate = F.lit(exact) & (text.rlike(_DELICATE_FRACTION) | text.rlike(_HUGE_EXPONENT))

@@ -98,7 +98,7 @@ class LoadTarget:
             version = self.records.version
             self._ledger.append(file_ledger)
         if version == 0:
-            self._take(stage, [], read, outcomes.READ, lambda none: self.records.create(none.schema))
+            self._take(stage, [], read, outcomes.READ, self._create)
         if self.records.version != first_version:
             self._on_change()
 
@@ -140,6 +140,9 @@ class LoadTarget:
         nearby = self.records.locate(near=names).drop(STORED_FILE)
         return nearby.join(broadcast_if_small(names), "filename", "left_semi")
 
+    def _create(self, no_records: DataFrame) -> None:
+        self.records.create(no_records.schema)
+
     def _file_records(self) -> DataFrame:
         return self.records.read().where(outcomes.has_outcome(outcomes.FILE))
 
@@ -179,7 +182,8 @@ class LoadTarget:
             "file_version": from_epoch_micros(F.col("file_version")),
             OUTCOME: F.lit(outcomes.FILE),
         }
-        return self.records.spark.createDataFrame(pa.table(columns)).coalesce(1).withColumns(derived)
+        table = self.records.spark.createDataFrame(pa.table(columns))
+        return table.coalesce(1).withColumns(derived)
 
 
 def _version() -> Column:
@@ -190,6 +194,6 @@ def _version() -> Column:
 
 def _in_name_order(stage: Stage, listed: DataFrame, at_once: int) -> Iterator[list[Row]]:
     more = {"micros": epoch_micros(_version()), "passed_over": stage.is_passed_over()}
-    files = materialize(listed.withColumns(more)).orderBy("filename").toLocalIterator()
+    files = listed.withColumns(more).orderBy("filename").toLocalIterator()
     while some := list(islice(files, at_once)):
         yield some

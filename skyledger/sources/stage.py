@@ -90,7 +90,7 @@ class Stage:
         return self._names(self.spark.readStream.option("maxFileAge", "36500d"))
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """The ``listing`` of those wanted files that exist, if possible without listing a folder."""
+        """The ``listing`` of those wanted files that exist, if possible by name alone."""
         if can_reach(self.spark, self.root):
             return find_files(wanted, self.root)
         return self.listing().join(wanted, "filename", "left_semi")
@@ -105,9 +105,10 @@ class Stage:
         """One row for each chosen file, with its whole text as ``body``."""
         unseen = {name for name, size in chosen.items() if size == 0 or re.search(_AWKWARD, name)}
         files = self._whole(chosen.keys() - unseen)
-        if not unseen:
-            return files
-        return files.union(read_text(self._named(unseen), self.root, whole=True).drop("line_number"))
+        if unseen:
+            opened = read_text(self._named(unseen), self.root, whole=True)
+            files = files.union(opened.drop("line_number"))
+        return files
 
     def lines(self, chosen: FileSizes | None = None) -> DataFrame:
         """One row per line: ``filename``, ``line_number``, ``file_last_modified``, ``line_text``.
@@ -213,7 +214,7 @@ def _dealt_out(lines: DataFrame) -> DataFrame:
 
 
 def _counted_lines(splits: DataFrame) -> DataFrame:
-    """Number lines by their task's row counter. A first pass notes where each split starts in it."""
+    """Number lines by their task's row counter. A first pass notes where each split starts."""
     counted = splits.withColumn("counter", F.monotonically_increasing_id() % (1 << 33))
     offsets = materialize(_lines_before_splits(counted, F.min("counter").alias("first")))
     placed = counted.join(broadcast_if_small(offsets), _SPLIT, "left")

@@ -56,8 +56,8 @@ def budget_alerts(
     level, credits = ["consumer", "budget_percent"], F.sum("credits_used").cast("decimal(30,9)")
 
     def reopen(new: DataFrame, progress: Progress) -> None:
-        added = new.groupBy("consumer").agg(F.min("start_time").alias("since"), credits.alias("new"))
-        added = materialize(added)
+        since = F.min("start_time").alias("since")
+        added = materialize(new.groupBy("consumer").agg(since, credits.alias("new")))
         totals, standing = added.withColumn("total", F.col("new")), None
         if levels.version:
             stored = materialize(read_matching(levels, added.select("consumer")))

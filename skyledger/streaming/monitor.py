@@ -70,11 +70,14 @@ class AlertMonitor:
         self.outbox.append(outgoing_messages(fired, self.alert, self.destinations), {_CHECKS: last})
 
         sent = self.outbox.read_between(*span).groupBy("scheduled_time")
-        counts = counts.join(sent.agg(F.count("*").alias("message_count")), "scheduled_time", "left")
+        sent = sent.agg(F.count("*").alias("message_count"))
+        counts = counts.join(sent, "scheduled_time", "left")
         checks = check_history(counts, self.alert, first, self.alert.check_time(last))
         self.history.append(checks.fillna(0), {_CHECKS: last})
 
-    def checks_between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    def checks_between(
+        self, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
         """The recorded checks of a period, newest first; by default those of the last hour."""
         end = end or utc_now()
         span = self.history.read_between(moment(start or end - timedelta(hours=1)), moment(end))

@@ -102,4 +102,5 @@ def test_site_weather_ignores_values_that_are_not_finite(spark):
 def test_last_march_goes_by_today_unless_told_otherwise(spark, tmp_path):
     days = [date(utc_now().year - back, 3, 9) for back in (0, 1, 2)]
     add_input(tmp_path, "weather_history", [("ZQ4 7XZ", "GB", day) for day in days])
-    assert rows_of(weather.weather_last_march(spark, str(tmp_path)), "date_valid_std") == [(days[1],)]
+    march = weather.weather_last_march(spark, str(tmp_path))
+    assert rows_of(march, "date_valid_std") == [(days[1],)]

@@ -134,10 +134,11 @@ def planted_registry(chance):
     """(real owner, record) for households and firms with typos, moves, namesakes and relatives."""
 
     def word(syllables):
-        return "".join(chance.choice("BDFKLMNRSTV") + chance.choice("AEIOU") for _ in range(syllables))
+        return "".join(map(chance.choice, ["BDFKLMNRSTV", "AEIOU"] * syllables))
 
     def address():
-        return {"street": f"{chance.randrange(999)} {word(3)} RD", "zip_code": chance.randrange(400)}
+        street = f"{chance.randrange(999)} {word(3)} RD"
+        return {"street": street, "zip_code": chance.randrange(400)}
 
     agent = address()
     for owner in range(600):

@@ -128,9 +128,10 @@ def test_a_number_longer_than_its_column_is_rounded_exactly(spark):
 
 
 def test_an_array_too_large_for_one_variant_loads_exactly(spark):
-    element = F.concat(F.lit('{"PRICE":100000.123456,"NOTE":"'), F.repeat("pad", 10**6), F.lit('"},'))
-    body = F.concat(F.lit("["), F.repeat(element, 140), F.lit("7]")).alias("body")
-    files = spark.range(1).select(F.col("id").cast("string").alias("pad")).select(body)
+    note = F.repeat(F.col("id").cast("string"), 10**6)
+    element = F.concat(F.lit('{"PRICE":100000.123456,"NOTE":"'), note, F.lit('"},'))
+    body = F.concat(F.lit("["), F.repeat(element, 140), F.lit("7]"))
+    files = spark.range(1).select(body.alias("body"))
     prices = bag(classify_json_arrays(files, DETAIL_SCHEMA), "price", "outcome")
     assert prices == {(Decimal("100000.123456"), "loaded"): 140, (None, "loaded"): 1}
 
