@@ -132,7 +132,8 @@ class Table:
 
     def commit_stream(self) -> DataFrame:
         """A stream with a row per commit, to wake a job whenever the table has changed."""
-        return self.spark.readStream.text(self._commits.uri).select()
+        # Written as a pattern, since a stream refuses a plain path that does not exist yet.
+        return self.spark.readStream.text(f"{self.path}/{{commits}}").select()
 
     def create(self, schema: StructType) -> None:
         """Make the table, empty, unless it exists."""
