@@ -24,6 +24,7 @@ _INDEX_SCHEMA = "ids array<long>, lowest array<long>, width int, slices binary"
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
 # Queries are scored together until a bitmap has this many words, which keeps the adders in cache.
 _WORDS_AT_ONCE = 1024
+_SMALLEST_GROUP = 256
 _LONG = np.iinfo(np.int64)
 
 
@@ -53,7 +54,7 @@ def search(
     index: DataFrame,
     queries: DataFrame,
     k: int,
-    group_queries: int = 256,
+    group_queries: int = 4096,
     lane_rows: int = 262_144,
 ) -> DataFrame:
     """Each query's ``k`` highest scores as ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -64,8 +65,10 @@ def search(
     indexed rows the result is empty.
     """
     queries = materialize(first_per_key(queries.select("vec_id", "vector"), ["vec_id"], ["vector"]))
-    groups = queries.count() // group_queries + 1
     lanes = (index.agg(F.sum(F.size("ids"))).first()[0] or 0) // lane_rows + 1
+    # Every group gets a copy of the index, so groups are made smaller only to keep all cores busy.
+    count, cores = queries.count(), index.sparkSession.sparkContext.defaultParallelism
+    groups = max(count // group_queries, min(count // _SMALLEST_GROUP, 2 * cores // lanes)) + 1
     asked = queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
     held = index.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)))
     asked, held = asked.withColumn("lane", _each(lanes)), held.withColumn("group", _each(groups))
