@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compressed JSON costs far more to parse than to open, so modest inputs still use every core.
     "spark.sql.files.openCostInBytes": "256k",
+    # A batch for Python is held outside the heap on both sides, so long texts need small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Spark's older encoding of instants has no statistics by which a time range could skip rows.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated key is valid JSON; the last value wins, as in Spark's other JSON functions.
