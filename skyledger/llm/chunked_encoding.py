@@ -31,7 +31,7 @@ class ChunkedEncoder:
     """Turns texts into their ids. ``encode_chunks`` does so for chunks that are not remembered."""
 
     # Every call hashes the remembered chunks again, so it should bring about this much text.
-    SLICE_BYTES = 8 << 20
+    SLICE_BYTES = 3 << 20
 
     def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]) -> None:
         self._encode_chunks = encode_chunks
@@ -40,6 +40,7 @@ class ChunkedEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._chunks.nbytes + self._encoded.nbytes > _REMEMBERED_BYTES:
             self._forget()
+        pa.default_memory_pool().release_unused()
         data, text_offsets = joined_bytes(texts)
         cuts = safe_cuts(data, text_offsets)
         # Codes are given in order of appearance, so remembered chunks keep theirs.
