@@ -8,7 +8,7 @@ Shuffling every window would cost many times the corpus. Instead, ``recompressio
 windows the same anchor symbol, and about a dozen neighbouring windows share one:
 
 1. Anchors are grouped. One that only a single document has settles its windows as new.
-2. A shared anchor whose stretches all have the same wording settles them as repeats.
+2. Under a shared anchor, a stretch worded like an earlier document's is settled as a repeat.
 3. The rest lie at the ends of repeats. Their windows are verified one by one, by 128-bit digests.
 
 Each step is an aggregate and a join back, so a passage in a third of all documents is summed up
@@ -56,8 +56,12 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """For each document with repeats its ``spans``: sorted ranges of words, none touching."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     shared = materialize_outcome(docs.sparkSession, lambda: _shared_stretches(docs, window))
-    settled = shared.where("uniform").select(*DOCUMENT_KEY, "start", "end")
-    doubtful = materialize(_merged(shared.where("NOT uniform")))
+    wordings = _shared_by_documents(shared, ["anchor", "wording"])
+    repeats = F.expr("uniform OR coalesce(doc_id > first_doc, false) AS repeats")
+    judged = lookup_join(shared, wordings, ["anchor", "wording"], "left")
+    judged = materialize(judged.select(*DOCUMENT_KEY, "start", "end", repeats))
+    settled = judged.where("repeats").drop("repeats")
+    doubtful = materialize(_merged(judged.where("NOT repeats")))
 
     windows = materialize(_window_digests(docs, doubtful, window))
     holders = _shared_by_documents(windows, ["high", "low"])
@@ -67,7 +71,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Ranges of window starts that are repeats, if ``uniform``, or else have to be verified."""
+    """Ranges of window starts that are repeats, if ``uniform``, or else have to be looked into."""
 
     def parse(batches):
         for batch in batches:
@@ -81,7 +85,7 @@ def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     uniform = (F.min("wording") == F.max("wording")).alias("uniform")
     shared = lookup_join(stretches, _shared_by_documents(stretches, ["anchor"], uniform), "anchor")
     shared = shared.where("doc_id > first_doc OR NOT uniform")
-    return shared.selectExpr(*DOCUMENT_KEY, "start", "start + windows AS end", "uniform")
+    return shared.withColumn("end", F.expr("start + windows")).drop("windows", "first_doc")
 
 
 def _shared_by_documents(rows: DataFrame, keys: list[str], *more) -> DataFrame:
