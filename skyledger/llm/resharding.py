@@ -6,7 +6,7 @@ so that no task has to write a hot group alone. Resharding keeps a bucket whole
 
 Resharding solves a minimum-cost flow from the old shards' bytes to the new capacities, picks whole
 blocks to carry it out, and rewrites only the files that lose a block. The other files are shared
-with the old layout, which stays readable. Only the manifest, of bounded size, is ever gathered.
+with the old layout, which stays readable. Only the manifest is ever gathered.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from skyledger.llm.documents import text_or_empty
 from skyledger.llm.transport import cheapest_flow
 from skyledger.sources.filesystem import Location, escape_glob
 
-# Blocks are at most half as many again, which bounds the manifest and every broadcast here.
+# Blocks are at most half as many again, which bounds every broadcast here. The manifest has a row
+# for each of them, and one more wherever a file ends within a block.
 MOST_BUCKETS = 1 << 19
 
 _BUCKETS_PER_FILE = 32
@@ -41,7 +42,11 @@ def document_size(text: str = "text") -> Column:
 
 @dataclass(frozen=True)
 class ShardedCorpus:
-    """A layout of documents. ``manifest`` has one row per block, and ``schema`` is a document's."""
+    """A layout of documents with the columns of ``schema``.
+
+    ``manifest`` has one row per block and file. A block lies in one shard, but Spark may spread it
+    over several files, as it does when a large file is rewritten split by split.
+    """
 
     spark: SparkSession
     schema: StructType
@@ -52,15 +57,15 @@ class ShardedCorpus:
         """The layout that ``write_shards`` or ``reshard`` left at ``path``."""
         schema = StructType.fromDDL(Location(spark, path).child("schema.ddl").read_text())
         manifest = spark.read.schema(_MANIFEST).parquet(escape_glob(f"{path}/manifest"))
-        blocks = manifest.toArrow().to_pandas().sort_values("block", ignore_index=True)
-        return cls(spark, schema, blocks)
+        blocks = manifest.toArrow().to_pandas()
+        return cls(spark, schema, blocks.sort_values(["block", "file"], ignore_index=True))
 
     def read(self) -> DataFrame:
         """``shard``, ``slot`` (gapless from 0 in each shard) and the struct ``document``."""
-        blocks = self.manifest
+        blocks = self.manifest.groupby(["block", "shard"], as_index=False)["rows"].sum()
         first_slot = blocks.groupby("shard")["rows"].cumsum() - blocks["rows"]
         places = _lookup(self.spark, block=blocks["block"], shard=blocks["shard"], first=first_slot)
-        rows = self._scan(blocks["file"]).join(places, "block")
+        rows = self._scan(self.manifest["file"]).join(places, "block")
         return rows.selectExpr("int(shard) AS shard", "first + place AS slot", "document")
 
     def reshard(
@@ -76,7 +81,8 @@ class ShardedCorpus:
             capacities = [-(-int(blocks["bytes"].sum()) // capacities)] * capacities
         target = plan_transfers(blocks, np.array(capacities, np.int64), costs)
         affected = blocks["file"].isin(blocks["file"][target != blocks["shard"]])
-        moves = _lookup(self.spark, block=blocks["block"][affected], shard=target[affected])
+        placed = blocks.assign(shard=target)[affected].drop_duplicates("block")
+        moves = _lookup(self.spark, block=placed["block"], shard=placed["shard"])
         rewritten = self._scan(blocks["file"][affected]).join(moves, "block")
         return _store(rewritten, path, self.schema, untouched=blocks[~affected])
 

@@ -89,6 +89,15 @@ def test_a_hot_group_is_split_and_odd_rows_are_kept(spark, tmp_path):
     assert shard_bytes(corpus).max() < 1.02 * shard_bytes(corpus).min()
 
 
+def test_blocks_that_span_files_are_read_and_moved_once(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxRecordsPerFile", "100")
+    docs = frame(spark, [(n, " ".join(prose(n, 3))) for n in range(2000)])
+    old = write_shards(docs, str(tmp_path / "old"), 2)
+    for corpus in (old, old.reshard(str(tmp_path / "new"), 3)):
+        assert corpus.manifest["block"].duplicated().any()
+        assert_holds(corpus, docs)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "only")]])
 def test_fewer_rows_than_shards(spark, tmp_path, rows):
     docs = frame(spark, rows)
