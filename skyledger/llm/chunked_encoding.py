@@ -1,4 +1,4 @@
-"""Encode each distinct chunk of text once per task.
+"""Encode texts chunk by chunk, remembering the ids of recent chunks within each task.
 
 Byte-level BPE first splits a text into pre-tokens by ``SPLIT_PATTERN`` and never merges across
 them. Some of those splits can be told from two neighbouring bytes, so whole batches are cut there
@@ -24,7 +24,8 @@ ID_TYPE = np.dtype("<u4")
 # First bytes of characters that are surely no white space. Unicode spaces start with the others.
 _WORD_STARTS = {*(string.ascii_letters + string.digits).encode(), *range(0xC0, 0x100)}
 _WORD_STARTS -= {0xC2, 0xE1, 0xE2, 0xE3}
-_REMEMBERED_BYTES = 32 << 20
+# Beyond this, only the chunks of the latest call stay remembered, and so the common ones do.
+_REMEMBERED_BYTES = 12 << 20
 
 
 class ChunkedEncoder:
@@ -35,11 +36,9 @@ class ChunkedEncoder:
 
     def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]) -> None:
         self._encode_chunks = encode_chunks
-        self._forget()
+        self._chunks = self._encoded = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._chunks.nbytes + self._encoded.nbytes > _REMEMBERED_BYTES:
-            self._forget()
         pa.default_memory_pool().release_unused()
         data, text_offsets = joined_bytes(texts)
         cuts = safe_cuts(data, text_offsets)
@@ -49,12 +48,13 @@ class ChunkedEncoder:
         self._chunks = coded.dictionary
         if len(new := self._chunks[known:]):
             self._encoded = pa.concat_arrays([self._encoded, self._encode_chunks(new)])
-        ids, chunk_offsets = joined_bytes(self._encoded.take(coded.indices[known:]))
+        used = coded.indices[known:]
+        ids, chunk_offsets = joined_bytes(self._encoded.take(used))
+        if self._chunks.nbytes + self._encoded.nbytes > _REMEMBERED_BYTES:
+            recent = used.unique()
+            self._chunks, self._encoded = self._chunks.take(recent), self._encoded.take(recent)
         return cut_bytes(ids, chunk_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _forget(self) -> None:
-        self._chunks = self._encoded = pa.array([], pa.large_binary())
-
 
 def safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Before a space that leads a word, and between a letter and a full stop or comma."""
