@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 BITS = 64
 
+# The most hashes whose ones fit into four bits without reaching the sign of a long.
+_RUN = 7
+_EVERY_FOURTH_BIT = 0x1111111111111111
+_BOTH_HALVES = 1 << 32 | 1
+
 
 def simhash(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
     """The ``fingerprint`` of each key: the bits set in the XXH64 of over half its ``features``.
@@ -16,18 +21,38 @@ def simhash(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame
     A key without features gets 0. Each sum counts two bits, one in either half of a long, and a
     row's features are summed within its task, so one row per key is shuffled.
     """
-    exploded = rows.select(*keys, F.explode_outer(features).alias("feature"))
-    hashed = exploded.select(*keys, F.expr("IF(feature IS NULL, 0, xxhash64(feature)) AS hashed"))
-    sums = [F.expr(f"sum(shiftright(hashed, {n}) & {1 << 32 | 1}) AS ones{n}") for n in range(32)]
-    counted = hashed.groupBy(*keys).agg(F.expr("shiftright(count(*), 1) AS half"), *sums)
+    sums = [
+        F.expr(f"sum(shiftright(tally{n % 4}, {n - n % 4}) & {15 * _BOTH_HALVES}) AS ones{n}")
+        for n in range(32)
+    ]
+    # With this added, a count reaches bit 30 just if it is over half.
+    lift = F.expr(f"({(1 << 30) - 1} - shiftright(sum(size), 1)) * {_BOTH_HALVES} AS lift")
+    counted = _run_tallies(rows, keys, features).groupBy(*keys).agg(lift, *sums)
     majorities = (
-        f"shiftleft(IF((ones{n} & {(1 << 32) - 1}) > half, 1L, 0L)"
-        f" | IF(shiftright(ones{n}, 32) > half, {1 << 32}L, 0L), {n})"
+        f"shiftleft(shiftright(coalesce(ones{n} + lift, 0), 30) & {_BOTH_HALVES}, {n})"
         for n in range(32)
     )
     return counted.select(*keys, F.expr(" | ".join(majorities)).alias("fingerprint"))
 
 
+def _run_tallies(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
+    """One row per run of a few features, which spares the aggregate most of its updates.
+
+    Four longs hold all 64 counts: that of bit ``4 * i + n`` is hex digit ``i`` of ``tally<n>``.
+    """
+    starts = F.expr(f"explode(sequence(0, greatest(array_size(features) - 1, 0), {_RUN})) AS start")
+    runs = rows.select(*keys, features.alias("features")).select("*", starts)
+    members = (f"get(features, start + {place})" for place in range(_RUN))
+    hashes = [F.expr(f"IF({m} IS NULL, 0, xxhash64({m})) AS h{i}") for i, m in enumerate(members)]
+    size = F.expr(f"least(array_size(features) - start, {_RUN}) AS size")
+
+    def tally(n: int) -> Column:
+        ones = (f"(shiftright(h{i}, {n}) & {_EVERY_FOURTH_BIT})" for i in range(_RUN))
+        return F.expr(" + ".join(ones)).alias(f"tally{n}")
+
+    return runs.select(*keys, size, *hashes).select(*keys, "size", *map(tally, range(4)))
+
+
 def bit_distance(left: Column | str, right: Column | str) -> Column:
     left, right = (F.col(side) if isinstance(side, str) else side for side in (left, right))
     return F.bit_count(left.bitwiseXOR(right))
