@@ -2,16 +2,18 @@
 
 A rolling hash of the last seven bytes ends a chunk about once per block size, wherever those bytes
 stand. Each chunk gives one character of a signature, so an edit changes only the characters of the
-chunks that it touches. The block size is the power of two that gives some 32 to 64 chunks.
+chunks that it touches. The block size starts as the power of two that should give 32 to 64 chunks,
+and is halved, down to 4, while the text gets fewer than 16.
 
 A fingerprint reads ``block size:signature:signature at twice that size:checksum``. Signatures cover
-the whole text and are never cut off. A trigger that comes within an eighth of a block after another
-is ignored, which bounds their length for repetitive texts too.
+the whole text and are never cut off. A trigger within an eighth of a block after the last cut is
+ignored. Halving does not narrow that spacing, so no signature has more than 512 characters.
 """
 
 from __future__ import annotations
 
 import string
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from skyledger.llm.batches import batch_column, joined_bytes
 _ALPHABET = (string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode()
 _CONTEXT_BYTES = 7
 _CHUNKS = 64
+# Well below the usual count, so that ordinary texts of like length keep comparable block sizes.
+_FEWEST_CHUNKS = 16
 _SMALLEST_BLOCK_BITS = 2
 # Signatures without this many characters in a row in common are alike only by chance.
 _COMMON_RUN = 3
@@ -55,13 +59,9 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def fingerprint_batch(texts: pa.Array) -> pa.Array:
     data, offsets = joined_bytes(texts)
-    longest_texts = _CHUNKS << np.arange(_SMALLEST_BLOCK_BITS, 31)
-    block_bits = _SMALLEST_BLOCK_BITS + np.searchsorted(longest_texts, np.diff(offsets))
-    rolling, raw = _rolling_hashes(data), data.tobytes()
-    fine, coarse = (_signatures(raw, offsets, rolling, block_bits + more) for more in (0, 1))
-    checksums = (xxhash.xxh32_hexdigest(raw[a:b]) for a, b in zip(offsets, offsets[1:]))
-    parts = zip(map(str, (1 << block_bits).tolist()), fine, coarse, checksums)
-    return pa.array(map(":".join, parts), pa.string())
+    rolling, raw, bounds = _rolling_hashes(data), data.tobytes(), offsets.tolist()
+    prints = [_fingerprint_of(raw[a:b], rolling[a:b]) for a, b in zip(bounds, bounds[1:])]
+    return pa.array(prints, pa.string())
 
 
 def _alike(left: Column, right: Column) -> Column:
@@ -80,17 +80,26 @@ def _rolling_hashes(data: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> 15)) * _MULTIPLIER
 
 
-def _signatures(
-    raw: bytes, offsets: np.ndarray, rolling: np.ndarray, block_bits: np.ndarray
-) -> list[str]:
-    thresholds = (1 << (32 - block_bits)).astype(np.uint32)
-    ends = np.flatnonzero(rolling < np.repeat(thresholds, np.diff(offsets))) + 1
-    text = np.searchsorted(offsets, ends) - 1
-    own_context = ends - offsets[text] >= _CONTEXT_BYTES
-    ends, text = ends[own_context], text[own_context]
-    spaced = (np.diff(ends, prepend=0) << 3 >> block_bits[text]) > 0
-    cuts = np.union1d(ends[spaced | (np.diff(text, prepend=-1) > 0)], offsets)
-    bounds, hashed = cuts.tolist(), xxhash.xxh3_64_intdigest
-    letters = bytes([_ALPHABET[hashed(raw[a:b]) % 64] for a, b in zip(bounds, bounds[1:])]).decode()
-    firsts = np.searchsorted(cuts, offsets).tolist()
-    return [letters[a:b] for a, b in zip(firsts, firsts[1:])]
+def _fingerprint_of(raw: bytes, rolling: np.ndarray) -> str:
+    block = first_block = 1 << max(((len(raw) - 1) // _CHUNKS).bit_length(), _SMALLEST_BLOCK_BITS)
+    coarse, fine = (_cuts(rolling, size, first_block) for size in (2 * block, block))
+    while len(fine) - 1 < _FEWEST_CHUNKS and block > 1 << _SMALLEST_BLOCK_BITS:
+        block //= 2
+        coarse, fine = fine, _cuts(rolling, block, first_block)
+    signatures = (_signature(raw, cuts) for cuts in (fine, coarse))
+    return ":".join([str(block), *signatures, xxhash.xxh32_hexdigest(raw)])
+
+
+def _cuts(rolling: np.ndarray, block: int, first_block: int) -> list[int]:
+    """The bounds of one text's chunks. Only a context that lies wholly within it can trigger."""
+    triggers = np.flatnonzero(rolling[_CONTEXT_BYTES - 1 :] < (1 << 32) // block) + _CONTEXT_BYTES
+    length, spacing = len(rolling), max(block // 8, first_block // 8, 1)
+    ends, cuts = memoryview(np.append(triggers, length)), [0]
+    while cuts[-1] < length:
+        cuts.append(ends[bisect_left(ends, cuts[-1] + spacing, 0, len(triggers))])
+    return cuts
+
+
+def _signature(raw: bytes, cuts: list[int]) -> str:
+    hashed = xxhash.xxh3_64_intdigest
+    return bytes([_ALPHABET[hashed(raw[a:b]) % 64] for a, b in zip(cuts, cuts[1:])]).decode()

@@ -33,6 +33,19 @@ def test_signatures_stay_short_and_cover_the_last_byte(period):
     assert len({value.split(":")[1] for value in prints}) > 1
 
 
+@pytest.mark.parametrize("period", [13, 45, 200])
+def test_repetitive_texts_get_enough_chunks(period):
+    texts = [text_of(seed, period + 4)[:period] * (14_000 // period) for seed in range(12)]
+    prints = fingerprint_batch(pa.array(texts)).to_pylist()
+    assert all(32 <= len(value.split(":")[1]) <= 512 for value in prints)
+
+
+def test_a_repetitive_text_is_like_its_edited_copy(spark):
+    texts = [text_of(seed, 45) * 300 for seed in range(12)]
+    edited = [text[:5000] + "an edit" + text[5000:] for text in texts]
+    assert all(0.8 < value < 1 for value in likenesses(spark, list(zip(texts, edited))))
+
+
 def test_likeness_follows_the_shared_part(spark):
     text, other = text_of(0, 30_000), text_of(1, 30_000)
     mixed = [text[:cut] + other[cut:] for cut in (30_000, 27_000, 15_000, 6000, 0)]
