@@ -27,9 +27,12 @@ def connected_components(
 
     Roots themselves and nodes without an edge get no row; ``with_component`` fills those in.
     """
-    links = _shortcut(_downward_links(edges), links_per_shortcut)
+    links = materialize(_downward_links(edges).distinct())
+    tasks = links.count() // min(links_per_shortcut, _LINKS_PER_TASK) + 1
+    links = _shortcut(links, links_per_shortcut, tasks)
     while not _is_settled(links):
-        links = _shortcut(_small_star(materialize(_large_star(links))), links_per_shortcut)
+        lowered = _small_star(materialize(_large_star(links))).distinct()
+        links = _shortcut(lowered, links_per_shortcut, tasks)
     return links
 
 
@@ -75,10 +78,11 @@ def _is_settled(links: DataFrame) -> bool:
     return degrees.where("side = 0 AND degree > 1").isEmpty()
 
 
-def _shortcut(links: DataFrame, limit: int) -> DataFrame:
+def _shortcut(links: DataFrame, limit: int, tasks: int) -> DataFrame:
     """In each task, replace some ``limit`` links at a time by stars that connect the same nodes.
 
-    This saves most passes, and the stored result cuts the lineage between them.
+    This saves most passes, and the stored result cuts the lineage between them. Spark collects a
+    sample of links for every range that it is to make, so there are only as many as ``tasks``.
     """
 
     def shortcut(batches):
@@ -105,5 +109,5 @@ def _shortcut(links: DataFrame, limit: int) -> DataFrame:
         if held:
             yield stars(pa.Table.from_batches(held))
 
-    nearby = links.distinct().repartitionByRange("root", "node")
+    nearby = links.repartitionByRange(tasks, "root", "node")
     return materialize(nearby.mapInArrow(shortcut, links.schema.toNullable()))

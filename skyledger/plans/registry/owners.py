@@ -30,10 +30,12 @@ def co_owner_groups(master: DataFrame) -> DataFrame:
         )
     )
     components = connected_components(holdings.select("owner_name", "first_owner"))
-    grouped = with_component(holdings, "owner_name", components, "group_name")
+    # Both lookups grow with the registry, so they are not gathered for a broadcast.
+    grouped = with_component(holdings, "owner_name", components.hint("merge"), "group_name")
     sizes = grouped.groupBy("group_name").agg(
         F.count_distinct("owner_name").alias("group_size"),
         F.count_distinct("mode_s_hex_code").alias("group_aircraft"),
     )
     owners = grouped.select("owner_name", "group_name").distinct()
-    return lookup_join(owners, sizes, "group_name").select("owner_name", *sizes.columns)
+    sized = lookup_join(owners, sizes.hint("merge"), "group_name")
+    return sized.select("owner_name", *sizes.columns)

@@ -89,3 +89,8 @@ def test_text_nodes_are_ordered_by_code_point(spark):
     edges = [("a", "É"), ("É", "Z"), ("𝄞", "￮"), ("lone", None)]
     result = connected_components(frame(spark, edges, "a string, b string"))
     assert dict(rows_of(result)) == {"a": "Z", "É": "Z", "𝄞": "￮"}
+
+
+def test_the_ranges_to_sample_follow_the_links_and_not_the_session(spark, spread_out):
+    edges = spark.range(1000).selectExpr("2 * id AS a", "2 * id + 1 AS b")
+    assert len(connected_components(edges, links_per_shortcut=600).inputFiles()) == 2

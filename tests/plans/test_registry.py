@@ -13,7 +13,16 @@ from skyledger.plans.registry.history import RegistrationHistory
 from skyledger.plans.registry.resolution import resolve_owners
 from skyledger.sources.outcomes import rejected
 from skyledger.sources.stage import Stage
-from tests.builders import bag, csv_line, frame, lines, registry_part, rows_of, write_file
+from tests.builders import (
+    bag,
+    csv_line,
+    executed_plan,
+    frame,
+    lines,
+    registry_part,
+    rows_of,
+    write_file,
+)
 from tests.comparison import data_dir
 
 
@@ -180,3 +189,7 @@ def test_resolution_keeps_every_record_and_mends_split_fleets(spark):
     owner_of = {row[:2]: row[2] for row in rows_of(resolved, "zip_code", "name", "owner_id")}
     misspelt = rows_of(queries.owner_name_near_matches(spark, folder))
     assert all(owner_of[area, a] == owner_of[area, b] for area, a, b, _ in misspelt)
+
+
+def test_owner_groups_are_not_gathered_for_a_broadcast(spark):
+    assert "Broadcast" not in executed_plan(queries.owner_groups(spark, data_dir("sf0.001")))
