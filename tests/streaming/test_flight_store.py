@@ -66,3 +66,19 @@ def test_only_files_that_changed_and_were_announced_again_are_reloaded(
         [("Z", True), ("Q", False), ("N", False)]
     )
     assert store.quarantine().isEmpty() and store.raw[FLAT].rows().count() == 2
+
+
+def test_reloading_both_feeds_rewrites_the_positions_once(spark, store, landing, despite_crashes):
+    store.load_all()
+    store.insert_new_positions()
+    version = store.positions.version
+    write_file(landing, "flat/a", sightings("Z"), at(100))
+    write_file(landing, "nested/n", json_lines({"aircraft": [{"hex": "M"}]}), at(100))
+    rows = [(n, at(101), "created", name, None) for n, name in enumerate("an")]
+    events = frame(spark, rows, SCHEMAS["storage_events"])
+
+    despite_crashes(lambda: store.reload_rewritten(events))
+    assert store.positions.version == version + 1
+    assert bag(store.positions_with_reloads(), "aircraft_hex", "reloaded") == Counter(
+        [("Z", True), ("M", True)]
+    )
