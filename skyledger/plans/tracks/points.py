@@ -49,16 +49,20 @@ def candidate_points(observations: DataFrame) -> DataFrame:
     return identified.select(*POINT_COLUMNS, *PRECEDENCE[1:])
 
 
-def build_points(observations: DataFrame, block: timedelta | None = None) -> DataFrame:
+def build_points(
+    observations: DataFrame, block: timedelta | None = None, tasks: int | None = None
+) -> DataFrame:
     """One point per aircraft and instant, from the observations of all feeds.
 
     With ``block``, points are dealt out by aircraft and time slot of that width, so a following
-    step that works in such slots needs no shuffle of its own.
+    step that works in such slots needs no shuffle of its own. They go to that many ``tasks``, or to
+    as many as Spark chooses.
     """
     candidates, keys = candidate_points(observations), POINT_COLUMNS[:2]
     if block is not None:
         slot = time_slot(F.col("record_ts"), block)
-        candidates, keys = candidates.repartition("aircraft_hex", slot), (slot, *keys)
+        spread = ("aircraft_hex", slot) if tasks is None else (tasks, "aircraft_hex", slot)
+        candidates, keys = candidates.repartition(*spread), (slot, *keys)
     return first_per_key(candidates, keys, PRECEDENCE).select(*POINT_COLUMNS)
 
 

@@ -7,15 +7,27 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.sequences import TIME_BLOCK
+from skyledger.plans.feeds.layout import FEEDS
 from skyledger.plans.feeds.queries import read_observations
 from skyledger.plans.tracks import airspace, corridors, models, movements
 from skyledger.plans.tracks.points import build_points
+from skyledger.sources.inputs import input_bytes
 
 LEG_GAP = timedelta(minutes=30)
 
+_FEED_BYTES_PER_TASK = 4 << 20
 
-def read_blocked_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_points(read_observations(spark, data_dir), TIME_BLOCK)
+
+def read_blocked_points(
+    spark: SparkSession, data_dir: str, block: timedelta = TIME_BLOCK
+) -> DataFrame:
+    """Track points by aircraft and time slot, over a number of tasks that grows with the feeds.
+
+    Spark would size the tasks by compressed bytes, and sorting points takes many times as much.
+    """
+    stored = sum(input_bytes(spark, data_dir, f"{feed.name}_feed_lines") for feed in FEEDS)
+    tasks = max(spark.sparkContext.defaultParallelism, stored // _FEED_BYTES_PER_TASK + 1)
+    return build_points(read_observations(spark, data_dir), block, tasks)
 
 
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +37,7 @@ def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_legs(spark: SparkSession, data_dir: str, max_gap: timedelta = LEG_GAP) -> DataFrame:
     """Cut tracks into flights at gaps in reception, with their duration, height and distance."""
-    return movements.legs(build_points(read_observations(spark, data_dir), max_gap), max_gap)
+    return movements.legs(read_blocked_points(spark, data_dir, max_gap), max_gap)
 
 
 def takeoffs_and_landings(

@@ -10,7 +10,19 @@ from skyledger.plans.feeds.conform import each_feed, observations
 from skyledger.plans.feeds.layout import FLAT, NESTED
 from skyledger.plans.tracks import airspace, corridors, movements, queries
 from skyledger.plans.tracks.points import build_points
-from tests.builders import POINTS, at, bag, epoch, executed_plan, frame, lines, point, rows_of
+from skyledger.sources.inputs import input_bytes
+from tests.builders import (
+    POINTS,
+    add_input,
+    at,
+    bag,
+    epoch,
+    executed_plan,
+    frame,
+    lines,
+    point,
+    rows_of,
+)
 from tests.comparison import data_dir
 
 KM_PER_DEGREE = 6371 * math.pi / 180
@@ -203,3 +215,17 @@ def test_an_even_fan_of_departures_is_no_corridor(spark, count):
 @pytest.mark.parametrize("query", [queries.flight_legs, queries.position_jumps])
 def test_all_points_are_shuffled_once_and_then_only_their_summaries(spark, query):
     assert executed_plan(query(spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") == 2
+
+
+def test_larger_feeds_are_sorted_in_more_tasks(spark, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(queries, "input_bytes", lambda *_: tasks * (4 << 20), raising=False)
+    plan = executed_plan(queries.flight_legs(spark, data_dir("sf0.001")))
+    assert f", {2 * tasks + 1}), REPARTITION_BY_NUM" in plan
+
+
+def test_the_size_of_an_input_is_that_of_all_its_files(spark, tmp_path):
+    for _ in range(2):
+        add_input(tmp_path, "flat_feed_lines", [])
+    stored = sum(file.stat().st_size for file in tmp_path.glob("*/*"))
+    assert input_bytes(spark, str(tmp_path), "flat_feed_lines") == stored > 0
