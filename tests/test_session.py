@@ -6,6 +6,7 @@ from skyledger.session import (
     CHECKPOINT_SETTING,
     configure,
     materialize,
+    materialize_outcome,
     run_together,
     scratch_path,
     scratch_scope,
@@ -32,6 +33,22 @@ def test_a_scope_discards_only_the_scratch_data_made_within_it(spark):
     assert [file.exists() for file in (before, within, stored_file())] == [True, False, True]
 
 
+def test_a_finished_step_gives_its_memory_back(spark):
+    java, held = spark.sparkContext._jvm.java, []
+    runtime = java.lang.Runtime.getRuntime()
+
+    def step():
+        garbage = java.util.ArrayList(200 << 20)
+        java.lang.System.gc()
+        held.append(runtime.totalMemory() - runtime.freeMemory())
+        # Dropped within the JVM, since Py4J lets go of its references only after a delay.
+        garbage.trimToSize()
+        return spark.range(3)
+
+    assert materialize_outcome(spark, step).count() == 3
+    assert runtime.totalMemory() - runtime.freeMemory() < held[0] - (512 << 20)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
