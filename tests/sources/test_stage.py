@@ -1,3 +1,4 @@
+import bz2
 import re
 from collections import Counter
 
@@ -79,6 +80,25 @@ def test_a_filter_on_the_name_opens_only_that_file(
     assert scan_metric(one_day, "numFiles") == passes
 
 
+def test_only_small_files_that_may_be_packed_go_through_the_text_source(spark, tmp_path):
+    def reads():
+        stage = Stage(spark, str(tmp_path))
+        return stage.lines(), stage.lines(stage.sizes())
+
+    write_file(tmp_path, "a.json", "\ufeffé\n\nlast")
+    write_file(tmp_path, "empty.json", "")
+    expected = [("a.json", 1, "é"), ("a.json", 2, ""), ("a.json", 3, "last")]
+    for lines in reads():
+        assert bag(lines.drop("file_last_modified")) == Counter(expected)
+        assert set(re.findall(r"FileScan (\w+)", executed_plan(lines))) == {"binaryFile"}
+
+    (tmp_path / "b.json.bz2").write_bytes(bz2.compress(b"packed\n"))
+    write_file(tmp_path, "no ending", "bare\n")
+    expected += [("b.json.bz2", 1, "packed"), ("no ending", 1, "bare")]
+    for lines in reads():
+        assert bag(lines.drop("file_last_modified")) == Counter(expected)
+
+
 def test_the_listing_includes_empty_and_hidden_files(spark, tmp_path):
     write_file(tmp_path, "a/empty.json", "", at(5))
     write_file(tmp_path, "_hidden", "é", at(0.25))
